@@ -1,0 +1,68 @@
+"""Keyed tables that take frequent upserts without being rewritten for each."""
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from planlake.sources.versioned import OVERWRITE, Commit, VersionedTable
+from planlake.sources.warehouse import Warehouse
+
+UPSERT = "upsert"
+MAX_PENDING_UPSERTS = 32
+
+
+class UpsertTable:
+    """A base version and the batches upserted since, settled by one ``combine`` rule.
+
+    ``combine`` reduces rows to one per key and must give the same result however its input is
+    split, as "the newest wins" and "add the counts" do. A batch is stored alone, at the cost of
+    its own size, and combined with the base on reading. Once the pending batches outweigh the
+    base or reach ``max_pending``, the next upsert folds everything into a new base.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        combine: Callable[[DataFrame], DataFrame],
+        max_pending: int = MAX_PENDING_UPSERTS,
+    ):
+        self.versions = VersionedTable(warehouse, name)
+        self._combine = combine
+        self._max_pending = max_pending
+
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Merge rows in, atomically. A named batch that comes again changes nothing.
+
+        Names are remembered until the second fold after them, which covers a stream's replays.
+        """
+        if self.versions.commit_of(batch):
+            return
+        live = self._live_commits()
+        if live and not self._should_fold(base=live[0], pending=live[1:]):
+            self.versions.add_version(self._combine(rows), UPSERT, batch=batch)
+            return
+        everything = reduce(DataFrame.unionByName, self._parts(live), rows)
+        self.versions.add_version(self._combine(everything), OVERWRITE, batch=batch)
+        # What was just folded stays until the next fold, for whoever is still reading it.
+        self.versions.keep_only(data=[commit.version for commit in live])
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table with every upsert applied. ``narrow`` picks keys before rows are combined."""
+        live = self._live_commits()
+        if len(live) <= 1:
+            return narrow(self.versions.read())
+        return self._combine(narrow(reduce(DataFrame.unionByName, self._parts(live))))
+
+    def _live_commits(self) -> list[Commit]:
+        commits = self.versions.commits()
+        bases = [index for index, commit in enumerate(commits) if commit.operation == OVERWRITE]
+        return commits[bases[-1] :] if bases else []
+
+    def _should_fold(self, base: Commit, pending: list[Commit]) -> bool:
+        pending_rows = sum(commit.n_rows for commit in pending)
+        return len(pending) >= self._max_pending or pending_rows > base.n_rows
+
+    def _parts(self, commits: list[Commit]) -> list[DataFrame]:
+        return [self.versions.read(commit.version) for commit in commits]
