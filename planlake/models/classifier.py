@@ -1,0 +1,42 @@
+"""Logistic regression on categorical features."""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from planlake.session import materialize
+
+# Hashing bounds the model however many odd spellings a field has, and admits unseen ones.
+HASHED_FEATURES = 2_048
+MAX_ITERATIONS = 30
+# The penalty counts for as much as this many examples, so it fades as the data grows.
+PRIOR_EXAMPLES = 5
+
+
+def train_classifier(
+    examples: DataFrame, features: Sequence[str], model_path: str
+) -> PipelineModel | None:
+    """Fit the numeric ``label`` to text features, store the model and return the stored copy.
+
+    Equal examples are merged into one weighted row first, so the solver's passes run over the
+    combinations that occur and not over all subscriptions. Without examples there is no model.
+    """
+    cells = materialize(examples.groupBy("label", *features).agg(F.count("*").alias("weight")))
+    (n_examples,) = cells.agg(F.sum("weight")).first()
+    if not n_examples:
+        return None
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    )
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=PRIOR_EXAMPLES / n_examples,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    )
+    Pipeline(stages=[hasher, regression]).fit(cells).save(model_path)
+    return PipelineModel.load(model_path)
