@@ -1,0 +1,252 @@
+"""Run the jobs and queries of the subscription lakehouse."""
+
+import argparse
+import inspect
+import json
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from planlake.functions.times import LANDING_ZONE
+from planlake.maintenance.landing import compact
+from planlake.operators.zones import enrich
+from planlake.plans.catalog_append import ResumableAppend, append_hours
+from planlake.plans.medallion import HOUR_OFFSETS, Medallion
+from planlake.plans.publishing import publish_responses
+from planlake.plans.retry import MAX_RETRIES, RETRY_PAUSE_SECONDS, with_retries
+from planlake.quality.volume import rows_per_partition
+from planlake.registry import all_queries
+from planlake.sources.dataset import TABLE_SCHEMAS
+from planlake.sources.landing import LandingZone, MissingHourError, hour_of
+from planlake.sources.topic import FolderTopic, KafkaTopic
+from planlake.sources.versioned import (
+    DATA_RETENTION,
+    HISTORY_RETENTION,
+    VersionedTable,
+    VersionUnavailableError,
+)
+from planlake.sources.warehouse import Warehouse
+from planlake.streaming import ingest
+
+log = logging.getLogger(__name__)
+
+Options = argparse.Namespace
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status. Cluster settings come from ``spark-submit``."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("planlake").setLevel(logging.INFO)
+    try:
+        options.command(options)
+    except (MissingHourError, FileExistsError, VersionUnavailableError) as error:
+        log.error("The run failed: %s", error)
+        return 1
+    return 0
+
+
+def _medallion(options: Options) -> None:
+    """Overwrite bronze, silver and the gold table PLANS from landing files."""
+    job, landing, hours = Medallion(_warehouse(options)), _landing(options), _hours(options)
+    report = with_retries(
+        lambda: job.run(landing, options.run_time, hours, options.run_id),
+        options.retries,
+        options.retry_pause,
+    )
+    _print(report)
+
+
+def _append(options: Options) -> None:
+    """Append landing hours to the raw table and their counts to the plans table."""
+    warehouse, landing, hours = _warehouse(options), _landing(options), _hours(options)
+    if options.once:
+        _print(ResumableAppend(warehouse).run(landing, hours))
+    else:
+        _print(append_hours(landing, warehouse, hours))
+
+
+def _publish(options: Options) -> None:
+    """Join service responses with user profiles and send the records as messages."""
+    responses = _spark().read.schema(TABLE_SCHEMAS["api_responses"]).parquet(options.responses)
+    profiles = _spark().read.schema(TABLE_SCHEMAS["user_profiles"]).parquet(options.profiles)
+    topic = KafkaTopic(*options.kafka) if options.kafka else FolderTopic(options.folder)
+    _print(publish_responses(responses, profiles, topic))
+
+
+def _compact(options: Options) -> None:
+    """Copy landing hours into few large files under another root."""
+    compact(_landing(options), LandingZone(_spark(), options.target), _hours(options))
+
+
+def _inspect(options: Options) -> None:
+    """Show how landing hours would be read: the plan, the rows per task and some records."""
+    records = enrich(_landing(options).read(_hours(options)))
+    records.explain("formatted")
+    rows_per_partition(records).orderBy("n_rows", ascending=False).show(options.rows)
+    records.show(options.rows)
+
+
+def _history(options: Options) -> None:
+    """List the versions of a table."""
+    for commit in _versioned_table(options).commits():
+        _print(commit)
+
+
+def _show(options: Options) -> None:
+    """Show rows of a table's current version, or of an earlier one."""
+    _versioned_table(options).read(options.version).show(options.rows, truncate=False)
+
+
+def _expire(options: Options) -> None:
+    """Drop the old versions of a table; the current one always stays."""
+    spans = timedelta(days=options.data_days), timedelta(days=options.history_days)
+    _versioned_table(options).expire(options.now, *spans)
+
+
+def _stream_files(options: Options) -> None:
+    """Keep bronze, silver and gold current from landing files as they appear."""
+    job = ingest.StreamingMedallion(_warehouse(options))
+    job.start(_landing(options).read_stream(), options.every).awaitTermination()
+
+
+def _stream_topic(options: Options) -> None:
+    """Carry topic messages into the raw table or, with --landing, into landing folders."""
+    warehouse = _warehouse(options)
+    if options.landing:
+        job = ingest.TopicToLanding(warehouse, _landing(options))
+    else:
+        job = ingest.TopicToCatalog(warehouse)
+    job.start(_consumed_messages(options), options.every).awaitTermination()
+
+
+def _query(options: Options) -> None:
+    """Run a named query over a dataset folder."""
+    result = all_queries()[options.name](_spark(), options.data)
+    if options.explain:
+        result.explain("formatted")
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(options.rows, truncate=60)
+
+
+def _queries(_: Options) -> None:
+    """List the named queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _spark() -> SparkSession:
+    return SparkSession.builder.appName("planlake").getOrCreate()
+
+
+def _warehouse(options: Options) -> Warehouse:
+    return Warehouse(_spark(), options.database, options.output)
+
+
+def _landing(options: Options) -> LandingZone:
+    return LandingZone(_spark(), options.landing)
+
+
+def _versioned_table(options: Options) -> VersionedTable:
+    return VersionedTable(_warehouse(options), options.table)
+
+
+def _hours(options: Options) -> list[str] | None:
+    if options.all_hours:
+        return None
+    return options.hours or [hour_of(options.run_time, options.zone, options.offset)]
+
+
+def _consumed_messages(options: Options) -> DataFrame:
+    if options.kafka:
+        return KafkaTopic(*options.kafka).read_stream(_spark())
+    return _spark().readStream.schema(TABLE_SCHEMAS["topic_messages"]).parquet(options.folder)
+
+
+def _print(report) -> None:
+    print(json.dumps(asdict(report), default=str))
+
+
+def _parser() -> argparse.ArgumentParser:
+    def shared_options() -> argparse.ArgumentParser:
+        return argparse.ArgumentParser(add_help=False)
+
+    a_time = {"type": datetime.fromisoformat, "default": datetime.now(UTC), "metavar": "TIME"}
+
+    warehouse = shared_options()
+    warehouse.add_argument("--database", default="planlake", help="default: %(default)s")
+    warehouse.add_argument("--output", metavar="URI", help="folder of the database")
+
+    hours = shared_options()
+    hours.add_argument("--landing", metavar="URI", required=True, help="root of the hour folders")
+    hours.add_argument("--run-time", **a_time, help="ISO time, UTC unless it says; default: now")
+    hours.add_argument("--zone", default=LANDING_ZONE, help="time zone of the folder names")
+    choice = hours.add_mutually_exclusive_group()
+    choice.add_argument(
+        "--offset", type=int, choices=HOUR_OFFSETS, default=0, help="-1 for the hour before"
+    )
+    choice.add_argument("--hours", nargs="+", metavar="yyyy/MM/dd/HH", help="exactly these hours")
+    choice.add_argument("--all-hours", action="store_true", help="every hour folder")
+
+    table = shared_options()
+    table.add_argument("table", help="a versioned table, such as bronze, silver or plans")
+
+    preview = shared_options()
+    preview.add_argument("--rows", type=int, default=20, help="rows to show")
+
+    topic = shared_options()
+    place = topic.add_mutually_exclusive_group(required=True)
+    place.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
+    place.add_argument("--folder", metavar="URI", help="Parquet folder in place of a topic")
+
+    pace = shared_options()
+    pace.add_argument("--every", help="keep running, such as '1 minute'; default: catch up and stop")
+
+    parser = argparse.ArgumentParser(prog="planlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[Options], None], *shared) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(command=run)
+        return added
+
+    medallion = command("medallion", _medallion, hours, warehouse)
+    medallion.add_argument("--run-id", default=uuid.uuid4().hex, help="repeat it to resume a run")
+    medallion.add_argument("--retries", type=int, default=MAX_RETRIES)
+    medallion.add_argument("--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, metavar="SEC")
+
+    append = command("append", _append, hours, warehouse)
+    append.add_argument("--once", action="store_true", help="use tables that take each hour once")
+
+    publish = command("publish", _publish, topic)
+    publish.add_argument("--responses", metavar="URI", required=True)
+    publish.add_argument("--profiles", metavar="URI", required=True)
+
+    command("compact", _compact, hours).add_argument("--target", metavar="URI", required=True)
+    command("inspect", _inspect, hours, preview)
+    command("history", _history, table, warehouse)
+    command("show", _show, table, warehouse, preview).add_argument("--version", type=int)
+
+    expire = command("expire", _expire, table, warehouse)
+    expire.add_argument("--now", **a_time)
+    expire.add_argument("--data-days", type=float, default=DATA_RETENTION.days)
+    expire.add_argument("--history-days", type=float, default=HISTORY_RETENTION.days)
+
+    stream_files = command("stream-files", _stream_files, warehouse, pace)
+    stream_files.add_argument("--landing", metavar="URI", required=True)
+    stream_topic = command("stream-topic", _stream_topic, topic, warehouse, pace)
+    stream_topic.add_argument("--landing", metavar="URI")
+
+    query = command("query", _query, preview)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.add_argument("--data", metavar="URI", required=True, help="folder of the input tables")
+    query.add_argument("--save", metavar="URI", help="write the result to this new Parquet folder")
+    query.add_argument("--explain", action="store_true")
+    command("queries", _queries)
+    return parser

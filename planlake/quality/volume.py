@@ -43,6 +43,11 @@ def folder_counts(events: DataFrame, zone: str = LANDING_ZONE) -> DataFrame:
     )
 
 
+def rows_per_partition(rows: DataFrame) -> DataFrame:
+    """How a DataFrame's rows are shared among its tasks; empty partitions do not appear."""
+    return rows.groupBy(F.spark_partition_id().alias("partition")).agg(F.count("*").alias("n_rows"))
+
+
 def volume_anomalies(events: DataFrame, factor: int = ANOMALY_FACTOR) -> DataFrame:
     """Judge every hour against the median of the same hour on the seven days before."""
     days_before = (

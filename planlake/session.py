@@ -13,6 +13,10 @@ from planlake.functions.values import constant_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writing into many folders costs time per file and not per byte. Under this setting a small write
+# is still shared among all cores, where adaptive execution would hand it to a single task.
+MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

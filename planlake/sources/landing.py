@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from planlake.functions.json import DAMAGED_TEXT, PARSER_OPTIONS, was_json_object
 from planlake.functions.times import HOUR, LANDING_ZONE, as_utc
 from planlake.schema import RECORD_FIELDS, record_schema
-from planlake.session import scratch_path
+from planlake.session import MANY_FOLDERS, scratch_path, settings
 from planlake.sources.storage import Folder
 
 HOUR_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
@@ -50,6 +50,10 @@ class LandingZone:
         """The hour folders that exist, oldest first."""
         return self.folder.find(HOUR_FOLDERS)
 
+    def files(self) -> list[str]:
+        """The visible files of all hour folders."""
+        return self.folder.find(f"{HOUR_FOLDERS}/[!_.]*")
+
     def read(self, hours: Sequence[str] | None = None) -> DataFrame:
         """Read the records of some hours, by default all, each with its ``hour_folder``.
 
@@ -87,7 +91,8 @@ class LandingZone:
         if not marks:
             target = F.concat_ws("+", F.translate("hour_folder", "/", "+"), file_stem)
             writer = lines.select(target.alias("target"), "line_text").write.partitionBy("target")
-            writer.option("maxRecordsPerFile", 0).text(self.folder.path(attempt), "none")
+            with settings(lines.sparkSession, MANY_FOLDERS):
+                writer.option("maxRecordsPerFile", 0).text(self.folder.path(attempt), "none")
             self.folder.touch(f"{attempt}/{_STAGED_MARK}")
         staged = self.folder.find(f"{attempt}/target=*/part-*")
         self.folder.move({path: _landed_path(path) for path in staged})

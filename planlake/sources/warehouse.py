@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from planlake.session import scratch_path
+from planlake.session import MANY_FOLDERS, scratch_path, settings
 from planlake.sources.storage import Folder
 
 
@@ -115,7 +115,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall into and touch no other."""
-        self._insert(rows, self._overwrite("dynamic"))
+        with settings(rows.sparkSession, MANY_FOLDERS):
+            self._insert(rows, self._overwrite("dynamic"))
 
     def replace_partition(self, rows: DataFrame, number: int) -> None:
         """Replace one value of a numeric first partition column, even by no rows at all."""

@@ -10,7 +10,7 @@ from planlake.streaming import ingest, updates
 from planlake.streaming.closed_hours import ClosedHourGold
 from planlake.streaming.job import StreamJob
 from planlake.streaming.pairing import ResponseProfileMatch, halves_of
-from planlake.streaming.replay import TableFeed, replay, wave_by_time
+from planlake.streaming.replay import WAVES, TableFeed, replay, wave_by_time
 
 _UPDATE_COLUMNS = ("message_id", "received_at", "uid", "updatedat", "plan", "status")
 
@@ -26,9 +26,14 @@ def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up landing files as they appear, late ones too, and return the gold counts per plan."""
     warehouse, landing = Warehouse.scratch(spark), LandingZone.scratch(spark)
     listing = read_table(spark, data_dir, "landing_lines")
-    lands_in = wave_by_time(listing, "landed_at")
+    lands_last = wave_by_time(listing, "landed_at") == WAVES - 1
     job = ingest.StreamingMedallion(warehouse)
-    replay(job, landing.read_stream(), lambda wave: landing.restore(listing.where(lands_in == wave)))
+
+    landing.restore(listing.where(~lands_last))
+    files_per_batch = len(landing.files()) // (WAVES - 1) + 1
+    job.start(landing.read_stream(files_per_batch)).awaitTermination()
+    landing.restore(listing.where(lands_last))
+    job.start(landing.read_stream()).awaitTermination()
     return warehouse.read(job.gold.name)
 
 
