@@ -15,6 +15,8 @@ SEGMENTS = 5
 # Each seed is one start of k-means; the tightest result wins.
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 40
+# The search ends when no centre moves by more than this many standard deviations.
+TOLERANCE = 0.005
 POINTS_PER_TASK = 250_000
 
 MODEL_SCHEMA = "segment int, centre array<double>, mean array<double>, scale array<double>"
@@ -48,15 +50,11 @@ def learn_segments(subscriptions: DataFrame, k: int = SEGMENTS) -> DataFrame:
     ordered = points.repartition(1 + n_points // POINTS_PER_TASK, *_MEASURES)
     ordered = ordered.sortWithinPartitions(*_MEASURES)
     mean, scale = _scaling(ordered)
-    features = ordered.withColumn("features", array_to_vector(F.array(*_standardised(mean, scale))))
-    fits = [
-        KMeans(k=k, seed=seed, weightCol="weight", maxIter=MAX_ITERATIONS, tol=0.005).fit(features)
-        for seed in SEEDS
-    ]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    # A lone point is its own mean, and k-means cannot start from it.
+    centres = _tightest_centres(ordered, mean, scale, k) if n_points > 1 else [[0.0] * len(mean)]
     segments = [
         {"segment": number, "centre": centre, "mean": mean, "scale": scale}
-        for number, centre in enumerate(sorted(centre.tolist() for centre in best.clusterCenters()))
+        for number, centre in enumerate(sorted(centres))
     ]
     return small_table(spark, segments, MODEL_SCHEMA)
 
@@ -74,6 +72,16 @@ def assign_segments(subscriptions: DataFrame, model: DataFrame) -> DataFrame:
     return subscriptions.withColumn("segment", nearest.cast("int"))
 
 
+def _tightest_centres(
+    points: DataFrame, mean: list[float], scale: list[float], k: int
+) -> list[list[float]]:
+    features = points.withColumn("features", array_to_vector(F.array(*_standardised(mean, scale))))
+    k_means = KMeans(k=k, weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    fits = [k_means.fit(features, {k_means.seed: seed}) for seed in SEEDS]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _coordinates() -> list[Column]:
     return [F.col("price").cast("double"), F.ln("n_messages"), F.col("span_days").cast("double")]
 

@@ -32,9 +32,10 @@ HISTORY_RETENTION = timedelta(days=30)
 OVERWRITE = "overwrite"
 
 _LAYOUT_DIGITS = 12
+_LOAD = "_load"
 _HISTORY_COLUMNS = (
     "version bigint, committed_at timestamp, operation string, n_rows bigint, "
-    "columns string, batch string, data_kept boolean"
+    "columns string, partition_by array<string>, batch string, data_kept boolean"
 )
 # A table declared under this setting finds its partitions in its folder instead of the catalog,
 # so that a single change of location switches all of them at once.
@@ -54,9 +55,16 @@ class Commit:
     operation: str
     n_rows: int
     columns: str
+    partition_by: list[str]
     batch: str | None = None
     data_kept: bool = True
 
+    @property
+    def layout(self) -> str:
+        """A short name that all versions with these columns and this partitioning share."""
+        described = "; ".join([self.columns, *self.partition_by])
+        return hashlib.sha256(described.encode()).hexdigest()[:_LAYOUT_DIGITS]
+
 
 class VersionedTable:
     """A table that is overwritten as a whole and remembers its earlier states."""
@@ -65,7 +73,7 @@ class VersionedTable:
         self.warehouse = warehouse
         self.name = name.lower()
         self._spark = warehouse.spark
-        self._partition_by = tuple(partition_by)
+        self._partition_by = list(partition_by)
         self._history = Table(
             warehouse,
             f"{self.name}_history",
@@ -119,7 +127,7 @@ class VersionedTable:
             raise VersionUnavailableError(
                 f"Retention has removed the data of version {version} of {self.name}"
             )
-        return self._read_folder(commit.columns, version)
+        return self._read_folder(commit)
 
     def create_if_absent(self, schema: StructType | str) -> None:
         """Make the table readable by name. It is empty until the first version is written."""
@@ -150,13 +158,12 @@ class VersionedTable:
         """Store rows as the next version, without showing them under the table's name."""
         if taken := self.commit_of(batch):
             return taken
-        version = self._next_version()
-        columns = rows.schema.toNullable().toDDL()
-        self._data(columns).replace_partition(rows, version)
-        self.warehouse.folder.make_folder(self._folder(columns, version))
-        n_rows = self._read_folder(columns, version).count()
         moment = as_utc(committed_at or datetime.now(UTC))
-        commit = Commit(version, moment, operation, n_rows, columns, batch)
+        columns = rows.schema.toNullable().toDDL()
+        draft = Commit(self._next_version(), moment, operation, 0, columns, self._partition_by, batch)
+        self._data(draft).replace_partition(rows, draft.version)
+        self.warehouse.folder.make_folder(self._folder(draft))
+        commit = replace(draft, n_rows=self._read_folder(draft).count())
         self._save([*self._commits, commit])
         return commit
 
@@ -164,28 +171,23 @@ class VersionedTable:
         """Overwrite once per value of ``load``, in the order of each load's greatest ``time``.
 
         This catches up on many loads, such as one per day, with a single write. The history
-        holds one entry per load, so their number must not grow with the number of rows.
+        holds one entry per load, so ``load`` must have few values, none of them null.
         """
-        rows = rows.withColumn("load", load.cast("string"))
-        sizes = rows.groupBy("load").agg(F.unix_micros(F.max(time)), F.count("*")).collect()
-        if not sizes:
+        columns = rows.schema.toNullable().toDDL()
+        loads = rows.withColumn(_LOAD, load.cast("string"))
+        sizes = loads.groupBy(_LOAD).agg(F.unix_micros(F.max(time)).alias("last"), F.count("*"))
+        commits, numbering = self.commits(), []
+        in_turn = sorted(sizes.collect(), key=lambda size: size.last)
+        for version, (name, last, n_rows) in enumerate(in_turn, self._next_version()):
+            moment = from_micros(last)
+            commits.append(Commit(version, moment, OVERWRITE, n_rows, columns, self._partition_by))
+            numbering.append({_LOAD: name, "version": version})
+        if not numbering:
             return
-        columns = rows.drop("load").schema.toNullable().toDDL()
-        commits = {
-            name: Commit(version, from_micros(last_time), OVERWRITE, n_rows, columns)
-            for version, (name, last_time, n_rows) in enumerate(
-                sorted(sizes, key=lambda size: size[1]), start=self._next_version()
-            )
-        }
-        versions = small_table(
-            self._spark,
-            [{"name": name, "version": commit.version} for name, commit in commits.items()],
-            "name string, version bigint",
-        )
-        numbered = rows.join(F.broadcast(versions), F.col("load").eqNullSafe(versions["name"]))
-        numbered = numbered.drop("load", versions["name"]).hint("rebalance", "version")
-        self._data(columns).replace_partitions(numbered)
-        self._save([*self._commits, *commits.values()])
+        versions = small_table(self._spark, numbering, f"{_LOAD} string, version bigint")
+        numbered = loads.join(F.broadcast(versions), _LOAD).drop(_LOAD)
+        self._data(commits[-1]).replace_partitions(numbered.hint("rebalance", "version"))
+        self._save(commits)
         self._point_name_at_current()
 
     def expire(
@@ -210,8 +212,8 @@ class VersionedTable:
         commits = self.commits()
         whole = {*data, *(commit.version for commit in commits[-1:])}
         self._save([replace(c, data_kept=c.data_kept and c.version in whole) for c in commits])
-        for columns in {commit.columns for commit in commits if commit.version not in whole}:
-            table = self._data(columns)
+        for commit in {c.layout: c for c in commits if c.version not in whole}.values():
+            table = self._data(commit)
             table.drop_partitions(set(table.partition_numbers()) - whole)
         remembered = whole.union(history)
         self._save([commit for commit in self._commits if commit.version in remembered])
@@ -233,25 +235,24 @@ class VersionedTable:
         current = self.current()
         return current.version + 1 if current else 0
 
-    def _data_name(self, columns: str) -> str:
-        layout = hashlib.sha256(f"{columns} {self._partition_by}".encode()).hexdigest()
-        return f"{self.name}_data_{layout[:_LAYOUT_DIGITS]}"
+    def _data_name(self, commit: Commit) -> str:
+        return f"{self.name}_data_{commit.layout}"
 
-    def _data(self, columns: str) -> Table:
+    def _data(self, commit: Commit) -> Table:
         return Table(
             self.warehouse,
-            self._data_name(columns),
-            f"{columns}, version bigint",
-            partition_by=["version", *self._partition_by],
+            self._data_name(commit),
+            f"{commit.columns}, version bigint",
+            partition_by=["version", *commit.partition_by],
             managed=True,
         )
 
-    def _folder(self, columns: str, version: int) -> str:
-        return f"{self._data_name(columns)}/version={version}"
+    def _folder(self, commit: Commit) -> str:
+        return f"{self._data_name(commit)}/version={commit.version}"
 
-    def _read_folder(self, columns: str, version: int) -> DataFrame:
-        schema = StructType.fromDDL(columns)
-        path = self.warehouse.folder.pattern(self._folder(columns, version))
+    def _read_folder(self, commit: Commit) -> DataFrame:
+        schema = StructType.fromDDL(commit.columns)
+        path = self.warehouse.folder.pattern(self._folder(commit))
         return self._spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _save(self, commits: list[Commit]) -> None:
@@ -267,8 +268,8 @@ class VersionedTable:
     def _point_name_at_current(self) -> None:
         current = self._commits[-1]
         name = self.warehouse.full_name(self.name)
-        location = self.warehouse.folder.path(self._folder(current.columns, current.version))
-        comment = f"Current version in {self._data_name(current.columns)}"
+        location = self.warehouse.folder.path(self._folder(current))
+        comment = f"Current version in {self._data_name(current)}"
         if self.warehouse.has_table(self.name):
             table = self._spark.catalog.getTable(name)
             if table.tableType != "EXTERNAL":
@@ -279,5 +280,5 @@ class VersionedTable:
             self._spark.sql(f"DROP TABLE {name}")
         with settings(self._spark, _PARTITIONS_FROM_FOLDER):
             self.warehouse.declare(
-                self.name, current.columns, self._partition_by, location, comment
+                self.name, current.columns, current.partition_by, location, comment
             )

@@ -1,11 +1,15 @@
 """Comparing Spark results with DuckDB's, and with each other."""
 
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from planlake.sources.dataset import TABLE_SCHEMAS
@@ -22,6 +26,42 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def input_rows(data_dir: str, table: str) -> list[dict]:
+    """An input table as dictionaries, for brute-force versions of a query."""
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
+def update_sequences(data_dir: str) -> dict[str, list[dict]]:
+    """Each subscription's distinct usable messages, in order."""
+    messages = {row["message_id"]: row for row in input_rows(data_dir, "subscription_events")}
+    usable = [
+        row
+        for row in messages.values()
+        if row["uid"] is not None and re.fullmatch("[0-9]{13}", row["updatedat"] or "")
+    ]
+    sequences = defaultdict(list)
+    for row in sorted(usable, key=lambda row: (row["updatedat"], row["message_id"])):
+        sequences[row["uid"]].append(row)
+    return sequences
+
+
+def edit_distance(a: str, b: str) -> int:
+    """Insertions, deletions and substitutions of code points, by the textbook table."""
+    costs = list(range(len(b) + 1))
+    for row, letter in enumerate(a, 1):
+        above, costs = costs, [row]
+        for column, other in enumerate(b):
+            costs.append(min(above[column + 1] + 1, costs[-1] + 1, above[column] + (letter != other)))
+    return costs[-1]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples in a fixed order, with every timestamp in UTC."""
     table = _comparable(result)
