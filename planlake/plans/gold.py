@@ -38,7 +38,7 @@ class DailyGold:
 
     def latest_date(self) -> date | None:
         """The newest date that is stored, if any."""
-        return max(map(date.fromisoformat, self.table.partition_values()), default=None)
+        return max((date.fromisoformat(day) for (day,) in self.table.partitions()), default=None)
 
 
 class RunningTotals:

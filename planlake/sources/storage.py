@@ -32,6 +32,10 @@ class Folder:
         """Whether a file or folder is there."""
         return self._system.exists(self._hadoop_path(name))
 
+    def is_empty(self, name: str) -> bool:
+        """Whether a folder holds nothing."""
+        return not self._system.listStatusIterator(self._hadoop_path(name)).hasNext()
+
     def find(self, glob: str) -> list[str]:
         """Everything that matches a glob, sorted."""
         found = self._system.globStatus(self._new_path(self.pattern(glob))) or []

@@ -213,15 +213,15 @@ class VersionedTable:
         whole = {*data, *(commit.version for commit in commits[-1:])}
         self._save([replace(c, data_kept=c.data_kept and c.version in whole) for c in commits])
         for commit in {c.layout: c for c in commits if c.version not in whole}.values():
-            table = self._data(commit)
-            table.drop_partitions(set(table.partition_numbers()) - whole)
+            self._data(commit).keep_partitions(whole)
         remembered = whole.union(history)
         self._save([commit for commit in self._commits if commit.version in remembered])
 
     def stored_folders(self) -> dict[int, str]:
         """The folder of each version that storage still holds, whatever the history says."""
-        names = self.warehouse.folder.find(f"{self.name}_data_{'?' * _LAYOUT_DIGITS}/version=*")
-        return {int(name.rpartition("=")[2]): name for name in names}
+        folder = self.warehouse.folder
+        names = folder.find(f"{self.name}_data_{'?' * _LAYOUT_DIGITS}/version=*")
+        return {int(name.rpartition("=")[2]): name for name in names if not folder.is_empty(name)}
 
     def rows_in_storage(self) -> DataFrame:
         """Count the rows in each of :meth:`stored_folders`."""
@@ -262,8 +262,10 @@ class VersionedTable:
         entries = small_table(self._spark, list(map(asdict, commits)), _HISTORY_COLUMNS)
         self._history.replace_partition(entries, revision)
         # The revision before stays for whoever is reading it just now.
-        self._history.drop_partitions(self._revisions[:-1])
-        self._revisions, self._commits = [*self._revisions[-1:], revision], commits
+        outdated, kept = self._revisions[:-1], [*self._revisions[-1:], revision]
+        if outdated:
+            self._history.keep_partitions(kept)
+        self._revisions, self._commits = kept, commits
 
     def _point_name_at_current(self) -> None:
         current = self._commits[-1]

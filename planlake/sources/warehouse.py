@@ -4,7 +4,8 @@ Rows are replaced or removed only through Spark's table commands, never by delet
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -124,20 +125,26 @@ class Table:
         partition = ", ".join([f"{first} = {number:d}", *others])
         self._insert(rows, f"{self._overwrite('static')} PARTITION ({partition})")
 
-    def partition_values(self) -> set[str]:
-        """The values of the first partition column, as the catalog spells them."""
+    def partitions(self) -> list[list[str]]:
+        """Each partition's values as text, in the order of the partition columns."""
         names = self.warehouse.spark.sql(f"SHOW PARTITIONS {self._full_name}").collect()
-        return {name.split("/")[0].split("=")[1] for (name,) in names}
+        return [[unquote(part.split("=")[1]) for part in name.split("/")] for (name,) in names]
 
     def partition_numbers(self) -> list[int]:
         """The values of a numeric first partition column, in order."""
-        return sorted(map(int, self.partition_values()))
-
-    def drop_partitions(self, numbers: Iterable[int]) -> None:
-        """Remove some values of a numeric first partition column from the table."""
-        partitions = ", ".join(f"PARTITION ({self._partition_by[0]} = {n:d})" for n in numbers)
-        if partitions:
-            self.warehouse.spark.sql(f"ALTER TABLE {self._full_name} DROP IF EXISTS {partitions}")
+        return sorted({int(values[0]) for values in self.partitions()})
+
+    def keep_partitions(self, numbers: Collection[int]) -> None:
+        """Drop every partition whose numeric first column has none of these values."""
+        # The session catalog ignores a partition that is not named by all of its columns.
+        unwanted = [
+            ", ".join(f"{c} = {quoted_text(v)}" for c, v in zip(self._partition_by, values))
+            for values in self.partitions()
+            if int(values[0]) not in numbers
+        ]
+        if unwanted:
+            partitions = ", ".join(f"PARTITION ({columns})" for columns in unwanted)
+            self.warehouse.spark.sql(f"ALTER TABLE {self._full_name} DROP {partitions}")
 
     def _overwrite(self, mode: str) -> str:
         # Named in the statement, the mode cannot be changed by a setting of the session.

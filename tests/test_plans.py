@@ -58,6 +58,8 @@ def test_a_later_run_replaces_an_older_schema_and_expires_old_gold(spark, wareho
     assert rows_of(warehouse.read("PLANS")) == first and len(first) == 3
     assert [commit.data_kept for commit in report.gold_history] == [False, True, True]
     assert sorted(job.gold.stored_folders()) == [1, 2]
+    job.run(two_hours, DURING_TEN + timedelta(days=8))
+    assert sorted(job.gold.stored_folders()) == [3]
 
 
 def test_an_hourly_run_loads_one_folder_and_a_missing_one_changes_nothing(warehouse, two_hours):
