@@ -181,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
 
     warehouse = shared_options()
     warehouse.add_argument("--database", default="planlake", help="default: %(default)s")
-    warehouse.add_argument("--output", metavar="URI", help="folder of the database")
+    warehouse.add_argument("--output", metavar="URI", required=True, help="folder of the tables")
 
     hours = shared_options()
     hours.add_argument("--landing", metavar="URI", required=True, help="root of the hour folders")

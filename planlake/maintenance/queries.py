@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planlake.functions.times import utc_date
 from planlake.maintenance import landing, raw, versions
-from planlake.sources.dataset import read_events, read_table, restore_landing
+from planlake.sources.dataset import TABLE_SCHEMAS, read_events, read_table, restore_landing
 from planlake.sources.landing import LandingZone
-from planlake.sources.versioned import VersionedTable
+from planlake.sources.versioned import PublishedTable, VersionedTable
 from planlake.sources.warehouse import Warehouse
 
 LOOK_BACK = timedelta(hours=72)
@@ -43,7 +43,7 @@ def table_retention(spark: SparkSession, data_dir: str, now: datetime | None = N
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each hour's many small files as few large ones, and measure the new folders."""
     compacted = LandingZone.scratch(spark)
-    landing.compact(restore_landing(spark, data_dir), compacted)
+    landing.compact(restore_landing(spark, data_dir, file_by_file=True), compacted)
     return landing.folder_sizes(compacted)
 
 
@@ -76,10 +76,10 @@ def cancelled_data_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _overwritten_daily(spark: SparkSession, data_dir: str) -> VersionedTable:
+def _overwritten_daily(spark: SparkSession, data_dir: str) -> PublishedTable:
     events = read_events(spark, data_dir)
-    table = VersionedTable(Warehouse.scratch(spark), "daily_load")
-    table.create_if_absent(events.schema)
+    table = PublishedTable(Warehouse.scratch(spark), "daily_load")
+    table.create_if_absent(TABLE_SCHEMAS["subscription_events"])
     table.overwrite_in_turn(events, load=utc_date("received_at"), time="received_at")
     return table
 

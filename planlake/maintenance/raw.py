@@ -15,6 +15,10 @@ from planlake.sources.versioned import VersionedTable
 PERSONAL_DATA_RETENTION = timedelta(days=30)
 
 
+class IncompletePurgeError(RuntimeError):
+    """Purged values remain in files that this run may not remove."""
+
+
 def without_copies(events: DataFrame) -> DataFrame:
     """One row per distinct record, from its earliest delivery, with the number of its copies."""
     records = events.groupBy(*RECORD_COLUMNS).agg(
@@ -50,15 +54,14 @@ def without_expired_people(
 def purge(table: VersionedTable, retention: timedelta = PERSONAL_DATA_RETENTION) -> None:
     """Apply :func:`without_expired_people` to a stored table and drop its earlier versions.
 
-    Fails if files of an earlier version are still there afterwards, because they hold the very
-    values that were to go.
+    Fails if folders of an earlier run are still there afterwards, because they hold the very
+    values that were to go. The table itself is purged by then.
     """
     # A row's place in its file tells even identical copies apart.
     spread = ["message_id", "_metadata.row_index"]
     commit = table.overwrite(without_expired_people(table.read(), retention, spread))
     table.keep_only(data=[], history=range(commit.version))
-    if leftovers := sorted(set(table.stored_folders()) - {commit.version}):
-        raise RuntimeError(
-            f"Versions {leftovers} of {table.name} still hold personal data: the catalog does not "
-            "own their files, so they have to be removed from storage by hand"
+    if leftovers := table.leftovers():
+        raise IncompletePurgeError(
+            f"Folders of earlier runs still hold personal data; remove {', '.join(leftovers)}"
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions.times import instant
-from planlake.sources.versioned import VersionedTable
+from planlake.sources.versioned import PublishedTable, VersionedTable
 
 
 def describe_history(table: VersionedTable) -> DataFrame:
@@ -26,7 +26,7 @@ def describe_history(table: VersionedTable) -> DataFrame:
     )
 
 
-def compare_with_previous(table: VersionedTable, key: str) -> DataFrame:
+def compare_with_previous(table: PublishedTable, key: str) -> DataFrame:
     """Rows per value of ``key`` in the current version and in the one before."""
     current = table.current()
     version = current.version if current else 0
@@ -41,7 +41,7 @@ def compare_with_previous(table: VersionedTable, key: str) -> DataFrame:
     return counts.withColumn("row_change", F.col("current_rows") - F.col("previous_rows"))
 
 
-def read_as_of(table: VersionedTable, moment: datetime) -> DataFrame:
+def read_as_of(table: PublishedTable, moment: datetime) -> DataFrame:
     """The table as it stood at a time, with that version's number and time; empty before any."""
     commit = table.as_of(moment)
     rows = table.read(commit.version) if commit else _no_rows(table)
@@ -66,5 +66,5 @@ def describe_retention(table: VersionedTable) -> DataFrame:
     )
 
 
-def _no_rows(table: VersionedTable) -> DataFrame:
+def _no_rows(table: PublishedTable) -> DataFrame:
     return table.warehouse.read(table.name).where(F.lit(False))

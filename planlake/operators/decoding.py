@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from planlake.functions.json import DAMAGED_TEXT, PARSER_OPTIONS, was_json_object
 from planlake.functions.text import is_blank, is_filled, utf8_text
 from planlake.schema import RECORD_FIELDS, SERVICE_FIELDS, record_schema
+from planlake.sources.landing import is_hidden
 
 
 def with_record(
@@ -31,8 +32,7 @@ def with_record(
 
 def record_lines(listing: DataFrame) -> DataFrame:
     """The lines of a landing listing that hold a record: not blank and in no hidden file."""
-    hidden = F.col("file_name").startswith("_") | F.col("file_name").startswith(".")
-    return listing.where(~hidden & ~is_blank("line_text"))
+    return listing.where(~is_hidden("file_name") & ~is_blank("line_text"))
 
 
 def landing_records(listing: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS) -> DataFrame:

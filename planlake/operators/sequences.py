@@ -102,10 +102,15 @@ def _sliced_with_previous(
 
 
 def _sample_cuts(positions: DataFrame, rows_per_slice: int) -> list[Row]:
-    """Sample at most ``MAX_CUTS`` positions and keep, in order, those of keys hit repeatedly."""
-    draw = F.xxhash64(*positions.columns)
-    drawn = positions.where(F.pmod(draw, F.lit(rows_per_slice)) == 0)
-    sample = drawn.orderBy(draw).limit(MAX_CUTS).collect()
+    """Sample positions and keep, in order, those of keys hit repeatedly.
+
+    Each drawn row competes for one of ``MAX_CUTS`` slots, which bounds what leaves the executors.
+    """
+    position = F.struct(*positions.columns)
+    drawn = positions.where(F.pmod(F.xxhash64(position), F.lit(rows_per_slice)) == 0)
+    winner = F.min(F.struct(F.xxhash64(position), position.alias("position"))).alias("winner")
+    slots = drawn.groupBy(F.pmod(F.hash(position), F.lit(MAX_CUTS))).agg(winner)
+    sample = slots.select("winner.position.*").collect()
     hits = Counter(position[0] for position in sample)
     return sorted(position for position in sample if hits[position[0]] > 1)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from planlake.functions.times import LANDING_ZONE, instant
 from planlake.operators.zones import GOLD_SCHEMA, to_bronze, to_gold, to_silver
 from planlake.sources.landing import LandingZone, hour_of
-from planlake.sources.versioned import Commit, VersionedTable
+from planlake.sources.versioned import Commit, PublishedTable, VersionedTable
 from planlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ class Medallion:
     def __init__(self, warehouse: Warehouse, on_stored: Callable[[str], None] | None = None):
         self.bronze = VersionedTable(warehouse, "bronze")
         self.silver = VersionedTable(warehouse, "silver")
-        self.gold = VersionedTable(warehouse, "PLANS", partition_by=["DATE"])
+        self.gold = PublishedTable(warehouse, "PLANS", partition_by=["DATE"])
         self.gold.create_if_absent(GOLD_SCHEMA)
         self._on_stored = on_stored
 

@@ -20,7 +20,7 @@ from planlake.session import scratch_path
 from planlake.sources.dataset import read_events, read_table, restore_landing
 from planlake.sources.landing import MissingHourError
 from planlake.sources.topic import FolderTopic, from_messages
-from planlake.sources.versioned import VersionedTable
+from planlake.sources.versioned import PublishedTable, VersionedTable
 from planlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -169,7 +169,7 @@ def gold_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_schema_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen a gold table by gender and state, replacing its rows and schema under one name."""
     warehouse, events = Warehouse.scratch(spark), read_events(spark, data_dir)
-    table = VersionedTable(warehouse, "plans")
+    table = PublishedTable(warehouse, "plans")
     table.overwrite(plan_counts(events))
     table.overwrite(plan_counts(events, "gender", "state_uf"))
     return warehouse.read("plans")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from planlake.functions.values import constant_rows
+from planlake.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "planlake.scratch.dir"
 
 # Writing into many folders costs time per file and not per byte. Under this setting a small write
 # is still shared among all cores, where adaptive execution would hand it to a single task.
@@ -52,7 +54,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a new path in the shared folder, which no other run uses."""
-    return f"{shared_folder(spark)}/planlake/{purpose}-{uuid.uuid4().hex}"
+    root = spark.conf.get(_SCRATCH_SETTING, None) or f"{shared_folder(spark)}/planlake"
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather a block's scratch paths in one new folder, and remove it when the block ends.
+
+    Results that are read from scratch paths must be used up within the block.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    own = shared.new_name("planlake/run")
+    try:
+        with settings(spark, {_SCRATCH_SETTING: shared.path(own)}):
+            yield
+    finally:
+        shared.discard(own)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,6 +85,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for all the actions of a block. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping], columns: str) -> DataFrame:
     """A few rows of bookkeeping as one partition, built without starting a Python worker."""
     values = constant_rows(rows, StructType.fromDDL(columns))

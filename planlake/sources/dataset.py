@@ -43,6 +43,7 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscription_events")
 
 
-def restore_landing(spark: SparkSession, data_dir: str) -> LandingZone:
+def restore_landing(spark: SparkSession, data_dir: str, file_by_file: bool = False) -> LandingZone:
     """Turn the dataset's landing listing back into files, in a scratch landing zone."""
-    return LandingZone.scratch(spark).restore(read_table(spark, data_dir, "landing_lines"))
+    listing = read_table(spark, data_dir, "landing_lines")
+    return LandingZone.scratch(spark).restore(listing, file_by_file)

@@ -1,6 +1,5 @@
 """The landing zone: JSON lines in one ``yyyy/MM/dd/HH`` folder per local hour."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
 from posixpath import dirname
@@ -18,7 +17,6 @@ from planlake.sources.storage import Folder
 HOUR_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 _STAGING = "_staging"
-_STAGED_MARK = "_STAGED"
 
 
 class MissingHourError(FileNotFoundError):
@@ -31,6 +29,11 @@ def hour_of(moment: datetime, zone: str = LANDING_ZONE, offset_hours: int = 0) -
     return local.strftime("%Y/%m/%d/%H")
 
 
+def is_hidden(file_name: str) -> Column:
+    """Whether the named column holds the name of a half-written copy, a checksum or the like."""
+    return F.left(file_name, F.lit(1)).isin("_", ".")
+
+
 class LandingZone:
     """Reads and writes the hour folders under one root.
 
@@ -85,27 +88,34 @@ class LandingZone:
         and then moved. A ``delivery`` that was staged in full is never written again: repeating
         it only moves the files that an interrupted attempt left behind.
         """
-        staging = f"{_STAGING}/{delivery or uuid.uuid4().hex}"
-        marks = self.folder.find(f"{staging}/*/{_STAGED_MARK}")
-        attempt = dirname(marks[0]) if marks else f"{staging}/{uuid.uuid4().hex}"
-        if not marks:
+        receipt = f"{_STAGING}/{delivery}.staged"
+        if delivery and self.folder.exists(receipt):
+            staging = self.folder.read_text(receipt)
+        else:
+            staging = self.folder.new_name(f"{_STAGING}/files")
             target = F.concat_ws("+", F.translate("hour_folder", "/", "+"), file_stem)
             writer = lines.select(target.alias("target"), "line_text").write.partitionBy("target")
             with settings(lines.sparkSession, MANY_FOLDERS):
-                writer.option("maxRecordsPerFile", 0).text(self.folder.path(attempt), "none")
-            self.folder.touch(f"{attempt}/{_STAGED_MARK}")
-        staged = self.folder.find(f"{attempt}/target=*/part-*")
+                writer.option("maxRecordsPerFile", 0).text(self.folder.path(staging), "none")
+            if delivery:
+                self.folder.write_text(receipt, staging)
+        staged = self.folder.find(f"{staging}/target=*/part-*")
         self.folder.move({path: _landed_path(path) for path in staged})
+        self.folder.discard(staging)
 
-    def restore(self, listing: DataFrame) -> "LandingZone":
-        """Recreate the files that a ``landing_lines`` listing describes, hidden ones included.
+    def restore(self, listing: DataFrame, file_by_file: bool = False) -> "LandingZone":
+        """Put the lines of a ``landing_lines`` listing into their hour folders.
 
-        Names are made safe as paths and get a part number, since several tasks may share the
-        writing of one large file.
+        An hour's lines share few large files, in which those of hidden files stay hidden. With
+        ``file_by_file`` each listed file is written on its own, under a name made safe as a path.
         """
-        stem = F.regexp_replace("file_name", r"\.json\z", "")
-        safe_stem = F.left(F.regexp_replace(stem, "[^A-Za-z0-9._-]", "-"), F.lit(128))
-        self.write_lines(listing.hint("rebalance", "hour_folder", "file_name"), safe_stem)
+        if file_by_file:
+            listed = F.regexp_replace("file_name", r"\.json\z", "")
+            stem = F.left(F.regexp_replace(listed, "[^A-Za-z0-9._-]", "-"), F.lit(128))
+        else:
+            stem = F.when(is_hidden("file_name"), "_hidden").otherwise("records")
+        lines = listing.select("hour_folder", stem.alias("stem"), "line_text")
+        self.write_lines(lines.hint("rebalance", "hour_folder", "stem"), F.col("stem"))
         return self
 
     def _paths(self, hours: Sequence[str] | None) -> list[str]:

@@ -1,8 +1,10 @@
-"""Listing and moving files on any file system that Spark can read. Nothing here deletes."""
+"""File chores on any file system that Spark can read. Rows never pass through here."""
 
 import re
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from posixpath import dirname
 
 from pyspark.sql import SparkSession
@@ -11,12 +13,17 @@ MOVE_THREADS = 8
 
 
 class Folder:
-    """A folder given as a Hadoop URI. Its methods take and return paths relative to it."""
+    """A folder given as a Hadoop URI. Its methods take and return paths relative to it.
+
+    An instance removes only what was made through it, so neither a wrong argument nor a damaged
+    table can make a job delete anything that was there before the job started.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(location)
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._made_here: set[str] = set()
         self.uri: str = self._system.makeQualified(root).toString().rstrip("/")
 
     def path(self, name: str) -> str:
@@ -32,29 +39,60 @@ class Folder:
         """Whether a file or folder is there."""
         return self._system.exists(self._hadoop_path(name))
 
-    def is_empty(self, name: str) -> bool:
-        """Whether a folder holds nothing."""
-        return not self._system.listStatusIterator(self._hadoop_path(name)).hasNext()
-
     def find(self, glob: str) -> list[str]:
         """Everything that matches a glob, sorted."""
-        found = self._system.globStatus(self._new_path(self.pattern(glob))) or []
-        return sorted(item.getPath().toString().removeprefix(f"{self.uri}/") for item in found)
+        return [self._name_of(status) for status in self._matches(glob)]
+
+    def find_last(self, glob: str) -> str | None:
+        """The greatest name that matches a glob, if any does."""
+        matches = self._matches(glob)
+        return self._name_of(matches[-1]) if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._hadoop_path(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all. The name must still be free."""
+        draft = f"{dirname(name)}/_{uuid.uuid4().hex}"
+        with closing(self._system.create(self._hadoop_path(draft), False)) as stream:
+            stream.write(text.encode())
+        self._rename(draft, name)
+        self._made_here.add(name)
 
     def make_folder(self, name: str) -> None:
         """Create a folder and its parents if they are absent."""
         self._system.mkdirs(self._hadoop_path(name))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file if it is absent."""
-        self._system.createNewFile(self._hadoop_path(name))
-
     def move(self, targets: Mapping[str, str]) -> None:
         """Move files or folders to names that are still free, several at a time."""
         with ThreadPoolExecutor(MOVE_THREADS) as pool:
             list(pool.map(self.make_folder, {dirname(target) for target in targets.values()}))
             list(pool.map(self._rename, targets.keys(), targets.values()))
 
+    def new_name(self, prefix: str) -> str:
+        """Make up a name that nobody else uses, for a folder that this run is about to write."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made_here.add(name)
+        return name
+
+    def made_here(self, prefix: str) -> set[str]:
+        """The names with a prefix that :meth:`discard` would remove."""
+        return {name for name in tuple(self._made_here) if name.startswith(prefix)}
+
+    def discard(self, name: str) -> None:
+        """Remove a result of :meth:`new_name` or :meth:`write_text`. Anything else stays."""
+        if name in self._made_here:
+            self._system.delete(self._hadoop_path(name), True)
+            self._made_here.remove(name)
+
+    def _matches(self, glob: str):
+        return self._system.globStatus(self._new_path(self.pattern(glob))) or []
+
+    def _name_of(self, status) -> str:
+        return status.getPath().toString().removeprefix(f"{self.uri}/")
+
     def _rename(self, source: str, target: str) -> None:
         destination = self._hadoop_path(target)
         if self._system.exists(destination):

@@ -32,21 +32,22 @@ class UpsertTable:
         self._combine = combine
         self._max_pending = max_pending
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Merge rows in, atomically. A named batch that comes again changes nothing.
+    def upsert(self, rows: DataFrame, batch: str | None = None) -> bool:
+        """Merge rows in, atomically. A named batch that comes again is not read and gives False.
 
         Names are remembered until the second fold after them, which covers a stream's replays.
         """
         if self.versions.commit_of(batch):
-            return
+            return False
         live = self._live_commits()
         if live and not self._should_fold(base=live[0], pending=live[1:]):
             self.versions.add_version(self._combine(rows), UPSERT, batch=batch)
-            return
+            return True
         everything = reduce(DataFrame.unionByName, self._parts(live), rows)
         self.versions.add_version(self._combine(everything), OVERWRITE, batch=batch)
         # What was just folded stays until the next fold, for whoever is still reading it.
         self.versions.keep_only(data=[commit.version for commit in live])
+        return True
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table with every upsert applied. ``narrow`` picks keys before rows are combined."""

@@ -1,41 +1,43 @@
 """Tables whose overwrites are atomic and stay readable as numbered versions.
 
-A versioned table called ``plans`` is made of ordinary catalog tables:
+Each version is an ordinary Parquet folder, and a small JSON file beside them lists the versions::
 
-``plans_data_<layout>``
-    The rows, partitioned by version. There is one such table per schema that was ever written.
-``plans_history``
-    The list of versions. Every change writes the whole list, one small file, as a new partition.
-``plans``
-    An external table over the current version's folder, for everyone who reads by name.
+    silver/table_version=0-<id>/part-...parquet
+    silver/table_version=1-<id>/part-...parquet
+    silver/history/000000000001.json
 
 Rows are written first and entered in the history afterwards, so a run that fails halfway leaves
 readers with the version before. One job at a time may write a table.
 """
 
-import hashlib
-from collections.abc import Sequence
+import json
+import logging
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime, timedelta
+from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from planlake.functions.times import as_utc, from_micros
-from planlake.session import settings, small_table
-from planlake.sources.warehouse import Table, Warehouse, quoted_text
+from planlake.session import MANY_FOLDERS, settings, small_table
+from planlake.sources.warehouse import Warehouse, column_list, quoted_text
+
+log = logging.getLogger(__name__)
 
 DATA_RETENTION = timedelta(days=7)
 HISTORY_RETENTION = timedelta(days=30)
+MAX_LOADS_AT_ONCE = 100_000
 
 OVERWRITE = "overwrite"
 
-_LAYOUT_DIGITS = 12
+_VERSION = "table_version"
 _LOAD = "_load"
 _HISTORY_COLUMNS = (
     "version bigint, committed_at timestamp, operation string, n_rows bigint, "
-    "columns string, partition_by array<string>, batch string, data_kept boolean"
+    "batch string, data_kept boolean"
 )
 # A table declared under this setting finds its partitions in its folder instead of the catalog,
 # so that a single change of location switches all of them at once.
@@ -54,16 +56,20 @@ class Commit:
     committed_at: datetime
     operation: str
     n_rows: int
+    folder: str
     columns: str
-    partition_by: list[str]
     batch: str | None = None
     data_kept: bool = True
 
-    @property
-    def layout(self) -> str:
-        """A short name that all versions with these columns and this partitioning share."""
-        described = "; ".join([self.columns, *self.partition_by])
-        return hashlib.sha256(described.encode()).hexdigest()[:_LAYOUT_DIGITS]
+    def to_json(self) -> str:
+        """The entry as one line of the history file."""
+        return json.dumps(asdict(self), default=datetime.isoformat)
+
+    @classmethod
+    def from_json(cls, line: str) -> "Commit":
+        """The entry that a line of the history file holds."""
+        entry = json.loads(line)
+        return cls(**entry | {"committed_at": datetime.fromisoformat(entry["committed_at"])})
 
 
 class VersionedTable:
@@ -73,33 +79,25 @@ class VersionedTable:
         self.warehouse = warehouse
         self.name = name.lower()
         self._spark = warehouse.spark
+        self._storage = warehouse.folder
         self._partition_by = list(partition_by)
-        self._history = Table(
-            warehouse,
-            f"{self.name}_history",
-            f"{_HISTORY_COLUMNS}, revision bigint",
-            partition_by=["revision"],
-            managed=True,
-        )
-        self._revisions: list[int] = []
+        self._revision = -1
         self._commits: list[Commit] = []
 
     def commits(self) -> list[Commit]:
         """The stored history, oldest version first."""
-        revisions = self._history.partition_numbers()
-        if revisions != self._revisions:
-            entries = self.history().withColumn("committed_at", F.unix_micros("committed_at"))
-            self._commits = [
-                Commit(**entry.asDict() | {"committed_at": from_micros(entry.committed_at)})
-                for entry in sorted(entries.collect())
-            ]
-            self._revisions = revisions
+        newest = self._newest_history_file()
+        if newest and newest != self._history_file(self._revision):
+            lines = self._storage.read_text(newest).splitlines()
+            self._commits = [Commit.from_json(line) for line in lines]
+            self._revision = int(PurePosixPath(newest).stem)
         return list(self._commits)
 
     def history(self) -> DataFrame:
         """The stored history as a DataFrame, one row per version."""
-        newest = max(self._history.partition_numbers(), default=0)
-        return self._history.read().where(F.col("revision") == newest).drop("revision")
+        newest = self._newest_history_file()
+        files = [self._storage.pattern(newest)] if newest else []
+        return self._spark.read.schema(_HISTORY_COLUMNS).json(files)
 
     def current(self) -> Commit | None:
         """The highest version, if any was written."""
@@ -127,26 +125,13 @@ class VersionedTable:
             raise VersionUnavailableError(
                 f"Retention has removed the data of version {version} of {self.name}"
             )
-        return self._read_folder(commit)
-
-    def create_if_absent(self, schema: StructType | str) -> None:
-        """Make the table readable by name. It is empty until the first version is written."""
-        if self.warehouse.has_table(self.name):
-            return
-        if self.current():
-            self._point_name_at_current()
-        else:
-            self.warehouse.folder.make_folder(self.name)
-            location = self.warehouse.folder.path(self.name)
-            self.warehouse.declare(self.name, schema, self._partition_by, location)
+        return self._spark.read.schema(commit.columns).parquet(self._storage.pattern(commit.folder))
 
     def overwrite(
         self, rows: DataFrame, committed_at: datetime | None = None, batch: str | None = None
     ) -> Commit:
         """Replace the rows, and the schema if it differs. A named batch is taken only once."""
-        commit = self.add_version(rows, OVERWRITE, committed_at, batch)
-        self._point_name_at_current()
-        return commit
+        return self.add_version(rows, OVERWRITE, committed_at, batch)
 
     def add_version(
         self,
@@ -155,40 +140,41 @@ class VersionedTable:
         committed_at: datetime | None = None,
         batch: str | None = None,
     ) -> Commit:
-        """Store rows as the next version, without showing them under the table's name."""
+        """Store rows as the next version, counting them as they are written."""
         if taken := self.commit_of(batch):
             return taken
-        moment = as_utc(committed_at or datetime.now(UTC))
-        columns = rows.schema.toNullable().toDDL()
-        draft = Commit(self._next_version(), moment, operation, 0, columns, self._partition_by, batch)
-        self._data(draft).replace_partition(rows, draft.version)
-        self.warehouse.folder.make_folder(self._folder(draft))
-        commit = replace(draft, n_rows=self._read_folder(draft).count())
+        version, written = self._next_version(), Observation()
+        folder = self._new_folder(version)
+        counted = rows.observe(written, F.count("*").alias("n_rows"))
+        counted.write.partitionBy(self._partition_by).parquet(self._storage.path(folder))
+        moment, columns = as_utc(committed_at or datetime.now(UTC)), column_list(rows.schema)
+        commit = Commit(version, moment, operation, written.get["n_rows"], folder, columns, batch)
         self._save([*self._commits, commit])
         return commit
 
     def overwrite_in_turn(self, rows: DataFrame, load: Column, time: str) -> None:
         """Overwrite once per value of ``load``, in the order of each load's greatest ``time``.
 
-        This catches up on many loads, such as one per day, with a single write. The history
-        holds one entry per load, so ``load`` must have few values, none of them null.
+        This catches up on many loads, such as one per day, with a single write.
         """
-        columns = rows.schema.toNullable().toDDL()
         loads = rows.withColumn(_LOAD, load.cast("string"))
-        sizes = loads.groupBy(_LOAD).agg(F.unix_micros(F.max(time)).alias("last"), F.count("*"))
-        commits, numbering = self.commits(), []
-        in_turn = sorted(sizes.collect(), key=lambda size: size.last)
-        for version, (name, last, n_rows) in enumerate(in_turn, self._next_version()):
-            moment = from_micros(last)
-            commits.append(Commit(version, moment, OVERWRITE, n_rows, columns, self._partition_by))
-            numbering.append({_LOAD: name, "version": version})
-        if not numbering:
+        ends = loads.groupBy(_LOAD).agg(F.unix_micros(F.max(time)).alias("last"), F.count("*"))
+        in_turn = ends.orderBy("last").limit(MAX_LOADS_AT_ONCE + 1).collect()
+        if len(in_turn) > MAX_LOADS_AT_ONCE or any(None in entry for entry in in_turn):
+            raise ValueError(f"Expected at most {MAX_LOADS_AT_ONCE} loads, each named and timed")
+        if not in_turn:
             return
-        versions = small_table(self._spark, numbering, f"{_LOAD} string, version bigint")
-        numbered = loads.join(F.broadcast(versions), _LOAD).drop(_LOAD)
-        self._data(commits[-1]).replace_partitions(numbered.hint("rebalance", "version"))
+        commits, columns, folders = self.commits(), column_list(rows.schema), []
+        for version, (name, last, n_rows) in enumerate(in_turn, self._next_version()):
+            folder = self._new_folder(version)
+            commits.append(Commit(version, from_micros(last), OVERWRITE, n_rows, folder, columns))
+            folders.append({_LOAD: name, _VERSION: folder.rpartition("=")[2]})
+        places = small_table(self._spark, folders, f"{_LOAD} string, {_VERSION} string")
+        placed = loads.join(F.broadcast(places), _LOAD).hint("rebalance", _LOAD).drop(_LOAD)
+        with settings(self._spark, MANY_FOLDERS):
+            writer = placed.write.partitionBy(_VERSION, *self._partition_by).mode("append")
+            writer.parquet(self._storage.path(self.name))
         self._save(commits)
-        self._point_name_at_current()
 
     def expire(
         self,
@@ -203,84 +189,112 @@ class VersionedTable:
             history=[version for version, age in ages.items() if age <= keep_history],
         )
 
-    def keep_only(self, data: Sequence[int], history: Sequence[int] = ()) -> None:
+    def keep_only(self, data: Collection[int], history: Collection[int] = ()) -> None:
         """Keep some versions whole and some as history entries. The current one always stays.
 
-        Versions are marked first, dropped next and forgotten last. Readers therefore never meet
-        half a version, and calling again finishes whatever a failure interrupted.
+        The history changes first, so readers never meet half a version. The files of a dropped
+        version are then removed if this run wrote them, and become :meth:`leftovers` otherwise.
         """
         commits = self.commits()
         whole = {*data, *(commit.version for commit in commits[-1:])}
-        self._save([replace(c, data_kept=c.data_kept and c.version in whole) for c in commits])
-        for commit in {c.layout: c for c in commits if c.version not in whole}.values():
-            self._data(commit).keep_partitions(whole)
+        marked = [replace(c, data_kept=c.data_kept and c.version in whole) for c in commits]
         remembered = whole.union(history)
-        self._save([commit for commit in self._commits if commit.version in remembered])
+        self._save([commit for commit in marked if commit.version in remembered])
+        in_use = {commit.folder for commit in marked if commit.data_kept}
+        for folder in self._storage.made_here(f"{self.name}/{_VERSION}=") - in_use:
+            self._storage.discard(folder)
+
+    def leftovers(self) -> list[str]:
+        """URIs of the folders that no version reads any more, for the storage's owner to remove.
 
-    def stored_folders(self) -> dict[int, str]:
-        """The folder of each version that storage still holds, whatever the history says."""
-        folder = self.warehouse.folder
-        names = folder.find(f"{self.name}_data_{'?' * _LAYOUT_DIGITS}/version=*")
-        return {int(name.rpartition("=")[2]): name for name in names if not folder.is_empty(name)}
+        They come from failed writes and from expired versions that an earlier run wrote. A
+        version that is being written just now is not among them.
+        """
+        in_use = {commit.folder for commit in self.commits() if commit.data_kept}
+        unfinished = f"{self.name}/{_VERSION}={self._next_version()}-"
+        unused = [folder for folder in self._stored_folders() if folder not in in_use]
+        return [self._storage.path(name) for name in unused if not name.startswith(unfinished)]
 
     def rows_in_storage(self) -> DataFrame:
-        """Count the rows in each of :meth:`stored_folders`."""
-        paths = map(self.warehouse.folder.pattern, self.stored_folders().values())
+        """Count the rows really found in the folder of each version in the history."""
+        stored = set(self._stored_folders()) & {commit.folder for commit in self.commits()}
         reader = self._spark.read.schema(StructType()).option("recursiveFileLookup", True)
-        files = reader.parquet(*paths).groupBy("_metadata.file_path").count()
-        version = F.regexp_extract("file_path", ".*/version=([0-9]+)/", 1).cast("bigint")
+        rows = reader.parquet(*map(self._storage.pattern, sorted(stored)))
+        files = rows.groupBy("_metadata.file_path").count()
+        version = F.regexp_extract("file_path", f".*/{_VERSION}=([0-9]+)-", 1).cast("bigint")
         return files.groupBy(version.alias("version")).agg(F.sum("count").alias("n_rows"))
 
     def _next_version(self) -> int:
-        current = self.current()
-        return current.version + 1 if current else 0
-
-    def _data_name(self, commit: Commit) -> str:
-        return f"{self.name}_data_{commit.layout}"
-
-    def _data(self, commit: Commit) -> Table:
-        return Table(
-            self.warehouse,
-            self._data_name(commit),
-            f"{commit.columns}, version bigint",
-            partition_by=["version", *commit.partition_by],
-            managed=True,
-        )
+        return self._commits[-1].version + 1 if self._commits else 0
+
+    def _new_folder(self, version: int) -> str:
+        return self._storage.new_name(f"{self.name}/{_VERSION}={version}")
+
+    def _stored_folders(self) -> list[str]:
+        return self._storage.find(f"{self.name}/{_VERSION}=*")
 
-    def _folder(self, commit: Commit) -> str:
-        return f"{self._data_name(commit)}/version={commit.version}"
+    def _history_file(self, revision: int) -> str:
+        return f"{self.name}/history/{revision:012d}.json"
 
-    def _read_folder(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromDDL(commit.columns)
-        path = self.warehouse.folder.pattern(self._folder(commit))
-        return self._spark.read.schema(schema).parquet(path).select(*schema.names)
+    def _newest_history_file(self) -> str | None:
+        return self._storage.find_last(f"{self.name}/history/*.json")
 
     def _save(self, commits: list[Commit]) -> None:
+        """Write the whole history anew. This fails if another writer has done so meanwhile."""
         if commits == self._commits:
             return
-        revision = max(self._revisions, default=-1) + 1
-        entries = small_table(self._spark, list(map(asdict, commits)), _HISTORY_COLUMNS)
-        self._history.replace_partition(entries, revision)
-        # The revision before stays for whoever is reading it just now.
-        outdated, kept = self._revisions[:-1], [*self._revisions[-1:], revision]
-        if outdated:
-            self._history.keep_partitions(kept)
-        self._revisions, self._commits = kept, commits
-
-    def _point_name_at_current(self) -> None:
-        current = self._commits[-1]
+        lines = "".join(f"{commit.to_json()}\n" for commit in commits)
+        self._storage.write_text(self._history_file(self._revision + 1), lines)
+        # The file just replaced stays for whoever is reading it.
+        self._storage.discard(self._history_file(self._revision - 1))
+        self._revision, self._commits = self._revision + 1, commits
+
+
+class PublishedTable(VersionedTable):
+    """A versioned table whose current version can also be read by its name in the catalog."""
+
+    def create_if_absent(self, columns: str) -> None:
+        """Make the table readable by name. It is empty until the first version is written."""
+        if current := self.current():
+            self._publish(current)
+        else:
+            empty = f"{self.name}/empty"
+            self._storage.make_folder(empty)
+            self._declare(column_list(StructType.fromDDL(columns)), empty)
+
+    def overwrite(
+        self, rows: DataFrame, committed_at: datetime | None = None, batch: str | None = None
+    ) -> Commit:
+        """Store a version and switch the name to it. A repeated batch finishes that switch."""
+        commit = super().overwrite(rows, committed_at, batch)
+        self._publish(self._commits[-1])
+        return commit
+
+    def overwrite_in_turn(self, rows: DataFrame, load: Column, time: str) -> None:
+        """Store a version per load and switch the name to the last."""
+        super().overwrite_in_turn(rows, load, time)
+        if current := self.current():
+            self._publish(current)
+
+    def _publish(self, commit: Commit) -> None:
         name = self.warehouse.full_name(self.name)
-        location = self.warehouse.folder.path(self._folder(current))
-        comment = f"Current version in {self._data_name(current)}"
         if self.warehouse.has_table(self.name):
-            table = self._spark.catalog.getTable(name)
-            if table.tableType != "EXTERNAL":
+            declared = self._spark.catalog.getTable(name)
+            if declared.tableType != "EXTERNAL":
                 raise ValueError(f"{name} owns data of its own and will not be replaced")
-            if table.description == comment:
-                self._spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted_text(location)}")
+            if declared.description == self._description(commit.columns):
+                location = quoted_text(self._storage.path(commit.folder))
+                self._spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
                 return
+            log.info("Version %d replaces the schema of %s", commit.version, name)
             self._spark.sql(f"DROP TABLE {name}")
+        self._declare(commit.columns, commit.folder)
+
+    def _declare(self, columns: str, folder: str) -> None:
         with settings(self._spark, _PARTITIONS_FROM_FOLDER):
             self.warehouse.declare(
-                self.name, current.columns, current.partition_by, location, comment
+                self.name, columns, self._partition_by, folder, self._description(columns)
             )
+
+    def _description(self, columns: str) -> str:
+        return f"Current version of ({columns}) partitioned by ({', '.join(self._partition_by)})"

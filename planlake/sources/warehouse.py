@@ -1,10 +1,8 @@
-"""A catalog database and its Parquet tables.
-
-Rows are replaced or removed only through Spark's table commands, never by deleting a path.
-"""
+"""A folder of tables, and the catalog database in which some of them have a name."""
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,19 +22,18 @@ def quoted_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def column_list(schema: StructType | str) -> str:
+    """A schema as SQL text, in which every column may be null."""
+    return schema if isinstance(schema, str) else schema.toNullable().toDDL()
+
+
 class Warehouse:
-    """A database, created if absent, and the folder that holds its tables."""
+    """Where a job keeps its tables. The database is created when the first table needs it."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
-        wanted = Folder(spark, location).uri if location else None
-        place = f"LOCATION {quoted_text(wanted)}" if wanted else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)} {place}")
-        details = dict(spark.sql(f"DESCRIBE DATABASE {quoted_name(database)}").collect())
-        self.folder = Folder(spark, details["Location"])
-        if wanted and wanted != self.folder.uri:
-            raise ValueError(f"Database {database} is at {self.folder.uri}, not at {wanted}")
+        self.folder = Folder(spark, location)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -45,7 +42,7 @@ class Warehouse:
 
     def full_name(self, table: str) -> str:
         """A table's name as SQL text."""
-        return f"{quoted_name(self.database)}.{quoted_name(table)}"
+        return f"{self._created_database}.{quoted_name(table)}"
 
     def has_table(self, table: str) -> bool:
         """Whether the catalog knows a table."""
@@ -60,31 +57,37 @@ class Warehouse:
         self,
         table: str,
         schema: StructType | str,
-        partition_by: Sequence[str] = (),
-        location: str | None = None,
-        comment: str | None = None,
+        partition_by: Sequence[str],
+        folder: str,
+        comment: str = "",
     ) -> None:
-        """Enter a table in the catalog if absent. Without a location the catalog owns its files."""
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        clauses = [f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({columns}) USING parquet"]
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})")
-        if location:
-            clauses.append(f"LOCATION {quoted_text(location)}")
-        if comment:
-            clauses.append(f"COMMENT {quoted_text(comment)}")
-        self.spark.sql(" ".join(clauses))
+        """Enter the Parquet files of a folder in the catalog, unless the name is taken.
+
+        The table is external, so dropping it never removes a file.
+        """
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({column_list(schema)}) "
+            f"USING parquet {partitioning if partition_by else ''} "
+            f"LOCATION {quoted_text(self.folder.path(folder))} COMMENT {quoted_text(comment)}"
+        )
+
+    @cached_property
+    def _created_database(self) -> str:
+        name, wanted = quoted_name(self.database), self.folder.uri
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted_text(wanted)}")
+        found = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
+        if found.rstrip("/") != wanted:
+            raise ValueError(f"Database {self.database} is at {found}, not at {wanted}")
+        return name
 
 
 class Table:
     """A catalog table in a folder of its own, created if absent.
 
     A folder that an earlier run left behind is attached with its rows, so nothing is lost when
-    the catalog lasts only as long as the session. ``managed`` lets the catalog own a new table's
-    files, so that dropping a partition frees its storage. A folder that was found rather than
-    created is never taken over in that way.
-
-    Every write matches columns by name, whatever their order or case.
+    the catalog lasts only as long as the session. Every write matches columns by name, whatever
+    their order or case.
     """
 
     def __init__(
@@ -93,7 +96,6 @@ class Table:
         name: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
-        managed: bool = False,
     ):
         self.warehouse = warehouse
         self.name = name
@@ -101,8 +103,7 @@ class Table:
         self._partition_by = [quoted_name(column) for column in partition_by]
         if not warehouse.has_table(name):
             found = warehouse.folder.exists(name)
-            location = None if managed and not found else warehouse.folder.path(name)
-            warehouse.declare(name, schema, partition_by, location)
+            warehouse.declare(name, schema, partition_by, folder=name)
             if found and partition_by:
                 warehouse.spark.catalog.recoverPartitions(self._full_name)
 
@@ -130,22 +131,6 @@ class Table:
         names = self.warehouse.spark.sql(f"SHOW PARTITIONS {self._full_name}").collect()
         return [[unquote(part.split("=")[1]) for part in name.split("/")] for (name,) in names]
 
-    def partition_numbers(self) -> list[int]:
-        """The values of a numeric first partition column, in order."""
-        return sorted({int(values[0]) for values in self.partitions()})
-
-    def keep_partitions(self, numbers: Collection[int]) -> None:
-        """Drop every partition whose numeric first column has none of these values."""
-        # The session catalog ignores a partition that is not named by all of its columns.
-        unwanted = [
-            ", ".join(f"{c} = {quoted_text(v)}" for c, v in zip(self._partition_by, values))
-            for values in self.partitions()
-            if int(values[0]) not in numbers
-        ]
-        if unwanted:
-            partitions = ", ".join(f"PARTITION ({columns})" for columns in unwanted)
-            self.warehouse.spark.sql(f"ALTER TABLE {self._full_name} DROP {partitions}")
-
     def _overwrite(self, mode: str) -> str:
         # Named in the statement, the mode cannot be changed by a setting of the session.
         return f"OVERWRITE {self._full_name} WITH (partitionOverwriteMode '{mode}')"

@@ -18,10 +18,11 @@ from planlake.operators.zones import (
     to_silver,
 )
 from planlake.schema import RECORD_COLUMNS, record_schema
+from planlake.session import cached
 from planlake.sources.dataset import TABLE_SCHEMAS
 from planlake.sources.landing import LandingZone
 from planlake.sources.topic import POSITION
-from planlake.sources.versioned import VersionedTable
+from planlake.sources.versioned import PublishedTable
 from planlake.sources.warehouse import Warehouse
 from planlake.streaming.deduplication import first_seen
 from planlake.streaming.job import BatchLog, StreamJob, overwrite_from_batch
@@ -49,15 +50,17 @@ class TopicToLanding(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         text = utf8_text(F.col("payload"))
-        self.quarantine.append(batch.where(~is_filled(text)).select(*_MESSAGE_COLUMNS), batch_id)
-        lines = batch.where(is_filled(text)).select(
-            hour_folder("received_at").alias("hour_folder"), flatten_lines(text).alias("line_text")
-        )
-        self.landing.write_lines(
-            lines.hint("rebalance", "hour_folder"),
-            file_stem=F.lit(f"batch-{batch_id}"),
-            delivery=f"{self._writer}-{batch_id}",
-        )
+        with cached(batch.select(*_MESSAGE_COLUMNS)) as messages:
+            self.quarantine.append(messages.where(~is_filled(text)), batch_id)
+            lines = messages.where(is_filled(text)).select(
+                hour_folder("received_at").alias("hour_folder"),
+                flatten_lines(text).alias("line_text"),
+            )
+            self.landing.write_lines(
+                lines.hint("rebalance", "hour_folder"),
+                file_stem=F.lit(f"batch-{batch_id}"),
+                delivery=f"{self._writer}-{batch_id}",
+            )
 
 
 class StreamingMedallion(StreamJob):
@@ -73,7 +76,7 @@ class StreamingMedallion(StreamJob):
         silver = to_silver(bronze, F.current_timestamp())
         self.bronze = BatchLog(warehouse, "live_bronze", bronze.schema)
         self.silver = BatchLog(warehouse, "live_silver", silver.schema)
-        self.gold = VersionedTable(warehouse, "live_plans")
+        self.gold = PublishedTable(warehouse, "live_plans")
         self.gold.create_if_absent(self.GOLD_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -96,17 +99,18 @@ class TopicToCatalog(StreamJob):
         super().__init__(warehouse)
         self.raw = BatchLog(warehouse, "live_subscriptions", record_schema())
         self.quarantine = BatchLog(warehouse, "unread_messages", TABLE_SCHEMAS["topic_messages"])
-        self.plans = VersionedTable(warehouse, "live_subscription_plans")
+        self.plans = PublishedTable(warehouse, "live_subscription_plans")
         self.plans.create_if_absent(STATE_GOLD_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return topic_records(stream.dropDuplicates(list(POSITION)))
+        decoded = topic_records(stream.dropDuplicates(list(POSITION)))
+        return decoded.withColumn("payload", F.when(~F.col("readable"), F.col("payload")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        records = batch.where("readable").select(*RECORD_COLUMNS)
-        self.raw.append(records, batch_id)
-        self.quarantine.append(batch.where("NOT readable").select(*_MESSAGE_COLUMNS), batch_id)
-        counts = plan_counts(records, "state_uf")
+        with cached(batch):
+            self.raw.append(batch.where("readable").select(*RECORD_COLUMNS), batch_id)
+            self.quarantine.append(batch.where("NOT readable").select(*_MESSAGE_COLUMNS), batch_id)
+        counts = plan_counts(self.raw.read(batch_id), "state_uf")
         if self.plans.current():
             counts = add_counts(counts.unionByName(self.plans.read()), "state_uf")
         totals = counts.withColumn("user_amount", checked_int32("user_amount"))

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from planlake.session import settings
+from planlake.sources.upserts import UpsertTable
 from planlake.sources.versioned import VersionedTable
-from planlake.sources.warehouse import Table, Warehouse
+from planlake.sources.warehouse import Table, Warehouse, column_list
 
 # Versions of a per-batch table that stay readable for queries already running on them.
 KEPT_VERSIONS = 10
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -29,7 +32,6 @@ class StreamJob(ABC):
     """A streaming query that writes to a warehouse and keeps its checkpoint there too."""
 
     name: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -40,7 +42,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch. After a failure the same batch comes again and must count once."""
+        """Write one batch. After a failure the same batch comes again and must count once.
+
+        Computing a batch is what advances the state of :meth:`prepare`, so a job that keeps any
+        has to read every batch in full, a replayed one too.
+        """
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress.
@@ -52,32 +58,40 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.foreachBatch(self.store)
             .option("checkpointLocation", self.warehouse.folder.path(f"_checkpoints/{self.name}"))
-            .foreachBatch(self._compute_and_store)
             .trigger(**trigger)
         )
         unset = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
         with settings(spark, unset):
             return writer.start()
 
-    def _compute_and_store(self, batch: DataFrame, batch_id: int) -> None:
-        # Computing a batch is what advances the state. That has to happen in full and only once,
-        # whether ``store`` reads the batch several times or skips it as a replay.
-        batch.persist()
-        try:
-            batch.count()
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+
+class UpsertJob(StreamJob):
+    """A job that merges every batch into one keyed table, which bears the job's name."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.table = UpsertTable(warehouse, self.name, self.combine)
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce prepared and stored rows to one per key, by the rules of an upsert table."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.upsert(batch, str(batch_id)):
+            batch.write.format("noop").mode("append").save()
+
+    def read(self) -> DataFrame:
+        """The table as of the last batch."""
+        return self.table.read()
 
 
 class BatchLog:
     """An append-only table with one partition per batch, which a replay of that batch replaces."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str):
-        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        self.table = Table(warehouse, name, f"{columns}, batch_id bigint", ["batch_id"])
+        self.table = Table(warehouse, name, f"{column_list(schema)}, batch_id bigint", ["batch_id"])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows."""

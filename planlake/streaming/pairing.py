@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions.times import micros
-from planlake.sources.upserts import UpsertTable
-from planlake.sources.warehouse import Warehouse
-from planlake.streaming.job import StreamJob
+from planlake.streaming.job import UpsertJob
 
 PAIRING_TOLERANCE = timedelta(minutes=10)
 
@@ -23,30 +21,22 @@ def halves_of(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-class ResponseProfileMatch(StreamJob):
+class ResponseProfileMatch(UpsertJob):
     """Keeps one outcome per request from the stream of :func:`halves_of`.
 
     A lone half is stored at once as ``no_profile`` or ``no_response``, and becomes ``paired`` or
     ``late`` whenever the other comes. A watermarked join could not wait that long.
     """
 
-    name = "response_profile_match"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.outcomes = UpsertTable(warehouse, "request_outcomes", _join_halves)
+    name = "request_outcomes"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _with_outcome(stream)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.outcomes.upsert(batch, str(batch_id))
-
-
-def _join_halves(halves: DataFrame) -> DataFrame:
-    """A request has at most one row of each half, so the greatest value is the only one."""
-    values = (F.max(name).alias(name) for name in (*_RESPONSE_HALF, *_PROFILE_HALF))
-    return _with_outcome(halves.groupBy("request_id").agg(*values))
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """A request has at most one row of each half, so the greatest value is the only one."""
+        values = (F.max(name).alias(name) for name in (*_RESPONSE_HALF, *_PROFILE_HALF))
+        return _with_outcome(rows.groupBy("request_id").agg(*values))
 
 
 def _with_outcome(requests: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def stream_hourly_plan_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of updates and cancellations per plan, corrected by late records."""
     job = updates.HourlyPlanWindows(Warehouse.scratch(spark))
     _replay_as_received(job, read_events(spark, data_dir).select(*_UPDATE_COLUMNS))
-    return job.windows.read()
+    return job.read()
 
 
 def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     job = updates.CurrentUpsert(Warehouse.scratch(spark))
     events = read_events(spark, data_dir).select(*_UPDATE_COLUMNS, "payment_method", "state_uf")
     _replay_as_received(job, events)
-    return job.subscriptions.read()
+    return job.read()
 
 
 def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot subscriptions that flood the feed by grouping their updates into bursts."""
     job = updates.UpdateBursts(Warehouse.scratch(spark))
     _replay_as_received(job, read_events(spark, data_dir).select(*_UPDATE_COLUMNS))
-    return job.bursts()
+    return job.read()
 
 
 def stream_response_profile_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def stream_response_profile_match(spark: SparkSession, data_dir: str) -> DataFra
     profiles = TableFeed.in_order_of(read_table(spark, data_dir, "user_profiles"), "captured_at")
     job = ResponseProfileMatch(Warehouse.scratch(spark))
     replay(job, halves_of(responses.stream, profiles.stream), responses.deliver, profiles.deliver)
-    return job.outcomes.read()
+    return job.read()
 
 
 def stream_closed_hour_gold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions.pricing import plan_sla
-from planlake.functions.times import micros, truncated, utc_date
+from planlake.functions.times import HOUR, micros, shifted, truncated, utc_date
 from planlake.operators.updates import (
     BLOCKED,
     CANCELLED,
@@ -16,78 +16,55 @@ from planlake.operators.updates import (
     updated_at,
     updates_of,
 )
-from planlake.sources.upserts import UpsertTable
 from planlake.sources.warehouse import Warehouse
 from planlake.streaming.deduplication import first_seen
-from planlake.streaming.job import BatchLog, StreamJob
+from planlake.streaming.job import BatchLog, StreamJob, UpsertJob
 
 BURST_GAP = timedelta(minutes=30)
 
 _STATE_COLUMNS = ("plan", "sla", "status", "payment_method", "state_uf")
 
 
-class HourlyPlanWindows(StreamJob):
-    """Counts updates and cancellations per plan and hour of update, correcting past hours."""
+class HourlyPlanWindows(UpsertJob):
+    """Counts updates and cancellations per plan and hour of update, correcting past hours.
 
-    name = "hourly_plan_windows"
-    output_mode = "update"
+    The stream's state only recognises messages. The counts live in the table, to which each
+    batch adds those of its new messages.
+    """
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.windows = UpsertTable(warehouse, "hourly_plan_windows", _newest_counts)
+    name = "hourly_plan_windows"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = timed_records(stream).select(
             "message_id",
-            "received_at",
+            truncated(updated_at(), HOUR).alias("window_start"),
             "plan",
-            has_status(CANCELLED).alias("cancelled"),
-            updated_at().alias("updated_at"),
+            has_status(CANCELLED).cast("int").alias("n_cancelled"),
+            F.col("received_at").alias("last_received"),
         )
-        counts = (
-            messages.dropDuplicates(["message_id"])
-            .groupBy(F.window("updated_at", "1 hour"), "plan")
-            .agg(
-                F.count("*").alias("n_updates"),
-                F.count_if("cancelled").alias("n_cancelled"),
-                F.max("received_at").alias("last_received"),
-            )
+        new = messages.dropDuplicates(["message_id"]).drop("message_id")
+        return new.withColumns({"window_end": shifted("window_start", HOUR), "n_updates": F.lit(1)})
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "window_end", "plan").agg(
+            F.sum("n_updates").alias("n_updates"),
+            F.sum("n_cancelled").alias("n_cancelled"),
+            F.max("last_received").alias("last_received"),
         )
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        return counts.withColumns(bounds).drop("window")
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, str(batch_id))
-
-
-def _newest_counts(windows: DataFrame) -> DataFrame:
-    """A window's figures only ever grow, so the greatest are the newest."""
-    figures = ("n_updates", "n_cancelled", "last_received")
-    return windows.groupBy("window_start", "window_end", "plan").agg(
-        *(F.max(name).alias(name) for name in figures)
-    )
 
 
-class CurrentUpsert(StreamJob):
+class CurrentUpsert(UpsertJob):
     """Keeps each subscription's last update. An older one that arrives later changes nothing."""
 
-    name = "current_upsert"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.subscriptions = UpsertTable(warehouse, "live_current_state", _last_states)
+    name = "live_current_state"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         states = updates_of(stream).withColumns({"sla": plan_sla(), "updated_at": updated_at()})
         return states.select("uid", "message_id", *_STATE_COLUMNS, "updated_at")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.subscriptions.upsert(batch, str(batch_id))
-
-
-def _last_states(states: DataFrame) -> DataFrame:
-    last = last_updates(states, _STATE_COLUMNS, order=("updated_at", "message_id"))
-    return last.select(*states.columns)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        last = last_updates(rows, _STATE_COLUMNS, order=("updated_at", "message_id"))
+        return last.select(*rows.columns)
 
 
 class CancellationAlerts(StreamJob):
@@ -109,7 +86,7 @@ class CancellationAlerts(StreamJob):
         self.alerts.append(batch, batch_id)
 
 
-class UpdateBursts(StreamJob):
+class UpdateBursts(UpsertJob):
     """Groups each subscription's updates into bursts with gaps of at most 30 minutes.
 
     Lone updates are stored too, since a later one may extend them or join two bursts.
@@ -117,10 +94,6 @@ class UpdateBursts(StreamJob):
 
     name = "update_bursts"
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.table = UpsertTable(warehouse, "update_bursts", merge_bursts)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         lone_bursts = updates_of(stream).select(
             "message_id",
@@ -132,28 +105,24 @@ class UpdateBursts(StreamJob):
         )
         return lone_bursts.dropDuplicates(["message_id"]).drop("message_id")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, str(batch_id))
-
-    def bursts(self) -> DataFrame:
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Join the bursts of a subscription that overlap or lie at most ``BURST_GAP`` apart.
+
+        Bursts that start within one slot of that length always belong together, so they are summed
+        up before the shuffle. A flooding subscription brings at most 48 rows a day to the session.
+        """
+        merged = [
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.sum("n_updates").alias("n_updates"),
+            F.sum("n_blocked").alias("n_blocked"),
+        ]
+        slots = rows.groupBy("uid", truncated("burst_start", BURST_GAP)).agg(*merged)
+        reach = F.unix_micros("burst_end") - F.unix_micros("burst_start") + micros(BURST_GAP)
+        gap = F.make_interval(secs=reach.cast("decimal(20,0)") / 1_000_000)
+        sessions = slots.groupBy("uid", F.session_window("burst_start", gap)).agg(*merged)
+        return sessions.drop("session_window")
+
+    def read(self) -> DataFrame:
         """The bursts of at least two messages, those still open included."""
-        return self.table.read().where(F.col("n_updates") >= 2)
-
-
-def merge_bursts(bursts: DataFrame) -> DataFrame:
-    """Join the bursts of a subscription that overlap or lie at most ``BURST_GAP`` apart.
-
-    Bursts that start within one slot of that length always belong together, so they are summed
-    up before the shuffle. A flooding subscription brings at most 48 rows a day to the session.
-    """
-    merged = [
-        F.min("burst_start").alias("burst_start"),
-        F.max("burst_end").alias("burst_end"),
-        F.sum("n_updates").alias("n_updates"),
-        F.sum("n_blocked").alias("n_blocked"),
-    ]
-    slots = bursts.groupBy("uid", truncated("burst_start", BURST_GAP)).agg(*merged)
-    reach = F.unix_micros("burst_end") - F.unix_micros("burst_start") + micros(BURST_GAP)
-    gap = F.make_interval(secs=reach.cast("decimal(20,0)") / 1_000_000)
-    sessions = slots.groupBy("uid", F.session_window("burst_start", gap)).agg(*merged)
-    return sessions.drop("session_window")
+        return super().read().where(F.col("n_updates") >= 2)

@@ -1,6 +1,7 @@
 """Builders for small inputs. All names, addresses and records here are made up for the tests."""
 
 import json
+import re
 import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -13,6 +14,7 @@ from planlake.functions.times import EPOCH, millis
 from planlake.sources.dataset import TABLE_SCHEMAS
 from planlake.sources.landing import LandingZone
 from planlake.sources.storage import Folder
+from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -69,6 +71,12 @@ def local_path(folder: Folder) -> Path:
     return Path(folder.uri.removeprefix("file:"))
 
 
+def stored_versions(table: VersionedTable) -> list[int]:
+    """The versions whose folders are on disk, whatever the table's history says."""
+    folders = (local_path(table.warehouse.folder) / table.name).glob("table_version=*")
+    return sorted(int(re.search("[0-9]+", folder.name)[0]) for folder in folders)
+
+
 def land(landing: LandingZone, path: str, *lines: str | dict) -> None:
     """Put one file into a landing zone; dictionaries become JSON lines."""
     file = local_path(landing.folder) / path

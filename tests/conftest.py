@@ -11,6 +11,12 @@ from planlake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import write_dataset
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
+SHORT_RUN_JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-XX:+UseTransparentHugePages -Xms4g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JAVA_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

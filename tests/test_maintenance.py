@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from planlake.maintenance.landing import Validation, backfill
-from planlake.maintenance.raw import purge
+from planlake.maintenance.raw import IncompletePurgeError, purge
 from planlake.operators.decoding import landing_records
 from planlake.schema import RECORD_COLUMNS
 from planlake.sources.dataset import read_table
@@ -57,5 +57,5 @@ def test_no_file_holds_a_purged_value_and_purging_again_changes_nothing(archive)
 
 
 def test_a_purge_that_cannot_remove_the_old_files_says_so(archive):
-    with pytest.raises(RuntimeError, match="still hold personal data"):
+    with pytest.raises(IncompletePurgeError, match="still hold personal data"):
         purge(VersionedTable(reopened(archive.warehouse), "archive"))

@@ -13,9 +13,9 @@ from planlake.plans.retry import with_retries
 from planlake.schema import RECORD_COLUMNS, RECORD_FIELDS
 from planlake.sources.landing import MissingHourError
 from planlake.sources.topic import FolderTopic
-from planlake.sources.versioned import VersionedTable
+from planlake.sources.versioned import PublishedTable, VersionedTable
 from planlake.sources.warehouse import Table
-from tests.building import at, event, events_frame, frame, land, reopened
+from tests.building import at, event, events_frame, frame, land, reopened, stored_versions
 from tests.comparing import input_rows, rows_of
 from tests.failing import Crash, crash_on
 
@@ -50,16 +50,16 @@ def test_the_medallion_stores_three_zones_and_reports_them(spark, warehouse, two
 
 def test_a_later_run_replaces_an_older_schema_and_expires_old_gold(spark, warehouse, two_hours):
     older = frame(spark, "PLAN string, AMOUNT int", [("Gold", 99)])
-    VersionedTable(warehouse, "PLANS").overwrite(older, DURING_TEN - timedelta(days=8))
+    PublishedTable(warehouse, "PLANS").overwrite(older, DURING_TEN - timedelta(days=8))
     job = Medallion(warehouse)
     job.run(two_hours, DURING_TEN)
     first = rows_of(warehouse.read("PLANS"))
     report = job.run(two_hours, DURING_TEN)
     assert rows_of(warehouse.read("PLANS")) == first and len(first) == 3
     assert [commit.data_kept for commit in report.gold_history] == [False, True, True]
-    assert sorted(job.gold.stored_folders()) == [1, 2]
+    assert stored_versions(job.gold) == [1, 2]
     job.run(two_hours, DURING_TEN + timedelta(days=8))
-    assert sorted(job.gold.stored_folders()) == [3]
+    assert stored_versions(job.gold) == [3]
 
 
 def test_an_hourly_run_loads_one_folder_and_a_missing_one_changes_nothing(warehouse, two_hours):

@@ -50,10 +50,10 @@ def messages(spark, awkward_data):
 @pytest.mark.parametrize(
     ("job_type", "result_of", "query"),
     [
-        (updates.HourlyPlanWindows, lambda j: j.windows.read(), queries.stream_hourly_plan_windows),
-        (updates.CurrentUpsert, lambda j: j.subscriptions.read(), queries.stream_current_upsert),
+        (updates.HourlyPlanWindows, lambda j: j.read(), queries.stream_hourly_plan_windows),
+        (updates.CurrentUpsert, lambda j: j.read(), queries.stream_current_upsert),
         (updates.CancellationAlerts, lambda j: j.alerts.read(), queries.stream_cancellation_alerts),
-        (updates.UpdateBursts, lambda j: j.bursts(), queries.stream_update_bursts),
+        (updates.UpdateBursts, lambda j: j.read(), queries.stream_update_bursts),
     ],
     ids=["windows", "current", "alerts", "bursts"],
 )
@@ -83,7 +83,7 @@ def test_each_record_is_passed_on_once(warehouse, messages, awkward_data):
 def test_halves_find_each_other_across_batches(spark, warehouse, awkward_data):
     tables = (read_table(spark, awkward_data, name) for name in ("api_responses", "user_profiles"))
     job = run_roughly(ResponseProfileMatch, warehouse, halves_of(*tables))
-    assert_as_defined(job.outcomes.read(), queries.stream_response_profile_match, awkward_data)
+    assert_as_defined(job.read(), queries.stream_response_profile_match, awkward_data)
 
 
 def test_a_late_file_in_an_old_folder_reaches_every_zone_once(warehouse, landing):
@@ -114,7 +114,7 @@ def test_a_late_update_joins_two_bursts(spark, warehouse):
     job = updates.UpdateBursts(warehouse)
     apart = [event(n, "a", at(minutes=minute)) for n, minute in enumerate((0, 30, 90, 100))]
     between = [event(9, "a", at(minutes=60), status="Blocked")]
-    assert [rows_of(job.bursts()) for _ in waves_of(spark, job, apart, between)] == [
+    assert [rows_of(job.read()) for _ in waves_of(spark, job, apart, between)] == [
         [("a", at(), at(minutes=30), 2, 0), ("a", at(minutes=90), at(minutes=100), 2, 0)],
         [("a", at(), at(minutes=100), 5, 1)],
     ]

@@ -1,15 +1,16 @@
 """Catalog tables, versioned tables and upsert tables."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from planlake.session import settings
 from planlake.sources.upserts import UpsertTable
-from planlake.sources.versioned import VersionedTable, VersionUnavailableError
+from planlake.sources.versioned import PublishedTable, VersionedTable, VersionUnavailableError
 from planlake.sources.warehouse import Table, Warehouse
-from tests.building import at, frame, local_path, reopened
+from tests.building import at, frame, local_path, reopened, stored_versions
 from tests.comparing import rows_of
 from tests.failing import Crash, crash_on
 
@@ -22,15 +23,17 @@ def test_appends_match_by_name_and_leave_earlier_files_alone(spark, warehouse):
     table = Table(warehouse, "t", "a string, b string")
     table.append(frame(spark, "a string, b string", [("a1", "b1")]))
     earlier = set(table.read().inputFiles())
-    again = Table(Warehouse(spark, warehouse.database), "t", "a string, b string")
+    same_place = Warehouse(spark, warehouse.database, warehouse.folder.uri)
+    again = Table(same_place, "t", "a string, b string")
     again.append(frame(spark, "B string, A string", [("b2", "a2")]))
     assert rows_of(table.read()) == [("a1", "b1"), ("a2", "b2")]
     assert earlier < set(table.read().inputFiles())
 
 
 def test_a_database_is_not_silently_used_at_another_location(spark, warehouse, tmp_path):
+    Table(warehouse, "t", "n bigint")
     with pytest.raises(ValueError, match="is at"):
-        Warehouse(spark, warehouse.database, str(tmp_path))
+        Table(Warehouse(spark, warehouse.database, str(tmp_path)), "t", "n bigint")
 
 
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
@@ -52,14 +55,14 @@ def test_tables_outlive_their_catalog(spark, warehouse):
 
     later = reopened(warehouse)
     assert rows_of(Table(later, "plain", columns, ["p"]).read()) == [("kept", 1)]
-    table = VersionedTable(later, "t")
+    table = PublishedTable(later, "t")
     assert table.commit_of("first").committed_at == at(microseconds=7)
     assert table.overwrite(numbers(spark, 2)).version == 1
     assert (rows_of(table.read(0)), rows_of(later.read("t"))) == ([(1,)], [(2,)])
 
 
 def test_each_version_keeps_its_own_rows_and_schema(spark, warehouse):
-    table = VersionedTable(warehouse, "t")
+    table = PublishedTable(warehouse, "t")
     table.overwrite(numbers(spark, 1, 2), at(days=0))
     table.overwrite(frame(spark, "n string, extra int", [("x", 5)]), at(days=1))
     assert rows_of(warehouse.read("t")) == rows_of(table.read()) == [("x", 5)]
@@ -71,7 +74,7 @@ def test_each_version_keeps_its_own_rows_and_schema(spark, warehouse):
 
 
 def test_a_partitioned_name_shows_only_the_current_version(spark, warehouse):
-    table = VersionedTable(warehouse, "t", partition_by=["p"])
+    table = PublishedTable(warehouse, "t", partition_by=["p"])
     for partition in (1, 2):
         table.overwrite(frame(spark, "v string, p int", [("v", partition)]))
         assert rows_of(spark.table(warehouse.full_name("t"))) == [("v", partition)]
@@ -80,12 +83,12 @@ def test_a_partitioned_name_shows_only_the_current_version(spark, warehouse):
 def test_a_table_that_owns_its_data_is_never_dropped_to_make_way(spark, warehouse):
     numbers(spark, 1).write.saveAsTable(warehouse.full_name("t"))
     with pytest.raises(ValueError, match="will not be replaced"):
-        VersionedTable(warehouse, "t").overwrite(numbers(spark, 2))
+        PublishedTable(warehouse, "t").overwrite(numbers(spark, 2))
     assert rows_of(warehouse.read("t")) == [(1,)]
 
 
 def test_rows_of_a_failed_overwrite_are_never_seen(spark, warehouse):
-    table = VersionedTable(warehouse, "t")
+    table = PublishedTable(warehouse, "t")
     table.overwrite(numbers(spark, 1))
     with crash_on(VersionedTable, "_save"), pytest.raises(Crash):
         table.overwrite(numbers(spark, 2))
@@ -96,7 +99,7 @@ def test_rows_of_a_failed_overwrite_are_never_seen(spark, warehouse):
 
 
 def test_a_named_batch_is_taken_once(spark, warehouse):
-    table = VersionedTable(warehouse, "t")
+    table = PublishedTable(warehouse, "t")
     for value, batch in ((1, "a"), (2, "b"), (3, "a")):
         table.overwrite(numbers(spark, value), batch=batch)
     assert len(table.commits()) == 2 and rows_of(warehouse.read("t")) == [(2,)]
@@ -127,7 +130,7 @@ def test_retention_removes_old_data_and_older_history(aged_table):
 
 def test_retention_never_removes_the_current_version(aged_table):
     aged_table.expire(now=at(days=10_000))
-    assert list(aged_table.stored_folders()) == [4]
+    assert stored_versions(aged_table) == [4]
     assert rows_of(aged_table.read()) == [(4, at(days=30))]
 
 
@@ -135,7 +138,38 @@ def test_interrupted_retention_is_finished_by_the_next(aged_table):
     with crash_on(VersionedTable, "_save", after=True), pytest.raises(Crash):
         aged_table.expire(now=at(days=30))
     VersionedTable(aged_table.warehouse, "t").expire(now=at(days=30))
-    assert list(aged_table.stored_folders()) == [3, 4]
+    assert stored_versions(aged_table) == [3, 4]
+
+
+def test_versions_of_an_earlier_run_expire_but_their_folders_are_only_reported(aged_table):
+    later = VersionedTable(reopened(aged_table.warehouse), "t")
+    expired = [aged_table.warehouse.folder.path(c.folder) for c in later.commits()[:3]]
+    later.expire(now=at(days=30))
+    with pytest.raises(VersionUnavailableError):
+        later.read(2)
+    assert stored_versions(later) == [0, 1, 2, 3, 4]
+    assert later.leftovers() == expired
+
+
+def test_a_folder_discards_nothing_that_it_found(warehouse):
+    found = local_path(warehouse.folder) / "found"
+    found.mkdir(parents=True)
+    for name in ("found", "", ".", f"{warehouse.folder.new_name('own')}/../found"):
+        warehouse.folder.discard(name)
+    assert found.is_dir()
+
+
+def test_the_slower_of_two_writers_fails_and_leaves_the_other_in_place(spark, warehouse):
+    slow, quick = VersionedTable(warehouse, "t"), VersionedTable(reopened(warehouse), "t")
+    save = slow._save
+
+    def overtaken(commits):
+        quick.overwrite(numbers(spark, 1))
+        save(commits)
+
+    with patch.object(slow, "_save", overtaken), pytest.raises(FileExistsError):
+        slow.overwrite(numbers(spark, 2))
+    assert rows_of(slow.read()) == [(1,)] and len(slow.leftovers()) == 1
 
 
 def test_a_partitioned_table_can_be_opened_by_its_name_alone(spark, warehouse):
@@ -145,7 +179,7 @@ def test_a_partitioned_table_can_be_opened_by_its_name_alone(spark, warehouse):
     opened = VersionedTable(warehouse, "t")
     assert rows_of(opened.read(0)) == [("v", 0)]
     opened.expire(now=at(days=20))
-    assert list(opened.stored_folders()) == [1]
+    assert stored_versions(opened) == [1]
 
 
 def test_upserts_cost_their_own_size_until_they_are_folded(spark, warehouse):
@@ -164,4 +198,4 @@ def test_upserts_cost_their_own_size_until_they_are_folded(spark, warehouse):
         written.append(table.versions.current().n_rows)
         assert rows_of(table.read()) == [(0, 1 + 2 * number), *((key, 1) for key in range(1, 10))]
     assert written == [1, 1, 10, 1, 1, 10]
-    assert not list(local_path(warehouse.folder).glob("t_data_*/version=[012]"))
+    assert stored_versions(table.versions) == [3, 4, 5, 6]
