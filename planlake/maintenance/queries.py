@@ -8,7 +8,8 @@ from planlake.functions.times import utc_date
 from planlake.maintenance import landing, raw, versions
 from planlake.sources.dataset import TABLE_SCHEMAS, read_events, read_table, restore_landing
 from planlake.sources.landing import LandingZone
-from planlake.sources.versioned import PublishedTable, VersionedTable
+from planlake.sources.published import PublishedTable
+from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
 
 LOOK_BACK = timedelta(hours=72)

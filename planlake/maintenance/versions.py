@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions.times import instant
-from planlake.sources.versioned import PublishedTable, VersionedTable
+from planlake.sources.published import PublishedTable
+from planlake.sources.versioned import VersionedTable
 
 
 def describe_history(table: VersionedTable) -> DataFrame:

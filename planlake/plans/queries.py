@@ -19,8 +19,9 @@ from planlake.schema import RECORD_COLUMNS, SERVICE_FIELDS
 from planlake.session import scratch_path
 from planlake.sources.dataset import read_events, read_table, restore_landing
 from planlake.sources.landing import MissingHourError
+from planlake.sources.published import PublishedTable
 from planlake.sources.topic import FolderTopic, from_messages
-from planlake.sources.versioned import PublishedTable, VersionedTable
+from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from posixpath import dirname
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -5,7 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from planlake.sources.versioned import OVERWRITE, Commit, VersionedTable
+from planlake.sources.history import OVERWRITE, Commit
+from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
 
 UPSERT = "upsert"

@@ -1,6 +1,6 @@
 """Tables whose overwrites are atomic and stay readable as numbered versions.
 
-Each version is an ordinary Parquet folder, and a small JSON file beside them lists the versions::
+Each version is an ordinary folder that Spark wrote, and a small file beside them lists them::
 
     silver/table_version=0-<id>/part-...parquet
     silver/table_version=1-<id>/part-...parquet
@@ -10,94 +10,54 @@ Rows are written first and entered in the history afterwards, so a run that fail
 readers with the version before. One job at a time may write a table.
 """
 
-import json
-import logging
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
-from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from planlake.functions.times import as_utc, from_micros
 from planlake.session import MANY_FOLDERS, settings, small_table
-from planlake.sources.warehouse import Warehouse, column_list, quoted_text
-
-log = logging.getLogger(__name__)
+from planlake.sources.history import OVERWRITE, Commit, History
+from planlake.sources.warehouse import Warehouse, column_list
 
 DATA_RETENTION = timedelta(days=7)
 HISTORY_RETENTION = timedelta(days=30)
 MAX_LOADS_AT_ONCE = 100_000
 
-OVERWRITE = "overwrite"
-
 _VERSION = "table_version"
 _LOAD = "_load"
-_HISTORY_COLUMNS = (
-    "version bigint, committed_at timestamp, operation string, n_rows bigint, "
-    "batch string, data_kept boolean"
-)
-# A table declared under this setting finds its partitions in its folder instead of the catalog,
-# so that a single change of location switches all of them at once.
-_PARTITIONS_FROM_FOLDER = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 
 
 class VersionUnavailableError(LookupError):
     """A version was never written, or retention has removed it."""
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One entry of a table's history. ``batch`` is the writer's own name for its input."""
-
-    version: int
-    committed_at: datetime
-    operation: str
-    n_rows: int
-    folder: str
-    columns: str
-    batch: str | None = None
-    data_kept: bool = True
-
-    def to_json(self) -> str:
-        """The entry as one line of the history file."""
-        return json.dumps(asdict(self), default=datetime.isoformat)
-
-    @classmethod
-    def from_json(cls, line: str) -> "Commit":
-        """The entry that a line of the history file holds."""
-        entry = json.loads(line)
-        return cls(**entry | {"committed_at": datetime.fromisoformat(entry["committed_at"])})
-
-
 class VersionedTable:
-    """A table that is overwritten as a whole and remembers its earlier states."""
+    """A table that is overwritten as a whole and remembers its earlier states.
+
+    ``partition_by`` applies to the versions written through this instance. Reading needs the name
+    alone, because every version records its own columns.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[str] = ()):
         self.warehouse = warehouse
         self.name = name.lower()
         self._spark = warehouse.spark
         self._storage = warehouse.folder
+        self._format = warehouse.file_format
         self._partition_by = list(partition_by)
-        self._revision = -1
-        self._commits: list[Commit] = []
+        self._history = History(self._storage, f"{self.name}/history")
 
     def commits(self) -> list[Commit]:
         """The stored history, oldest version first."""
-        newest = self._newest_history_file()
-        if newest and newest != self._history_file(self._revision):
-            lines = self._storage.read_text(newest).splitlines()
-            self._commits = [Commit.from_json(line) for line in lines]
-            self._revision = int(PurePosixPath(newest).stem)
-        return list(self._commits)
+        return self._history.load()
 
     def history(self) -> DataFrame:
         """The stored history as a DataFrame, one row per version."""
-        newest = self._newest_history_file()
-        files = [self._storage.pattern(newest)] if newest else []
-        return self._spark.read.schema(_HISTORY_COLUMNS).json(files)
+        return self._history.read(self._spark)
 
     def current(self) -> Commit | None:
         """The highest version, if any was written."""
@@ -111,8 +71,9 @@ class VersionedTable:
 
     def commit_of(self, batch: str | None) -> Commit | None:
         """The version that a named batch made, if the table has taken it."""
-        named = {commit.batch: commit for commit in self.commits() if commit.batch is not None}
-        return named.get(batch)
+        if batch is None:
+            return None
+        return next((commit for commit in self.commits() if commit.batch == batch), None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read a version, by default the current one, from its folder and with its own schema."""
@@ -125,7 +86,8 @@ class VersionedTable:
             raise VersionUnavailableError(
                 f"Retention has removed the data of version {version} of {self.name}"
             )
-        return self._spark.read.schema(commit.columns).parquet(self._storage.pattern(commit.folder))
+        reader = self._spark.read.format(self._format).schema(commit.columns)
+        return reader.load(self._storage.pattern(commit.folder))
 
     def overwrite(
         self, rows: DataFrame, committed_at: datetime | None = None, batch: str | None = None
@@ -143,13 +105,22 @@ class VersionedTable:
         """Store rows as the next version, counting them as they are written."""
         if taken := self.commit_of(batch):
             return taken
-        version, written = self._next_version(), Observation()
-        folder = self._new_folder(version)
-        counted = rows.observe(written, F.count("*").alias("n_rows"))
-        counted.write.partitionBy(self._partition_by).parquet(self._storage.path(folder))
-        moment, columns = as_utc(committed_at or datetime.now(UTC)), column_list(rows.schema)
-        commit = Commit(version, moment, operation, written.get["n_rows"], folder, columns, batch)
-        self._save([*self._commits, commit])
+        earlier = self.commits()
+        version = _next_version(earlier)
+        folder, written = self._new_folder(version), Observation()
+        writer = rows.observe(written, F.count("*").alias("n_rows")).write.format(self._format)
+        writer.partitionBy(self._partition_by).save(self._storage.path(folder))
+        commit = Commit(
+            version=version,
+            committed_at=as_utc(committed_at or datetime.now(UTC)),
+            n_rows=written.get["n_rows"],
+            folder=folder,
+            columns=column_list(rows.schema),
+            partition_by=self._partition_by,
+            operation=operation,
+            batch=batch,
+        )
+        self._history.save([*earlier, commit])
         return commit
 
     def overwrite_in_turn(self, rows: DataFrame, load: Column, time: str) -> None:
@@ -157,24 +128,22 @@ class VersionedTable:
 
         This catches up on many loads, such as one per day, with a single write.
         """
-        loads = rows.withColumn(_LOAD, load.cast("string"))
-        ends = loads.groupBy(_LOAD).agg(F.unix_micros(F.max(time)).alias("last"), F.count("*"))
-        in_turn = ends.orderBy("last").limit(MAX_LOADS_AT_ONCE + 1).collect()
-        if len(in_turn) > MAX_LOADS_AT_ONCE or any(None in entry for entry in in_turn):
-            raise ValueError(f"Expected at most {MAX_LOADS_AT_ONCE} loads, each named and timed")
-        if not in_turn:
+        labelled = rows.withColumn(_LOAD, load.cast("string"))
+        commits, columns, places = self.commits(), column_list(rows.schema), []
+        for version, entry in enumerate(_loads_in_turn(labelled, time), _next_version(commits)):
+            folder, ended_at = self._new_folder(version), from_micros(entry.last_micros)
+            commits.append(
+                Commit(version, ended_at, entry.n_rows, folder, columns, self._partition_by)
+            )
+            places.append({_LOAD: entry[_LOAD], _VERSION: folder.rpartition("=")[2]})
+        if not places:
             return
-        commits, columns, folders = self.commits(), column_list(rows.schema), []
-        for version, (name, last, n_rows) in enumerate(in_turn, self._next_version()):
-            folder = self._new_folder(version)
-            commits.append(Commit(version, from_micros(last), OVERWRITE, n_rows, folder, columns))
-            folders.append({_LOAD: name, _VERSION: folder.rpartition("=")[2]})
-        places = small_table(self._spark, folders, f"{_LOAD} string, {_VERSION} string")
-        placed = loads.join(F.broadcast(places), _LOAD).hint("rebalance", _LOAD).drop(_LOAD)
+        lookup = F.broadcast(small_table(self._spark, places, f"{_LOAD} string, {_VERSION} string"))
+        placed = labelled.join(lookup, _LOAD).hint("rebalance", _LOAD).drop(_LOAD)
         with settings(self._spark, MANY_FOLDERS):
-            writer = placed.write.partitionBy(_VERSION, *self._partition_by).mode("append")
-            writer.parquet(self._storage.path(self.name))
-        self._save(commits)
+            writer = placed.write.format(self._format).partitionBy(_VERSION, *self._partition_by)
+            writer.mode("append").save(self._storage.path(self.name))
+        self._history.save(commits)
 
     def expire(
         self,
@@ -196,12 +165,17 @@ class VersionedTable:
         version are then removed if this run wrote them, and become :meth:`leftovers` otherwise.
         """
         commits = self.commits()
-        whole = {*data, *(commit.version for commit in commits[-1:])}
-        marked = [replace(c, data_kept=c.data_kept and c.version in whole) for c in commits]
+        if not commits:
+            return
+        whole = {*data, commits[-1].version}
         remembered = whole.union(history)
-        self._save([commit for commit in marked if commit.version in remembered])
-        in_use = {commit.folder for commit in marked if commit.data_kept}
-        for folder in self._storage.made_here(f"{self.name}/{_VERSION}=") - in_use:
+        kept = [
+            commit if commit.version in whole else replace(commit, data_kept=False)
+            for commit in commits
+            if commit.version in remembered
+        ]
+        self._history.save(kept)
+        for folder in self._storage.made_here(self._folder_prefix) - _folders_in_use(kept):
             self._storage.discard(folder)
 
     def leftovers(self) -> list[str]:
@@ -210,91 +184,45 @@ class VersionedTable:
         They come from failed writes and from expired versions that an earlier run wrote. A
         version that is being written just now is not among them.
         """
-        in_use = {commit.folder for commit in self.commits() if commit.data_kept}
-        unfinished = f"{self.name}/{_VERSION}={self._next_version()}-"
-        unused = [folder for folder in self._stored_folders() if folder not in in_use]
+        stored, commits = self._stored_folders(), self.commits()
+        unfinished = f"{self._folder_prefix}{_next_version(commits)}-"
+        unused = sorted(stored - _folders_in_use(commits))
         return [self._storage.path(name) for name in unused if not name.startswith(unfinished)]
 
     def rows_in_storage(self) -> DataFrame:
         """Count the rows really found in the folder of each version in the history."""
-        stored = set(self._stored_folders()) & {commit.folder for commit in self.commits()}
-        reader = self._spark.read.schema(StructType()).option("recursiveFileLookup", True)
-        rows = reader.parquet(*map(self._storage.pattern, sorted(stored)))
+        stored = self._stored_folders() & {commit.folder for commit in self.commits()}
+        reader = self._spark.read.format(self._format).schema(StructType())
+        rows = reader.load(sorted(map(self._storage.pattern, stored)), recursiveFileLookup=True)
         files = rows.groupBy("_metadata.file_path").count()
         version = F.regexp_extract("file_path", f".*/{_VERSION}=([0-9]+)-", 1).cast("bigint")
         return files.groupBy(version.alias("version")).agg(F.sum("count").alias("n_rows"))
 
-    def _next_version(self) -> int:
-        return self._commits[-1].version + 1 if self._commits else 0
+    @property
+    def _folder_prefix(self) -> str:
+        return f"{self.name}/{_VERSION}="
 
     def _new_folder(self, version: int) -> str:
-        return self._storage.new_name(f"{self.name}/{_VERSION}={version}")
+        return self._storage.new_name(f"{self._folder_prefix}{version}")
 
-    def _stored_folders(self) -> list[str]:
-        return self._storage.find(f"{self.name}/{_VERSION}=*")
+    def _stored_folders(self) -> set[str]:
+        return set(self._storage.find(f"{self._folder_prefix}*"))
 
-    def _history_file(self, revision: int) -> str:
-        return f"{self.name}/history/{revision:012d}.json"
 
-    def _newest_history_file(self) -> str | None:
-        return self._storage.find_last(f"{self.name}/history/*.json")
+def _next_version(commits: Sequence[Commit]) -> int:
+    return commits[-1].version + 1 if commits else 0
 
-    def _save(self, commits: list[Commit]) -> None:
-        """Write the whole history anew. This fails if another writer has done so meanwhile."""
-        if commits == self._commits:
-            return
-        lines = "".join(f"{commit.to_json()}\n" for commit in commits)
-        self._storage.write_text(self._history_file(self._revision + 1), lines)
-        # The file just replaced stays for whoever is reading it.
-        self._storage.discard(self._history_file(self._revision - 1))
-        self._revision, self._commits = self._revision + 1, commits
-
-
-class PublishedTable(VersionedTable):
-    """A versioned table whose current version can also be read by its name in the catalog."""
 
-    def create_if_absent(self, columns: str) -> None:
-        """Make the table readable by name. It is empty until the first version is written."""
-        if current := self.current():
-            self._publish(current)
-        else:
-            empty = f"{self.name}/empty"
-            self._storage.make_folder(empty)
-            self._declare(column_list(StructType.fromDDL(columns)), empty)
-
-    def overwrite(
-        self, rows: DataFrame, committed_at: datetime | None = None, batch: str | None = None
-    ) -> Commit:
-        """Store a version and switch the name to it. A repeated batch finishes that switch."""
-        commit = super().overwrite(rows, committed_at, batch)
-        self._publish(self._commits[-1])
-        return commit
+def _folders_in_use(commits: Sequence[Commit]) -> set[str]:
+    return {commit.folder for commit in commits if commit.data_kept}
 
-    def overwrite_in_turn(self, rows: DataFrame, load: Column, time: str) -> None:
-        """Store a version per load and switch the name to the last."""
-        super().overwrite_in_turn(rows, load, time)
-        if current := self.current():
-            self._publish(current)
-
-    def _publish(self, commit: Commit) -> None:
-        name = self.warehouse.full_name(self.name)
-        if self.warehouse.has_table(self.name):
-            declared = self._spark.catalog.getTable(name)
-            if declared.tableType != "EXTERNAL":
-                raise ValueError(f"{name} owns data of its own and will not be replaced")
-            if declared.description == self._description(commit.columns):
-                location = quoted_text(self._storage.path(commit.folder))
-                self._spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                return
-            log.info("Version %d replaces the schema of %s", commit.version, name)
-            self._spark.sql(f"DROP TABLE {name}")
-        self._declare(commit.columns, commit.folder)
-
-    def _declare(self, columns: str, folder: str) -> None:
-        with settings(self._spark, _PARTITIONS_FROM_FOLDER):
-            self.warehouse.declare(
-                self.name, columns, self._partition_by, folder, self._description(columns)
-            )
 
-    def _description(self, columns: str) -> str:
-        return f"Current version of ({columns}) partitioned by ({', '.join(self._partition_by)})"
+def _loads_in_turn(labelled: DataFrame, time: str) -> list[Row]:
+    """Each load's label, end and size, oldest first. Too many are refused and never cut short."""
+    loads = labelled.groupBy(_LOAD).agg(
+        F.unix_micros(F.max(time)).alias("last_micros"), F.count("*").alias("n_rows")
+    )
+    in_turn = loads.orderBy("last_micros", _LOAD).take(MAX_LOADS_AT_ONCE + 1)
+    if len(in_turn) > MAX_LOADS_AT_ONCE or any(None in entry for entry in in_turn):
+        raise ValueError(f"Expected at most {MAX_LOADS_AT_ONCE} loads, each named and timed")
+    return in_turn

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, catalog
 from pyspark.sql.types import StructType
 
 from planlake.session import MANY_FOLDERS, scratch_path, settings
 from planlake.sources.storage import Folder
 
+FILE_FORMATS = ("parquet", "orc")
+
 
 def quoted_name(name: str) -> str:
     """An identifier as SQL text."""
@@ -28,12 +30,20 @@ def column_list(schema: StructType | str) -> str:
 
 
 class Warehouse:
-    """Where a job keeps its tables. The database is created when the first table needs it."""
+    """Where a job keeps its tables, as Parquet or ORC files.
+
+    The database is created when the first table needs a name in it.
+    """
 
-    def __init__(self, spark: SparkSession, database: str, location: str):
+    def __init__(
+        self, spark: SparkSession, database: str, location: str, file_format: str = "parquet"
+    ):
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"The file format must be one of {FILE_FORMATS}, not {file_format}")
         self.spark = spark
         self.database = database
         self.folder = Folder(spark, location)
+        self.file_format = file_format
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -48,6 +58,10 @@ class Warehouse:
         """Whether the catalog knows a table."""
         return self.spark.catalog.tableExists(self.full_name(table))
 
+    def catalog_entry(self, table: str) -> catalog.Table | None:
+        """What the catalog knows about a table, if anything."""
+        return self.spark.catalog.getTable(self.full_name(table)) if self.has_table(table) else None
+
     def read(self, table: str) -> DataFrame:
         """Read a table by its catalog name, including what other sessions have written."""
         self.spark.catalog.refreshTable(self.full_name(table))
@@ -61,14 +75,14 @@ class Warehouse:
         folder: str,
         comment: str = "",
     ) -> None:
-        """Enter the Parquet files of a folder in the catalog, unless the name is taken.
+        """Enter the files of a folder in the catalog, unless the name is taken.
 
         The table is external, so dropping it never removes a file.
         """
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({column_list(schema)}) "
-            f"USING parquet {partitioning if partition_by else ''} "
+            f"USING {self.file_format} {partitioning if partition_by else ''} "
             f"LOCATION {quoted_text(self.folder.path(folder))} COMMENT {quoted_text(comment)}"
         )
 

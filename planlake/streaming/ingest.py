@@ -21,8 +21,8 @@ from planlake.schema import RECORD_COLUMNS, record_schema
 from planlake.session import cached
 from planlake.sources.dataset import TABLE_SCHEMAS
 from planlake.sources.landing import LandingZone
+from planlake.sources.published import PublishedTable
 from planlake.sources.topic import POSITION
-from planlake.sources.versioned import PublishedTable
 from planlake.sources.warehouse import Warehouse
 from planlake.streaming.deduplication import first_seen
 from planlake.streaming.job import BatchLog, StreamJob, overwrite_from_batch

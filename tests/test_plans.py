@@ -12,10 +12,20 @@ from planlake.plans.publishing import PublishReport, publish_responses
 from planlake.plans.retry import with_retries
 from planlake.schema import RECORD_COLUMNS, RECORD_FIELDS
 from planlake.sources.landing import MissingHourError
+from planlake.sources.published import PublishedTable
 from planlake.sources.topic import FolderTopic
-from planlake.sources.versioned import PublishedTable, VersionedTable
-from planlake.sources.warehouse import Table
-from tests.building import at, event, events_frame, frame, land, reopened, stored_versions
+from planlake.sources.versioned import VersionedTable
+from planlake.sources.warehouse import Table, Warehouse
+from tests.building import (
+    at,
+    event,
+    events_frame,
+    frame,
+    land,
+    local_path,
+    reopened,
+    stored_versions,
+)
 from tests.comparing import input_rows, rows_of
 from tests.failing import Crash, crash_on
 
@@ -48,6 +58,14 @@ def test_the_medallion_stores_three_zones_and_reports_them(spark, warehouse, two
     assert [column.name for column in columns if column.isPartition] == ["DATE"]
 
 
+def test_both_load_jobs_can_store_orc(spark, warehouse, two_hours):
+    orc = Warehouse(spark, warehouse.database, warehouse.folder.uri, file_format="orc")
+    Medallion(orc).run(two_hours, DURING_TEN)
+    assert catalog_append.append_hours(two_hours, orc).raw_rows == 5
+    assert amounts(orc.read("PLANS")) == [(None, 0), ("Basic", 1), ("Gold", 3)]
+    assert {file.suffix for file in local_path(orc.folder).rglob("part-*")} == {".orc"}
+
+
 def test_a_later_run_replaces_an_older_schema_and_expires_old_gold(spark, warehouse, two_hours):
     older = frame(spark, "PLAN string, AMOUNT int", [("Gold", 99)])
     PublishedTable(warehouse, "PLANS").overwrite(older, DURING_TEN - timedelta(days=8))

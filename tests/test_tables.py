@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from planlake.session import settings
+from planlake.sources.history import History
+from planlake.sources.published import PublishedTable
 from planlake.sources.upserts import UpsertTable
-from planlake.sources.versioned import PublishedTable, VersionedTable, VersionUnavailableError
+from planlake.sources.versioned import VersionedTable, VersionUnavailableError
 from planlake.sources.warehouse import Table, Warehouse
 from tests.building import at, frame, local_path, reopened, stored_versions
 from tests.comparing import rows_of
@@ -90,7 +92,7 @@ def test_a_table_that_owns_its_data_is_never_dropped_to_make_way(spark, warehous
 def test_rows_of_a_failed_overwrite_are_never_seen(spark, warehouse):
     table = PublishedTable(warehouse, "t")
     table.overwrite(numbers(spark, 1))
-    with crash_on(VersionedTable, "_save"), pytest.raises(Crash):
+    with crash_on(History, "save"), pytest.raises(Crash):
         table.overwrite(numbers(spark, 2))
     restarted = VersionedTable(reopened(warehouse), "t")
     assert rows_of(restarted.read()) == rows_of(warehouse.read("t")) == [(1,)]
@@ -135,7 +137,7 @@ def test_retention_never_removes_the_current_version(aged_table):
 
 
 def test_interrupted_retention_is_finished_by_the_next(aged_table):
-    with crash_on(VersionedTable, "_save", after=True), pytest.raises(Crash):
+    with crash_on(History, "save", after=True), pytest.raises(Crash):
         aged_table.expire(now=at(days=30))
     VersionedTable(aged_table.warehouse, "t").expire(now=at(days=30))
     assert stored_versions(aged_table) == [3, 4]
@@ -161,13 +163,13 @@ def test_a_folder_discards_nothing_that_it_found(warehouse):
 
 def test_the_slower_of_two_writers_fails_and_leaves_the_other_in_place(spark, warehouse):
     slow, quick = VersionedTable(warehouse, "t"), VersionedTable(reopened(warehouse), "t")
-    save = slow._save
+    save = slow._history.save
 
     def overtaken(commits):
         quick.overwrite(numbers(spark, 1))
         save(commits)
 
-    with patch.object(slow, "_save", overtaken), pytest.raises(FileExistsError):
+    with patch.object(slow._history, "save", overtaken), pytest.raises(FileExistsError):
         slow.overwrite(numbers(spark, 2))
     assert rows_of(slow.read()) == [(1,)] and len(slow.leftovers()) == 1
 
