@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions.times import parse_epoch_millis, shifted
-from planlake.operators.skew import SALT, salted_groups, with_salt
+from planlake.operators.skew import SALT, broadcast_if_small, salted_groups, with_salt
 from planlake.operators.updates import CANCELLED, archive_end, has_status
 from planlake.schema import PERSONAL_COLUMNS, RECORD_COLUMNS
 from planlake.sources.versioned import VersionedTable
 
 PERSONAL_DATA_RETENTION = timedelta(days=30)
 
+# For rows that come straight from files, this spreads even the identical copies of one message.
+BY_MESSAGE_AND_FILE = ("message_id", "_metadata.file_path")
+
 
 class IncompletePurgeError(RuntimeError):
     """Purged values remain in files that this run may not remove."""
@@ -46,7 +49,8 @@ def without_expired_people(
     expired = salted_groups(
         timed, ["uid"], having=F.col("last.cancelled") & (F.col("last.at") < deadline), last=last
     )
-    marked = rows.join(expired, ["uid", SALT], "left").withColumn("purged", F.isnotnull("last"))
+    verdicts = broadcast_if_small(expired.select("uid", SALT, F.lit(True).alias("expired")))
+    marked = rows.join(verdicts, ["uid", SALT], "left").withColumn("purged", F.isnotnull("expired"))
     blanks = {name: F.when(~F.col("purged"), F.col(name)) for name in PERSONAL_COLUMNS}
     return marked.withColumns(blanks).select("message_id", "received_at", *RECORD_COLUMNS, "purged")
 
@@ -57,9 +61,7 @@ def purge(table: VersionedTable, retention: timedelta = PERSONAL_DATA_RETENTION)
     Fails if folders of an earlier run are still there afterwards, because they hold the very
     values that were to go. The table itself is purged by then.
     """
-    # A row's place in its file tells even identical copies apart.
-    spread = ["message_id", "_metadata.row_index"]
-    commit = table.overwrite(without_expired_people(table.read(), retention, spread))
+    commit = table.overwrite(without_expired_people(table.read(), retention, BY_MESSAGE_AND_FILE))
     table.keep_only(data=[], history=range(commit.version))
     if leftovers := table.leftovers():
         raise IncompletePurgeError(

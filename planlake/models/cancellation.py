@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from planlake.functions.times import DAY, completed_years, instant, millis, parse_date, utc_date
 from planlake.functions.values import floor_div, named
-from planlake.models.classifier import train_classifier
+from planlake.models.training import train_classifier
 from planlake.operators.updates import (
     ACTIVE,
     BLOCKED,
@@ -73,6 +73,7 @@ def _snapshots(events: DataFrame, cut: datetime) -> DataFrame:
     """Features and outcome of each subscription at every cut at which it was active."""
     time, cut_ms = F.col("update_ms"), F.col("cut_ms")
     known = time < cut_ms
+    state = F.struct(*UPDATE_ORDER, "status", "birth_date", *_TERMS)
     lives = (
         updates_of(events)
         .withColumn("cuts_ago", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_CUTS))))
@@ -80,9 +81,7 @@ def _snapshots(events: DataFrame, cut: datetime) -> DataFrame:
         .where(time < cut_ms + millis(HORIZON))
         .groupBy("uid", "cuts_ago", "cut_ms")
         .agg(
-            F.max(F.when(known, F.struct(*UPDATE_ORDER, "status", "birth_date", *_TERMS))).alias(
-                "last"
-            ),
+            F.max(F.when(known, state)).alias("last"),
             F.min(time).alias("first_ms"),
             F.bool_or(known & has_status(BLOCKED)).alias("was_blocked"),
             F.bool_or(known & has_status(CANCELLED)).alias("was_cancelled"),

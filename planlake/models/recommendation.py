@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from planlake.functions.pricing import KNOWN_PLANS
 from planlake.functions.times import completed_years, instant, parse_date, utc_date
 from planlake.functions.values import floor_div
-from planlake.models.classifier import train_classifier
+from planlake.models.training import train_classifier
 from planlake.operators.updates import first_updates, updated_at, updates_of
 from planlake.session import materialize
 

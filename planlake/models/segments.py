@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from planlake.functions.pricing import plan_price
 from planlake.functions.times import DAY, millis
 from planlake.functions.values import floor_div
+from planlake.models.training import weighted_cases
 from planlake.operators.updates import last_updates, updates_of
-from planlake.session import materialize, small_table
+from planlake.session import small_table
 
 SEGMENTS = 5
 # Each seed is one start of k-means; the tightest result wins.
@@ -17,7 +18,6 @@ SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 40
 # The search ends when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.005
-POINTS_PER_TASK = 250_000
 
 MODEL_SCHEMA = "segment int, centre array<double>, mean array<double>, scale array<double>"
 
@@ -37,21 +37,17 @@ def measure_subscriptions(events: DataFrame) -> DataFrame:
 
 
 def learn_segments(subscriptions: DataFrame, k: int = SEGMENTS) -> DataFrame:
-    """One row per segment: its centre, and the mean and scale that standardise a point.
-
-    Subscriptions with equal measures are one weighted point. The points are laid out in an order
-    that depends on their values alone, so that seeded runs agree however the input was split.
-    """
+    """One row per segment: its centre, and the mean and scale that standardise a point."""
     spark = subscriptions.sparkSession
-    points = materialize(subscriptions.groupBy(*_MEASURES).agg(F.count("*").alias("weight")))
-    n_points = points.count()
-    if n_points == 0:
+    points = weighted_cases(subscriptions, _MEASURES)
+    if points.n_cases == 0:
         return small_table(spark, [], MODEL_SCHEMA)
-    ordered = points.repartition(1 + n_points // POINTS_PER_TASK, *_MEASURES)
-    ordered = ordered.sortWithinPartitions(*_MEASURES)
-    mean, scale = _scaling(ordered)
-    # A lone point is its own mean, and k-means cannot start from it.
-    centres = _tightest_centres(ordered, mean, scale, k) if n_points > 1 else [[0.0] * len(mean)]
+    mean, scale = _scaling(points.rows)
+    if points.n_cases == 1:
+        # A lone point is its own mean, and k-means cannot start from it.
+        centres = [[0.0] * len(mean)]
+    else:
+        centres = _tightest_centres(points.rows, mean, scale, k)
     segments = [
         {"segment": number, "centre": centre, "mean": mean, "scale": scale}
         for number, centre in enumerate(sorted(centres))

@@ -7,11 +7,11 @@ a finished component drops out. A chain of n nodes takes about log n passes.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlake.operators.skew import with_group_values
-from planlake.session import materialize
+from planlake.operators.skew import SALT, salted_groups, with_salt
+from planlake.session import materialize, materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,41 +20,53 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after an arbitrary one of its nodes, the same on every run. Nodes that
     are linked only to themselves do not appear.
     """
-    a, b = map(F.col, links.columns)
-    both_ways = F.array(
-        F.struct(a.alias("node"), b.alias("neighbour")),
-        F.struct(b.alias("node"), a.alias("neighbour")),
-    )
-    edges = materialize(links.where(a != b).select(F.inline(both_ways)).distinct())
-
-    merges = []
-    for seed in count():
-        contracted = materialize(_contract(edges, seed))
-        merges.append(contracted.select("node", F.col("node_leader").alias("component")).distinct())
-        crossing = contracted.where(F.col("node_leader") != F.col("neighbour_leader"))
-        if crossing.isEmpty():
+    edges, merges = _in_both_directions(links), []
+    for pass_no in count():
+        crossing = edges.where(F.col("node") != F.col("neighbour")).distinct()
+        edges, (n_edges,) = materialize_and_measure(crossing, F.count("*"))
+        if n_edges == 0:
             break
-        edges = crossing.drop("node").toDF("node", "neighbour").distinct()
+        leaders = materialize(_choose_leaders(edges, pass_no))
+        merges.append(leaders.select("node", "leader").distinct())
+        edges = _between_leaders(edges, leaders)
 
-    # Both sides of each join arrive by a shuffle of their own, which lets adaptive execution
-    # split the rows of a leader that absorbed very many nodes.
-    components = merges.pop()
+    # The merges are undone from the last to the first. Both sides of each join arrive by a
+    # shuffle of their own, so adaptive execution can split a leader that absorbed many nodes.
+    components = edges.toDF("node", "component")
     for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        followed = merge.join(components.withColumnRenamed("node", "leader"), "leader", "left")
+        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Give both ends of each edge their leader: whoever draws lowest among them and neighbours."""
+def _in_both_directions(links: DataFrame) -> DataFrame:
+    a, b = map(F.col, links.columns)
+    there = F.struct(a.alias("node"), b.alias("neighbour"))
+    back = F.struct(b.alias("node"), a.alias("neighbour"))
+    return links.select(F.inline(F.array(there, back)))
+
+
+def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    """Each node's ``leader``, once per salt: whoever draws lowest among it and its neighbours.
+
+    In the first pass all draws are equal and the least node wins, which settles at once every
+    group whose members are linked to the least of them.
+    """
+
+    def ticket(node: str) -> Column:
+        draw = F.xxhash64(F.lit(pass_no), node) if pass_no else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("holder"))
+
+    leader = F.min(F.least(ticket("node"), ticket("neighbour")))["holder"]
+    return salted_groups(with_salt(edges, ["neighbour"]), ["node"], leader=leader)
 
-    def lowest_draw(*nodes: str):
-        draws = [F.struct(F.xxhash64(F.lit(seed), node), F.col(node).alias("id")) for node in nodes]
-        return F.min(F.least(*draws))["id"]
 
-    leader = lowest_draw("node", "neighbour")
-    half = with_group_values(edges, ["node"], ["neighbour"], node_leader=leader)
-    both = with_group_values(half, ["neighbour"], ["node"], neighbour_leader=leader)
-    return both.select("node", "node_leader", "neighbour_leader")
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace both ends of each edge by their leaders.
+
+    Every edge is there in both directions, so the salts of ``leaders`` fit either end.
+    """
+    for end, other_end in (("node", "neighbour"), ("neighbour", "node")):
+        of_end = leaders.withColumnsRenamed({"node": end, "leader": f"{end}_leader"})
+        edges = with_salt(edges, [other_end]).join(of_end, [end, SALT]).drop(SALT)
+    return edges.select("node_leader", "neighbour_leader").toDF("node", "neighbour")

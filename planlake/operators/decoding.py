@@ -12,18 +12,17 @@ from planlake.functions.text import is_blank, is_filled, utf8_text
 from planlake.schema import RECORD_FIELDS, SERVICE_FIELDS, record_schema
 from planlake.sources.landing import is_hidden
 
+DECODED = "decoded"
+
 
 def with_record(
     rows: DataFrame, text: Column | str, fields: tuple[str, ...] = RECORD_FIELDS
 ) -> DataFrame:
     """Add ``readable`` and the record fields of a JSON text, all null where it is no object."""
     schema = record_schema(fields).add(DAMAGED_TEXT, "string")
-    # Filters cannot be pushed through a generator. Behind a plain projection, every later
-    # condition on a field would parse the text once more.
-    parsed_once = F.explode(F.array(F.from_json(text, schema, PARSER_OPTIONS)))
     record = F.col("record")
     return (
-        rows.withColumn("record", parsed_once)
+        rows.withColumn("record", _computed_once(F.from_json(text, schema, PARSER_OPTIONS)))
         .withColumn("readable", record.isNotNull() & was_json_object(record[DAMAGED_TEXT]))
         .withColumns({name.lower(): F.when(F.col("readable"), record[name]) for name in fields})
         .drop("record")
@@ -45,8 +44,8 @@ def topic_records(messages: DataFrame, fields: tuple[str, ...] = RECORD_FIELDS)
     return with_record(messages, utf8_text(F.col("payload")), fields)
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
-    """Replace each response's ``body`` by an ``outcome`` and the first subscription in it.
+def classify_responses(responses: DataFrame) -> DataFrame:
+    """Replace each response's ``body`` by an ``outcome`` and the text of its ``first_object``.
 
     The outcome is ``decoded`` for a JSON array that starts with an object, ``empty`` for an
     array without elements, ``no_body`` for a null or empty text, and otherwise ``unreadable``.
@@ -58,10 +57,26 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     outcome = (
         F.when(~is_filled("body"), "no_body")
         .when(F.array_size(elements) == 0, "empty")
-        .when(elements.isNotNull() & starts_with_object, "decoded")
+        .when(elements.isNotNull() & starts_with_object, DECODED)
         .otherwise("unreadable")
     )
-    split = responses.withColumn("elements", F.explode(F.array(F.from_json("body", "array<string>"))))
-    first = F.when(F.col("outcome") == "decoded", F.get(elements, 0))
-    decoded = with_record(split.withColumn("outcome", outcome), first, SERVICE_FIELDS)
-    return decoded.drop("body", "elements", "readable")
+    return (
+        responses.withColumn("elements", _computed_once(F.from_json("body", "array<string>")))
+        .withColumn("outcome", outcome)
+        .withColumn("first_object", F.when(F.col("outcome") == DECODED, F.get(elements, 0)))
+        .drop("body", "elements")
+    )
+
+
+def decode_responses(responses: DataFrame) -> DataFrame:
+    """Replace each response's ``body`` by its ``outcome`` and the first subscription in it."""
+    decoded = with_record(classify_responses(responses), "first_object", SERVICE_FIELDS)
+    return decoded.drop("first_object", "readable")
+
+
+def _computed_once(value: Column) -> Column:
+    """Put a costly value behind a generator, through which filters cannot be pushed.
+
+    Behind a plain projection, every later condition on the value would compute it once more.
+    """
+    return F.explode(F.array(value))

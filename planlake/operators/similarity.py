@@ -101,7 +101,10 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
 
 def _verified_pairs(signatures: DataFrame) -> DataFrame:
     owners = signatures.where("own").select("block", "signature", F.col("text").alias("other"))
-    candidates = signatures.join(owners, ["block", "signature"]).where("text != other")
+    # Two owners of a signature find each other, so one direction of that pair is enough.
+    text, other = F.col("text"), F.col("other")
+    unseen = F.when(F.col("own"), text < other).otherwise(text != other)
+    candidates = signatures.join(owners, ["block", "signature"]).where(unseen)
     return candidates.select(
         "block",
         F.least("text", "other").alias("text_a"),

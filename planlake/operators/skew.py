@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions.values import named
-from planlake.session import materialize
+from planlake.session import SHUFFLE_PARTITIONS, materialize_and_measure
 
 SALT = "_salt"
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def with_salt(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
@@ -18,7 +18,7 @@ def with_salt(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
     The salt is a hash of the ``spread`` columns and not a random number, so a task that is run
     again sends every row where it went the first time.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
 
 
@@ -62,11 +62,12 @@ def join_on_values(
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a lookup table of narrow rows for a join.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Write out a lookup table, and mark it for broadcast if its rows, as text, fit a limit.
 
-    It is broadcast if a count shows that it is small. Otherwise it is joined by a shuffle, in
-    which adaptive execution can split hot keys because the table has been written out.
+    A larger one is joined by a shuffle, in which adaptive execution can split hot keys because
+    the table is read from files.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+    stored, (n_bytes,) = materialize_and_measure(rows, size)
+    return F.broadcast(stored) if n_bytes <= max_bytes else stored

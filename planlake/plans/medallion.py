@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from planlake.functions.times import LANDING_ZONE, instant
 from planlake.operators.zones import GOLD_SCHEMA, to_bronze, to_gold, to_silver
 from planlake.sources.history import Commit
-from planlake.sources.landing import LandingZone, hour_of
+from planlake.sources.landing import HOUR_OFFSETS, LandingZone, hour_of
 from planlake.sources.published import PublishedTable
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-HOUR_OFFSETS = (0, -1)
-
 
 @dataclass(frozen=True)
 class MedallionReport:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from planlake.functions.text import flatten_lines
 from planlake.functions.times import nearest_epoch_millis, utc_text
-from planlake.operators.decoding import decode_responses
+from planlake.operators.decoding import DECODED, decode_responses
 from planlake.schema import SERVICE_FIELDS
 from planlake.sources.topic import Topic, to_messages
 
@@ -25,7 +25,7 @@ class PublishReport:
 
 def compose_records(responses: DataFrame, profiles: DataFrame) -> DataFrame:
     """One record, with its ``request_id``, per response that has a subscription and a profile."""
-    decoded = decode_responses(responses).where(F.col("outcome") == "decoded")
+    decoded = decode_responses(responses).where(F.col("outcome") == DECODED)
     service_half = decoded.select(
         "request_id",
         *SERVICE_FIELDS,

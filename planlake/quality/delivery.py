@@ -1,10 +1,18 @@
-"""Whether everything sent was read from the topic, landed and loaded exactly once."""
+"""Whether everything fetched was sent, read from the topic, landed and loaded exactly once."""
+
+from http import HTTPStatus
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planlake.functions.times import HOUR, truncated
-from planlake.operators.decoding import landing_records, topic_records
+from planlake.functions.times import HOUR, hour_folder, shifted, truncated
+from planlake.operators.decoding import (
+    DECODED,
+    classify_responses,
+    landing_records,
+    record_lines,
+    topic_records,
+)
 from planlake.operators.schedule import completed_appends
 from planlake.operators.sequences import with_previous
 from planlake.operators.skew import broadcast_if_small
@@ -13,6 +21,28 @@ from planlake.sources.topic import POSITION
 _UPDATE_FIELDS = ("uid", "updatedAt")
 
 
+def response_health(responses: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per UTC hour, how the service answered and how many of its answers could be published.
+
+    ``n_undecoded``, ``n_without_profile`` and ``n_publishable`` add up to ``n_requests``.
+    """
+    profiled = profiles.select("request_id", F.lit(True).alias("has_profile"))
+    decoded = F.col("outcome") == DECODED
+    return (
+        classify_responses(responses)
+        .join(profiled, "request_id", "left")
+        .groupBy(truncated("fetched_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if(F.isnull("http_status")).alias("n_timed_out"),
+            F.count_if(F.col("http_status") >= HTTPStatus.BAD_REQUEST.value).alias("n_refused"),
+            F.count_if(~decoded).alias("n_undecoded"),
+            F.count_if(decoded & F.isnull("has_profile")).alias("n_without_profile"),
+            F.count_if(decoded & F.col("has_profile")).alias("n_publishable"),
+        )
+    )
+
+
 def reconcile(messages: DataFrame, listing: DataFrame) -> DataFrame:
     """Updates, told by ``uid`` and ``updatedat``, that topic and landing hold unequally often."""
     update = ["uid", "updatedat"]
@@ -52,25 +82,36 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def file_delays(listing: DataFrame) -> DataFrame:
+    """Per hour folder, the files and records that appeared too late for an hourly load.
+
+    No load of the current hour can see a ``late`` file, which landed after its folder's hour. An
+    ``overdue`` one landed more than an hour after that, so a load of the hour before misses it too.
+    """
+    files = (
+        record_lines(listing)
+        .groupBy("hour_folder", "file_name")
+        .agg(F.count("*").alias("n_records"), F.max("landed_at").alias("landed_at"))
+    )
+    late = hour_folder("landed_at") > F.col("hour_folder")
+    overdue = hour_folder(shifted("landed_at", -HOUR)) > F.col("hour_folder")
+    n_records = F.col("n_records")
+    return files.groupBy("hour_folder").agg(
+        F.count("*").alias("n_files"),
+        F.count_if(late).alias("n_late_files"),
+        F.sum(n_records).alias("n_records"),
+        F.sum(F.when(late, n_records).otherwise(0)).alias("n_late_records"),
+        F.sum(F.when(overdue, n_records).otherwise(0)).alias("n_overdue_records"),
+        F.max("landed_at").alias("last_landed"),
+    )
+
+
 def run_coverage(events: DataFrame, job_runs: DataFrame) -> DataFrame:
     """Per hour, the rows that no append run, one run or several runs of that hour saw.
 
     A run sees what was received before its start. The last two starts of an hour therefore
     settle every row, and the archive meets a single lookup row per hour.
     """
-    latest_first = Window.partitionBy("hour_start").orderBy(F.desc("started_at"))
-    runs = completed_appends(job_runs).withColumn("hour_start", truncated("started_at", HOUR))
-    last_two = (
-        runs.withColumn("place", F.row_number().over(latest_first))
-        .where(F.col("place") <= 2)
-        .groupBy("hour_start")
-        .agg(
-            F.max("started_at").alias("last_start"),
-            F.max(F.when(F.col("place") == 2, F.col("started_at"))).alias("start_before"),
-        )
-    )
-    hours = runs.groupBy("hour_start").agg(F.count("*").alias("n_runs")).join(last_two, "hour_start")
-
     received = F.col("received_at")
     times_seen = (
         F.when(received <= F.col("start_before"), 2)
@@ -79,7 +120,7 @@ def run_coverage(events: DataFrame, job_runs: DataFrame) -> DataFrame:
     )
     return (
         events.withColumn("hour_start", truncated("received_at", HOUR))
-        .join(broadcast_if_small(hours), "hour_start", "left")
+        .join(broadcast_if_small(_appends_per_hour(job_runs)), "hour_start", "left")
         .groupBy("hour_start", F.coalesce("n_runs", F.lit(0)).alias("n_runs"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -88,3 +129,18 @@ def run_coverage(events: DataFrame, job_runs: DataFrame) -> DataFrame:
             F.count_if(times_seen == 2).alias("n_repeated"),
         )
     )
+
+
+def _appends_per_hour(job_runs: DataFrame) -> DataFrame:
+    """Each hour's number of completed appends, with the starts of the last two."""
+    runs = completed_appends(job_runs).withColumn("hour_start", truncated("started_at", HOUR))
+    in_order = Window.partitionBy("hour_start").orderBy("started_at")
+    return (
+        runs.withColumn("start_before", F.lag("started_at").over(in_order))
+        .groupBy("hour_start")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.max("started_at").alias("last_start"),
+            F.max("start_before").alias("start_before"),
+        )
+    )

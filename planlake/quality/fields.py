@@ -7,6 +7,7 @@ from planlake.functions.json import is_json_object, json_type
 from planlake.functions.pricing import KNOWN_PLANS
 from planlake.functions.text import lower_ascii
 from planlake.operators.decoding import record_lines
+from planlake.operators.updates import last_updates, updated_at, updates_of
 from planlake.schema import RECORD_COLUMNS, RECORD_FIELDS
 from planlake.session import materialize
 
@@ -107,3 +108,24 @@ def id_collisions(events: DataFrame) -> DataFrame:
         )
     )
     return shared.join(first_two, "id")
+
+
+def update_conflicts(events: DataFrame) -> DataFrame:
+    """Instants at which a subscription has several states, with the one that the reports keep."""
+    instant = ("uid", "update_ms")
+    states = (
+        updates_of(events)
+        .groupBy(*instant, "plan", "status")
+        .agg(F.max("message_id").alias("message_id"))
+    )
+    kept = last_updates(
+        states, ["plan", "status"], per=instant, order=["message_id"], n_states=F.count("*")
+    )
+    return kept.where(F.col("n_states") > 1).select(
+        "uid",
+        updated_at().alias("updated_at"),
+        "n_states",
+        F.col("message_id").alias("kept_message_id"),
+        F.col("plan").alias("kept_plan"),
+        F.col("status").alias("kept_status"),
+    )

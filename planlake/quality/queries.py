@@ -26,6 +26,12 @@ def approx_noisy_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.noisy_subscriptions(read_events(spark, data_dir))
 
 
+def service_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how many requests failed, and why others gave nothing to publish."""
+    responses = read_table(spark, data_dir, "api_responses")
+    return delivery.response_health(responses, read_table(spark, data_dir, "user_profiles"))
+
+
 def topic_landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find updates that were lost, added or doubled on the way from the topic to the files."""
     messages = read_table(spark, data_dir, "topic_messages")
@@ -37,6 +43,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.offset_gaps(read_table(spark, data_dir, "topic_messages"))
 
 
+def landing_file_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what lands after its hour, to choose between loading this hour and the one before."""
+    return delivery.file_delays(read_table(spark, data_dir, "landing_lines"))
+
+
 def run_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many records the current-hour append schedule missed or loaded twice."""
     job_runs = read_table(spark, data_dir, "job_runs")
@@ -61,3 +72,8 @@ def unpriced_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscription_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find numeric ids that stand for several subscriptions and so make no merge key."""
     return fields.id_collisions(read_events(spark, data_dir))
+
+
+def conflicting_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List updates of one instant that disagree, where only message order decides the state."""
+    return fields.update_conflicts(read_events(spark, data_dir))

@@ -1,10 +1,10 @@
-"""How long subscriptions stay in a status, and how long they stay at all."""
+"""How long subscriptions stay in a status, how long they stay at all, and whether they return."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planlake.functions.pricing import plan_sla
-from planlake.functions.times import DAY, millis
+from planlake.functions.times import DAY, millis, utc_date
 from planlake.functions.values import floor_div
 from planlake.operators.ranking import exact_distribution
 from planlake.operators.sequences import runs
@@ -100,3 +100,24 @@ def survival_curves(events: DataFrame) -> DataFrame:
         .withColumn("survival", F.product(stays).over(by_duration))
         .select("sla", "duration_days", "n_at_risk", "n_cancelled", "survival")
     )
+
+
+def reactivations(events: DataFrame) -> DataFrame:
+    """Per UTC month, the cancellations and how many of them were followed by a return.
+
+    A cancellation is a spell in that status, however many updates repeat it. The first later
+    update with any other status is the return.
+    """
+    flagged = events.where(F.isnotnull("status")).withColumn("cancelled", has_status(CANCELLED))
+    spells = runs(distinct_updates(flagged, "cancelled"), "uid", UPDATE_ORDER, ["cancelled"])
+    away_ms = F.col("next.update_ms") - F.col("update_ms")
+    return (
+        spells.where("cancelled")
+        .groupBy(F.trunc(utc_date(updated_at()), "month").alias("cancelled_month"))
+        .agg(
+            F.count("*").alias("n_cancellations"),
+            F.count(away_ms).alias("n_returns"),
+            (F.count(away_ms) / F.count("*")).alias("return_rate"),
+            (F.avg(away_ms) / millis(DAY)).alias("mean_days_away"),
+        )
+    )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planlake.reports import audience, lifecycle, revenue, switching
+from planlake.reports import audience, lifecycle, projection, revenue, switching
 from planlake.sources.dataset import read_events
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project where the mix of plans drifts if subscribers keep switching as they have."""
-    return switching.projected_mix(read_events(spark, data_dir))
+    return projection.projected_mix(read_events(spark, data_dir))
 
 
 def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,11 @@ def subscription_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.survival_curves(read_events(spark, data_dir))
 
 
+def subscription_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many of each month's cancellations come back, and after how long."""
+    return lifecycle.reactivations(read_events(spark, data_dir))
+
+
 def age_gender_profile(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions.pricing import KNOWN_PLANS, PAID_PLANS, PRICE_TYPE, TRIAL_PLAN, plan_price
+from planlake.functions.pricing import PAID_PLANS, PRICE_TYPE, TRIAL_PLAN, plan_price
 from planlake.functions.times import HOUR, millis, utc_date
 from planlake.operators.sequences import with_previous
 from planlake.operators.skew import with_group_values
 from planlake.operators.updates import ACTIVE, UPDATE_ORDER, distinct_updates, has_status
 
 CONVERSION_WINDOW = timedelta(days=30)
-PROJECTED_STEPS = 24
 
 
 def migrations(events: DataFrame) -> DataFrame:
@@ -54,55 +53,3 @@ def trial_conversions(events: DataFrame, window: timedelta = CONVERSION_WINDOW)
         (F.count("wait_ms") / F.count("*")).alias("conversion_rate"),
         (F.avg("wait_ms") / millis(HOUR)).alias("mean_hours"),
     )
-
-
-def projected_mix(events: DataFrame, steps: int = PROJECTED_STEPS) -> DataFrame:
-    """The share of each known plan now and after each of ``steps`` further updates.
-
-    The archive is reduced to one square matrix of moves between the known plans, and the shares
-    follow from it as a Markov chain.
-    """
-    n_plans = len(KNOWN_PLANS)
-    plans = F.lit(list(KNOWN_PLANS))
-    known = events.withColumn("plan_no", F.array_position(plans, F.col("plan")).cast("int"))
-    updates = distinct_updates(known.where(F.col("plan").isin(*KNOWN_PLANS)), "plan_no")
-    # A subscription's first update counts as a move from plan number 0.
-    move = F.array(F.coalesce("previous.plan_no", F.lit(0)), "plan_no").alias("move")
-    counts = with_previous(updates, "uid", UPDATE_ORDER).groupBy(move).count()
-    matrix = counts.agg(F.map_from_entries(F.collect_list(F.struct("*"))).alias("moves"))
-
-    def moves(source: Column, target: Column) -> Column:
-        return F.coalesce(F.try_element_at("moves", F.array(source, target)), F.lit(0))
-
-    def per_plan(value) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.lit(n_plans)), value)
-
-    def over_plans(value) -> Column:
-        return F.aggregate(per_plan(value), F.lit(0.0), lambda total, term: total + term)
-
-    def chance(source: Column, target: Column) -> Column:
-        observed = F.try_divide(moves(source, target), F.element_at("left", source))
-        return F.coalesce(observed, (source == target).cast("double"))
-
-    def present_share(plan: Column) -> Column:
-        # Whoever entered a plan and did not leave it again is still on it.
-        entered = moves(F.lit(0), plan) + over_plans(lambda source: moves(source, plan))
-        return (entered - F.element_at("left", plan)) / F.col("subscriptions")
-
-    def advance(mixes: Column, _: Column) -> Column:
-        def inflow(source: Column, target: Column) -> Column:
-            share = F.element_at(F.element_at(mixes, -1), source)
-            return share * F.element_at(F.element_at("chances", source), target)
-
-        return F.array_append(mixes, per_plan(lambda b: over_plans(lambda a: inflow(a, b))))
-
-    mixes = F.aggregate(F.array_repeat(F.lit(0), steps), F.array(F.col("present")), advance)
-    return (
-        matrix.where(F.size("moves") > 0)
-        .withColumn("left", per_plan(lambda a: over_plans(lambda b: moves(a, b))))
-        .withColumn("subscriptions", over_plans(lambda b: moves(F.lit(0), b)))
-        .withColumn("chances", per_plan(lambda a: per_plan(lambda b: chance(a, b))))
-        .withColumn("present", per_plan(present_share))
-        .select(F.posexplode(mixes).alias("round_no", "mix"))
-        .select("round_no", F.explode(F.map_from_arrays(plans, "mix")).alias("plan", "share"))
-    )

@@ -5,14 +5,16 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from planlake.functions.values import constant_rows
+from planlake.functions.values import constant_rows, named
 from planlake.sources.storage import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SCRATCH_DATABASE_PREFIX = "planlake_scratch_"
 _SCRATCH_SETTING = "planlake.scratch.dir"
 
 # Writing into many folders costs time per file and not per byte. Under this setting a small write
@@ -62,7 +64,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Gather a block's scratch paths in one new folder, and remove it when the block ends.
 
-    Results that are read from scratch paths must be used up within the block.
+    The catalog forgets the scratch databases that lay there. Results that are read from scratch
+    paths must be used up within the block.
     """
     shared = Folder(spark, shared_folder(spark))
     own = shared.new_name("planlake/run")
@@ -70,6 +73,9 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         with settings(spark, {_SCRATCH_SETTING: shared.path(own)}):
             yield
     finally:
+        for database in spark.catalog.listDatabases(f"{SCRATCH_DATABASE_PREFIX}*"):
+            if f"/{own}/" in database.locationUri:
+                spark.sql(f"DROP DATABASE {database.name} CASCADE")
         shared.discard(own)
 
 
@@ -85,6 +91,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[int]]:
+    """Like :func:`materialize`, also taking counts or sums of the rows as they are written."""
+    written = Observation()
+    figures = {f"total_{n}": F.coalesce(total, F.lit(0)) for n, total in enumerate(totals)}
+    stored = materialize(rows.observe(written, *named(figures)))
+    return stored, [written.get[name] for name in figures]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute rows once for all the actions of a block. Lost partitions are computed again."""

@@ -14,6 +14,8 @@ from planlake.session import MANY_FOLDERS, scratch_path, settings
 from planlake.sources.storage import Folder
 
 HOUR_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
+# A scheduled load reads the hour that is still running, or the one before it.
+HOUR_OFFSETS = (0, -1)
 
 _STAGING = "_staging"
 

@@ -29,7 +29,8 @@ class UpsertTable:
         combine: Callable[[DataFrame], DataFrame],
         max_pending: int = MAX_PENDING_UPSERTS,
     ):
-        self.versions = VersionedTable(warehouse, name)
+        # In a folder of their own, the parts cannot be mistaken for whole versions and expired.
+        self.versions = VersionedTable(warehouse, f"{name}/parts")
         self._combine = combine
         self._max_pending = max_pending
 

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, catalog
 from pyspark.sql.types import StructType
 
-from planlake.session import MANY_FOLDERS, scratch_path, settings
+from planlake.session import MANY_FOLDERS, SCRATCH_DATABASE_PREFIX, scratch_path, settings
 from planlake.sources.storage import Folder
 
 FILE_FORMATS = ("parquet", "orc")
@@ -48,7 +48,8 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared scratch folder."""
-        return cls(spark, f"planlake_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
+        database = f"{SCRATCH_DATABASE_PREFIX}{uuid.uuid4().hex}"
+        return cls(spark, database, scratch_path(spark, "warehouse"))
 
     def full_name(self, table: str) -> str:
         """A table's name as SQL text."""

@@ -15,6 +15,7 @@ from planlake.functions.times import (
     truncated,
 )
 from planlake.operators.zones import add_counts, plan_counts
+from planlake.session import cached
 from planlake.sources.dataset import TABLE_SCHEMAS
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
@@ -81,5 +82,6 @@ class ClosedHourGold(StreamJob):
             both = counts.unionByName(self.open_hours.read())
             counts = add_counts(both, "hour_start", amounts=["user_amount", "n_records"])
         closed = closes_at <= instant(clock)
-        self.published.append(counts.where(closed), batch_id)
-        overwrite_from_batch(self.open_hours, counts.where(~closed), batch_id, clock)
+        with cached(counts):
+            self.published.append(counts.where(closed), batch_id)
+            overwrite_from_batch(self.open_hours, counts.where(~closed), batch_id, clock)

@@ -1,17 +1,37 @@
-"""Letting only the first of equal rows through a stream."""
+"""Letting only the first of equal rows through a stream, even if its copies flood a batch.
+
+Spark's streaming ``dropDuplicates`` sends every copy of a key to one task. Both operators here
+thin the copies out first. Neither has a watermark, because a copy may come any time later.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_BATCH_TIME = "_batch_time"
+_INPUT_TASK = "_input_task"
+_IS_NEW = "_is_new"
+
 
-from planlake.operators.skew import SALT, with_salt
+def new_rows(stream: DataFrame) -> DataFrame:
+    """Pass each distinct row once, in the batch that first holds it. Meant for narrow rows.
+
+    This is an aggregation, so every task combines its copies before the shuffle. The state keeps
+    each row with the times of the first and the last batch that held it, and a row is new while
+    the two are the same. The query must run in update mode.
+    """
+    sightings = stream.withColumn(_BATCH_TIME, F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
+    return sightings.agg(is_new.alias(_IS_NEW)).where(_IS_NEW).drop(_IS_NEW)
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> DataFrame:
-    """Pass one row per key, in the batch that first holds it, for keys that may flood the stream.
+def first_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass one row per key, in the batch that first holds it. The state keeps only the keys.
 
-    Streaming deduplication does not combine before its shuffle. A salted pass therefore shares
-    a flood among all partitions, and each of them hands the exact pass a single row of it.
+    A first pass is salted by the task that read the row, so the exact pass gets at most one copy
+    from each such task.
     """
-    thinned = with_salt(stream, spread).dropDuplicates([*keys, SALT])
-    return thinned.drop(SALT).dropDuplicates(list(keys))
+    salted = stream.withColumn(_INPUT_TASK, F.spark_partition_id())
+    thinned = salted.dropDuplicates([*keys, _INPUT_TASK]).drop(_INPUT_TASK)
+    return thinned.dropDuplicates(list(keys))

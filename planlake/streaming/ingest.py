@@ -24,7 +24,7 @@ from planlake.sources.landing import LandingZone
 from planlake.sources.published import PublishedTable
 from planlake.sources.topic import POSITION
 from planlake.sources.warehouse import Warehouse
-from planlake.streaming.deduplication import first_seen
+from planlake.streaming.deduplication import first_per_key
 from planlake.streaming.job import BatchLog, StreamJob, overwrite_from_batch
 
 _MESSAGE_COLUMNS = (*POSITION, "received_at", "payload")
@@ -46,7 +46,7 @@ class TopicToLanding(StreamJob):
         self._writer = hashlib.sha256(warehouse.folder.uri.encode()).hexdigest()[:12]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(list(POSITION))
+        return first_per_key(stream, POSITION)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         text = utf8_text(F.col("payload"))
@@ -103,7 +103,7 @@ class TopicToCatalog(StreamJob):
         self.plans.create_if_absent(STATE_GOLD_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = topic_records(stream.dropDuplicates(list(POSITION)))
+        decoded = topic_records(first_per_key(stream, POSITION))
         return decoded.withColumn("payload", F.when(~F.col("readable"), F.col("payload")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -131,9 +131,9 @@ class DistinctRecords(StreamJob):
         self.records = BatchLog(warehouse, "live_distinct_records", record_schema(RECORD_COLUMNS))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        records = topic_records(stream).where("readable").select(*POSITION, *RECORD_COLUMNS)
+        records = topic_records(stream).where("readable").select(*RECORD_COLUMNS)
         marked = records.withColumn("fingerprint", fingerprint(*RECORD_COLUMNS))
-        return first_seen(marked, ["fingerprint"], spread=POSITION).select(*RECORD_COLUMNS)
+        return first_per_key(marked, ["fingerprint"]).drop("fingerprint")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.records.append(batch, batch_id)

@@ -58,7 +58,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.store)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.store)
             .option("checkpointLocation", self.warehouse.folder.path(f"_checkpoints/{self.name}"))
             .trigger(**trigger)
         )

@@ -85,7 +85,7 @@ def stream_response_profile_match(spark: SparkSession, data_dir: str) -> DataFra
     responses = TableFeed.in_order_of(read_table(spark, data_dir, "api_responses"), "fetched_at")
     profiles = TableFeed.in_order_of(read_table(spark, data_dir, "user_profiles"), "captured_at")
     job = ResponseProfileMatch(Warehouse.scratch(spark))
-    replay(job, halves_of(responses.stream, profiles.stream), responses.deliver, profiles.deliver)
+    replay(job, halves_of(responses.stream, profiles.stream), [responses, profiles])
     return job.read()
 
 
@@ -98,4 +98,4 @@ def stream_closed_hour_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay_as_received(job: StreamJob, rows: DataFrame) -> None:
     feed = TableFeed.in_order_of(rows, "received_at")
-    replay(job, feed.stream, feed.deliver)
+    replay(job, feed.stream, [feed])

@@ -1,15 +1,16 @@
 """Feeding stored rows to a streaming job in waves, to rebuild its tables or rehearse a restart."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.session import scratch_path
+from planlake.session import SHUFFLE_PARTITIONS, scratch_path, settings
 from planlake.sources.storage import Folder
 from planlake.streaming.job import StreamJob
 
 WAVES = 3
+ROWS_PER_STATE_PARTITION = 1_000_000
 
 
 def wave_by_time(rows: DataFrame, time: str, waves: int = WAVES) -> Column:
@@ -23,10 +24,12 @@ class TableFeed:
     """Rows split into waves of files, which appear in ``stream`` as they are delivered."""
 
     def __init__(self, rows: DataFrame, wave: Column):
-        spark = rows.sparkSession
+        spark, written = rows.sparkSession, Observation()
         self._no_rows = rows.where(F.lit(False))
         self._folder = Folder(spark, scratch_path(spark, "feed"))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._folder.path("waiting"))
+        numbered = rows.withColumn("wave", wave).observe(written, F.count("*").alias("n_rows"))
+        numbered.write.partitionBy("wave").parquet(self._folder.path("waiting"))
+        self.n_rows: int = written.get["n_rows"]
         reader = spark.readStream.schema(rows.schema)
         self.stream = reader.parquet(self._folder.pattern("delivered/*"))
 
@@ -43,21 +46,28 @@ class TableFeed:
         self._folder.move({waiting: f"delivered/{wave}"})
 
 
-def replay(
-    job: StreamJob, stream: DataFrame, *deliveries: Callable[[int], object], waves: int = WAVES
-) -> None:
+def replay(job: StreamJob, stream: DataFrame, feeds: Sequence[TableFeed]) -> None:
     """Run a job over all waves but the last, stop it, and let it resume for the last."""
 
     def deliver(wave: int) -> None:
-        for delivery in deliveries:
-            delivery(wave)
-
-    running = job.start(stream, every="0 seconds")
-    try:
-        for wave in range(waves - 1):
-            deliver(wave)
-            running.processAllAvailable()
-    finally:
-        running.stop()
-    deliver(waves - 1)
-    job.start(stream).awaitTermination()
+        for feed in feeds:
+            feed.deliver(wave)
+
+    spark = stream.sparkSession
+    partitions = _state_partitions(spark, sum(feed.n_rows for feed in feeds))
+    with settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        running = job.start(stream, every="0 seconds")
+        try:
+            for wave in range(WAVES - 1):
+                deliver(wave)
+                running.processAllAvailable()
+        finally:
+            running.stop()
+        deliver(WAVES - 1)
+        job.start(stream).awaitTermination()
+
+
+def _state_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Fit the partitions to the feed, since adaptive execution cannot merge those with state."""
+    needed = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_STATE_PARTITION)
+    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -17,7 +17,7 @@ from planlake.operators.updates import (
     updates_of,
 )
 from planlake.sources.warehouse import Warehouse
-from planlake.streaming.deduplication import first_seen
+from planlake.streaming.deduplication import new_rows
 from planlake.streaming.job import BatchLog, StreamJob, UpsertJob
 
 BURST_GAP = timedelta(minutes=30)
@@ -42,7 +42,7 @@ class HourlyPlanWindows(UpsertJob):
             has_status(CANCELLED).cast("int").alias("n_cancelled"),
             F.col("received_at").alias("last_received"),
         )
-        new = messages.dropDuplicates(["message_id"]).drop("message_id")
+        new = new_rows(messages).drop("message_id")
         return new.withColumns({"window_end": shifted("window_start", HOUR), "n_updates": F.lit(1)})
 
     def combine(self, rows: DataFrame) -> DataFrame:
@@ -77,10 +77,9 @@ class CancellationAlerts(StreamJob):
         self.alerts = BatchLog(warehouse, "alerts", "uid string, alert_date date, status string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        alert = ["uid", "alert_date", "status"]
         alarming = updates_of(stream).where(has_status(BLOCKED, CANCELLED) & (plan_sla() == "High"))
-        raised = alarming.withColumn("alert_date", utc_date(updated_at()))
-        return first_seen(raised.select(*alert, "message_id"), alert, ["message_id"]).select(*alert)
+        alert_date = utc_date(updated_at()).alias("alert_date")
+        return new_rows(alarming.select("uid", alert_date, "status"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.alerts.append(batch, batch_id)
@@ -95,15 +94,15 @@ class UpdateBursts(UpsertJob):
     name = "update_bursts"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lone_bursts = updates_of(stream).select(
-            "message_id",
+        blocked = has_status(BLOCKED).alias("blocked")
+        messages = updates_of(stream).select("message_id", "uid", "update_ms", blocked)
+        return new_rows(messages).select(
             "uid",
             updated_at().alias("burst_start"),
             updated_at().alias("burst_end"),
             F.lit(1).alias("n_updates"),
-            has_status(BLOCKED).cast("int").alias("n_blocked"),
+            F.col("blocked").cast("int").alias("n_blocked"),
         )
-        return lone_bursts.dropDuplicates(["message_id"]).drop("message_id")
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Join the bursts of a subscription that overlap or lie at most ``BURST_GAP`` apart.

@@ -30,6 +30,19 @@ def compare_states(events: DataFrame) -> DataFrame:
     )
 
 
+def standard_addresses(events: DataFrame) -> DataFrame:
+    """Each address of each subscription in parts, with its records and when they were received.
+
+    An address is split once, however many records repeat it.
+    """
+    addresses = events.groupBy("uid", "address").agg(
+        F.count("*").alias("n_records"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    return with_address_parts(addresses)
+
+
 def with_address_parts(rows: DataFrame) -> DataFrame:
     """Split ``address`` into parts that are spelt alike wherever they mean the same.
 

@@ -17,6 +17,8 @@ from planlake.session import materialize
 # Subscriptions with one name are paired in tiles of about this many, a task to each tile.
 TILE_SIZE = 1_024
 
+_NAME = ("block", "text")
+
 
 def group_subscribers(records: DataFrame) -> DataFrame:
     """Group subscriptions through chains of records that agree in two personal columns.
@@ -57,37 +59,54 @@ def group_subscribers(records: DataFrame) -> DataFrame:
 
 
 def match_names(events: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pairs of subscriptions with one birth date and state whose names are two edits apart at most.
+    """Pairs of subscriptions with one birth date and state and names at most two edits apart.
 
     Each distinct name is compared once; subscriptions are put back only into the pairs found.
     """
-    details = ("user_name", "birth_date", "state_uf")
-    latest = last_updates(updates_of(events), details)
-    named = latest.where(is_filled("user_name") & is_filled("birth_date") & is_filled("state_uf"))
     people = materialize(
-        with_group_values(
-            named.select(
-                "uid",
-                F.struct("birth_date", "state_uf").alias("block"),
-                lower_ascii("user_name").alias("text"),
-            ),
-            keys=["block", "text"],
-            spread=["uid"],
-            namesakes=F.count("*"),
-        ).withColumn("tiles", floor_div(F.col("namesakes") - 1, tile_size) + 1)
+        with_group_values(_present_names(events), _NAME, ["uid"], namesakes=F.count("*"))
     )
     names = people.drop("uid").distinct()
-    repeated = names.where(F.col("namesakes") > 1).select("block", "text", "text", F.lit(0))
-    pairs = similar_texts(names.select("block", "text")).union(repeated)
-
-    tiled = people.select("block", "text", F.pmod(F.xxhash64("uid"), "tiles"), "uid")
-    sides = [tiled.toDF("block", f"text_{side}", f"tile_{side}", f"uid_{side}") for side in "ab"]
-    for side, members in zip("ab", sides):
-        pairs = pairs.join(members.drop(f"uid_{side}").distinct(), ["block", f"text_{side}"])
-    for side, members in zip("ab", sides):
-        pairs = pairs.join(members, ["block", f"text_{side}", f"tile_{side}"])
-    return pairs.where((F.col("distance") > 0) | (F.col("uid_a") < F.col("uid_b"))).select(
-        F.least("uid_a", "uid_b").alias("uid_a"),
-        F.greatest("uid_a", "uid_b").alias("uid_b"),
-        "distance",
+    equal_names = names.where(F.col("namesakes") > 1).select(
+        "block",
+        F.col("text").alias("text_a"),
+        F.col("text").alias("text_b"),
+        F.lit(0).alias("distance"),
+    )
+    name_pairs = similar_texts(names.select(*_NAME)).unionByName(equal_names)
+    return _bearers_of(materialize(name_pairs), people, tile_size)
+
+
+def _present_names(events: DataFrame) -> DataFrame:
+    """Each subscription's last name as ``text``, in the ``block`` of its birth date and state."""
+    latest = last_updates(updates_of(events), ["user_name", "birth_date", "state_uf"])
+    complete = is_filled("user_name") & is_filled("birth_date") & is_filled("state_uf")
+    return latest.where(complete).select(
+        "uid",
+        F.struct("birth_date", "state_uf").alias("block"),
+        lower_ascii("user_name").alias("text"),
+    )
+
+
+def _bearers_of(name_pairs: DataFrame, people: DataFrame, tile_size: int) -> DataFrame:
+    """Turn pairs of names into pairs of subscriptions.
+
+    The bearers of a common name are split into tiles, and tiles are paired before subscriptions
+    are, so that many tasks share the writing of that name's pairs.
+    """
+    n_tiles = floor_div(F.col("namesakes") - 1, tile_size) + 1
+    tiled = people.select(*_NAME, F.pmod(F.xxhash64("uid"), n_tiles), "uid")
+    side_a = tiled.toDF("block", "text_a", "tile_a", "uid_a")
+    side_b = tiled.toDF("block", "text_b", "tile_b", "uid_b")
+    return (
+        name_pairs.join(side_a.drop("uid_a").distinct(), ["block", "text_a"])
+        .join(side_b.drop("uid_b").distinct(), ["block", "text_b"])
+        .join(side_a, ["block", "text_a", "tile_a"])
+        .join(side_b, ["block", "text_b", "tile_b"])
+        .where((F.col("distance") > 0) | (F.col("uid_a") < F.col("uid_b")))
+        .select(
+            F.least("uid_a", "uid_b").alias("uid_a"),
+            F.greatest("uid_a", "uid_b").alias("uid_b"),
+            "distance",
+        )
     )

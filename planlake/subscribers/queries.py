@@ -22,6 +22,5 @@ def address_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each message's address into street, number, district, postcode, town and state."""
-    messages = read_events(spark, data_dir).select("message_id", "uid", "address").distinct()
-    return addresses.with_address_parts(messages)
+    """Split every subscription's addresses into street, number, district, postcode and town."""
+    return addresses.standard_addresses(read_events(spark, data_dir))

@@ -3,8 +3,6 @@
 import math
 import re
 from collections import Counter, defaultdict
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -56,10 +54,9 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(StringIO()) as output:
-        rows.explain("formatted")
-    return output.getvalue()
+    """The physical plan as text. Unlike capturing ``explain()``, this is safe among threads."""
+    formatter = rows.sparkSession._jvm.PythonSQLUtils
+    return formatter.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

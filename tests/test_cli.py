@@ -3,16 +3,26 @@
 import json
 import uuid
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from planlake.cli import main
-from planlake.registry import all_queries
+from planlake.registry import all_queries, sql_definition
 from planlake.sources.dataset import TABLE_SCHEMAS
-from tests.building import arrow_table, at, land
+from tests.building import arrow_table, at, event, land
+from tests.comparing import assert_same, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+INPUT_TABLES = {
+    "--archive": "subscription_events",
+    "--listing": "landing_lines",
+    "--profiles": "user_profiles",
+    "--responses": "api_responses",
+    "--runs": "job_runs",
+}
+
 
 @pytest.fixture
 def database(tmp_path) -> list[str]:
@@ -30,13 +40,24 @@ def printed(capsys, *arguments: str) -> str:
     return capsys.readouterr().out
 
 
+def input_option(flag: str, data_dir: str) -> list[str]:
+    return [flag, f"{data_dir}/{INPUT_TABLES[flag]}.parquet"]
+
+
+def defined(query: str, data_dir: str) -> pa.Table:
+    return run_sql(sql_definition(all_queries()[query]), data_dir)
+
+
 def test_a_medallion_run_and_the_life_of_its_versions(capsys, hour, database):
     for _ in range(2):
         report = json.loads(printed(capsys, "medallion", *hour, *database))
     assert report["row_counts"] == {"bronze": 2, "silver": 2, "gold": 1}
     assert len(printed(capsys, "history", "plans", *database).splitlines()) == 2
     assert "25.00" in printed(capsys, "show", "plans", "--version", "0", *database)
-    printed(capsys, "expire", "plans", "--now", "2024-05-20", *database)
+    assert "25.00" in printed(capsys, "show", "plans", "--as-of", "2024-05-01T13:50", *database)
+    assert main(["show", "plans", "--as-of", "2024-05-01T13:49", *database]) == 1
+    expired = json.loads(printed(capsys, "expire", "plans", "--now", "2024-05-20", *database))
+    assert ["table_version=0-" in folder for folder in expired["leftovers"]] == [True]
     assert main(["show", "plans", "--version", "0", *database]) == 1
 
 
@@ -67,12 +88,57 @@ def test_messages_flow_from_the_topic_through_the_landing_zone_to_gold(capsys, t
 
 
 def test_publishing_reports_its_counts(capsys, small_data, tmp_path):
-    inputs = ["--responses", f"{small_data}/api_responses.parquet"]
-    inputs += ["--profiles", f"{small_data}/user_profiles.parquet"]
+    inputs = [*input_option("--responses", small_data), *input_option("--profiles", small_data)]
     report = json.loads(printed(capsys, "publish", *inputs, "--folder", str(tmp_path / "topic")))
     assert report["published"] == pq.read_table(tmp_path / "topic").num_rows > 0
 
 
+def test_sql_sees_the_view_and_the_function(capsys, hour):
+    statement = "SELECT fn_subscription_sla(max(subscription_plan)), count(*) FROM vw_subscription"
+    assert "|High|2|" in printed(capsys, "sql", statement, *hour).replace(" ", "")
+
+
+def test_state_is_built_once_and_merged_into_later(capsys, small_data, database, tmp_path):
+    printed(capsys, "build-state", *input_option("--archive", small_data), *database)
+    printed(capsys, "merge-state", *input_option("--listing", small_data), *database)
+    tables = {
+        "current_state": "subscription_upsert",
+        "subscription_periods": "subscription_history_merge",
+    }
+    for table, query in tables.items():
+        printed(capsys, "show", table, *database, "--save", str(tmp_path / table))
+        assert_same(pq.read_table(tmp_path / table), defined(query, small_data))
+
+
+def test_validation_and_backfill_report_what_they_stored(capsys, small_data, database):
+    listing = input_option("--listing", small_data)
+    report = json.loads(printed(capsys, "validate", *listing, *database))
+    assert report["rejected"] == defined("landing_quarantine", small_data).num_rows
+    runs = input_option("--runs", small_data)
+    report = json.loads(printed(capsys, "backfill", *listing, *runs, *database))
+    assert report["n_rows"] == defined("missed_records_backfill", small_data).num_rows
+
+
+@pytest.mark.parametrize(
+    ("command", "query"), [("deduplicate", "raw_deduplicate"), ("purge", "cancelled_data_purge")]
+)
+def test_cleaned_copies_of_the_archive(capsys, small_data, tmp_path, command, query):
+    target = tmp_path / "cleaned"
+    printed(capsys, command, *input_option("--archive", small_data), "--target", str(target))
+    assert_same(pq.read_table(target), defined(query, small_data))
+
+
+def test_an_archive_can_be_replayed_and_watched(capsys, tmp_path, database):
+    (tmp_path / "archive").mkdir()
+    cancellations = [event(1, "a", plan="Gold", status="Cancelled")] * 2
+    events = arrow_table(TABLE_SCHEMAS["subscription_events"], cancellations)
+    pq.write_table(events, tmp_path / "archive" / "0.parquet")
+    archive = ["--archive", str(tmp_path / "archive")]
+    printed(capsys, "replay", *archive, "--folder", str(tmp_path / "topic"))
+    printed(capsys, "stream-updates", "alerts", *archive, *database)
+    assert [pq.read_table(tmp_path / name).num_rows for name in ("topic", "lake/alerts")] == [1, 1]
+
+
 def test_queries_are_listed_and_can_be_saved(capsys, small_data, tmp_path):
     assert len(printed(capsys, "queries").splitlines()) == len(all_queries())
     printed(capsys, "query", "field_profile", "--data", small_data, "--save", str(tmp_path / "out"))

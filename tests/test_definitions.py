@@ -1,22 +1,70 @@
 """Every query returns what its SQL definition states, and copes with empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from planlake.registry import all_queries, sql_definition
-from tests.comparing import assert_same, run_sql
+from tests.comparing import assert_same, plan_of, run_sql
 
 QUERIES = all_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 UNDEFINED = [name for name in QUERIES if name not in DEFINED]
 
+BATCH_QUERIES_AT_ONCE = 3
+UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "CollectLimit")
+
+
+@dataclass(frozen=True)
+class Outcome:
+    rows: pa.Table
+    plan: str
+
+
+def run_query(session: SparkSession, name: str, data_dir: str) -> Outcome:
+    result = QUERIES[name](session, data_dir)
+    return Outcome(plan=plan_of(result), rows=result.toArrow())
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected cases side by side, since none of them alone keeps the cores busy.
+
+    Streams take turns, because PySpark cannot safely start its first ones from several threads.
+    """
+    batches, streams = ThreadPoolExecutor(BATCH_QUERIES_AT_ONCE), ThreadPoolExecutor(1)
+
+    def start(name: str, dataset: str) -> Future:
+        pool = streams if name.startswith("stream_") else batches
+        return pool.submit(run_query, spark.newSession(), name, request.getfixturevalue(dataset))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in selected]
+    yield {case: start(*case) for case in cases}
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_scalable(plan: str) -> None:
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+
 
 @pytest.mark.parametrize("dataset", ["small_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, dataset):
-    data_dir, query = request.getfixturevalue(dataset), QUERIES[name]
-    assert_same(query(spark, data_dir), run_sql(sql_definition(query), data_dir))
+def test_query_matches_its_definition(outcomes, request, name, dataset):
+    expected = run_sql(sql_definition(QUERIES[name]), request.getfixturevalue(dataset))
+    outcome = outcomes[name, dataset].result()
+    assert_same(outcome.rows, expected)
+    assert_scalable(outcome.plan)
 
 
+@pytest.mark.parametrize("dataset", ["empty_data"])
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_empty_tables_give_an_empty_result(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_empty_tables_give_an_empty_result(outcomes, name, dataset):
+    outcome = outcomes[name, dataset].result()
+    assert outcome.rows.num_rows == 0
+    assert_scalable(outcome.plan)

@@ -18,7 +18,7 @@ from planlake.operators.skew import (
     with_group_values,
     with_salt,
 )
-from planlake.session import settings
+from planlake.session import materialize, settings
 from tests.building import frame
 from tests.comparing import edit_distance, plan_of, rows_of
 
@@ -37,7 +37,7 @@ def steps() -> list[tuple]:
 
 @pytest.mark.parametrize("rows_per_slice", [1, 7, 10**9])
 def test_previous_rows_are_found_across_slices(spark, steps, rows_per_slice):
-    rows = frame(spark, STEP_COLUMNS, steps)
+    rows = materialize(frame(spark, STEP_COLUMNS, steps))
     linked = sequences.with_previous(rows, "key", ["time", "tie"], rows_per_slice)
     expected = [
         (*row, *(before[1:] if before[0] == row[0] else [None] * 3))
@@ -54,7 +54,7 @@ def test_runs_are_numbered_and_linked_across_slices(spark, steps, rows_per_slice
         starts = [next(run) for _, run in groupby(of_key, key=lambda row: row[3])]
         following = [*(start[1:] for start in starts[1:]), (None,) * 3]
         expected += [(*a, number, *b) for number, (a, b) in enumerate(zip(starts, following), 1)]
-    rows = frame(spark, STEP_COLUMNS, steps)
+    rows = materialize(frame(spark, STEP_COLUMNS, steps))
     found = sequences.runs(rows, "key", ["time", "tie"], ["value"], rows_per_slice)
     assert rows_of(found.select(*rows.columns, "run_no", "next.*").toDF(*"abcdefgh")) == expected
 
@@ -79,10 +79,11 @@ def test_only_a_hot_group_is_copied_to_every_salt(spark):
     assert rows_of(groups.groupBy("key").agg(F.count(SALT))) == [("hot", 8), ("lone", 1)]
 
 
-@pytest.mark.parametrize(("max_rows", "broadcast"), [(5, True), (4, False)])
-def test_a_lookup_is_broadcast_only_within_its_limit(spark, max_rows, broadcast):
+@pytest.mark.parametrize(("width", "broadcast"), [(10, True), (1_000, False)])
+def test_a_lookup_is_broadcast_only_while_its_bytes_fit_the_limit(spark, width, broadcast):
+    lookup = spark.range(5).withColumn("text", F.lit("x" * width))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(5), max_rows), "id")
+        joined = spark.range(100).join(broadcast_if_small(lookup, max_bytes=1_000), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
         assert joined.count() == 5
 

@@ -3,8 +3,18 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from planlake.session import CHECKPOINT_SETTING, materialize, settings, shared_folder
+from planlake.session import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_and_measure,
+    settings,
+    shared_folder,
+    temporary_scratch,
+)
+from planlake.sources.warehouse import Table, Warehouse
+from tests.building import local_path
 
 
 def cluster_session(**conf: str) -> SimpleNamespace:
@@ -33,3 +43,21 @@ def test_settings_are_restored_after_an_error(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
         raise ZeroDivisionError
     assert [spark.conf.get(key, None) for key in changes] == ["8", None]
+
+
+@pytest.mark.parametrize(("n_rows", "totals"), [(4, [4, 6]), (0, [0, 0])])
+def test_totals_are_taken_while_rows_are_written(spark, n_rows, totals):
+    stored, measured = materialize_and_measure(spark.range(n_rows), F.count("*"), F.sum("id"))
+    assert (stored.count(), measured) == (n_rows, totals)
+
+
+def test_temporary_scratch_removes_its_own_tables_and_no_others(spark, warehouse):
+    outside = Table(warehouse, "t", "id bigint")
+    outside.append(spark.range(2))
+    with temporary_scratch(spark):
+        inside = Warehouse.scratch(spark)
+        Table(inside, "t", "id bigint").append(spark.range(2))
+        assert local_path(inside.folder).exists()
+    assert not local_path(inside.folder).parent.exists()
+    assert not spark.catalog.databaseExists(inside.database)
+    assert outside.read().count() == 2

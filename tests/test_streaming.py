@@ -15,7 +15,7 @@ from planlake.streaming import ingest, queries, updates
 from planlake.streaming.closed_hours import ClosedHourGold
 from planlake.streaming.pairing import ResponseProfileMatch, halves_of
 from planlake.streaming.replay import TableFeed
-from tests.building import at, event, events_frame, land, reopened
+from tests.building import at, event, events_frame, frame, land, reopened
 from tests.comparing import assert_same, input_rows, rows_of, run_sql
 from tests.failing import crash_on
 
@@ -126,6 +126,29 @@ def test_an_alert_is_sent_in_the_batch_that_first_raises_it(spark, warehouse):
     assert [job.alerts.read().count() for _ in waves_of(spark, job, blocked[:1], blocked)] == [1, 2]
 
 
+def test_a_flood_of_copies_is_combined_before_it_reaches_the_state(spark, warehouse):
+    alarming = event(1, "a", plan="Gold", status="Blocked")
+    feed = TableFeed(events_frame(spark, *[alarming] * 4_000).repartition(4), F.lit(0))
+    feed.deliver(0)
+    job = updates.CancellationAlerts(warehouse)
+    query = job.start(feed.stream)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 4_000
+    assert [state.numRowsUpdated for state in query.lastProgress.stateOperators] == [1]
+    assert job.alerts.read().count() == 1
+
+
+def test_the_exact_pass_gets_one_copy_of_a_flood_from_each_input_task(spark, warehouse):
+    copies = frame(spark, "topic_messages", [(0, 7, at(), b'{"id": 1}')] * 4_000)
+    feed = TableFeed(copies.repartition(4), F.lit(0))
+    feed.deliver(0)
+    job = ingest.DistinctRecords(warehouse)
+    query = job.start(feed.stream)
+    query.awaitTermination()
+    exact, salted = query.lastProgress.stateOperators
+    assert (salted.numRowsUpdated, exact.numRowsUpdated, job.records.read().count()) == (4, 1, 1)
+
+
 def test_an_hour_is_published_once_its_wait_is_over_and_never_again(spark, warehouse):
     job = ClosedHourGold(warehouse)
     still_open = [

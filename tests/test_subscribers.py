@@ -1,7 +1,7 @@
 """Name matching and address parsing. All names and addresses are made up for the tests."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -75,9 +75,12 @@ def test_complete_addresses_can_be_put_together_again(spark, small_data):
         return re.sub(r"\W", "", text).lower()
 
     rows = queries.address_standardization(spark, small_data).collect()
-    messages = {row["message_id"] for row in input_rows(small_data, "subscription_events")}
+    events = input_rows(small_data, "subscription_events")
+    used = Counter((row["uid"], row["address"]) for row in events)
+    assert len(rows) == len(used)
+    assert {(row.uid, row.address): row.n_records for row in rows} == used
     complete = [row for row in rows if row.completeness == "complete"]
-    assert len(rows) == len(messages) and len(complete) > 0.9 * len(rows)
+    assert sum(row.n_records for row in complete) > 0.9 * len(events)
     for row in complete:
         parts = (row.street, row.number, row.district, row.postcode, row.town, row.address_state)
         rebuilt = (row.complement or "") + "".join(parts)
