@@ -84,10 +84,10 @@ def _build_state(options: Namespace) -> None:
 def _merge_state(options: Namespace) -> None:
     """Merge new and late landing records into the tables that build-state made."""
     warehouse = warehouse_of(options)
-    records = landing_records(common.read_input("landing_lines", options.listing))
+    listing = common.read_input("landing_lines", options.listing)
     with temporary_scratch(warehouse.spark):
-        CurrentTable(warehouse).merge(records)
-        HistoryTable(warehouse).merge(records)
+        for table in (CurrentTable(warehouse), HistoryTable(warehouse)):
+            table.merge(landing_records(listing, table.FIELDS))
 
 
 def _stream_files(options: Namespace) -> None:

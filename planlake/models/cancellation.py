@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 HORIZON = timedelta(days=30)
 # The model learns from this many earlier cuts, one horizon apart.
 TRAINING_CUTS = 2
+AGE_BAND_YEARS = 15
 
 _TERMS = ("plan", "payment_method", "payment_term", "subscription_term")
 _FEATURES = (*_TERMS, "age_band", "tenure_band", "idle_band", "was_blocked", "was_cancelled")
@@ -71,29 +72,15 @@ def assess_risk(scored: DataFrame) -> RiskQuality:
 
 def _snapshots(events: DataFrame, cut: datetime) -> DataFrame:
     """Features and outcome of each subscription at every cut at which it was active."""
-    time, cut_ms = F.col("update_ms"), F.col("cut_ms")
-    known = time < cut_ms
-    state = F.struct(*UPDATE_ORDER, "status", "birth_date", *_TERMS)
-    lives = (
-        updates_of(events)
-        .withColumn("cuts_ago", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_CUTS))))
-        .withColumn("cut_ms", F.unix_millis(instant(cut)) - F.col("cuts_ago") * millis(HORIZON))
-        .where(time < cut_ms + millis(HORIZON))
-        .groupBy("uid", "cuts_ago", "cut_ms")
-        .agg(
-            F.max(F.when(known, state)).alias("last"),
-            F.min(time).alias("first_ms"),
-            F.bool_or(known & has_status(BLOCKED)).alias("was_blocked"),
-            F.bool_or(known & has_status(CANCELLED)).alias("was_cancelled"),
-            F.bool_or(~known & has_status(CANCELLED)).alias("cancels"),
-        )
-        .select("*", "last.*")
-    )
+    at_cuts = F.array(*(_life_at(cut, cuts_ago) for cuts_ago in range(TRAINING_CUTS + 1)))
+    subscriptions = updates_of(events).groupBy("uid").agg(at_cuts.alias("at_cuts"))
+    lives = subscriptions.select("uid", F.inline("at_cuts")).select("*", "last.*")
+    cut_ms = F.col("cut_ms")
     age = completed_years(parse_date("birth_date"), utc_date(F.timestamp_millis(cut_ms)))
     derived = {
-        "age_band": floor_div(age, 15),
+        "age_band": floor_div(age, AGE_BAND_YEARS),
         "tenure_band": _fortnights(cut_ms - F.col("first_ms")),
-        "idle_band": _fortnights(cut_ms - time),
+        "idle_band": _fortnights(cut_ms - F.col("update_ms")),
         "was_blocked": F.col("was_blocked"),
         "was_cancelled": F.col("was_cancelled"),
     }
@@ -106,6 +93,23 @@ def _snapshots(events: DataFrame, cut: datetime) -> DataFrame:
     )
 
 
+def _life_at(cut: datetime, cuts_ago: int) -> Column:
+    """Aggregates a subscription's updates into what was known at a cut and what came of it."""
+    time, cut_ms = F.col("update_ms"), F.unix_millis(instant(cut)) - cuts_ago * millis(HORIZON)
+    known = time < cut_ms
+    ahead = ~known & (time < cut_ms + millis(HORIZON))
+    state = F.struct(*UPDATE_ORDER, "status", "birth_date", *_TERMS)
+    return F.struct(
+        F.lit(cuts_ago).alias("cuts_ago"),
+        cut_ms.alias("cut_ms"),
+        F.max(F.when(known, state)).alias("last"),
+        F.min(time).alias("first_ms"),
+        F.bool_or(known & has_status(BLOCKED)).alias("was_blocked"),
+        F.bool_or(known & has_status(CANCELLED)).alias("was_cancelled"),
+        F.bool_or(ahead & has_status(CANCELLED)).alias("cancels"),
+    )
+
+
 def _fortnights(span_ms: Column) -> Column:
     """0, 1, or 2 for anything longer: a band that early cuts know as well as later ones."""
     return F.least(floor_div(span_ms, millis(14 * DAY)), F.lit(2))

@@ -15,7 +15,8 @@ CUT = datetime(2024, 4, 1, tzinfo=UTC)
 
 def cancellation_risk(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
     """Give each subscription active at the cut its chance of cancelling within 30 days."""
-    scored = cancellation.score_risk(read_events(spark, data_dir), cut, scratch_path(spark, "model"))
+    events = read_events(spark, data_dir)
+    scored = cancellation.score_risk(events, cut, scratch_path(spark, "model"))
     cancellation.assess_risk(scored)
     return scored.select("uid", "plan", "risk")
 

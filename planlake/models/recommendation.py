@@ -53,7 +53,10 @@ def suggest_plans(events: DataFrame, cut: datetime, model_path: str) -> DataFram
     model = train_classifier(examples, [*_PROFILE, "age_band"], model_path)
 
     newcomers = firsts.where("is_new")
-    scored = model.transform(newcomers) if model else newcomers.withColumn("prediction", F.lit(None))
+    if model is None:
+        scored = newcomers.withColumn("prediction", F.lit(None))
+    else:
+        scored = model.transform(newcomers)
     return scored.select(
         "uid",
         "actual_plan",

@@ -1,13 +1,13 @@
 """Scoring subscriptions by how unusual their changes are."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.operators.ranking import with_rank
 from planlake.operators.sequences import with_previous
 from planlake.operators.skew import with_group_values
-from planlake.operators.updates import UPDATE_ORDER, distinct_updates, updates_of
-from planlake.session import materialize
+from planlake.operators.updates import UPDATE_ORDER, update_steps
+from planlake.session import materialize, materialize_and_measure
 
 WATCHED_FIELDS = ("plan", "status", "payment_method", "payment_term")
 
@@ -21,43 +21,30 @@ def score_subscriptions(events: DataFrame) -> DataFrame:
     subscriptions that flap. ``score`` is the sum over a subscription's changes, and
     ``main_change`` is the one that adds most. Equal scores share a ``rank``.
     """
-    updates = distinct_updates(events, *WATCHED_FIELDS)
-    steps = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("field"),
-                F.col("previous")[name].alias("old"),
-                F.col(name).alias("new"),
-            )
-            for name in WATCHED_FIELDS
-        )
-    )
-    habits = materialize(
-        with_previous(updates, "uid", UPDATE_ORDER)
-        .where(F.isnotnull("previous"))
-        .select("uid", F.inline(steps))
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .groupBy("uid", "field", "old", "new")
-        .agg(F.count("*").alias("times"))
-    )
-    everyone = materialize(
-        updates_of(events).groupBy("uid").agg(F.count_distinct("message_id").alias("n_messages"))
-    )
-
-    shared = with_group_values(habits, ["field", "old", "new"], ["uid"], makers=F.count("*"))
-    surprise = F.log2(everyone.agg(F.count("*")).scalar() / F.col("makers"))
-    change = F.format_string("%s: %s -> %s", "field", "old", "new")
-    # Whole thousandths add up to the same score in any order.
-    weighed = shared.withColumn(
-        "millibits", F.round(surprise * (1 + F.log2("times")) * 1000).cast("bigint")
+    is_total = F.isnull("change")
+    habits, (n_subscriptions,) = materialize_and_measure(_habits(events), F.count_if(is_total))
+    shared = with_group_values(habits.where(~is_total), ["change"], ["uid"], makers=F.count("*"))
+    bits = F.log2(n_subscriptions / F.col("makers")) * (1 + F.log2("times"))
+    changes = shared.select(
+        "uid",
+        "times",
+        # Whole thousandths add up to the same score in any order.
+        F.round(bits * 1000).cast("bigint").alias("millibits"),
+        F.format_string("%s: %s -> %s", "change.field", "change.old", "change.new").alias("text"),
     )
-    totals = weighed.groupBy("uid").agg(
-        F.sum("times").alias("n_changes"),
-        F.sum("millibits").alias("millibits"),
-        F.max(F.struct("millibits", change.alias("change")))["change"].alias("main_change"),
+    messages = habits.where(is_total).select("uid", F.col("times").alias("n_messages"))
+    scores = (
+        changes.unionByName(messages, allowMissingColumns=True)
+        .groupBy("uid")
+        .agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.sum("times").alias("n_changes"),
+            F.sum("millibits").alias("millibits"),
+            F.max(F.struct("millibits", "text"))["text"].alias("main_change"),
+        )
+        .fillna(0)
     )
-    scores = materialize(everyone.join(totals, "uid", "left").fillna(0))
-    return with_rank(scores, "millibits").select(
+    return with_rank(materialize(scores), "millibits").select(
         "rank",
         "uid",
         (F.col("millibits") / 1000).alias("score"),
@@ -65,3 +52,20 @@ def score_subscriptions(events: DataFrame) -> DataFrame:
         "n_changes",
         "main_change",
     )
+
+
+def _habits(events: DataFrame) -> DataFrame:
+    """The ``times`` that each subscription made each ``change``; a null one counts its messages."""
+
+    def change_of(field: str) -> Column:
+        old, new = F.col("previous")[field], F.col(field)
+        change = F.struct(F.lit(field).alias("field"), old.alias("old"), new.alias("new"))
+        return F.when(F.isnotnull("previous") & ~old.eqNullSafe(new), change)
+
+    changes = F.array_compact(F.array(*map(change_of, WATCHED_FIELDS)))
+    return (
+        with_previous(update_steps(events, *WATCHED_FIELDS), "uid", UPDATE_ORDER)
+        .select("uid", F.explode(F.array_append(changes, F.lit(None))).alias("change"))
+        .groupBy("uid", "change")
+        .agg(F.count("*").alias("times"))
+    )

@@ -1,11 +1,12 @@
 """Comparing each row with its neighbours in a per-key sequence, however long the sequence is.
 
-A plain window sorts all rows of a key in one task. Here a small hash sample finds the keys with
-many rows, and their sampled rows serve as cuts that split each such sequence into slices of
-similar length. The window then runs per slice. The sample only decides how the work is shared:
-any choice of cuts gives the same result.
+A plain window sorts all rows of a key in one task. Here a small sample finds the keys with many
+rows, and their sampled rows serve as cuts that split each such sequence into slices of similar
+length. The window then runs per slice. All other keys stay whole and cost a single shuffle. The
+sample only decides how the work is shared: any choice of cuts gives the same result.
 
-The ``order`` columns must be integers that are never null and that identify a row within its key.
+The key and the integer ``order`` columns are a row's position, and must not be null. Of several
+rows at one position only the greatest counts, column by column, so copies count once.
 """
 
 from collections import Counter
@@ -20,7 +21,10 @@ ROWS_PER_SLICE = 4_096
 # Past this many cuts the slices grow instead, to about one 32,768th of all rows each.
 MAX_CUTS = 32_768
 
+_ROW = "_row"
 _SLICE = "_slice"
+_HOME_SLICE = "_home_slice"
+_BORROWED = "_borrowed"
 
 
 def with_previous(
@@ -39,33 +43,20 @@ def runs(
 ) -> DataFrame:
     """Collapse consecutive rows with equal values, null being a value like any other.
 
-    Each run gives its first row, with a ``run_no`` that counts from 1 per key and with ``next``,
-    the first row of the following run as a struct, which is null for the last run.
+    Each run gives the position and values of its first row, a ``run_no`` that counts from 1 per
+    key, and ``next``: the start of the following run as a struct, which is null for the last.
     """
-    linked = _sliced_with_previous(rows.select(key, *order, *values), key, order, rows_per_slice)
-    before = F.struct(*(F.col("previous")[name].alias(name) for name in values))
-    starts = linked.where(F.col("previous").isNull() | (F.struct(*values) != before))
     start = F.struct(*order, *values)
-
-    # One row per slice of a cut key, so at most two per cut.
-    across = Window.partitionBy(key).orderBy(_SLICE)
-    slices = (
-        starts.where(F.col(_SLICE).isNotNull())
-        .groupBy(key, _SLICE)
-        .agg(F.count("*").alias("n_runs"), F.min(start).alias("first_start"))
-        .select(
-            key,
-            _SLICE,
-            (F.sum("n_runs").over(across) - F.col("n_runs")).alias("runs_before"),
-            F.lead("first_start").over(across).alias("start_after"),
-        )
-    )
+    values_before = F.struct(*(F.col("previous")[name].alias(name) for name in values))
+    starts_run = F.isnull("previous") | (F.struct(*values) != values_before)
+    starts = _sliced_with_previous(rows, key, order, rows_per_slice).where(starts_run)
 
     within = Window.partitionBy(key, _SLICE).orderBy(*order)
     numbered = starts.withColumns(
         {"run_no": F.row_number().over(within), "next": F.lead(start).over(within)}
     )
-    return numbered.join(F.broadcast(slices), [key, _SLICE], "left").select(
+    borders = _slice_borders(starts.where(F.isnotnull(_SLICE)), key, start)
+    return numbered.join(F.broadcast(borders), [key, _SLICE], "left").select(
         key,
         *order,
         *values,
@@ -74,30 +65,55 @@ def runs(
     )
 
 
+def _slice_borders(starts: DataFrame, key: str, start: Column) -> DataFrame:
+    """Per slice, the runs before it and the first start after it: at most two rows per cut."""
+    across = Window.partitionBy(key).orderBy(_SLICE)
+    slices = starts.groupBy(key, _SLICE).agg(
+        F.count("*").alias("n_runs"), F.min(start).alias("first_start")
+    )
+    return slices.select(
+        key,
+        _SLICE,
+        (F.sum("n_runs").over(across) - F.col("n_runs")).alias("runs_before"),
+        F.lead("first_start").over(across).alias("start_after"),
+    )
+
+
 def _sliced_with_previous(
     rows: DataFrame, key: str, order: Sequence[str], rows_per_slice: int
 ) -> DataFrame:
     """Add ``previous`` and the row's slice, which is null for a key that is not cut."""
+    others = [name for name in rows.columns if name not in (key, *order)]
+
+    def one_per_position(positioned: DataFrame, *position: str) -> DataFrame:
+        greatest = positioned.groupBy(*position).agg(F.max(F.struct(*others)).alias(_ROW))
+        return greatest.select(*position, f"{_ROW}.*")
+
+    sliced = rows.withColumns({_SLICE: F.lit(None).cast("int"), _BORROWED: F.lit(False)})
+    if cuts := _sample_cuts(rows.select(key, *order), rows_per_slice):
+        is_long = F.col(key).isin(sorted({cut[key] for cut in cuts}))
+        # Copies of one row cannot be cut apart, so they are combined before they are shuffled.
+        long = one_per_position(rows.where(is_long), *order, key)
+        sliced = sliced.where(~is_long).unionByName(_in_slices(long, [key, *order], cuts))
+
+    # Partitioned beforehand, the aggregation and the window share one shuffle and one sort.
+    counted = one_per_position(sliced.repartition(key, _SLICE), key, _SLICE, *order, _BORROWED)
     within = Window.partitionBy(key, _SLICE).orderBy(*order)
-    previous = F.lag(F.struct(*(name for name in rows.columns if name != key))).over(within)
-    positions = rows.select(key, *order)
-    sampled = _sample_cuts(positions, rows_per_slice)
-    if not sampled:
-        return rows.withColumn(_SLICE, F.lit(None).cast("int")).withColumn("previous", previous)
-
-    cuts = constant_rows([cut.asDict() for cut in sampled], positions.schema)
-    position = F.struct(key, *order)
-    is_cut_key = F.col(key).isin(sorted({cut[key] for cut in sampled}))
-    placed = rows.withColumn("home", F.when(is_cut_key, _count_below(cuts, len(sampled), position)))
-
-    # A cut row ends its own slice. A copy of it opens the next, only to be the row before there.
-    home = F.col("home")
-    slices = F.when(F.get(cuts, home) == position, F.array(home, home + 1)).otherwise(F.array(home))
+    linked = counted.withColumn("previous", F.lag(F.struct(*order, *others)).over(within))
+    return linked.where(~F.col(_BORROWED)).drop(_BORROWED)
+
+
+def _in_slices(rows: DataFrame, position_columns: Sequence[str], cuts: list[Row]) -> DataFrame:
+    """Number the slices between cuts. A cut row ends its own, and the next slice borrows it."""
+    position, home = F.struct(*position_columns), F.col(_HOME_SLICE)
+    ascending = constant_rows([cut.asDict() for cut in cuts], rows.select(*position_columns).schema)
+    is_cut = F.get(ascending, home) == position
+    slices = F.when(is_cut, F.array(home, home + 1)).otherwise(F.array(home))
     return (
-        placed.withColumn(_SLICE, F.explode(slices))
-        .withColumn("previous", previous)
-        .where(F.col(_SLICE).eqNullSafe(home))
-        .drop("home")
+        rows.withColumn(_HOME_SLICE, _count_below(ascending, len(cuts), position))
+        .withColumn(_SLICE, F.explode(slices))
+        .withColumn(_BORROWED, F.col(_SLICE) != home)
+        .drop(_HOME_SLICE)
     )
 
 
@@ -106,13 +122,12 @@ def _sample_cuts(positions: DataFrame, rows_per_slice: int) -> list[Row]:
 
     Each drawn row competes for one of ``MAX_CUTS`` slots, which bounds what leaves the executors.
     """
-    position = F.struct(*positions.columns)
-    drawn = positions.where(F.pmod(F.xxhash64(position), F.lit(rows_per_slice)) == 0)
-    winner = F.min(F.struct(F.xxhash64(position), position.alias("position"))).alias("winner")
-    slots = drawn.groupBy(F.pmod(F.hash(position), F.lit(MAX_CUTS))).agg(winner)
-    sample = slots.select("winner.position.*").collect()
+    drawn = positions.sample(1 / rows_per_slice, seed=1).withColumn("lot", F.rand(seed=1 << 32))
+    winner = F.min_by(F.struct(*positions.columns), "lot").alias("winner")
+    slots = drawn.groupBy(F.floor(F.col("lot") * MAX_CUTS)).agg(winner)
+    sample = slots.select("winner.*").collect()
     hits = Counter(position[0] for position in sample)
-    return sorted(position for position in sample if hits[position[0]] > 1)
+    return sorted({position for position in sample if hits[position[0]] > 1})
 
 
 def _count_below(ascending: Column, length: int, value: Column) -> Column:

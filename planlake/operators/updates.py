@@ -33,9 +33,9 @@ def updates_of(records: DataFrame) -> DataFrame:
     return timed_records(records.where(F.col("uid").isNotNull()))
 
 
-def distinct_updates(events: DataFrame, *columns: str) -> DataFrame:
-    """Each message's update once: its ``uid``, its place in the order and the given columns."""
-    return updates_of(events).select("uid", *UPDATE_ORDER, *columns).distinct()
+def update_steps(events: DataFrame, *columns: str) -> DataFrame:
+    """The updates cut down to ``uid``, their place in the order and the given columns."""
+    return updates_of(events).select("uid", *UPDATE_ORDER, *columns)
 
 
 def updated_at() -> Column:

@@ -76,8 +76,8 @@ def plan_counts(records: DataFrame, *by: Column | str, **measures: Column) -> Da
     ``user_amount`` counts plans rather than rows: records without a plan keep their row in the
     result, with an amount of 0. Price and service level are looked up after counting.
     """
-    counts = records.groupBy("plan", *by).agg(F.count("plan").alias("user_amount"), *named(measures))
-    return with_price_and_sla(counts)
+    user_amount = F.count("plan").alias("user_amount")
+    return with_price_and_sla(records.groupBy("plan", *by).agg(user_amount, *named(measures)))
 
 
 def add_counts(counts: DataFrame, *by: str, amounts: Sequence[str] = ("user_amount",)) -> DataFrame:

@@ -92,7 +92,7 @@ class ResumableAppend:
         return missing
 
     def append_plans(self, hours: Sequence[str]) -> None:
-        """Count from the stored raw rows, so that a file arriving meanwhile cannot split the two."""
+        """Count the stored raw rows, so that the tables agree even if a file lands meanwhile."""
         if missing := self._missing(self.plans, hours):
             stored = self.raw.read().where(F.col("hour_folder").isin(missing))
             self._take(self.plans, state_counts(stored, "hour_folder"), missing)

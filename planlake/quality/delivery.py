@@ -69,7 +69,7 @@ def reconcile(messages: DataFrame, listing: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between those that were read, per partition."""
-    positions = messages.select(*POSITION, "received_at").distinct()
+    positions = messages.select(*POSITION, "received_at")
     lower, upper = F.col("previous.message_offset"), F.col("message_offset")
     neighbours = with_previous(positions, "partition_no", ["message_offset"])
     return neighbours.where(lower + 1 < upper).select(

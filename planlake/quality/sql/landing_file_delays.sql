@@ -3,7 +3,7 @@ WITH files AS (
     FROM record_lines
     GROUP BY ALL
 ),
-judged AS (
+delays AS (
     SELECT
         *,
         strftime(timezone('America/Sao_Paulo', landed), '%Y/%m/%d/%H') > hour_folder AS late,
@@ -19,5 +19,5 @@ SELECT
     coalesce(sum(n_lines) FILTER (late), 0)::BIGINT AS n_late_records,
     coalesce(sum(n_lines) FILTER (overdue), 0)::BIGINT AS n_overdue_records,
     timezone('UTC', max(landed)) AS last_landed
-FROM judged
+FROM delays
 GROUP BY ALL

@@ -49,7 +49,7 @@ def rows_per_partition(rows: DataFrame) -> DataFrame:
 
 
 def volume_anomalies(events: DataFrame, factor: int = ANOMALY_FACTOR) -> DataFrame:
-    """Judge every hour against the median of the same hour on the seven days before."""
+    """Compare every hour with the median of the same hour on the seven days before."""
     days_before = (
         Window.partitionBy(F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(-USUAL_DAYS, -1)
     )
@@ -63,8 +63,8 @@ def volume_anomalies(events: DataFrame, factor: int = ANOMALY_FACTOR) -> DataFra
         .when(rows * factor < usual, "drop")
         .otherwise("normal")
     )
-    judged = hours.select("hour_start", "n_rows", median.alias("usual_rows"))
-    return judged.withColumn("finding", finding)
+    compared = hours.select("hour_start", "n_rows", median.alias("usual_rows"))
+    return compared.withColumn("finding", finding)
 
 
 def arrival_lag(events: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from planlake.operators.updates import (
     CANCELLED,
     UPDATE_ORDER,
     archive_end,
-    distinct_updates,
     first_updates,
     has_status,
+    update_steps,
     updated_at,
     updates_of,
 )
@@ -24,7 +24,7 @@ from planlake.reports.periods import WEEKS, closing_states
 
 def spell_lengths(events: DataFrame) -> DataFrame:
     """How long finished spells in one status lasted, by the status that followed."""
-    updates = distinct_updates(events.where(F.isnotnull("status")), "status")
+    updates = update_steps(events.where(F.isnotnull("status")), "status")
     spells = runs(updates, "uid", UPDATE_ORDER, ["status"]).where(F.isnotnull("next"))
     lengths = spells.select(
         "status",
@@ -109,7 +109,7 @@ def reactivations(events: DataFrame) -> DataFrame:
     update with any other status is the return.
     """
     flagged = events.where(F.isnotnull("status")).withColumn("cancelled", has_status(CANCELLED))
-    spells = runs(distinct_updates(flagged, "cancelled"), "uid", UPDATE_ORDER, ["cancelled"])
+    spells = runs(update_steps(flagged, "cancelled"), "uid", UPDATE_ORDER, ["cancelled"])
     away_ms = F.col("next.update_ms") - F.col("update_ms")
     return (
         spells.where("cancelled")

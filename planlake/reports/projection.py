@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from planlake.functions.pricing import KNOWN_PLANS
 from planlake.operators.sequences import with_previous
-from planlake.operators.updates import UPDATE_ORDER, distinct_updates
+from planlake.operators.updates import UPDATE_ORDER, update_steps
 
 PROJECTED_STEPS = 24
 
@@ -42,7 +42,7 @@ def _count_moves(events: DataFrame) -> DataFrame:
     """One row with a map from each pair of plans to its ``moves``; no row if there are none."""
     known = events.where(F.col("plan").isin(*KNOWN_PLANS))
     plan_no = F.array_position(F.lit(list(KNOWN_PLANS)), F.col("plan")).cast("int")
-    updates = distinct_updates(known.withColumn("plan_no", plan_no), "plan_no")
+    updates = update_steps(known.withColumn("plan_no", plan_no), "plan_no")
     move = F.array(F.coalesce("previous.plan_no", F.lit(_NO_PLAN)), "plan_no").alias("move")
     counts = with_previous(updates, "uid", UPDATE_ORDER).groupBy(move).count()
     moves = F.map_from_entries(F.collect_list(F.struct("move", "count")))

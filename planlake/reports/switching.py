@@ -9,14 +9,14 @@ from planlake.functions.pricing import PAID_PLANS, PRICE_TYPE, TRIAL_PLAN, plan_
 from planlake.functions.times import HOUR, millis, utc_date
 from planlake.operators.sequences import with_previous
 from planlake.operators.skew import with_group_values
-from planlake.operators.updates import ACTIVE, UPDATE_ORDER, distinct_updates, has_status
+from planlake.operators.updates import ACTIVE, UPDATE_ORDER, has_status, update_steps
 
 CONVERSION_WINDOW = timedelta(days=30)
 
 
 def migrations(events: DataFrame) -> DataFrame:
     """Moves from one plan text to another, with the change in price and its direction."""
-    updates = distinct_updates(events.where(F.isnotnull("plan")), "plan")
+    updates = update_steps(events.where(F.isnotnull("plan")), "plan")
     moves = (
         with_previous(updates, "uid", UPDATE_ORDER)
         .where(F.col("previous.plan") != F.col("plan"))
@@ -35,7 +35,7 @@ def trial_conversions(events: DataFrame, window: timedelta = CONVERSION_WINDOW)
     relevant = events.where(is_trial | is_paying).withColumn("is_trial", is_trial)
     step = F.struct(*UPDATE_ORDER, "payment_method")
     with_start = with_group_values(
-        distinct_updates(relevant, "is_trial", "payment_method"),
+        update_steps(relevant, "is_trial", "payment_method").distinct(),
         keys=["uid"],
         spread=["message_id"],
         having=F.isnotnull("start"),

@@ -18,6 +18,9 @@ HOUR_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 HOUR_OFFSETS = (0, -1)
 
 _STAGING = "_staging"
+# Adaptive execution sizes tasks by their compressed shuffle input, which is several times smaller
+# than the JSON text that they write. This splits a busy hour into files of a usual size.
+_TEXT_WRITE = MANY_FOLDERS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 class MissingHourError(FileNotFoundError):
@@ -93,11 +96,7 @@ class LandingZone:
         if delivery and self.folder.exists(receipt):
             staging = self.folder.read_text(receipt)
         else:
-            staging = self.folder.new_name(f"{_STAGING}/files")
-            target = F.concat_ws("+", F.translate("hour_folder", "/", "+"), file_stem)
-            writer = lines.select(target.alias("target"), "line_text").write.partitionBy("target")
-            with settings(lines.sparkSession, MANY_FOLDERS):
-                writer.option("maxRecordsPerFile", 0).text(self.folder.path(staging), "none")
+            staging = self._stage(lines, file_stem)
             if delivery:
                 self.folder.write_text(receipt, staging)
         staged = self.folder.find(f"{staging}/target=*/part-*")
@@ -119,6 +118,15 @@ class LandingZone:
         self.write_lines(lines.hint("rebalance", "hour_folder", "stem"), F.col("stem"))
         return self
 
+    def _stage(self, lines: DataFrame, file_stem: Column) -> str:
+        """Write lines into a new hidden folder, below one ``target=`` per hour and stem."""
+        staging = self.folder.new_name(f"{_STAGING}/files")
+        target = F.concat_ws("+", F.translate("hour_folder", "/", "+"), file_stem)
+        writer = lines.select(target.alias("target"), "line_text").write.partitionBy("target")
+        with settings(lines.sparkSession, _TEXT_WRITE):
+            writer.options(maxRecordsPerFile=0, compression="none").text(self.folder.path(staging))
+        return staging
+
     def _paths(self, hours: Sequence[str] | None) -> list[str]:
         if hours is None:
             hours = self.hours()
@@ -140,10 +148,12 @@ def _records(parsed: DataFrame) -> DataFrame:
 
 
 def _hour_of_file() -> Column:
+    """The four folder names above the file that a row was read from."""
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)
 
 
 def _landed_path(staged_path: str) -> str:
+    """``.../target=2024+05+01+10+a/part-7.txt`` lands as ``2024/05/01/10/a-7.json``."""
     *_, partition, part = staged_path.split("/")
     hour_and_stem = partition.removeprefix("target=").replace("+", "/")
     return hour_and_stem + part.removeprefix("part").removesuffix(".txt") + ".json"

@@ -13,6 +13,7 @@ readers with the version before. One job at a time may write a table.
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ HISTORY_RETENTION = timedelta(days=30)
 MAX_LOADS_AT_ONCE = 100_000
 
 _VERSION = "table_version"
-_LOAD = "_load"
+_LOAD, _PART, _N_PARTS = "_load", "_part", "_n_parts"
+_PLACES_SCHEMA = f"{_LOAD} string, {_VERSION} string, {_N_PARTS} int"
 
 
 class VersionUnavailableError(LookupError):
@@ -126,20 +128,28 @@ class VersionedTable:
     def overwrite_in_turn(self, rows: DataFrame, load: Column, time: str) -> None:
         """Overwrite once per value of ``load``, in the order of each load's greatest ``time``.
 
-        This catches up on many loads, such as one per day, with a single write.
+        This catches up on many loads, such as one per day, with a single write. Each load is
+        written by a share of the cores that matches its share of the rows.
         """
         labelled = rows.withColumn(_LOAD, load.cast("string"))
-        commits, columns, places = self.commits(), column_list(rows.schema), []
-        for version, entry in enumerate(_loads_in_turn(labelled, time), _next_version(commits)):
-            folder, ended_at = self._new_folder(version), from_micros(entry.last_micros)
-            commits.append(
-                Commit(version, ended_at, entry.n_rows, folder, columns, self._partition_by)
-            )
-            places.append({_LOAD: entry[_LOAD], _VERSION: folder.rpartition("=")[2]})
-        if not places:
+        loads = _loads_in_turn(labelled, time)
+        if not loads:
             return
-        lookup = F.broadcast(small_table(self._spark, places, f"{_LOAD} string, {_VERSION} string"))
-        placed = labelled.join(lookup, _LOAD).hint("rebalance", _LOAD).drop(_LOAD)
+        cores = self._spark.sparkContext.defaultParallelism
+        rows_per_core = sum(n_rows for _, _, n_rows in loads) / cores
+        commits, columns, places = self.commits(), column_list(rows.schema), []
+        for version, (label, last_micros, n_rows) in enumerate(loads, _next_version(commits)):
+            folder, ended_at = self._new_folder(version), from_micros(last_micros)
+            commits.append(Commit(version, ended_at, n_rows, folder, columns, self._partition_by))
+            name, n_parts = folder.removeprefix(self._folder_prefix), ceil(n_rows / rows_per_core)
+            places.append({_LOAD: label, _VERSION: name, _N_PARTS: n_parts})
+
+        placed = (
+            labelled.join(F.broadcast(small_table(self._spark, places, _PLACES_SCHEMA)), _LOAD)
+            .withColumn(_PART, F.pmod(F.xxhash64(time), _N_PARTS))
+            .hint("rebalance", _LOAD, _PART)
+            .select(*rows.columns, _VERSION)
+        )
         with settings(self._spark, MANY_FOLDERS):
             writer = placed.write.format(self._format).partitionBy(_VERSION, *self._partition_by)
             writer.mode("append").save(self._storage.path(self.name))

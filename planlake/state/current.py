@@ -33,6 +33,9 @@ def current_state(events: DataFrame) -> DataFrame:
 class CurrentTable:
     """One stored row per subscription. ``action`` tells what a merge last did to the row."""
 
+    # The JSON fields that a merge looks at.
+    FIELDS = ("uid", "updatedAt", "id", "plan", "status", "payment_method", "state_UF")
+
     def __init__(self, warehouse: Warehouse):
         self.table = VersionedTable(warehouse, "current_state")
 

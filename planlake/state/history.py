@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlake.operators.sequences import runs
-from planlake.operators.updates import last_updates, updated_at, updates_of
+from planlake.operators.skew import broadcast_if_small
+from planlake.operators.updates import updated_at, updates_of
 from planlake.session import materialize
-from planlake.sources.upserts import UpsertTable
 from planlake.sources.versioned import VersionedTable
-from planlake.sources.warehouse import Warehouse
+from planlake.sources.warehouse import Table, Warehouse
 
 TRACKED_COLUMNS = ("plan", "status")
 
 # Among updates of one millisecond, a landing record outranks an archived one.
 _ARCHIVE, _LANDING = 0, 1
+_RANKED_SCHEMA = (
+    "uid string, update_ms bigint, source int, sequence bigint, plan string, status string"
+)
 
 
 def history_of(events: DataFrame) -> DataFrame:
     """Each subscription's numbered periods, without gaps, overlaps or zero lengths."""
-    return _periods(_one_per_instant(_ranked(events, _ARCHIVE, "message_id")))
+    return _periods(_ranked(events, _ARCHIVE, "message_id"))
 
 
 class HistoryTable:
@@ -30,24 +33,24 @@ class HistoryTable:
     """
 
     COLUMNS = ("uid", "valid_from", "valid_to", *TRACKED_COLUMNS)
+    # The JSON fields that a merge looks at.
+    FIELDS = ("uid", "updatedAt", *TRACKED_COLUMNS)
 
     def __init__(self, warehouse: Warehouse):
         self.periods = VersionedTable(warehouse, "subscription_periods")
-        self._updates = UpsertTable(warehouse, "subscription_updates", _one_per_instant)
+        self._updates = Table(warehouse, "subscription_updates", _RANKED_SCHEMA)
 
     def load_archive(self, events: DataFrame) -> None:
         """Take in archived records and rebuild all periods."""
-        self._updates.upsert(_ranked(events, _ARCHIVE, "message_id"))
+        self._updates.append(_ranked(events, _ARCHIVE, "message_id"))
         self.periods.overwrite(_periods(self._updates.read()).select(*self.COLUMNS))
 
     def merge(self, records: DataFrame) -> None:
         """Take in landing records. Repeating a merge, also one that failed halfway, is harmless."""
         offered = materialize(_ranked(records, _LANDING, "line_id"))
-        self._updates.upsert(offered)
-        # Written out, the list is broadcast only if it is small, and otherwise adaptive
-        # execution can split the rows of a hot subscription.
-        touched = materialize(offered.select("uid").distinct())
-        updates = self._updates.read(lambda rows: rows.join(touched, "uid", "left_semi"))
+        self._updates.append(offered)
+        touched = broadcast_if_small(offered.select("uid").distinct())
+        updates = materialize(self._updates.read().join(touched, "uid", "left_semi"))
         periods = _periods(updates).select(*self.COLUMNS)
         if self.periods.current():
             periods = periods.unionByName(self.periods.read().join(touched, "uid", "left_anti"))
@@ -55,6 +58,7 @@ class HistoryTable:
 
 
 def _ranked(records: DataFrame, source: int, sequence: str) -> DataFrame:
+    """Updates whose columns after the time tell which of one instant's counts: the greatest."""
     return updates_of(records).select(
         "uid",
         "update_ms",
@@ -64,14 +68,8 @@ def _ranked(records: DataFrame, source: int, sequence: str) -> DataFrame:
     )
 
 
-def _one_per_instant(ranked: DataFrame) -> DataFrame:
-    return last_updates(
-        ranked, TRACKED_COLUMNS, per=("uid", "update_ms"), order=("source", "sequence")
-    )
-
-
-def _periods(updates: DataFrame) -> DataFrame:
-    return runs(updates, "uid", ["update_ms"], TRACKED_COLUMNS).select(
+def _periods(ranked: DataFrame) -> DataFrame:
+    return runs(ranked, "uid", ["update_ms"], TRACKED_COLUMNS).select(
         "uid",
         F.col("run_no").alias("period_no"),
         *TRACKED_COLUMNS,

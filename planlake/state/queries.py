@@ -27,7 +27,7 @@ def subscription_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing records into the archive's stored state, ignoring stale updates."""
     state = CurrentTable(Warehouse.scratch(spark))
     state.rebuild(read_events(spark, data_dir))
-    state.merge(landing_records(read_table(spark, data_dir, "landing_lines")))
+    state.merge(landing_records(read_table(spark, data_dir, "landing_lines"), state.FIELDS))
     return state.table.read()
 
 
@@ -42,7 +42,7 @@ def subscription_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landing records into the archive's stored periods, late records included."""
     history = HistoryTable(Warehouse.scratch(spark))
     history.load_archive(read_events(spark, data_dir))
-    history.merge(landing_records(read_table(spark, data_dir, "landing_lines")))
+    history.merge(landing_records(read_table(spark, data_dir, "landing_lines"), history.FIELDS))
     return history.periods.read()
 
 

@@ -74,10 +74,11 @@ class ClosedHourGold(StreamJob):
             .when(closes_at <= F.greatest("received_at", instant(old_clock)), "late")
             .when(F.col("hour_start") > shifted("received_at", self._wait), "early")
         )
-        judged = batch.withColumn("reason", reason)
-        self.diverted.append(judged.where(F.isnotnull("reason")).drop("hour_start"), batch_id)
+        sorted_out = batch.withColumn("reason", reason)
+        self.diverted.append(sorted_out.where(F.isnotnull("reason")).drop("hour_start"), batch_id)
 
-        counts = plan_counts(judged.where(F.isnull("reason")), "hour_start", n_records=F.count("*"))
+        in_time = sorted_out.where(F.isnull("reason"))
+        counts = plan_counts(in_time, "hour_start", n_records=F.count("*"))
         if before:
             both = counts.unionByName(self.open_hours.read())
             counts = add_counts(both, "hour_start", amounts=["user_amount", "n_records"])

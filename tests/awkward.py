@@ -36,7 +36,9 @@ BAD_UPDATE_TIMES = ["1704067200", "1704067200000\n", "+704067200000", "١٧٠٤
 ODD_UPDATE_TIMES = ["0000000000001", "9999999999999", "1" * 18, "9" * 19]
 ODD_JSON_VALUES = [True, 7, 2.5, 2**63, "3", {"plan": "inner", "list": [1, "x"]}, [], ["a"], None]
 JUNK_LINES = ["", " \t ", "not json", "null", "17", '"text"', "{}", "<p>busy</p>", " "]
-JUNK_BODIES = [None, "", " ", "[]", " [\n] ", "[null]", "[3]", '["{}"]', '{"id": 1}', "[{}]", "[[]]"]
+ODD_ARRAYS = ["[]", " [\n] ", "[null]", "[3]", '["{}"]']
+JUNK_BODIES = [None, "", " ", *ODD_ARRAYS, '{"id": 1}', "[{}]", "[[]]"]
+FILE_NAMES = ["a.json"] * 9 + ["b c:[1].gz", "x/../y", "_a=1", ".a.crc", ""]
 JUNK_PAYLOADS = [None, b"", b" ", b"ping", b'{"plan": "B\xe1sico"}', b"\xed\xa0\x80", b"{\r\n}"]
 
 
@@ -110,7 +112,7 @@ def _feed(draw: random.Random) -> tuple[list[dict], list[dict]]:
             text = lines[-1]["line_text"]
         line = {
             "hour_folder": hour_of(received),
-            "file_name": draw.choice(["a.json"] * 9 + ["b c:[1].gz", "x/../y", "_a=1", ".a.crc", ""]),
+            "file_name": draw.choice(FILE_NAMES),
             "landed_at": received,
             "line_text": text,
         }

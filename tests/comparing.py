@@ -49,7 +49,8 @@ def edit_distance(a: str, b: str) -> int:
     for row, letter in enumerate(a, 1):
         above, costs = costs, [row]
         for column, other in enumerate(b):
-            costs.append(min(above[column + 1] + 1, costs[-1] + 1, above[column] + (letter != other)))
+            substitution = above[column] + (letter != other)
+            costs.append(min(above[column + 1] + 1, costs[-1] + 1, substitution))
     return costs[-1]
 
 

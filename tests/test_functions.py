@@ -28,7 +28,8 @@ def test_price_and_service_level_need_the_exact_plan(spark):
     assert evaluate(spark, "string", plans, plan_price("x")) == [
         Decimal(price) for price in (25, 9, 13, 2, 0, 0, 0, 0, 0)
     ]
-    assert evaluate(spark, "string", plans, plan_sla("x")) == ["High", "High", "Normal", *["Low"] * 6]
+    levels = evaluate(spark, "string", plans, plan_sla("x"))
+    assert levels == ["High", "High", "Normal", *["Low"] * 6]
 
 
 def test_the_sql_function_agrees_with_the_expression_and_can_be_registered_twice(spark):

@@ -81,13 +81,15 @@ def test_suggestions_beat_the_commonest_plan(spark, large_data, sequences, tmp_p
     yardstick = np.mean([actual == commonest for actual, _ in known])
     assert accuracy >= yardstick + 0.05
     quality = recommendation.assess_suggestions(suggestions)
-    assert (quality.accuracy, quality.commonest_plan_accuracy) == pytest.approx((accuracy, yardstick))
+    assert quality.accuracy == pytest.approx(accuracy)
+    assert quality.commonest_plan_accuracy == pytest.approx(yardstick)
     assert rows_of(queries.plan_recommendation(spark, large_data)) == found
 
 
 @pytest.mark.parametrize("plan", ["Basic", "Bronze", "Student", "unknown"])
 def test_suggestions_with_one_or_no_plan_to_learn_from(spark, tmp_path, plan):
-    events = events_frame(spark, event(1, "old", plan=plan), event(2, "new", queries.CUT, plan=None))
+    newcomer = event(2, "new", queries.CUT, plan=None)
+    events = events_frame(spark, event(1, "old", plan=plan), newcomer)
     suggestions = recommendation.suggest_plans(events, queries.CUT, str(tmp_path / "model"))
     expected = plan if plan in KNOWN_PLANS else None
     assert rows_of(suggestions) == [("new", None, expected, expected)]

@@ -66,6 +66,23 @@ def test_a_flood_within_one_instant_is_split_into_short_slices(spark):
     assert sum(sizes) == 100_000 and max(sizes) < 10_000
 
 
+def test_a_flood_of_copies_is_found_and_counts_once(spark):
+    time = F.when(F.col("id") < 3, F.col("id")).otherwise(1).alias("time")
+    rows = spark.range(100_000).select(F.lit("hot").alias("key"), time)
+    sliced = sequences._sliced_with_previous(rows, "key", ["time"], rows_per_slice=1_000)
+    assert sliced.where(F.isnull("_slice")).isEmpty()
+    found = sliced.select("time", F.col("previous.time").alias("before"))
+    assert rows_of(found) == [(0, None), (1, 0), (2, 1)]
+
+
+@pytest.mark.parametrize("rows_per_slice", [1, 10**9])
+def test_the_greatest_row_at_a_position_counts(spark, rows_per_slice):
+    steps = [("k", 1, 5, "b"), ("k", 1, 7, None), ("k", 1, 6, "c"), ("k", 2, 0, "a")]
+    rows = frame(spark, STEP_COLUMNS, steps)
+    found = sequences.runs(rows, "key", ["time"], ["value"], rows_per_slice)
+    assert rows_of(found.select("run_no", "value")) == [(1, None), (2, "a")]
+
+
 def test_group_values_reach_every_row_also_of_the_null_group(spark):
     rows = [(key, n) for key, size in (("hot", 50), (None, 3), ("lone", 1)) for n in range(size)]
     values = frame(spark, "key string, n bigint", rows)
@@ -94,7 +111,8 @@ def test_percentiles_are_exact(spark, band_width):
     groups = {None: [7], "even": list(range(10)), "ties": draw.choices(range(-50, 99), k=501)}
     rows = [(key, value) for key, values in groups.items() for value in values]
     wanted = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
-    found = exact_distribution(frame(spark, "k string, v bigint", rows), ["k"], "v", wanted, band_width)
+    measured = frame(spark, "k string, v bigint", rows)
+    found = exact_distribution(measured, ["k"], "v", wanted, band_width)
     assert rows_of(found) == [
         (key, len(v), sum(v) / len(v), max(v))
         + tuple(sorted(v)[math.ceil(len(v) * percent / 100) - 1] for percent in wanted.values())

@@ -9,6 +9,7 @@ from planlake.operators.decoding import landing_records
 from planlake.operators.zones import plan_counts
 from planlake.registry import all_queries
 from planlake.sources.dataset import read_events, read_table
+from planlake.state.history import history_of
 from planlake.streaming.job import BatchLog
 from tests.building import land
 from tests.comparing import plan_of
@@ -47,6 +48,11 @@ def test_plans_are_counted_before_their_only_shuffle(spark, small_data):
     assert steps.count("Exchange") == 1
 
 
+def test_short_histories_take_one_shuffle_and_one_sort(spark, small_data):
+    steps = operators(history_of(read_events(spark, small_data)))
+    assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
+
+
 def test_counting_landing_files_parses_no_other_field(landing):
     land(landing, "2024/05/01/10/a.json", {"plan": "Gold"})
     assert columns_read(plan_counts(landing.read())) == {"plan", "_damaged_text"}

@@ -14,7 +14,7 @@ def landed(spark, *events: dict):
     return events_frame(spark, *events).withColumnRenamed("message_id", "line_id")
 
 
-def test_only_a_strictly_later_update_replaces_a_row_and_merging_twice_is_harmless(spark, warehouse):
+def test_only_a_later_update_replaces_a_row_and_merging_twice_is_harmless(spark, warehouse):
     state = CurrentTable(warehouse)
     state.rebuild(events_frame(spark, *(event(n, uid, at(days=1)) for n, uid in enumerate("abc"))))
     records = landed(
