@@ -44,11 +44,11 @@ def record_json() -> Column:
 
     ``updatedAt`` is sent as a number wherever that number reads back as the same text.
     """
+    fields = ", ".join(f"{name.lower()} AS {name}" for name in RECORD_FIELDS)
+    record = F.expr(f"struct({fields})")
 
     def encoded(updated_at: Column) -> Column:
-        fields = {name: F.col(name.lower()) for name in RECORD_FIELDS} | {"updatedAt": updated_at}
-        record = F.struct(*(value.alias(name) for name, value in fields.items()))
-        return F.to_json(record, {"ignoreNullFields": "true"})
+        return F.to_json(record.withField("updatedAt", updated_at), {"ignoreNullFields": "true"})
 
     text = F.col("updatedat")
     is_number = matches_whole(text, "[1-9][0-9]{0,17}")

@@ -20,11 +20,11 @@ def with_record(
 ) -> DataFrame:
     """Add ``readable`` and the record fields of a JSON text, all null where it is no object."""
     schema = record_schema(fields).add(DAMAGED_TEXT, "string")
-    record = F.col("record")
+    record, readable = F.col("record"), F.col("readable")
     return (
         rows.withColumn("record", _computed_once(F.from_json(text, schema, PARSER_OPTIONS)))
         .withColumn("readable", record.isNotNull() & was_json_object(record[DAMAGED_TEXT]))
-        .withColumns({name.lower(): F.when(F.col("readable"), record[name]) for name in fields})
+        .withColumns({name.lower(): F.when(readable, record[name]) for name in fields})
         .drop("record")
     )
 

@@ -31,7 +31,8 @@ def with_previous(
     rows: DataFrame, key: str, order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
     """Add ``previous``: the key's row before this one as a struct, null for its first row."""
-    return _sliced_with_previous(rows, key, order, rows_per_slice).drop(_SLICE)
+    cuts = _sample_cuts(rows.select(key, *order), rows_per_slice)
+    return _sliced_with_previous(rows, key, order, cuts).drop(_SLICE)
 
 
 def runs(
@@ -49,20 +50,21 @@ def runs(
     start = F.struct(*order, *values)
     values_before = F.struct(*(F.col("previous")[name].alias(name) for name in values))
     starts_run = F.isnull("previous") | (F.struct(*values) != values_before)
-    starts = _sliced_with_previous(rows, key, order, rows_per_slice).where(starts_run)
+    cuts = _sample_cuts(rows.select(key, *order), rows_per_slice)
+    starts = _sliced_with_previous(rows, key, order, cuts).where(starts_run)
 
-    within = Window.partitionBy(key, _SLICE).orderBy(*order)
+    within = Window.partitionBy(*_window_keys(key, cuts)).orderBy(*order)
     numbered = starts.withColumns(
-        {"run_no": F.row_number().over(within), "next": F.lead(start).over(within)}
-    )
-    borders = _slice_borders(starts.where(F.isnotnull(_SLICE)), key, start)
-    return numbered.join(F.broadcast(borders), [key, _SLICE], "left").select(
-        key,
-        *order,
-        *values,
-        (F.col("run_no") + F.coalesce("runs_before", F.lit(0))).alias("run_no"),
-        F.coalesce("next", "start_after").alias("next"),
+        {"run_no": F.row_number().over(within).cast("bigint"), "next": F.lead(start).over(within)}
     )
+    if cuts:
+        borders = _slice_borders(starts.where(F.isnotnull(_SLICE)), key, start)
+        numbered = (
+            numbered.join(F.broadcast(borders), [key, _SLICE], "left")
+            .withColumn("run_no", F.col("run_no") + F.coalesce("runs_before", F.lit(0)))
+            .withColumn("next", F.coalesce("next", "start_after"))
+        )
+    return numbered.select(key, *order, *values, "run_no", "next")
 
 
 def _slice_borders(starts: DataFrame, key: str, start: Column) -> DataFrame:
@@ -80,27 +82,31 @@ def _slice_borders(starts: DataFrame, key: str, start: Column) -> DataFrame:
 
 
 def _sliced_with_previous(
-    rows: DataFrame, key: str, order: Sequence[str], rows_per_slice: int
+    rows: DataFrame, key: str, order: Sequence[str], cuts: list[Row]
 ) -> DataFrame:
-    """Add ``previous`` and the row's slice, which is null for a key that is not cut."""
-    others = [name for name in rows.columns if name not in (key, *order)]
-
-    def one_per_position(positioned: DataFrame, *position: str) -> DataFrame:
-        greatest = positioned.groupBy(*position).agg(F.max(F.struct(*others)).alias(_ROW))
-        return greatest.select(*position, f"{_ROW}.*")
-
+    """Add ``previous`` and, if there are cuts, the row's slice: null for a key that is not cut."""
     sliced = rows.withColumns({_SLICE: F.lit(None).cast("int"), _BORROWED: F.lit(False)})
-    if cuts := _sample_cuts(rows.select(key, *order), rows_per_slice):
+    if cuts:
         is_long = F.col(key).isin(sorted({cut[key] for cut in cuts}))
         # Copies of one row cannot be cut apart, so they are combined before they are shuffled.
-        long = one_per_position(rows.where(is_long), *order, key)
+        long = _one_per_position(rows.where(is_long), *order, key)
         sliced = sliced.where(~is_long).unionByName(_in_slices(long, [key, *order], cuts))
 
     # Partitioned beforehand, the aggregation and the window share one shuffle and one sort.
-    counted = one_per_position(sliced.repartition(key, _SLICE), key, _SLICE, *order, _BORROWED)
-    within = Window.partitionBy(key, _SLICE).orderBy(*order)
-    linked = counted.withColumn("previous", F.lag(F.struct(*order, *others)).over(within))
-    return linked.where(~F.col(_BORROWED)).drop(_BORROWED)
+    keys = _window_keys(key, cuts)
+    counted = _one_per_position(sliced.repartition(*keys), *keys, *order)
+    row = F.struct(*(name for name in rows.columns if name != key))
+    previous = F.lag(row).over(Window.partitionBy(*keys).orderBy(*order))
+    return counted.withColumn("previous", previous).where(~F.col(_BORROWED)).drop(_BORROWED)
+
+
+def _one_per_position(rows: DataFrame, *position: str) -> DataFrame:
+    others = F.struct(*(name for name in rows.columns if name not in position))
+    return rows.groupBy(*position).agg(F.max(others).alias(_ROW)).select(*position, f"{_ROW}.*")
+
+
+def _window_keys(key: str, cuts: list[Row]) -> list[str]:
+    return [key, _SLICE] if cuts else [key]
 
 
 def _in_slices(rows: DataFrame, position_columns: Sequence[str], cuts: list[Row]) -> DataFrame:

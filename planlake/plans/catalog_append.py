@@ -5,7 +5,7 @@ grouped by folder, so catching up on many hours costs no more Spark jobs than lo
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,13 @@ from planlake.functions.values import checked_int32
 from planlake.operators.zones import STATE_GOLD_SCHEMA, plan_counts
 from planlake.schema import RECORD_COLUMNS, record_schema
 from planlake.session import small_table
+from planlake.sources.batches import BatchLog
 from planlake.sources.landing import LandingZone
 from planlake.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-_LEDGER_SCHEMA = "table_name string, hour_folder string"
+_LEDGER_SCHEMA = "table_name string, hour_folder string, batch_id bigint"
 
 
 @dataclass(frozen=True)
@@ -63,18 +64,17 @@ def append_hours(
 class ResumableAppend:
     """The append job in a form that loads each hour exactly once, however often it is started.
 
-    Both tables are partitioned by hour, and a ledger notes which hours each has taken. An hour
-    enters the ledger after its rows are written. If the job dies in between, the next start
-    writes that hour's partition again instead of adding to it.
+    Each write goes to a numbered partition, and a ledger then notes which hours that holds. If
+    the job dies in between, the next start takes the same number and so replaces the unnoted rows
+    instead of adding to them. The ledger has one row per table and hour.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
-        by_hour = ["hour_folder"]
         raw_schema = record_schema().add("hour_folder", "string")
         plans_schema = f"{STATE_GOLD_SCHEMA}, hour_folder string"
-        self.raw = Table(warehouse, "hourly_subscriptions", raw_schema, by_hour)
-        self.plans = Table(warehouse, "hourly_subscription_plans", plans_schema, by_hour)
+        self.raw = BatchLog(warehouse, "hourly_subscriptions", raw_schema)
+        self.plans = BatchLog(warehouse, "hourly_subscription_plans", plans_schema)
         self.ledger = Table(warehouse, "loaded_hours", _LEDGER_SCHEMA)
 
     def run(self, landing: LandingZone, hours: Sequence[str] | None = None) -> AppendReport:
@@ -86,16 +86,17 @@ class ResumableAppend:
 
     def append_raw(self, landing: LandingZone, hours: Sequence[str]) -> list[str]:
         """Store the records of the hours that the raw table lacks, and name those hours."""
-        missing = self._missing(self.raw, hours)
-        if missing:
-            self._take(self.raw, landing.read(missing), missing)
-        return missing
+        return self._append_missing(self.raw, hours, landing.read)
 
     def append_plans(self, hours: Sequence[str]) -> None:
         """Count the stored raw rows, so that the tables agree even if a file lands meanwhile."""
-        if missing := self._missing(self.plans, hours):
-            stored = self.raw.read().where(F.col("hour_folder").isin(missing))
-            self._take(self.plans, state_counts(stored, "hour_folder"), missing)
+        raw_batches = self._batches_by_hour(self.raw)
+
+        def counts_of(missing: list[str]) -> DataFrame:
+            stored = self.raw.read({raw_batches[hour] for hour in missing})
+            return state_counts(stored.where(F.col("hour_folder").isin(missing)), "hour_folder")
+
+        self._append_missing(self.plans, raw_batches.keys() & hours, counts_of)
 
     def loaded(self) -> DataFrame:
         """Per hour, the rows that each table holds and the sum of the stored counts."""
@@ -106,17 +107,25 @@ class ResumableAppend:
         )
         return raw.join(counted, "hour_folder", "full").fillna(0)
 
-    def _missing(self, table: Table, hours: Sequence[str]) -> list[str]:
+    def _batches_by_hour(self, table: BatchLog) -> dict[str, int]:
         entries = self.ledger.read().where(F.col("table_name") == table.name)
-        return sorted(set(hours) - {entry.hour_folder for entry in entries.collect()})
+        return dict(entries.select("hour_folder", "batch_id").collect())
 
-    def _take(self, table: Table, rows: DataFrame, hours: list[str]) -> None:
-        table.replace_partitions(rows)
-        entries = [{"table_name": table.name, "hour_folder": hour} for hour in hours]
-        self.ledger.append(small_table(self._spark, entries, _LEDGER_SCHEMA))
+    def _append_missing(
+        self, table: BatchLog, hours: Collection[str], rows_of: Callable[[list[str]], DataFrame]
+    ) -> list[str]:
+        taken = self._batches_by_hour(table)
+        missing = sorted(set(hours) - taken.keys())
+        if missing:
+            batch_id = max(taken.values(), default=-1) + 1
+            table.append(rows_of(missing), batch_id)
+            noted = {"table_name": table.name, "batch_id": batch_id}
+            entries = [noted | {"hour_folder": hour} for hour in missing]
+            self.ledger.append(small_table(self._spark, entries, _LEDGER_SCHEMA))
+        return missing
 
 
-def _report(hours: list[str], raw: Table) -> AppendReport:
+def _report(hours: list[str], raw: Table | BatchLog) -> AppendReport:
     report = AppendReport(hours, raw.read().count())
     log.info("Appended %d hours; %s holds %d rows", len(hours), raw.name, report.raw_rows)
     return report

@@ -143,8 +143,8 @@ def _records(parsed: DataFrame) -> DataFrame:
     checked = parsed.withColumns(
         {"hour_folder": _hour_of_file(), "readable": was_json_object(F.col(DAMAGED_TEXT))}
     )
-    fields = [F.when(F.col("readable"), F.col(name)).alias(name.lower()) for name in RECORD_FIELDS]
-    return checked.select(*fields, "hour_folder")
+    fields = [f"if(readable, {name}, null) AS {name.lower()}" for name in RECORD_FIELDS]
+    return checked.selectExpr(*fields, "hour_folder")
 
 
 def _hour_of_file() -> Column:

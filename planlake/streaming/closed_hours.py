@@ -16,10 +16,11 @@ from planlake.functions.times import (
 )
 from planlake.operators.zones import add_counts, plan_counts
 from planlake.session import cached
+from planlake.sources.batches import BatchLog
 from planlake.sources.dataset import TABLE_SCHEMAS
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
-from planlake.streaming.job import BatchLog, StreamJob, overwrite_from_batch
+from planlake.streaming.job import StreamJob, overwrite_from_batch
 
 CLOSING_WAIT = timedelta(hours=2)
 

@@ -19,13 +19,14 @@ from planlake.operators.zones import (
 )
 from planlake.schema import RECORD_COLUMNS, record_schema
 from planlake.session import cached
+from planlake.sources.batches import BatchLog
 from planlake.sources.dataset import TABLE_SCHEMAS
 from planlake.sources.landing import LandingZone
 from planlake.sources.published import PublishedTable
 from planlake.sources.topic import POSITION
 from planlake.sources.warehouse import Warehouse
 from planlake.streaming.deduplication import first_per_key
-from planlake.streaming.job import BatchLog, StreamJob, overwrite_from_batch
+from planlake.streaming.job import StreamJob, overwrite_from_batch
 
 _MESSAGE_COLUMNS = (*POSITION, "received_at", "payload")
 
@@ -82,8 +83,8 @@ class StreamingMedallion(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stamp = instant(datetime.now(UTC))
         self.bronze.append(to_bronze(batch, stamp), batch_id)
-        self.silver.append(to_silver(self.bronze.read(batch_id), stamp), batch_id)
-        plans = self.silver.read(batch_id).select(F.col("SUBSCRIPTION_PLAN").alias("plan"))
+        self.silver.append(to_silver(self.bronze.read([batch_id]), stamp), batch_id)
+        plans = self.silver.read([batch_id]).select(F.col("SUBSCRIPTION_PLAN").alias("plan"))
         counts = plan_counts(plans)
         if self.gold.current():
             counts = add_counts(counts.unionByName(self.gold.read()))
@@ -110,7 +111,7 @@ class TopicToCatalog(StreamJob):
         with cached(batch):
             self.raw.append(batch.where("readable").select(*RECORD_COLUMNS), batch_id)
             self.quarantine.append(batch.where("NOT readable").select(*_MESSAGE_COLUMNS), batch_id)
-        counts = plan_counts(self.raw.read(batch_id), "state_uf")
+        counts = plan_counts(self.raw.read([batch_id]), "state_uf")
         if self.plans.current():
             counts = add_counts(counts.unionByName(self.plans.read()), "state_uf")
         totals = counts.withColumn("user_amount", checked_int32("user_amount"))

@@ -10,7 +10,10 @@ from planlake.sources.storage import Folder
 from planlake.streaming.job import StreamJob
 
 WAVES = 3
-ROWS_PER_STATE_PARTITION = 1_000_000
+
+# Every partition of a stream's state writes files in every batch, however few rows it holds.
+MIN_ROWS_PER_PARTITION = 25_000
+MAX_ROWS_PER_PARTITION = 1_000_000
 
 
 def wave_by_time(rows: DataFrame, time: str, waves: int = WAVES) -> Column:
@@ -69,5 +72,6 @@ def replay(job: StreamJob, stream: DataFrame, feeds: Sequence[TableFeed]) -> Non
 
 def _state_partitions(spark: SparkSession, n_rows: int) -> int:
     """Fit the partitions to the feed, since adaptive execution cannot merge those with state."""
-    needed = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_STATE_PARTITION)
+    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + n_rows // MIN_ROWS_PER_PARTITION)
+    needed = max(busy_cores, n_rows // MAX_ROWS_PER_PARTITION)
     return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))

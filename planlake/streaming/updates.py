@@ -16,9 +16,10 @@ from planlake.operators.updates import (
     updated_at,
     updates_of,
 )
+from planlake.sources.batches import BatchLog
 from planlake.sources.warehouse import Warehouse
 from planlake.streaming.deduplication import new_rows
-from planlake.streaming.job import BatchLog, StreamJob, UpsertJob
+from planlake.streaming.job import StreamJob, UpsertJob
 
 BURST_GAP = timedelta(minutes=30)
 

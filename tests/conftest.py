@@ -1,6 +1,7 @@
 """The Spark session and the datasets that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -12,25 +13,29 @@ from tests.awkward import awkward_tables
 from tests.building import write_dataset
 
 # The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
-SHORT_RUN_JAVA_OPTIONS = (
+# Without its native library, Hadoop also starts a process for every file that it writes.
+LINUX_JAVA_OPTIONS = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-    "-XX:+UseTransparentHugePages -Xms4g"
+    "-XX:+UseTransparentHugePages -Xms4g -Djdk.lang.Process.launchMechanism=VFORK"
 )
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a zone with summer time, which no result may depend on."""
+    java_options = LINUX_JAVA_OPTIONS if sys.platform == "linux" else ""
     return (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", SHORT_RUN_JAVA_OPTIONS)
+        .config("spark.driver.extraJavaOptions", java_options)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Lets all sessions and streams share the code that Spark generates.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
 

@@ -61,7 +61,8 @@ def test_runs_are_numbered_and_linked_across_slices(spark, steps, rows_per_slice
 
 def test_a_flood_within_one_instant_is_split_into_short_slices(spark):
     rows = spark.range(100_000).select(F.lit("hot").alias("key"), F.lit(5).alias("time"), "id")
-    sliced = sequences._sliced_with_previous(rows, "key", ["time", "id"], rows_per_slice=1_000)
+    cuts = sequences._sample_cuts(rows, rows_per_slice=1_000)
+    sliced = sequences._sliced_with_previous(rows, "key", ["time", "id"], cuts)
     sizes = [size for _, size in rows_of(sliced.groupBy("_slice").count())]
     assert sum(sizes) == 100_000 and max(sizes) < 10_000
 
@@ -69,7 +70,8 @@ def test_a_flood_within_one_instant_is_split_into_short_slices(spark):
 def test_a_flood_of_copies_is_found_and_counts_once(spark):
     time = F.when(F.col("id") < 3, F.col("id")).otherwise(1).alias("time")
     rows = spark.range(100_000).select(F.lit("hot").alias("key"), time)
-    sliced = sequences._sliced_with_previous(rows, "key", ["time"], rows_per_slice=1_000)
+    cuts = sequences._sample_cuts(rows, rows_per_slice=1_000)
+    sliced = sequences._sliced_with_previous(rows, "key", ["time"], cuts)
     assert sliced.where(F.isnull("_slice")).isEmpty()
     found = sliced.select("time", F.col("previous.time").alias("before"))
     assert rows_of(found) == [(0, None), (1, 0), (2, 1)]

@@ -4,13 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from planlake.operators.decoding import landing_records
+from planlake.operators.sequences import with_previous
 from planlake.operators.zones import plan_counts
 from planlake.registry import all_queries
+from planlake.session import materialize
+from planlake.sources.batches import BatchLog
 from planlake.sources.dataset import read_events, read_table
 from planlake.state.history import history_of
-from planlake.streaming.job import BatchLog
 from tests.building import land
 from tests.comparing import plan_of
 
@@ -53,6 +56,12 @@ def test_short_histories_take_one_shuffle_and_one_sort(spark, small_data):
     assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
 
 
+def test_a_long_sequence_adds_one_shuffle_of_its_own_rows(spark):
+    key = F.when(F.col("id") < 50_000, -1).otherwise(F.col("id")).alias("key")
+    linked = with_previous(materialize(spark.range(150_000).select(key, "id")), "key", ["id"])
+    assert operators(linked).count("Exchange") == 2
+
+
 def test_counting_landing_files_parses_no_other_field(landing):
     land(landing, "2024/05/01/10/a.json", {"plan": "Gold"})
     assert columns_read(plan_counts(landing.read())) == {"plan", "_damaged_text"}
@@ -73,4 +82,4 @@ def test_reading_one_batch_opens_no_other(spark, warehouse):
     log = BatchLog(warehouse, "t", "id bigint")
     for batch_id in range(2):
         log.append(spark.range(1), batch_id)
-    assert re.search(r"PartitionFilters: \[.*batch_id#\d+L = 1", plan_of(log.read(1)))
+    assert re.search(r"PartitionFilters: \[.*batch_id#\d+L = 1", plan_of(log.read([1])))

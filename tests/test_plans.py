@@ -124,7 +124,7 @@ def test_an_hour_appended_again_counts_again(warehouse, two_hours):
 
 @pytest.mark.parametrize(
     ("method", "call"),
-    [("replace_partitions", 1), ("append", 1), ("replace_partitions", 2)],
+    [("replace_partition", 1), ("append", 1), ("replace_partition", 2)],
     ids=["before raw is noted", "between the tables", "before plans is noted"],
 )
 def test_the_resumable_append_survives_a_crash_after_any_write(warehouse, two_hours, method, call):
@@ -138,6 +138,15 @@ def test_the_resumable_append_survives_a_crash_after_any_write(warehouse, two_ho
     assert job.raw.read().inputFiles() == files
 
 
+def test_an_unnoted_write_does_not_count_even_if_other_hours_are_loaded_next(warehouse, two_hours):
+    job = catalog_append.ResumableAppend(warehouse)
+    with crash_on(Table, "replace_partition", after=True), pytest.raises(Crash):
+        job.run(two_hours, [NINE])
+    assert job.run(two_hours, [TEN]).raw_rows == 2
+    assert job.run(two_hours).hours == [NINE]
+    assert rows_of(job.loaded()) == [(NINE, 3, 2, 2), (TEN, 2, 2, 2)]
+
+
 def test_reloading_a_day_touches_no_other(spark, warehouse):
     gold = DailyGold(warehouse)
     events = [event(1, "a", at(days=1, microseconds=-1)), event(2, "a", at(days=1))]
