@@ -34,7 +34,15 @@ def _medallion(options: Namespace) -> None:
         options.retries,
         options.retry_pause,
     )
-    print_json(report)
+    print_json(
+        {
+            "run_id": report.run_id,
+            "row_counts": report.row_counts,
+            "silver_history": [commit.summary() for commit in report.silver_history],
+            "gold_history": [commit.summary() for commit in report.gold_history],
+            "gold_leftovers": job.gold.leftovers(),
+        }
+    )
 
 
 def _retry_options(parser: ArgumentParser) -> None:
@@ -103,14 +111,15 @@ def _stream_topic(options: Namespace) -> None:
         job = ingest.TopicToLanding(warehouse, landing_of(options))
     else:
         job = ingest.TopicToCatalog(warehouse)
-    if options.kafka:
-        messages = KafkaTopic(*options.kafka).read_stream(warehouse.spark)
+    if options.messages:
+        messages = common.stream_input("topic_messages", options.messages)
     else:
-        messages = common.stream_input("topic_messages", options.folder)
+        messages = _topic_of(options).read_stream(warehouse.spark)
     job.start(messages, options.every).awaitTermination()
 
 
 def _stream_topic_options(parser: ArgumentParser) -> None:
+    _topic_options(parser, or_consumed=True)
     common.add_uri(parser, "--landing", "root of the hour folders to write", required=False)
 
 
@@ -131,10 +140,12 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running, such as '1 minute' (default: catch up once)")
 
 
-def _topic_options(parser: ArgumentParser) -> None:
+def _topic_options(parser: ArgumentParser, or_consumed: bool = False) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
-    place.add_argument("--folder", metavar="URI", help="a Parquet folder in place of a topic")
+    place.add_argument("--folder", metavar="URI", help="a folder in place of a topic")
+    if or_consumed:
+        place.add_argument("--messages", metavar="URI", help="a folder of topic_messages files")
 
 
 def _topic_of(options: Namespace) -> Topic:
@@ -151,8 +162,6 @@ COMMANDS = (
     Command("build-state", _build_state, [common.archive_options, common.warehouse_options]),
     Command("merge-state", _merge_state, [common.listing_options, common.warehouse_options]),
     Command("stream-files", _stream_files, [common.landing_options, _stream_options]),
-    Command(
-        "stream-topic", _stream_topic, [_topic_options, _stream_topic_options, _stream_options]
-    ),
+    Command("stream-topic", _stream_topic, [_stream_topic_options, _stream_options]),
     Command("stream-updates", _stream_updates, [_view_options, _stream_options]),
 )

@@ -19,7 +19,7 @@ from planlake.sources.versioned import VersionUnavailableError
 def _history(options: Namespace) -> None:
     """List the versions of a table."""
     for commit in table_of(options).commits():
-        print_json(commit)
+        print_json(commit.summary())
 
 
 def _show(options: Namespace) -> None:

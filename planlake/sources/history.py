@@ -1,7 +1,7 @@
 """The history of a versioned table: which versions exist, and where their rows are."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, fields
 from datetime import datetime
 from pathlib import PurePosixPath
 
@@ -24,13 +24,17 @@ class Commit:
     version: int
     committed_at: datetime
     n_rows: int
-    folder: str
-    columns: str
-    partition_by: list[str]
+    folder: str = field(repr=False)
+    columns: str = field(repr=False)
+    partition_by: list[str] = field(repr=False)
     operation: str = OVERWRITE
     batch: str | None = None
     data_kept: bool = True
 
+    def summary(self) -> dict[str, object]:
+        """The entry for a report, without the details of its storage."""
+        return {shown.name: getattr(self, shown.name) for shown in fields(self) if shown.repr}
+
     def to_json(self) -> str:
         """The entry as one line of a history file."""
         return json.dumps(asdict(self), default=datetime.isoformat)

@@ -78,7 +78,7 @@ class LandingZone:
 
     def read_lines(self, hours: Sequence[str] | None = None) -> DataFrame:
         """Read plain lines. ``chunk`` tells apart the pieces of files that tasks read."""
-        return self.spark.read.text(self._paths(hours)).select(
+        return _visible(self.spark.read.text(self._paths(hours))).select(
             _hour_of_file().alias("hour_folder"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("value").alias("line_text"),
@@ -140,13 +140,18 @@ def _json_reader(reader):
 
 
 def _records(parsed: DataFrame) -> DataFrame:
-    checked = parsed.withColumns(
+    checked = _visible(parsed).withColumns(
         {"hour_folder": _hour_of_file(), "readable": was_json_object(F.col(DAMAGED_TEXT))}
     )
     fields = [f"if(readable, {name}, null) AS {name.lower()}" for name in RECORD_FIELDS]
     return checked.selectExpr(*fields, "hour_folder")
 
 
+def _visible(rows: DataFrame) -> DataFrame:
+    """Skip the hidden files that Spark itself would read, such as those with ``=`` in the name."""
+    return rows.where(~is_hidden("_metadata.file_name"))
+
+
 def _hour_of_file() -> Column:
     """The four folder names above the file that a row was read from."""
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)

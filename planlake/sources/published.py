@@ -38,9 +38,8 @@ class PublishedTable(VersionedTable):
         if self.current():
             self._publish_current()
         else:
-            empty = f"{self.name}/empty"
-            self._storage.make_folder(empty)
-            self._declare(column_list(StructType.fromDDL(columns)), self._partition_by, empty)
+            declared = column_list(StructType.fromDDL(columns))
+            self._declare(declared, self._partition_by, f"{self.name}/empty")
 
     def overwrite(
         self, rows: DataFrame, committed_at: datetime | None = None, batch: str | None = None

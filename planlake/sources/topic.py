@@ -48,6 +48,17 @@ class FolderTopic:
         """All messages sent so far."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
+    def read_stream(self, spark: SparkSession, max_files_per_batch: int = 10_000) -> DataFrame:
+        """Consume the folder, with the columns of ``topic_messages``. Each file is a partition."""
+        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        consumed = reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(self.path)
+        return consumed.select(
+            F.xxhash64("_metadata.file_name").alias("partition_no"),
+            F.col("_metadata.row_index").alias("message_offset"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("value").alias("payload"),
+        )
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

@@ -80,6 +80,7 @@ class Warehouse:
 
         The table is external, so dropping it never removes a file.
         """
+        self.folder.make_folder(folder)
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted_name, partition_by))})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({column_list(schema)}) "

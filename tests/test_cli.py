@@ -78,7 +78,7 @@ def test_messages_flow_from_the_topic_through_the_landing_zone_to_gold(capsys, t
     messages = arrow_table(TABLE_SCHEMAS["topic_messages"], [(0, 5, at(), b'{"plan": "Gold"}')])
     pq.write_table(messages, tmp_path / "topic" / "0.parquet")
     landing = ["--landing", str(tmp_path / "landing")]
-    printed(capsys, "stream-topic", "--folder", str(tmp_path / "topic"), *landing, *database)
+    printed(capsys, "stream-topic", "--messages", str(tmp_path / "topic"), *landing, *database)
     printed(capsys, "stream-files", *landing, *database)
     assert "|Gold|25.00|High|1 " in printed(capsys, "show", "live_plans", *database)
 
@@ -87,10 +87,12 @@ def test_messages_flow_from_the_topic_through_the_landing_zone_to_gold(capsys, t
     assert "Scan json" in shown and "n_rows" in shown and "High" in shown
 
 
-def test_publishing_reports_its_counts(capsys, small_data, tmp_path):
+def test_every_published_message_can_be_consumed(capsys, small_data, tmp_path, database):
     inputs = [*input_option("--responses", small_data), *input_option("--profiles", small_data)]
     report = json.loads(printed(capsys, "publish", *inputs, "--folder", str(tmp_path / "topic")))
     assert report["published"] == pq.read_table(tmp_path / "topic").num_rows > 0
+    printed(capsys, "stream-topic", "--folder", str(tmp_path / "topic"), *database)
+    assert pq.read_table(tmp_path / "lake" / "live_subscriptions").num_rows == report["published"]
 
 
 def test_sql_sees_the_view_and_the_function(capsys, hour):

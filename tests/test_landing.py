@@ -66,9 +66,11 @@ def test_a_line_cut_off_anywhere_is_one_all_null_record(read_lines):
 def test_blank_lines_hidden_files_and_other_hours_give_no_records(landing):
     land(landing, f"{HOUR}/a.json", {"id": 1}, "", " \t", {"id": 1})
     land(landing, f"{HOUR}/_half-written.json", {"id": 2})
+    land(landing, f"{HOUR}/_offset=7.json", {"id": 2})
     land(landing, f"{HOUR}/.a.sum", {"id": 3})
     land(landing, "2024/05/01/11/a.json", {"id": 4})
     assert rows_of(landing.read([HOUR]).select("id", "hour_folder")) == [(1, HOUR)] * 2
+    assert set(rows_of(landing.read_lines([HOUR]).select("file_name"))) == {("a.json",)}
     assert landing.files() == [f"{HOUR}/a.json", "2024/05/01/11/a.json"]
 
 
