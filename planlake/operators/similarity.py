@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions.values import floor_div
-from planlake.operators.skew import with_group_values
-from planlake.session import materialize
+from planlake.operators.skew import spread_before_growth, with_group_values
+from planlake.session import materialize, materialize_and_measure
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
@@ -40,22 +40,29 @@ def similar_texts(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     Returns ``block``, ``text_a``, the greater ``text_b`` and their ``distance`` in insertions,
     deletions and substitutions of code points.
     """
-    shared = materialize(
-        with_group_values(
-            _segment_signatures(texts),
-            keys=["signature"],
-            spread=["text"],
-            having=(F.col("sharers") > 1) & F.col("has_owner"),
-            sharers=F.count("*"),
-            has_owner=F.bool_or("own"),
-        )
+    shared = with_group_values(
+        _segment_signatures(texts),
+        keys=["signature"],
+        spread=["text"],
+        having=(F.col("sharers") > 1) & F.col("has_owner"),
+        sharers=F.count("*"),
+        has_owner=F.bool_or("own"),
     )
     # Deletion signatures grow with the square of the length, so long texts switch later. The
     # limit depends on the signature alone: all texts that share one are treated alike.
     crowded = F.col("sharers") > crowd * F.greatest(F.lit(1), F.pow(F.col("length") / 64, 2))
-    in_crowds = shared.where(crowded).select("block", "text").distinct()
-    pairs = _verified_pairs(shared.where(~crowded))
-    return pairs.union(_verified_pairs(_deletion_signatures(in_crowds))).distinct()
+    shared, (n_crowded,) = materialize_and_measure(shared, F.count_if(crowded))
+    candidates = _sharing_a_segment(shared.where(~crowded))
+    if n_crowded:
+        in_crowds = shared.where(crowded).select("block", "text").distinct()
+        candidates = candidates.union(_equal_after_deletions(in_crowds))
+    pairs = candidates.select(
+        "block",
+        F.least("text", "other").alias("text_a"),
+        F.greatest("text", "other").alias("text_b"),
+        F.levenshtein("text", "other", MAX_EDITS).alias("distance"),
+    )
+    return pairs.where(F.col("distance") >= 0).distinct()
 
 
 def _segment_signatures(texts: DataFrame) -> DataFrame:
@@ -79,10 +86,31 @@ def _segment_signatures(texts: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_a_segment(signatures: DataFrame) -> DataFrame:
+    owners = signatures.where("own").select("block", "signature", F.col("text").alias("other"))
+    # Two owners of a signature find each other, so one direction of that pair is enough.
+    text, other = F.col("text"), F.col("other")
+    unseen = F.when(F.col("own"), text < other).otherwise(text != other)
+    met = signatures.join(owners, ["block", "signature"])
+    return met.where(unseen).select("block", "text", "other")
+
+
+def _equal_after_deletions(texts: DataFrame) -> DataFrame:
+    """Pair texts by their many deletion signatures, which carry a number instead of the text."""
+    numbered = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()))
+    # The optimizer does not foresee how many signatures there are, and would broadcast them.
+    signatures = _deletion_signatures(spread_before_growth(numbered, ["text_no"])).hint("merge")
+    met = signatures.join(signatures.withColumnRenamed("text_no", "other_no"), "signature")
+    pairs = met.where(F.col("text_no") < F.col("other_no")).drop("signature").distinct()
+    others = numbered.withColumnsRenamed({"text_no": "other_no", "text": "other"})
+    both = pairs.join(numbered, "text_no").join(others, ["block", "other_no"])
+    return both.select("block", "text", "other")
+
+
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """What is left of a text after deleting up to two characters; place 0 deletes nothing."""
 
-    def without(text: Column | str, place: Column) -> Column:
+    def without(text: str, place: Column) -> Column:
         return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
 
     first = F.col("first")
@@ -91,23 +119,5 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.greatest(first - 1, F.lit(0))),
         lambda second: F.xxhash64("block", without("rest", second)),
     )
-    return once.withColumn("rest", without("text", first)).select(
-        "block",
-        "text",
-        F.explode(F.array_distinct(signatures)).alias("signature"),
-        F.lit(True).alias("own"),
-    )
-
-
-def _verified_pairs(signatures: DataFrame) -> DataFrame:
-    owners = signatures.where("own").select("block", "signature", F.col("text").alias("other"))
-    # Two owners of a signature find each other, so one direction of that pair is enough.
-    text, other = F.col("text"), F.col("other")
-    unseen = F.when(F.col("own"), text < other).otherwise(text != other)
-    candidates = signatures.join(owners, ["block", "signature"]).where(unseen)
-    return candidates.select(
-        "block",
-        F.least("text", "other").alias("text_a"),
-        F.greatest("text", "other").alias("text_b"),
-        F.levenshtein("text", "other", MAX_EDITS).alias("distance"),
-    ).where(F.col("distance") >= 0)
+    shortened = once.withColumn("rest", without("text", first))
+    return shortened.select("text_no", F.explode(F.array_distinct(signatures)).alias("signature"))

@@ -18,7 +18,7 @@ def with_salt(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
     The salt is a hash of the ``spread`` columns and not a random number, so a task that is run
     again sends every row where it went the first time.
     """
-    salts = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    salts = _shuffle_partitions(rows)
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
 
 
@@ -71,3 +71,15 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
     stored, (n_bytes,) = materialize_and_measure(rows, size)
     return F.broadcast(stored) if n_bytes <= max_bytes else stored
+
+
+def spread_before_growth(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
+    """Share rows that are about to multiply among all shuffle partitions.
+
+    Adaptive execution sees only their present size, and would merge them into a few tasks.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *spread)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))

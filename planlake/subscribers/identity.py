@@ -9,7 +9,7 @@ from planlake.functions.text import is_filled, lower_ascii
 from planlake.functions.values import fingerprint, floor_div
 from planlake.operators.components import connected_components
 from planlake.operators.similarity import similar_texts
-from planlake.operators.skew import with_group_values
+from planlake.operators.skew import spread_before_growth, with_group_values
 from planlake.operators.updates import last_updates, updates_of
 from planlake.schema import PERSONAL_COLUMNS
 from planlake.session import materialize
@@ -78,7 +78,7 @@ def match_names(events: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
 
 
 def _present_names(events: DataFrame) -> DataFrame:
-    """Each subscription's last name as ``text``, in the ``block`` of its birth date and state."""
+    """Each subscription's present name as ``text``, with birth date and state as ``block``."""
     latest = last_updates(updates_of(events), ["user_name", "birth_date", "state_uf"])
     complete = is_filled("user_name") & is_filled("birth_date") & is_filled("state_uf")
     return latest.where(complete).select(
@@ -98,9 +98,10 @@ def _bearers_of(name_pairs: DataFrame, people: DataFrame, tile_size: int) -> Dat
     tiled = people.select(*_NAME, F.pmod(F.xxhash64("uid"), n_tiles), "uid")
     side_a = tiled.toDF("block", "text_a", "tile_a", "uid_a")
     side_b = tiled.toDF("block", "text_b", "tile_b", "uid_b")
+    tiles_a, tiles_b = side_a.drop("uid_a").distinct(), side_b.drop("uid_b").distinct()
+    tile_pairs = name_pairs.join(tiles_a, ["block", "text_a"]).join(tiles_b, ["block", "text_b"])
     return (
-        name_pairs.join(side_a.drop("uid_a").distinct(), ["block", "text_a"])
-        .join(side_b.drop("uid_b").distinct(), ["block", "text_b"])
+        spread_before_growth(tile_pairs, ["block", "text_a", "tile_a", "tile_b"])
         .join(side_a, ["block", "text_a", "tile_a"])
         .join(side_b, ["block", "text_b", "tile_b"])
         .where((F.col("distance") > 0) | (F.col("uid_a") < F.col("uid_b")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from planlake.operators.decoding import landing_records
 from planlake.operators.sequences import with_previous
+from planlake.operators.similarity import similar_texts
 from planlake.operators.zones import plan_counts
 from planlake.registry import all_queries
 from planlake.session import materialize
@@ -62,6 +63,13 @@ def test_a_long_sequence_adds_one_shuffle_of_its_own_rows(spark):
     assert operators(linked).count("Exchange") == 2
 
 
+def test_the_many_signatures_of_crowded_names_are_spread_out_and_never_broadcast(spark):
+    names = spark.range(100).selectExpr("1 AS block", "'maria da silva ' || id AS text")
+    plan = plan_of(similar_texts(names))
+    assert re.search(r"hashpartitioning\(text_no#\d+L, 8\), REPARTITION_BY_NUM", plan)
+    assert re.search(r"SortMergeJoin\nLeft keys \[1\]: \[signature#", plan)
+
+
 def test_counting_landing_files_parses_no_other_field(landing):
     land(landing, "2024/05/01/10/a.json", {"plan": "Gold"})
     assert columns_read(plan_counts(landing.read())) == {"plan", "_damaged_text"}
