@@ -59,11 +59,15 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(time), micros(DAY)).cast("int"))
 
 
+def wall_clock_micros(time: Column | str, zone: str) -> Column:
+    """What the clocks of a zone showed at a timestamp, in microseconds since they showed 1970."""
+    return F.unix_micros(F.from_utc_timestamp(time, zone))
+
+
 def wall_clock(time: Column | str, zone: str) -> Column:
     """What the clocks of a zone showed at a timestamp, past summer time included."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock)
+    return F.timestamp_add("MICROSECOND", wall_clock_micros(time, zone), epoch)
 
 
 def utc_text(time: Column | str) -> Column:

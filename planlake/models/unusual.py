@@ -25,12 +25,13 @@ def score_subscriptions(events: DataFrame) -> DataFrame:
     habits, (n_subscriptions,) = materialize_and_measure(_habits(events), F.count_if(is_total))
     shared = with_group_values(habits.where(~is_total), ["change"], ["uid"], makers=F.count("*"))
     bits = F.log2(n_subscriptions / F.col("makers")) * (1 + F.log2("times"))
+    old, new = F.quote("change.old"), F.quote("change.new")
     changes = shared.select(
         "uid",
         "times",
         # Whole thousandths add up to the same score in any order.
         F.round(bits * 1000).cast("bigint").alias("millibits"),
-        F.format_string("%s: %s -> %s", "change.field", "change.old", "change.new").alias("text"),
+        F.format_string("%s: %s -> %s", "change.field", old, new).alias("text"),
     )
     messages = habits.where(is_total).select("uid", F.col("times").alias("n_messages"))
     scores = (

@@ -71,7 +71,7 @@ def with_rank(rows: DataFrame, value: str, band_width: int = BAND_WIDTH) -> Data
     """Add ``rank``: 1 for the greatest of an integer, with equal values sharing their rank.
 
     Distinct values are ranked within bands, and one small array of the bands' sizes tells each
-    band how many rows lie above it.
+    band how many rows lie above it. The width should leave at most some thousands of bands.
     """
     counts = rows.groupBy(value).agg(F.count("*").alias("copies"))
     banded = counts.withColumn("band", floor_div(F.col(value), band_width))

@@ -67,6 +67,9 @@ class ResumableAppend:
     Each write goes to a numbered partition, and a ledger then notes which hours that holds. If
     the job dies in between, the next start takes the same number and so replaces the unnoted rows
     instead of adding to them. The ledger has one row per table and hour.
+
+    An hour is never taken a second time, so load it only once it is over. Files that land in it
+    afterwards need a backfill.
     """
 
     def __init__(self, warehouse: Warehouse):

@@ -1,9 +1,19 @@
 """How much arrives, when, how late and from whom."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from planlake.functions.times import HOUR, LANDING_ZONE, hour_folder, millis, shifted, utc_date
+from planlake.functions.times import (
+    HOUR,
+    LANDING_ZONE,
+    hour_folder,
+    micros,
+    millis,
+    shifted,
+    utc_date,
+    wall_clock_micros,
+)
+from planlake.functions.values import floor_div, named
 from planlake.operators.series import hourly_volume
 from planlake.operators.updates import timed_records
 
@@ -23,24 +33,23 @@ NOISY_SKETCH_SIZE = 10_000
 def folder_counts(events: DataFrame, zone: str = LANDING_ZONE) -> DataFrame:
     """Rows, messages and the span of receipt times per landing folder and the folder before it.
 
-    Clocks change only on whole seconds, so rows are counted per second first and the zone's
-    rules are applied to those counts. The copies of a message share their second.
+    Rows are grouped by the numbers of their local hours, and only the groups get folder names.
     """
-    seconds = events.groupBy(F.unix_seconds("received_at")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("message_id").alias("n_messages"),
-        F.min("received_at").alias("first_received"),
-        F.max("received_at").alias("last_received"),
-    )
-    return seconds.groupBy(
-        hour_folder("first_received", zone).alias("hour_folder"),
-        hour_folder(shifted("first_received", -HOUR), zone).alias("previous_folder"),
-    ).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_messages").alias("n_messages"),
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"),
-    )
+
+    def local_hour(time: Column | str) -> Column:
+        return floor_div(wall_clock_micros(time, zone), micros(HOUR))
+
+    hours = events.groupBy(local_hour("received_at"), local_hour(shifted("received_at", -HOUR)))
+    first_received = F.min("received_at")
+    figures = {
+        "hour_folder": hour_folder(first_received, zone),
+        "previous_folder": hour_folder(shifted(first_received, -HOUR), zone),
+        "n_rows": F.count("*"),
+        "n_messages": F.count_distinct("message_id"),
+        "first_received": first_received,
+        "last_received": F.max("received_at"),
+    }
+    return hours.agg(*named(figures)).select(*figures)
 
 
 def rows_per_partition(rows: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import json
 import uuid
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from planlake.cli import main
+from planlake.cli import COMMANDS, main
 from planlake.registry import all_queries, sql_definition
 from planlake.sources.dataset import TABLE_SCHEMAS
 from tests.building import arrow_table, at, event, land
@@ -141,6 +142,12 @@ def test_an_archive_can_be_replayed_and_watched(capsys, tmp_path, database):
     assert [pq.read_table(tmp_path / name).num_rows for name in ("topic", "lake/alerts")] == [1, 1]
 
 
+def test_the_readme_names_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    names = [*(command.name for command in COMMANDS), *all_queries()]
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+
 def test_queries_are_listed_and_can_be_saved(capsys, small_data, tmp_path):
     assert len(printed(capsys, "queries").splitlines()) == len(all_queries())
     printed(capsys, "query", "field_profile", "--data", small_data, "--save", str(tmp_path / "out"))

@@ -175,7 +175,7 @@ def test_a_flapping_subscription_outranks_those_making_a_common_change(spark):
     flapping = [event(100 + n, "flaps", payment_method=("Card", "Slip")[n % 2]) for n in range(6)]
     scores = unusual.score_subscriptions(events_frame(spark, *usual, *flapping))
     top = scores.where("rank = 1").select("uid", "n_changes", "main_change")
-    assert rows_of(top) == [("flaps", 5, "payment_method: Card -> Slip")]
+    assert rows_of(top) == [("flaps", 5, "payment_method: 'Card' -> 'Slip'")]
 
 
 def test_the_models_give_every_odd_subscription_a_value(spark, awkward_data):

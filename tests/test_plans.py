@@ -1,4 +1,7 @@
-"""What the load jobs store and report, and how they behave when repeated or interrupted."""
+"""What the load jobs store and report, and how they behave when repeated or interrupted.
+
+The people and the broken lines are made up for the tests.
+"""
 
 import json
 from datetime import UTC, date, datetime, timedelta
