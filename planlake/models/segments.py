@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from planlake.functions.pricing import plan_price
@@ -58,7 +58,7 @@ def learn_segments(subscriptions: DataFrame, k: int = SEGMENTS) -> DataFrame:
 def assign_segments(subscriptions: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``segment`` whose centre is nearest, by a result of :func:`learn_segments`."""
 
-    def distance(segment) -> Column:
+    def distance(segment: Row) -> Column:
         point = _standardised(segment.mean, segment.scale)
         squares = sum((value - centre) ** 2 for value, centre in zip(point, segment.centre))
         return F.struct(squares.alias("squares"), F.lit(segment.segment).alias("segment"))

@@ -57,6 +57,7 @@ class Medallion:
         not built again.
         """
         run_id = run_id or uuid.uuid4().hex
+        log.info("Starting run %s", run_id)
         stamp = instant(run_time)
         row_counts = {}
 

@@ -46,7 +46,10 @@ def spell_lengths(events: DataFrame) -> DataFrame:
 
 
 def weekly_cohorts(events: DataFrame) -> DataFrame:
-    """Of the subscriptions first seen in one week, the share not cancelled in each week since."""
+    """Of the subscriptions first seen in one week, the share not cancelled in each week since.
+
+    A cohort's size and its retained members are two series, each summed up from weekly changes.
+    """
     flagged = updates_of(events).withColumn("retained", (~has_status(CANCELLED)).cast("int"))
     states = closing_states(flagged, WEEKS.number(updated_at()), ["retained"])
 

@@ -77,7 +77,11 @@ def ways_of_paying(events: DataFrame) -> DataFrame:
 
 
 def active_by_day(events: DataFrame) -> DataFrame:
-    """Active subscriptions and revenue per plan at the end of every day of the archive."""
+    """Active subscriptions and revenue per plan at the end of every day of the archive.
+
+    On each day with an update, a subscription leaves its earlier state and enters a new one. The
+    running sum of those moves is the number that are active, so days without updates cost nothing.
+    """
     day = F.greatest(DAYS.number(updated_at()), DAYS.number(archive_start(events)))
     states = closing_states(updates_of(events), day, ["plan", "status"])
     enters_and_leaves = F.array(
@@ -110,6 +114,7 @@ def monthly_movements(events: DataFrame) -> DataFrame:
     changes = closing_states(valued, month, ["value"]).select(
         kind.alias("kind"), "period", (after - before).alias("change")
     )
+    # A change of 0 in the first month gives every month a row, also one without any update.
     no_change = events.agg(F.lit("gained"), MONTHS.number(F.min("received_at")), F.lit(0))
     levels = running_levels(changes.union(no_change), "kind", MONTHS.number(archive_end(events)))
 

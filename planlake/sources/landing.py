@@ -136,6 +136,7 @@ class LandingZone:
 
 
 def _json_reader(reader):
+    """Give a batch or a stream reader the declared schema."""
     return reader.schema(record_schema().add(DAMAGED_TEXT, "string")).options(**PARSER_OPTIONS)
 
 
