@@ -93,7 +93,7 @@ class Warehouse:
         name, wanted = quoted_name(self.database), self.folder.uri
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted_text(wanted)}")
         found = dict(self.spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
-        if found.rstrip("/") != wanted:
+        if unquote(found).rstrip("/") != wanted:
             raise ValueError(f"Database {self.database} is at {found}, not at {wanted}")
         return name
 

@@ -38,6 +38,14 @@ def test_a_database_is_not_silently_used_at_another_location(spark, warehouse, t
         Table(Warehouse(spark, warehouse.database, str(tmp_path)), "t", "n bigint")
 
 
+def test_a_warehouse_folder_may_hold_spaces_quotes_and_accents(spark, warehouse, tmp_path):
+    place = Warehouse(spark, warehouse.database, str(tmp_path / "São Paulo's lake"))
+    Table(place, "plain", "n bigint").append(numbers(spark, 1))
+    for value in (2, 3):
+        PublishedTable(place, "t").overwrite(numbers(spark, value))
+    assert [rows_of(place.read(name)) for name in ("plain", "t")] == [[(1,)], [(3,)]]
+
+
 @pytest.mark.parametrize("session_mode", ["static", "dynamic"])
 def test_partitions_are_replaced_whatever_the_session_prefers(spark, warehouse, session_mode):
     columns = "v string, p bigint, q bigint"
