@@ -54,10 +54,14 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def write_text(self, name: str, text: str) -> None:
+        """Like :meth:`write_bytes`, in UTF-8."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all. The name must still be free."""
         draft = f"{dirname(name)}/_{uuid.uuid4().hex}"
         with closing(self._system.create(self._hadoop_path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self._rename(draft, name)
         self._made_here.add(name)
 
