@@ -1,11 +1,12 @@
 """Column expressions for words and documents, and ways to add results to the caller's rows."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planlake.functions.text import lower_ascii
+
 # What lies between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # ASCII letters and digits, and everything beyond ASCII.
@@ -19,11 +20,6 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else, so that no result depends on a Unicode version."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def all_matches(text: Column, pattern: str) -> Column:
     """The matches of a regular expression, from left to right."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)
@@ -36,7 +32,7 @@ def count_matches(text: Column, pattern: str) -> Column:
 
 def bare_words(text: Column) -> Column:
     """The words of a text without ASCII punctuation and capitals."""
-    return all_matches(ascii_lower(text), BARE_WORD)
+    return all_matches(lower_ascii(text), BARE_WORD)
 
 
 def share(part: Column, whole: Column) -> Column:

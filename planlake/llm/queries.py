@@ -61,7 +61,10 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the runs of three lines that occurred before."""
     return remove_repeated_lines(_documents(spark, data_dir)).select(
-        "doc_id", "text", "removed_lines", _count("removed_lines").alias("n_removed_lines")
+        "doc_id",
+        "text",
+        F.array_join("removed_lines", ",").alias("removed_lines"),
+        _count("removed_lines").alias("n_removed_lines"),
     )
 
 

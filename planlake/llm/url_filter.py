@@ -13,9 +13,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from planlake.functions.text import lower_ascii
 from planlake.llm.columns import (
     all_matches,
-    ascii_lower,
     count_matches,
     free_name,
     share,
@@ -182,7 +182,7 @@ def lexical_features(url: Column) -> dict[str, Column]:
 
 
 def _host(url: Column) -> Column:
-    return ascii_lower(F.regexp_extract(url, _PARTS, 1))
+    return lower_ascii(F.regexp_extract(url, _PARTS, 1))
 
 
 def _suffix_slot(url: Column) -> Column:
