@@ -22,8 +22,8 @@ from planlake.llm.workers import cut_bytes, flat_bytes, map_batches
 REMEMBERED_PRE_TOKENS = 300_000
 REMEMBERED_LENGTH = 32
 
-# A boundary is a list of the best path's score, its position, its backpointer and its last ids.
-_POSITION, _PREVIOUS, _IDS = 1, 2, 3
+# A boundary is a list of the best path's score, its last piece, its backpointer and its position.
+_PIECE, _PREVIOUS, _POSITION = 1, 2, 3
 
 
 def encode(
@@ -32,11 +32,12 @@ def encode(
     text_column: str = "text",
     output: str = "token_ids",
 ) -> DataFrame:
-    """Add the ids of each text's most probable segmentation into the model's pieces.
+    """Add the ids of each text's best segmentation, which are those that SentencePiece gives.
 
     Characters that the model lacks become byte pieces, or one unknown id each if it has none.
     Text that spells a control piece is ordinary text, and bytes that are no UTF-8 read as U+FFFD.
-    Of equally probable paths, the one with the longer last piece wins.
+    U+2581, which SentencePiece confuses with a space, stays itself. Of paths with equal scores,
+    the one with the longer last piece wins.
 
     A null or empty text has no ids. Long texts are encoded whole, repeated rows alike, and an
     input column named like ``output`` is replaced.
@@ -72,20 +73,20 @@ def stream_ids(chars: Iterable[str], model: PieceModel) -> Iterator[int]:
     Only the boundaries in the window can still be continued. Once their backpointers all lead
     through one boundary, the ids before it are final and are forgotten.
     """
-    committed = newest = [0.0, 0, None, ()]
+    committed = newest = [0.0, "", None, 0]
     window, next_check = [], 0
     for position, char in enumerate(chars, 1):
-        window, score, previous, ids = model.advance(window, newest, char)
-        newest = [score, position, previous, ids]
+        window, score, piece, previous = model.advance(window, newest, char)
+        newest = [score, piece, previous, position]
         if position < next_check or window and window[0][1] is committed:
             continue
         meeting = _meeting_point(newest, window)
         if meeting is not committed:
-            yield from _commit(meeting)
+            yield from _commit(meeting, model)
             committed = meeting
         # Paths can stay apart for long, as in "aaaa...". Looking less often keeps that linear.
         next_check = position + (position - committed[_POSITION]) // 32
-    yield from _commit(newest)
+    yield from _commit(newest, model)
 
 
 def _meeting_point(newest: list, window: list) -> list:
@@ -100,11 +101,11 @@ def _meeting_point(newest: list, window: list) -> list:
     return meeting
 
 
-def _commit(boundary: list) -> list[int]:
+def _commit(boundary: list, model: PieceModel) -> list[int]:
     """The ids between the last commit and a boundary, which then lets go of its past."""
     backwards, step = [], boundary
     while step[_PREVIOUS]:
-        backwards += step[_IDS][::-1]
+        backwards += model.ids_of(step[_PIECE])[::-1]
         step = step[_PREVIOUS]
     boundary[_PREVIOUS] = None
     return backwards[::-1]

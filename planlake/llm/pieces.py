@@ -1,14 +1,17 @@
-"""A SentencePiece vocabulary as a unigram model, which encoding and token counting share.
+"""A SentencePiece vocabulary, and the forward recurrence that encoding and counting share.
 
-A unigram model file gives each piece a log probability. A BPE file gives only the order of its
-merges, so its pieces are scored by Zipf's law on that order. The best segmentation is then a valid
-encoding that any SentencePiece decoder reads, but it is not always the one that merging gives.
+A path through a text scores the sum of its pieces' scores. For a unigram model the best path is the
+model's encoding. The scores of a BPE model only order its merges, and their best sum is not what it
+encodes to. There a piece may only follow one that merging would leave beside it, and the best path
+under that rule is again exactly the model's encoding (Berglund and van der Merwe, "Formalizing BPE
+tokenization", 2023).
 """
 
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from math import inf, log
+from itertools import pairwise
+from math import inf
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +30,7 @@ MAX_MODEL_BYTES = 64 * 1024 * 1024
 # How a model file writes a space, and how far below the rarest piece an unknown character scores.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+REMEMBERED_PAIRS = 200_000
 
 _Piece = ModelProto.SentencePiece
 
@@ -51,7 +55,7 @@ class PreTokens:
 
 
 class PieceModel:
-    """The pieces of a model file, in a trie from characters to ``(children, score, ids)``."""
+    """The pieces of a model file, in a trie from characters to ``(children, score, piece)``."""
 
     def __init__(self, content: bytes):
         model = ModelProto.FromString(content)
@@ -66,14 +70,29 @@ class PieceModel:
             for piece_id, piece in enumerate(model.pieces)
             if piece.type == _Piece.BYTE
         }
-        scores = unigram_scores(model)
-        self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self._ids = {
+            self.surfaces[piece_id].decode(): (piece_id,)
+            for piece_id, piece in enumerate(model.pieces)
+            if piece.type in (_Piece.NORMAL, _Piece.USER_DEFINED)
+        }
+        self._scores = {piece: model.pieces[ids[0]].score for piece, ids in self._ids.items()}
+        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
+        if model.trainer_spec.model_type == TrainerSpec.BPE:
+            self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+        else:
+            self._may_follow = lambda _before, _piece: True
         self._trie: dict[str, tuple] = {}
         # Which byte can follow which inside a piece or inside a character.
         self._inseparable = np.zeros((256, 256), bool)
         self._inseparable[:, 0x80:0xC0] = True
-        for piece_id, score in scores.items():
-            self._add(piece_id, score)
+        for piece in self._ids:
+            self._add(piece)
+
+    def ids_of(self, piece: str) -> tuple[int, ...]:
+        """A piece's id. A character that is no piece has those of its bytes, if the model does."""
+        if piece in self._ids:
+            return self._ids[piece]
+        return tuple(map(self._byte_ids.get, piece.encode())) if self._byte_ids else (self._unknown_id,)
 
     def pre_tokenize(self, texts: pa.Array) -> PreTokens:
         """Normalise texts as the model asks, and cut them wherever no piece can lie across.
@@ -93,26 +112,37 @@ class PieceModel:
         """One step of the forward recurrence: find the best piece that ends with ``char``.
 
         A boundary is the caller's record of the best path up to a position, and starts with that
-        path's score. ``boundary`` lies just before ``char``. ``window`` pairs the trie node of
-        each unfinished piece with the boundary where it began, so it is always shorter than the
-        longest piece. Of equal scores the longer piece wins.
+        path's score and last piece. ``boundary`` lies just before ``char``. ``window`` pairs the
+        trie node of each unfinished piece with the boundary where it began, so it is always
+        shorter than the longest piece. Of equal scores the longer piece wins.
 
-        Returns the next window, and the best path's score, previous boundary and last ids.
+        Returns the next window, and the best path's score, last piece and previous boundary.
         """
-        unfinished, best, best_origin, best_ids = [], -inf, None, ()
+        unfinished, best, best_piece, best_origin = [], -inf, "", None
         for node, origin in window:
             if char in node:
-                children, score, ids = node[char]
+                children, score, piece = node[char]
                 if children:
                     unfinished.append((children, origin))
-                if (score := score + origin[0]) > best:
-                    best, best_origin, best_ids = score, origin, ids
-        children, score, ids = self._trie.get(char) or self._unknown(char)
+                if (score := score + origin[0]) > best and self._may_follow(origin[1], piece):
+                    best, best_piece, best_origin = score, piece, origin
+        children, score, _ = self._trie.get(char) or ({}, self._unknown_score, char)
         if children:
             unfinished.append((children, boundary))
-        if (score := score + boundary[0]) > best:
-            return unfinished, score, boundary, ids
-        return unfinished, best, best_origin, best_ids
+        score += boundary[0]
+        if not best_piece or score > best and self._may_follow(boundary[1], char):
+            return unfinished, score, char, boundary
+        return unfinished, best, best_piece, best_origin
+
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether merging the characters of two pieces, best score first, gives these two again."""
+        symbols = list(before + piece)
+        while scores := [self._scores.get(a + b, -inf) for a, b in pairwise(symbols)]:
+            at = scores.index(max(scores))
+            if scores[at] == -inf:
+                break
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        return symbols == ([before, piece] if before else [piece])
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self._normalizer:
@@ -122,22 +152,14 @@ class PieceModel:
             return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return texts
 
-    def _add(self, piece_id: int, score: float) -> None:
-        surface, node = self.surfaces[piece_id], self._trie
-        *stem, last = surface.decode()
-        for char in stem:
-            if char not in node:
-                node[char] = self._unknown(char) if node is self._trie else ({}, -inf, ())
-            node = node[char][0]
-        node[last] = (node[last][0] if last in node else {}, score, (piece_id,))
-        for pair in zip(surface, surface[1:]):
+    def _add(self, piece: str) -> None:
+        node, last = self._trie, piece[-1]
+        for depth, char in enumerate(piece[:-1]):
+            node = node.setdefault(char, ({}, -inf if depth else self._unknown_score, ""))[0]
+        node[last] = (node[last][0] if last in node else {}, self._scores[piece], piece)
+        for pair in pairwise(piece.encode()):
             self._inseparable[pair] = True
 
-    def _unknown(self, char: str) -> tuple:
-        """The trie entry of a character that is no piece: its bytes, if the model has those."""
-        ids = map(self._byte_ids.get, char.encode()) if self._byte_ids else [self._unknown_id]
-        return {}, self._unknown_score, tuple(ids)
-
 
 @lru_cache(maxsize=2)
 def load_model(content: bytes) -> PieceModel:
@@ -145,23 +167,6 @@ def load_model(content: bytes) -> PieceModel:
     return PieceModel(content)
 
 
-def unigram_scores(model: ModelProto) -> dict[int, float]:
-    """The log probability of every piece that stands for text, by id."""
-    scores = {
-        piece_id: piece.score
-        for piece_id, piece in enumerate(model.pieces)
-        if piece.type in (_Piece.NORMAL, _Piece.USER_DEFINED)
-    }
-    if model.trainer_spec.model_type == TrainerSpec.UNIGRAM:
-        return scores
-    harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
-    # Sums of multiples of 1/1024 are exact, so ties do not depend on the order of addition.
-    return {
-        piece_id: -round(1024 * log(rank * harmonic)) / 1024
-        for rank, piece_id in enumerate(scores, 1)
-    }
-
-
 def _surface(piece: _Piece, trainer: TrainerSpec) -> bytes:
     """The bytes that a piece decodes to."""
     if piece.type == _Piece.BYTE:

@@ -18,8 +18,10 @@ from planlake.llm.workers import map_batches
 
 # A trie takes this many pre-tokens, and shares this many leading characters of each. Both only
 # bound its memory: further pre-tokens go to the next trie, and further characters are scored too.
-PRE_TOKENS_PER_TRIE = 2_000
+PRE_TOKENS_PER_TRIE = 256
 SHARED_DEPTH = 32
+# The more text a batch holds, the fewer of its pre-tokens are distinct.
+BATCH_BYTES = 16 * 1024 * 1024
 
 
 def with_token_counts(
@@ -35,7 +37,9 @@ def with_token_counts(
     """
     spark = docs.sparkSession
     model, text = broadcast_model(spark, model_path), F.make_valid_utf8(text_or_empty(text_column))
-    counts = map_batches(spark, text, lambda texts: _count(texts, model.value), pa.int64())
+    counts = map_batches(
+        spark, text, lambda texts: _count(texts, model.value), pa.int64(), BATCH_BYTES
+    )
     return docs.withColumn(output, counts)
 
 
@@ -56,11 +60,11 @@ def token_totals(
 
 
 class PrefixTrie:
-    """Pre-tokens by their characters. A node is ``(children, window, (score, n_tokens))``."""
+    """Pre-tokens by their characters. A node is ``(children, window, (score, piece, count))``."""
 
     def __init__(self, model: PieceModel):
-        self._advance = model.advance
-        self._root = ({}, [], (0.0, 0))
+        self._model = model
+        self._root = ({}, [], (0.0, "", 0))
 
     def insert(self, pre_token: str) -> int:
         """Score the prefixes that are new, and return the count at the terminal node."""
@@ -72,13 +76,13 @@ class PrefixTrie:
             node = children[char]
         for char in pre_token[SHARED_DEPTH:]:
             node = self._child(node, char)
-        _, _, (_, n_tokens) = node
+        _, _, (_, _, n_tokens) = node
         return n_tokens
 
     def _child(self, node: tuple, char: str) -> tuple:
         _, window, boundary = node
-        window, score, (_, n_before), ids = self._advance(window, boundary, char)
-        return {}, window, (score, n_before + len(ids))
+        window, score, piece, (_, _, n_before) = self._model.advance(window, boundary, char)
+        return {}, window, (score, piece, n_before + len(self._model.ids_of(piece)))
 
 
 def _count(texts: pa.Array, content: bytes) -> pa.Array:

@@ -25,10 +25,11 @@ def map_batches(
     values: Column,
     compute: Callable[[pa.Array], pa.Array | list],
     result_type: pa.DataType,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Column:
     """Apply a function that returns one result for each value of a batch.
 
-    A batch holds at most ``BATCH_BYTES``, or a single larger value, so the working memory of
+    A batch holds at most ``batch_bytes``, or a single larger value, so the working memory of
     ``compute`` does not depend on how many rows Spark hands over at once.
     """
     _send_library(spark)
@@ -36,7 +37,7 @@ def map_batches(
     @F.arrow_udf(from_arrow_type(result_type))
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _bounded_parts(batch):
+            for part in _bounded_parts(batch, batch_bytes):
                 yield pa.array(compute(part), result_type)
 
     return in_batches(values)
@@ -64,12 +65,12 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def _bounded_parts(batch: pa.Array) -> Iterator[pa.Array]:
-    if batch.nbytes <= BATCH_BYTES or len(batch) == 1:
+def _bounded_parts(batch: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
+    if batch.nbytes <= max_bytes or len(batch) == 1:
         yield batch
     else:
-        yield from _bounded_parts(batch[: len(batch) // 2])
-        yield from _bounded_parts(batch[len(batch) // 2 :])
+        yield from _bounded_parts(batch[: len(batch) // 2], max_bytes)
+        yield from _bounded_parts(batch[len(batch) // 2 :], max_bytes)
 
 
 def _send_library(spark: SparkSession) -> None:
