@@ -5,6 +5,7 @@ Markup is read leniently and in linear time: tags may be unclosed, unopened or c
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -18,6 +19,8 @@ _BLOCKS = _RUNNING_TEXT | frozenset(
     """address article aside body center details dialog div dl fieldset figure footer form header
     hr html main menu nav ol section summary table tbody tfoot thead tr ul""".split()
 )
+# These only arrange paragraphs, which really belong to the element around them.
+_ARRANGING = frozenset("blockquote dl figure header ol ul".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 
@@ -64,11 +67,14 @@ class Block(NamedTuple):
     is_item: bool
     # Inside something that the markup names as a menu, advert, comment or the like.
     in_furniture: bool
-    # Inside or outside what the markup names as content; neither if it names nothing so.
-    in_content: bool
-    outside_content: bool
-    # Inside the element whose own paragraphs have the most unlinked words.
-    in_densest: bool
+    # The core of a page is the element whose own paragraphs have the most unlinked words. A block
+    # lies in it, in an article element around it, or in the part of the page that has its title.
+    in_core: bool
+    in_article: bool
+    near_core: bool
+    # Nothing in the markup separates the core from the menus.
+    on_flat_page: bool
+    before_title: bool
 
 
 FEATURES = Block._fields[1:]
@@ -78,8 +84,12 @@ def text_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
     page = _Page(html)
     _pass_marks_down(page)
-    _mark_densest(page)
-    best_mark = max((run.element.content for run in page.runs if not run.element.furniture), default=0)
+    unmarked = [run for run in page.runs if not run.element.furniture]
+    core, article, near = (page.inside(elements) for elements in _regions(page, unmarked))
+    has_menu = any(run.link_density > 0.5 and run.element.tag != "p" for run in unmarked)
+    is_flat = has_menu and not article and all(run.element in core for run in unmarked)
+    is_title = [run.element.tag == "h1" and not run.element.furniture for run in page.runs]
+    first_title = is_title.index(True) if any(is_title) else 0
     sizes = [(0, 0.0), *((run.n_words, run.link_density) for run in page.runs), (0, 0.0)]
     return [
         Block(
@@ -88,14 +98,16 @@ def text_blocks(html: str) -> list[Block]:
             *sizes[at],
             *sizes[at + 2],
             ends_sentence=text.rstrip("\"'”»)").endswith((".", "!", "?", "。")),
-            is_title=element.tag == "h1",
+            is_title=is_title[at],
             is_heading=element.tag in _HEADINGS,
             is_paragraph=element.tag in _PARAGRAPHS,
             is_item=element.tag in _ITEMS,
             in_furniture=element.furniture,
-            in_content=element.content >= best_mark > 0 and not element.furniture,
-            outside_content=element.content < best_mark,
-            in_densest=element.in_densest and not element.furniture,
+            in_core=element in core and not is_flat,
+            in_article=element in article,
+            near_core=element in near,
+            on_flat_page=is_flat,
+            before_title=at < first_title,
         )
         for at, (text, _, _, element) in enumerate(page.runs)
     ]
@@ -110,9 +122,14 @@ class _Element:
     unseen: bool = False
     linked: bool = False
     furniture: bool = False
-    # 2 in an article element, 1 in anything else that is named as content.
-    content: int = 0
-    in_densest: bool = False
+    content: bool = False
+    classes: str = ""
+
+    def outwards(self) -> Iterator["_Element"]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class _Run(NamedTuple):
@@ -144,6 +161,22 @@ class _Page:
         self._add_text(html[position:])
         self._end_run()
 
+    def inside(self, outer: list[_Element]) -> set[_Element]:
+        """Some elements with all that they hold, but for furniture."""
+        held = set(outer)
+        for element in self.elements:
+            if element.parent in held and not element.furniture:
+                held.add(element)
+        return held
+
+    def around(self, inner: list[_Element]) -> set[_Element]:
+        """Some elements with all that hold them."""
+        holders = set(inner)
+        for element in reversed(self.elements):
+            if element in holders:
+                holders.add(element.parent)
+        return holders
+
     def _add_text(self, raw: str) -> None:
         if raw and not self._current.unseen:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
@@ -159,7 +192,7 @@ class _Page:
 
     def _open(self, tag: str, attributes: str) -> None:
         around = self._current.block.tag
-        if tag in _BLOCKS and around == "p" or tag in _ITEMS and around in _ITEMS:
+        if tag in _BLOCKS and around == "p" or (tag in _ITEMS or tag == "tr") and around in _ITEMS:
             self._close(around)
         if tag == "br":
             self._add_text(" ")
@@ -190,7 +223,7 @@ class _Page:
 def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
     """A new element, with what its tag and attributes say about it."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    element = _Element(tag, parent, parent.block, content=parent.content)
+    element = _Element(tag, parent, parent.block, content=parent.content, classes=values.get("class", ""))
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     element.unseen = parent.unseen or tag in _UNSEEN or hidden and tag not in ("html", "body")
     element.linked = parent.linked or tag == "a" and "href" in values
@@ -201,8 +234,7 @@ def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
         names = {tag, *map(str.lower, _NAME_WORD.findall(labels))}
         site_header = not parent.content and not names.isdisjoint(_HEADER_NAMES)
         element.furniture = site_header or not names.isdisjoint(_FURNITURE_NAMES)
-        if not names.isdisjoint(_CONTENT_NAMES):
-            element.content = max(parent.content, 2 if tag == "article" else 1)
+        element.content |= not names.isdisjoint(_CONTENT_NAMES)
     if tag in _BLOCKS or element.furniture:
         element.block = element
     return element
@@ -217,27 +249,42 @@ def _pass_marks_down(page: _Page) -> None:
     words: Counter[_Element] = Counter()
     for run in page.runs:
         words[run.element] += run.n_words * (1 - run.link_density) * (run.element.tag != "h1")
-    central = {element for element in page.elements if element.tag in ("h1", "main")}
+    central = page.around([element for element in page.elements if element.tag in ("h1", "main")])
     root, *inner = page.elements
     for element in reversed(inner):
         words[element.parent] += words[element]
-        if element in central:
-            central.add(element.parent)
     for element in inner:
         wrapper = element in central and 2 * words[element] > words[root]
         element.furniture = element.parent.furniture or element.furniture and not wrapper
 
 
-def _mark_densest(page: _Page) -> None:
-    """Find the element with the most unlinked words in its own paragraphs; a title triples them."""
+def _regions(page: _Page, runs: list[_Run]) -> tuple[list[_Element], ...]:
+    """The elements of the core, the article element around it, and the part that has its title."""
     words: Counter[_Element] = Counter()
-    titled = set()
-    for _, n_words, link_density, element in page.runs:
-        if not element.furniture:
-            holder = element.parent.block if element.parent else element
-            words[holder] += n_words * (1 - link_density)
-            if element.tag == "h1":
-                titled.add(holder)
-    densest = max(words, key=lambda holder: words[holder] * (1 + 2 * (holder in titled)), default=None)
-    for element in page.elements:
-        element.in_densest = element is densest or bool(element.parent and element.parent.in_densest)
+    for run in runs:
+        words[_holder(run.element)] += run.n_words * (1 - run.link_density)
+    titles = [run.element for run in runs if run.element.tag == "h1"]
+    for titled in set(map(_holder, titles)):
+        words[titled] *= 3
+    densest = max(words, key=words.get, default=page.elements[0])
+
+    # An article that adverts interrupt goes on in siblings of the same class.
+    core = [densest] + [
+        element
+        for element in words
+        if element.parent is densest.parent and element.classes == densest.classes != ""
+    ]
+    holds_title = page.around(titles)
+    outwards = [element for element in densest.outwards() if element.tag not in ("", "html", "body")]
+    near = [element for element in outwards if element in holds_title]
+    near += [element for element in reversed(outwards) if element.content]
+    return core, [element for element in outwards if element.tag == "article"][:1], near[:1] + core
+
+
+def _holder(paragraph: _Element) -> _Element:
+    """The element to which a block counts as one of its own paragraphs."""
+    if paragraph.tag in ("article", "main", "body") or not paragraph.parent:
+        return paragraph
+    holder = paragraph.parent.block
+    is_arranging = holder.tag in _ARRANGING or holder.tag == "section" and holder.parent.content
+    return holder.parent.block if is_arranging else holder

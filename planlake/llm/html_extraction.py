@@ -20,7 +20,7 @@ from planlake.llm.starter_pages import starter_pages
 from planlake.llm.workers import map_values
 from planlake.session import materialize_and_measure
 
-TREE_DEPTH = 8
+TREE_DEPTH = 9
 
 _BLOCKS = pa.list_(pa.struct({"text": pa.string(), "features": pa.list_(pa.float64())}))
 

@@ -9,7 +9,7 @@ from random import Random
 
 import pyarrow as pa
 
-N_PAGES = 240
+N_PAGES = 350
 
 # Each part of a page, with the tag and the class by which a site may mark it.
 _MARKS = {
@@ -24,7 +24,7 @@ _MARKS = {
     "article": ("article", "post"),
 }
 # Parts are marked by tags, by classes, only now and then, not at all, or not even grouped.
-_STYLES = ("tags", "classes", "mixed", "mixed", "unmarked", "flat")
+_STYLES = ("tags", "classes", "mixed", "mixed", "unmarked", "flat", "flat")
 
 
 @cache
@@ -46,14 +46,19 @@ class _Layout:
     def page(self) -> dict[str, str]:
         above = self._some_of("notice", "header", "menu", "advert")
         below = self._some_of("advert", "comments", "sidebar", "form", "footer")
-        html = f"<html><body>{above}{self._marked('article', self._article())}{below}</body></html>"
-        return {"html": html, "main_text": "\n".join(self._main)}
+        body = above + self._marked("article", self._article()) + below
+        if self._dice.random() < 0.3:
+            body = f'<div id="main">{body}</div>'
+        return {"html": f"<html><body>{body}</body></html>", "main_text": "\n".join(self._main)}
 
     def _article(self) -> str:
         parts = [self._kept("h1", self._phrase(1, 14))] if self._dice.random() < 0.9 else []
         parts += [self._article_part() for _ in range(self._dice.randint(0, 3))]
         parts.append(self._kept("p", self._words(25, 120) + "."))
         parts += [self._article_part() for _ in range(self._dice.randint(0, 6))]
+        if self._style != "flat" and self._dice.random() < 0.3:
+            cut = self._dice.randint(1, len(parts))
+            parts = [*parts[:cut], "<div>", *parts[cut:], "</div>"]
         return "".join(parts)
 
     def _article_part(self) -> str:
@@ -101,7 +106,7 @@ class _Layout:
     def _marked(self, part: str, inner: str) -> str:
         (tag, name), style = _MARKS[part], self._style
         if style == "mixed":
-            style = self._dice.choice(["tags", "classes"] + ["unmarked"] * 3 * (part != "article"))
+            style = self._dice.choice(["tags", "classes"] + ["unmarked"] * 2)
         return {
             "tags": f"<{tag}>{inner}</{tag}>",
             "classes": f'<div class="{name}">{inner}</div>',
