@@ -134,7 +134,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     n_words = count_matches(text_or_empty("text"), BARE_WORD)
     phrases = [template.text for template in BASE_TEMPLATES]
-    base = F.filter("licenses", lambda entry: entry["template"].isin(phrases))
+    word_for_word = F.filter("licenses", lambda entry: F.size(entry["places"]) > 0)
+    base = F.filter(word_for_word, lambda entry: entry["template"].isin(phrases))
     places = F.flatten(base["places"]).cast("array<bigint>")
     return with_licenses(_documents(spark, data_dir).withColumn("n_words", n_words)).select(
         "doc_id",
