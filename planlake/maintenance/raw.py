@@ -10,6 +10,7 @@ from planlake.functions.times import parse_epoch_millis, shifted
 from planlake.operators.skew import SALT, broadcast_if_small, salted_groups, with_salt
 from planlake.operators.updates import CANCELLED, archive_end, has_status
 from planlake.schema import PERSONAL_COLUMNS, RECORD_COLUMNS
+from planlake.session import intermediates
 from planlake.sources.versioned import VersionedTable
 
 PERSONAL_DATA_RETENTION = timedelta(days=30)
@@ -61,7 +62,9 @@ def purge(table: VersionedTable, retention: timedelta = PERSONAL_DATA_RETENTION)
     Fails if folders of an earlier run are still there afterwards, because they hold the very
     values that were to go. The table itself is purged by then.
     """
-    commit = table.overwrite(without_expired_people(table.read(), retention, BY_MESSAGE_AND_FILE))
+    with intermediates(table.warehouse.spark):
+        purged = without_expired_people(table.read(), retention, BY_MESSAGE_AND_FILE)
+        commit = table.overwrite(purged)
     table.keep_only(data=[], history=range(commit.version))
     if leftovers := table.leftovers():
         raise IncompletePurgeError(

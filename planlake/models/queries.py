@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from planlake.models import cancellation, forecast, recommendation, segments, unusual
-from planlake.session import materialize, scratch_path
+from planlake.session import materialize, result_only, scratch_path
 from planlake.sources.dataset import read_events
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
@@ -46,4 +46,4 @@ def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_subscription_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank subscriptions by how rare their changes are, as a queue for abuse and fault checks."""
-    return unusual.score_subscriptions(read_events(spark, data_dir))
+    return result_only(spark, lambda: unusual.score_subscriptions(read_events(spark, data_dir)))

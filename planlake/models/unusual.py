@@ -45,7 +45,7 @@ def score_subscriptions(events: DataFrame) -> DataFrame:
         )
         .fillna(0)
     )
-    return with_rank(materialize(scores), "millibits").select(
+    return with_rank(materialize(scores), "millibits", band_width=1000).select(
         "rank",
         "uid",
         (F.col("millibits") / 1000).alias("score"),

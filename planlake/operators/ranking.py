@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planlake.functions.values import floor_div, named
-from planlake.operators.skew import broadcast_if_small, join_on_values
+from planlake.operators.skew import join_on_values, with_lookup
 from planlake.session import materialize
 
 BAND_WIDTH = 1 << 22
@@ -86,4 +86,4 @@ def with_rank(rows: DataFrame, value: str, band_width: int = BAND_WIDTH) -> Data
     greatest_first = Window.partitionBy("band").orderBy(F.desc(value))
     rank = F.col("above") + F.sum("copies").over(greatest_first) - F.col("copies") + 1
     ranks = banded.join(offsets, "band").select(value, rank.alias("rank"))
-    return rows.join(broadcast_if_small(ranks), value)
+    return with_lookup(rows, ranks, [value], spread=rows.columns)

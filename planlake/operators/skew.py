@@ -68,11 +68,30 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     A larger one is joined by a shuffle, in which adaptive execution can split hot keys because
     the table is read from files.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
-    stored, (n_bytes,) = materialize_and_measure(rows, size)
+    stored, (n_bytes,) = materialize_and_measure(rows, text_size(rows))
     return F.broadcast(stored) if n_bytes <= max_bytes else stored
 
 
+def text_size(rows: DataFrame) -> Column:
+    """An aggregate: the bytes that all rows would take as JSON text."""
+    return F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+
+
+def with_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Sequence[str]
+) -> DataFrame:
+    """Join rows to the one row of a lookup that has their keys, however large or hot it is.
+
+    A small lookup is broadcast. Of a larger one, each row is repeated for the salts of its key.
+    """
+    lookup, (n_bytes,) = materialize_and_measure(lookup, text_size(lookup))
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return join_on_values(rows, F.broadcast(lookup), keys)
+    salted = with_salt(rows, spread)
+    repeated = join_on_values(salted_groups(salted, keys), lookup, keys)
+    return join_on_values(salted, repeated, [*keys, SALT]).drop(SALT)
+
+
 def spread_before_growth(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
     """Share rows that are about to multiply among all shuffle partitions.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from planlake.functions.times import DAY, instant, utc_date
 from planlake.operators.updates import timed_records, updated_at
 from planlake.operators.zones import add_counts, plan_counts, with_event_date
-from planlake.session import materialize
+from planlake.session import intermediates, materialize
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Table, Warehouse
 
@@ -90,20 +90,20 @@ class RestatedGold:
         must therefore hold all late messages of the dates that they touch.
         """
         late_messages = self._messages(events).where("late")
-        late = materialize(
-            late_messages.groupBy(*self.KEY).agg(
-                F.count("*").alias("late_amount"), F.max("received_at").alias("restated_at")
-            )
+        counts = late_messages.groupBy(*self.KEY).agg(
+            F.count("*").alias("late_amount"), F.max("received_at").alias("restated_at")
         )
-        published = self.table.read().join(late, "update_date", "left_semi")
-        both = published.select(*self.KEY, "first_amount").unionByName(late, True)
-        self._store(
-            both.groupBy(*self.KEY).agg(
-                F.coalesce(F.sum("first_amount"), F.lit(0)).alias("first_amount"),
-                F.coalesce(F.sum("late_amount"), F.lit(0)).alias("late_amount"),
-                F.max("restated_at").alias("restated_at"),
+        with intermediates(events.sparkSession):
+            late = materialize(counts)
+            published = self.table.read().join(late, "update_date", "left_semi")
+            both = published.select(*self.KEY, "first_amount").unionByName(late, True)
+            self._store(
+                both.groupBy(*self.KEY).agg(
+                    F.coalesce(F.sum("first_amount"), F.lit(0)).alias("first_amount"),
+                    F.coalesce(F.sum("late_amount"), F.lit(0)).alias("late_amount"),
+                    F.max("restated_at").alias("restated_at"),
+                )
             )
-        )
 
     def _store(self, counts: DataFrame) -> None:
         rows = counts.withColumn("final_amount", F.col("first_amount") + F.col("late_amount"))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -61,34 +61,46 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+def intermediates(spark: SparkSession) -> Iterator[str]:
     """Gather a block's scratch paths in one new folder, and remove it when the block ends.
 
-    The catalog forgets the scratch databases that lay there. Results that are read from scratch
-    paths must be used up within the block.
+    Results that are read from scratch paths must be used up or stored within the block.
     """
     shared = Folder(spark, shared_folder(spark))
     own = shared.new_name("planlake/run")
     try:
         with settings(spark, {_SCRATCH_SETTING: shared.path(own)}):
-            yield
+            yield own
     finally:
-        for database in spark.catalog.listDatabases(f"{SCRATCH_DATABASE_PREFIX}*"):
-            if f"/{own}/" in database.locationUri:
-                spark.sql(f"DROP DATABASE {database.name} CASCADE")
         shared.discard(own)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Like :func:`intermediates`; the catalog also forgets the scratch databases that lay there."""
+    with intermediates(spark) as own:
+        try:
+            yield
+        finally:
+            for database in spark.catalog.listDatabases(f"{SCRATCH_DATABASE_PREFIX}*"):
+                if f"/{own}/" in database.locationUri:
+                    spark.sql(f"DROP DATABASE {database.name} CASCADE")
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation in a scratch path, and remove its intermediates."""
+    path = scratch_path(spark, "result")
+    with intermediates(spark):
+        return _written_to(path, compute())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the
     optimizer the real size of the rows, so that it broadcasts them only when they are small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(scratch_path(rows.sparkSession, "rows"), rows)
 
 
 def materialize_and_measure(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[int]]:
@@ -112,3 +124,8 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping], columns: str) -> D
     """A few rows of bookkeeping as one partition, built without starting a Python worker."""
     values = constant_rows(rows, StructType.fromDDL(columns))
     return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
+def _written_to(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,8 @@
 """Session settings and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from planlake.session import (
     CHECKPOINT_SETTING,
     materialize,
     materialize_and_measure,
+    result_only,
     settings,
     shared_folder,
     temporary_scratch,
@@ -51,6 +54,19 @@ def test_totals_are_taken_while_rows_are_written(spark, n_rows, totals):
     assert (stored.count(), measured) == (n_rows, totals)
 
 
+def test_only_the_result_outlives_its_intermediates(spark, tmp_path):
+    with settings(spark, {"planlake.scratch.dir": str(tmp_path)}):
+        steps = []
+
+        def compute():
+            steps.append(materialize(spark.range(3)))
+            return steps[0].where("id > 0")
+
+        assert result_only(spark, compute).count() == 2
+    assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())
+    assert [folder.name.partition("-")[0] for folder in tmp_path.iterdir()] == ["result"]
+
+
 def test_temporary_scratch_removes_its_own_tables_and_no_others(spark, warehouse):
     outside = Table(warehouse, "t", "id bigint")
     outside.append(spark.range(2))
