@@ -1,5 +1,7 @@
 """Segments of subscriptions by price, activity and observed lifetime."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -12,6 +14,8 @@ from planlake.models.training import weighted_cases
 from planlake.operators.updates import last_updates, updates_of
 from planlake.session import small_table
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 5
 # Each seed is one start of k-means; the tightest result wins.
 SEEDS = (1, 2, 3)
@@ -75,6 +79,8 @@ def _tightest_centres(
     k_means = KMeans(k=k, weightCol="weight", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
     fits = [k_means.fit(features, {k_means.seed: seed}) for seed in SEEDS]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("The search for segments stopped at its limit of %d iterations", MAX_ITERATIONS)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

@@ -1,5 +1,6 @@
 """What the models share: compact, repeatable training input and a categorical classifier."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from planlake.session import materialize_and_measure
 
-CASES_PER_TASK = 100_000
+log = logging.getLogger(__name__)
+
+CASES_PER_TASK = 10_000
 
 # Hashing bounds the model however many odd spellings a field has, and admits unseen ones.
 HASHED_FEATURES = 2_048
@@ -60,5 +63,8 @@ def train_classifier(
         standardization=False,
         maxIter=MAX_ITERATIONS,
     )
-    Pipeline(stages=[hasher, regression]).fit(cases.rows).save(model_path)
+    model = Pipeline(stages=[hasher, regression]).fit(cases.rows)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The regression stopped at its limit of %d iterations", MAX_ITERATIONS)
+    model.save(model_path)
     return PipelineModel.load(model_path)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from planlake.functions.values import constant_rows
+from planlake.session import materialize
 
 ROWS_PER_SLICE = 4_096
 # Past this many cuts the slices grow instead, to about one 32,768th of all rows each.
@@ -52,6 +53,8 @@ def runs(
     starts_run = F.isnull("previous") | (F.struct(*values) != values_before)
     cuts = _sample_cuts(rows.select(key, *order), rows_per_slice)
     starts = _sliced_with_previous(rows, key, order, cuts).where(starts_run)
+    if cuts:
+        starts = materialize(starts)
 
     within = Window.partitionBy(*_window_keys(key, cuts)).orderBy(*order)
     numbered = starts.withColumns(
@@ -128,7 +131,8 @@ def _sample_cuts(positions: DataFrame, rows_per_slice: int) -> list[Row]:
 
     Each drawn row competes for one of ``MAX_CUTS`` slots, which bounds what leaves the executors.
     """
-    drawn = positions.sample(1 / rows_per_slice, seed=1).withColumn("lot", F.rand(seed=1 << 32))
+    sampled = positions.sample(fraction=1 / rows_per_slice, seed=1)
+    drawn = sampled.withColumn("lot", F.rand(seed=1 << 32))
     winner = F.min_by(F.struct(*positions.columns), "lot").alias("winner")
     slots = drawn.groupBy(F.floor(F.col("lot") * MAX_CUTS)).agg(winner)
     sample = slots.select("winner.*").collect()

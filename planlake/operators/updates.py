@@ -71,11 +71,13 @@ def first_updates(
     return updates.groupBy("uid").agg(first, *named(measures)).select("uid", "first.*", *measures)
 
 
-def archive_start(events: DataFrame) -> Column:
-    """The least ``received_at`` of the archive, as a scalar subquery."""
-    return events.agg(F.min("received_at")).scalar()
-
-
 def archive_end(events: DataFrame) -> Column:
     """The greatest ``received_at`` of the archive, as a scalar subquery."""
     return events.agg(F.max("received_at")).scalar()
+
+
+def archive_bounds(events: DataFrame) -> tuple[Column, Column]:
+    """Both ends of the archive as constants, found in one pass. They are null if it is empty."""
+    received = F.unix_micros("received_at")
+    first, last = events.agg(F.min(received), F.max(received)).first()
+    return tuple(F.timestamp_micros(F.lit(end).cast("bigint")) for end in (first, last))

@@ -10,8 +10,7 @@ from planlake.operators.updates import (
     ACTIVE,
     BLOCKED,
     CANCELLED,
-    archive_end,
-    archive_start,
+    archive_bounds,
     has_status,
     last_updates,
     updated_at,
@@ -82,14 +81,15 @@ def active_by_day(events: DataFrame) -> DataFrame:
     On each day with an update, a subscription leaves its earlier state and enters a new one. The
     running sum of those moves is the number that are active, so days without updates cost nothing.
     """
-    day = F.greatest(DAYS.number(updated_at()), DAYS.number(archive_start(events)))
+    first_day, last_day = map(DAYS.number, archive_bounds(events))
+    day = F.greatest(DAYS.number(updated_at()), first_day)
     states = closing_states(updates_of(events), day, ["plan", "status"])
     enters_and_leaves = F.array(
         F.struct("plan", "status", F.lit(1).alias("change")),
         F.struct("previous.plan", "previous.status", F.lit(-1).alias("change")),
     )
     changes = states.select("period", F.inline(enters_and_leaves)).where(has_status(ACTIVE))
-    levels = running_levels(changes, "plan", DAYS.number(archive_end(events)))
+    levels = running_levels(changes, "plan", last_day)
     return levels.where(F.col("level") > 0).select(
         DAYS.start(F.col("period")).alias("report_date"),
         "plan",
@@ -100,7 +100,7 @@ def active_by_day(events: DataFrame) -> DataFrame:
 
 def monthly_movements(events: DataFrame) -> DataFrame:
     """Each month's opening and closing revenue, and the four kinds of change that lie between."""
-    first_month = MONTHS.number(archive_start(events))
+    first_month, last_month = map(MONTHS.number, archive_bounds(events))
     # Whatever was updated before the archive began counts into the month before its first.
     month = F.greatest(MONTHS.number(updated_at()), first_month - 1)
     valued = updates_of(events).withColumn("value", _active_price())
@@ -115,8 +115,8 @@ def monthly_movements(events: DataFrame) -> DataFrame:
         kind.alias("kind"), "period", (after - before).alias("change")
     )
     # A change of 0 in the first month gives every month a row, also one without any update.
-    no_change = events.agg(F.lit("gained"), MONTHS.number(F.min("received_at")), F.lit(0))
-    levels = running_levels(changes.union(no_change), "kind", MONTHS.number(archive_end(events)))
+    no_change = events.sparkSession.range(1).select(F.lit("gained"), first_month, F.lit(0))
+    levels = running_levels(changes.union(no_change), "kind", last_month)
 
     def moved(name: str) -> Column:
         return total_money(F.when(F.col("kind") == name, F.abs("change"))).alias(name)

@@ -3,6 +3,7 @@
 import math
 import random
 from itertools import combinations, groupby, product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from planlake.operators.skew import (
     broadcast_if_small,
     salted_groups,
     with_group_values,
+    with_lookup,
     with_salt,
 )
 from planlake.session import materialize, settings
@@ -156,3 +158,18 @@ def test_no_similar_pair_is_missed_by_either_filter(spark, crowd):
         if (distance := edit_distance(a, b)) <= 2
     ]
     assert rows_of(similar_texts(frame(spark, "block int, text string", rows), crowd)) == expected
+
+
+def test_the_same_rows_are_always_cut_at_the_same_places(spark, steps):
+    positions = materialize(frame(spark, STEP_COLUMNS, steps).drop("value"))
+    first, second = (sequences._sample_cuts(positions, rows_per_slice=7) for _ in range(2))
+    assert first == second != []
+
+
+@pytest.mark.parametrize("max_bytes", [0, 10**6], ids=["salted", "broadcast"])
+def test_a_lookup_gives_the_same_rows_whatever_its_size(spark, max_bytes):
+    rows = spark.range(300).selectExpr("nullif(id % 3, 0) AS key", "id")
+    lookup = frame(spark, "key bigint, name string", [(None, "none"), (1, "one"), (9, "unused")])
+    with patch("planlake.operators.skew.MAX_BROADCAST_BYTES", max_bytes):
+        found = with_lookup(rows, lookup, ["key"], spread=["id"])
+    assert rows_of(found.groupBy("key", "name").count()) == [(None, "none", 100), (1, "one", 100)]
