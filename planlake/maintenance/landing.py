@@ -14,6 +14,7 @@ from planlake.operators.decoding import landing_records, record_lines, with_reco
 from planlake.operators.schedule import completed_appends
 from planlake.operators.skew import broadcast_if_small
 from planlake.schema import RECORD_COLUMNS
+from planlake.session import cached, intermediates, materialize
 from planlake.sources.landing import LandingZone
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Table, Warehouse
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_CHECKED_FIELDS = ("id", "uid", "plan", "updatedAt")
+_LINE_COLUMNS = ("line_id", "hour_folder", "file_name", "reason", "line_text")
 
 
 def compact(
@@ -34,21 +35,22 @@ def compact(
     """Copy the lines of some hours, by default all, into few large files in new hour folders.
 
     Lines stay byte for byte, unreadable ones too; blank lines and hidden files are left behind.
-    An hour gets one file per ``file_bytes``, so many tasks share the writing of a busy one.
+    An hour gets up to one file per ``file_bytes``, so many tasks share the writing of a busy one.
     """
     hours = source.hours() if hours is None else hours
     if taken := sorted(set(hours) & set(target.hours())):
         raise FileExistsError(f"{target.folder.uri} already holds {', '.join(taken)}")
-    lines = source.read_lines(hours).where(~is_blank("line_text"))
-    n_files = floor_div(F.sum(F.octet_length("line_text")), file_bytes) + 1
-    layout = lines.groupBy("hour_folder").agg(n_files.alias("n_files"))
-    placed = lines.join(broadcast_if_small(layout), "hour_folder").select(
-        "hour_folder",
-        "line_text",
-        F.pmod(F.xxhash64("chunk", "line_text"), "n_files").alias("file_no"),
-    )
-    stem = F.concat(F.lit("compacted-"), F.col("file_no").cast("string"))
-    target.write_lines(placed.repartition("hour_folder", "file_no"), stem)
+    with intermediates(source.spark):
+        files = materialize(source.describe_files(hours))
+        n_files = floor_div(F.sum("n_bytes"), file_bytes) + 1
+        layout = files.groupBy("hour_folder").agg(n_files.alias("n_files"))
+        lines = source.read_lines(hours, files).where(~is_blank("line_text"))
+        placed = lines.join(broadcast_if_small(layout), "hour_folder").select(
+            "hour_folder",
+            "line_text",
+            F.pmod(F.xxhash64("chunk", "line_text"), "n_files").alias("file_no"),
+        )
+        target.write_lines(placed.repartition("hour_folder", "file_no"), "compacted")
 
 
 def folder_sizes(landing: LandingZone) -> DataFrame:
@@ -80,15 +82,14 @@ class Validation:
         self.quarantine = VersionedTable(warehouse, "quarantined_lines")
 
     def run(self, listing: DataFrame) -> ValidationReport:
-        """Overwrite both tables from a landing listing."""
-        sound = landing_records(listing).where(_rejection().isNull()).select(*RECORD_COLUMNS)
-        verdicts = landing_records(listing, _CHECKED_FIELDS).select(
-            "line_id", "hour_folder", "file_name", _rejection().alias("reason"), "line_text"
-        )
-        report = ValidationReport(
-            accepted=self.accepted.overwrite(sound).n_rows,
-            rejected=self.quarantine.overwrite(verdicts.where(F.isnotnull("reason"))).n_rows,
-        )
+        """Overwrite both tables from a landing listing, reading and parsing each line once."""
+        is_sound = F.isnull("reason")
+        judged = landing_records(listing).withColumn("reason", _rejection())
+        needed = judged.withColumn("line_text", F.when(~is_sound, F.col("line_text")))
+        with cached(needed.select(*_LINE_COLUMNS, *RECORD_COLUMNS)) as lines:
+            accepted = self.accepted.overwrite(lines.where(is_sound).select(*RECORD_COLUMNS))
+            rejected = self.quarantine.overwrite(lines.where(~is_sound).select(*_LINE_COLUMNS))
+        report = ValidationReport(accepted.n_rows, rejected.n_rows)
         log.info("Accepted %d records and rejected %d", report.accepted, report.rejected)
         return report
 
@@ -126,6 +127,7 @@ def backfill(listing: DataFrame, job_runs: DataFrame, warehouse: Warehouse) -> T
         return with_record(lines, "line_text").select("line_id", "hour_folder", *RECORD_COLUMNS)
 
     table = Table(warehouse, "backfilled_records", records_of(listing).schema)
-    missing = unseen_lines(listing, job_runs).join(table.read(), "line_id", "left_anti")
-    table.append(records_of(missing))
+    with intermediates(listing.sparkSession):
+        missing = unseen_lines(listing, job_runs).join(table.read(), "line_id", "left_anti")
+        table.append(records_of(missing))
     return table

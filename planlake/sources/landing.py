@@ -1,14 +1,17 @@
 """The landing zone: JSON lines in one ``yyyy/MM/dd/HH`` folder per local hour."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planlake.functions.json import DAMAGED_TEXT, PARSER_OPTIONS, was_json_object
+from planlake.functions.text import is_blank
 from planlake.functions.times import HOUR, LANDING_ZONE, as_utc
+from planlake.operators.skew import broadcast_if_small
 from planlake.schema import RECORD_FIELDS, record_schema
 from planlake.session import MANY_FOLDERS, scratch_path, settings
 from planlake.sources.storage import Folder
@@ -18,6 +21,8 @@ HOUR_FOLDERS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 HOUR_OFFSETS = (0, -1)
 
 _STAGING = "_staging"
+_BYTE_ORDER_MARK = "\ufeff"
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 # Adaptive execution sizes tasks by their compressed shuffle input, which is several times smaller
 # than the JSON text that they write. This splits a busy hour into files of a usual size.
 _TEXT_WRITE = MANY_FOLDERS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
@@ -57,10 +62,6 @@ class LandingZone:
         """The hour folders that exist, oldest first."""
         return self.folder.find(HOUR_FOLDERS)
 
-    def files(self) -> list[str]:
-        """The visible files of all hour folders."""
-        return self.folder.find(f"{HOUR_FOLDERS}/[!_.]*")
-
     def read(self, hours: Sequence[str] | None = None) -> DataFrame:
         """Read the records of some hours, by default all, each with its ``hour_folder``.
 
@@ -76,56 +77,82 @@ class LandingZone:
         reader = reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
         return _records(reader.json(self.folder.pattern(HOUR_FOLDERS)))
 
-    def read_lines(self, hours: Sequence[str] | None = None) -> DataFrame:
-        """Read plain lines. ``chunk`` tells apart the pieces of files that tasks read."""
-        return _visible(self.spark.read.text(self._paths(hours))).select(
-            _hour_of_file().alias("hour_folder"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("value").alias("line_text"),
-            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("chunk"),
-        )
+    def read_lines(
+        self, hours: Sequence[str] | None = None, files: DataFrame | None = None
+    ) -> DataFrame:
+        """Read lines byte for byte. ``chunk`` tells apart the pieces of files that tasks read.
+
+        Passing the stored :meth:`describe_files` of the same hours saves a pass over them.
+        """
+        return _exact_lines(self.spark, self._paths(hours), files)
+
+    def describe_files(self, hours: Sequence[str] | None = None) -> DataFrame:
+        """Per visible file: the ``n_bytes`` of its lines, and whether it starts with U+FEFF."""
+        return _described(self.spark, self._paths(hours))
 
-    def write_lines(self, lines: DataFrame, file_stem: Column, delivery: str | None = None) -> None:
-        """Add each ``line_text`` to its ``hour_folder``, in one new file per task and stem.
+    def write_lines(self, lines: DataFrame, delivery: str) -> None:
+        """Add each ``line_text`` to its ``hour_folder``, in one new file per task and hour.
 
-        Spark can only write ``column=value`` folders, so the files are staged in a hidden folder
-        and then moved. A ``delivery`` that was staged in full is never written again: repeating
-        it only moves the files that an interrupted attempt left behind.
+        The files are named after the ``delivery``. Repeating one adds only the lines that an
+        interrupted attempt did not land. One job at a time may write a landing zone.
         """
-        receipt = f"{_STAGING}/{delivery}.staged"
-        if delivery and self.folder.exists(receipt):
-            staging = self.folder.read_text(receipt)
-        else:
-            staging = self._stage(lines, file_stem)
-            if delivery:
-                self.folder.write_text(receipt, staging)
-        staged = self.folder.find(f"{staging}/target=*/part-*")
-        self.folder.move({path: _landed_path(path) for path in staged})
-        self.folder.discard(staging)
+        self._deliver({delivery: lines})
 
     def restore(self, listing: DataFrame, file_by_file: bool = False) -> "LandingZone":
         """Put the lines of a ``landing_lines`` listing into their hour folders.
 
         An hour's lines share few large files, in which those of hidden files stay hidden. With
-        ``file_by_file`` each listed file is written on its own, under a name made safe as a path.
+        ``file_by_file`` each listed file becomes a file of its own, under a new name.
         """
+        hidden, stem = is_hidden("file_name"), f"records-{uuid.uuid4().hex[:12]}"
         if file_by_file:
-            listed = F.regexp_replace("file_name", r"\.json\z", "")
-            stem = F.left(F.regexp_replace(listed, "[^A-Za-z0-9._-]", "-"), F.lit(128))
+            laid_out = _one_task_per_file(listing)
         else:
-            stem = F.when(is_hidden("file_name"), "_hidden").otherwise("records")
-        lines = listing.select("hour_folder", stem.alias("stem"), "line_text")
-        self.write_lines(lines.hint("rebalance", "hour_folder", "stem"), F.col("stem"))
+            laid_out = listing.hint("rebalance", "hour_folder")
+        self._deliver({stem: laid_out.where(~hidden), f"_{stem}": laid_out.where(hidden)})
         return self
 
-    def _stage(self, lines: DataFrame, file_stem: Column) -> str:
-        """Write lines into a new hidden folder, below one ``target=`` per hour and stem."""
-        staging = self.folder.new_name(f"{_STAGING}/files")
-        target = F.concat_ws("+", F.translate("hour_folder", "/", "+"), file_stem)
-        writer = lines.select(target.alias("target"), "line_text").write.partitionBy("target")
+    def _deliver(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Write lines with one step per hour, however many files there are.
+
+        Spark can only write ``column=value`` folders, so new hours are staged together and each
+        is renamed as a whole. An hour that exists gets its files straight from the executors.
+        """
+        is_new_zone, staging = not self.folder.exists(""), self.folder.new_name(_STAGING)
+        for delivery, lines in deliveries.items():
+            wanted = [] if is_new_zone else lines.select("hour_folder").distinct().collect()
+            existing = sorted(hour for (hour,) in wanted if self.folder.exists(hour))
+            for hour in existing:
+                self._add_to_hour(lines.where(F.col("hour_folder") == hour), hour, delivery)
+            new = lines.where(~F.col("hour_folder").isin(existing)).select(
+                "line_text", F.translate("hour_folder", "/", "-").alias("hour")
+            )
+            self._write_text(new, staging, delivery)
+        staged = self.folder.find(f"{staging}/hour=*")
+        self.folder.move({path: path.rpartition("=")[2].replace("-", "/") for path in staged})
+        self.folder.discard(staging)
+
+    def _add_to_hour(self, lines: DataFrame, hour: str, delivery: str) -> None:
+        missing, own_files = lines.select("line_text"), f"{hour}/{delivery}-part-*"
+        if self.folder.find_last(own_files):
+            landed = _exact_lines(lines.sparkSession, [self.folder.pattern(own_files)])
+            missing = missing.exceptAll(landed.select("line_text"))
+            if missing.isEmpty():
+                return
+        self._write_text(missing, hour, delivery)
+
+    def _write_text(self, lines: DataFrame, folder: str, delivery: str) -> None:
+        """Append the first column as text, partitioned by any others."""
+        options = {
+            "maxRecordsPerFile": 0,
+            "compression": "none",
+            "mapreduce.output.basename": f"{delivery}-part",
+            # Each task puts its own files in place, so a later write never adopts a failed one's.
+            "mapreduce.fileoutputcommitter.algorithm.version": 2,
+        }
         with settings(lines.sparkSession, _TEXT_WRITE):
-            writer.options(maxRecordsPerFile=0, compression="none").text(self.folder.path(staging))
-        return staging
+            writer = lines.write.mode("append").partitionBy(lines.columns[1:]).options(**options)
+            writer.text(self.folder.path(folder))
 
     def _paths(self, hours: Sequence[str] | None) -> list[str]:
         if hours is None:
@@ -158,8 +185,51 @@ def _hour_of_file() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4)
 
 
-def _landed_path(staged_path: str) -> str:
-    """``.../target=2024+05+01+10+a/part-7.txt`` lands as ``2024/05/01/10/a-7.json``."""
-    *_, partition, part = staged_path.split("/")
-    hour_and_stem = partition.removeprefix("target=").replace("+", "/")
-    return hour_and_stem + part.removeprefix("part").removesuffix(".txt") + ".json"
+def _described(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Measure files. Spark's reader drops a leading byte order mark, which shows in their size."""
+    filled = F.when(~is_blank("value"), F.octet_length("value"))
+    files = (
+        _visible(spark.read.text(paths, lineSep="\n"))
+        .groupBy(_hour_of_file().alias("hour_folder"), "_metadata.file_path", "_metadata.file_size")
+        .agg(
+            F.zeroifnull(F.sum(filled)).alias("n_bytes"),
+            F.sum(F.octet_length("value") + 1).alias("bytes_seen"),
+        )
+    )
+    # The last line may lack its line feed.
+    unseen = F.col("file_size") - F.col("bytes_seen")
+    is_marked = unseen.isin(2, 3) & ~F.col("file_path").rlike(_COMPRESSED)
+    return files.withColumn("is_marked", is_marked).drop("file_size", "bytes_seen")
+
+
+def _exact_lines(
+    spark: SparkSession, paths: Sequence[str], files: DataFrame | None = None
+) -> DataFrame:
+    """Read lines, giving the first line of a file back any byte order mark that it had."""
+    lines = _visible(spark.read.text(paths)).select(
+        _hour_of_file().alias("hour_folder"),
+        "_metadata.file_name",
+        F.col("value").alias("line_text"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("chunk"),
+    )
+    marked = (_described(spark, paths) if files is None else files).where("is_marked")
+    if marked.isEmpty():
+        return lines
+    heads = marked.select(F.xxhash64("file_path", F.lit(0).cast("bigint")).alias("chunk"))
+    is_first = F.row_number().over(Window.partitionBy("chunk").orderBy("place")) == 1
+    mended = (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .join(heads, "chunk", "left_semi")
+        .withColumn("line_text", F.concat_ws("", F.when(is_first, _BYTE_ORDER_MARK), "line_text"))
+    )
+    others = lines.join(heads, "chunk", "left_anti")
+    return others.select(lines.columns).union(mended.select(lines.columns))
+
+
+def _one_task_per_file(listing: DataFrame) -> DataFrame:
+    """Send the n-th file of every hour to task n, so that no two files of an hour meet."""
+    file = ["hour_folder", "file_name"]
+    number = F.row_number().over(Window.partitionBy("hour_folder").orderBy("file_name"))
+    numbers = broadcast_if_small(listing.select(*file).distinct().withColumn("file_no", number))
+    (n_tasks,) = numbers.agg(F.max("file_no")).first()
+    return listing.join(numbers, file).repartitionById(n_tasks or 1, "file_no")

@@ -62,7 +62,7 @@ class ClosedHourGold(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # The open hours are committed last, stamped with the clock, and so complete a batch.
-        if self.open_hours.commit_of(str(batch_id)):
+        if self.open_hours.commit_of(batch_id):
             return
         before = self.open_hours.current()
         old_clock = before.committed_at if before else EPOCH

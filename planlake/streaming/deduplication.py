@@ -4,13 +4,13 @@ Spark's streaming ``dropDuplicates`` sends every copy of a key to one task. Both
 thin the copies out first. Neither has a watermark, because a copy may come any time later.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BATCH_TIME = "_batch_time"
-_INPUT_TASK = "_input_task"
 _IS_NEW = "_is_new"
 
 
@@ -29,9 +29,15 @@ def new_rows(stream: DataFrame) -> DataFrame:
 def first_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass one row per key, in the batch that first holds it. The state keeps only the keys.
 
-    A first pass is salted by the task that read the row, so the exact pass gets at most one copy
-    from each such task.
+    An aggregation would keep whole rows in its state for ever. Instead each task drops the copies
+    within every Arrow batch that it reads, which needs neither state nor a shuffle.
     """
-    salted = stream.withColumn(_INPUT_TASK, F.spark_partition_id())
-    thinned = salted.dropDuplicates([*keys, _INPUT_TASK]).drop(_INPUT_TASK)
-    return thinned.dropDuplicates(list(keys))
+    names = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("_at", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(names)

@@ -43,7 +43,7 @@ class TopicToLanding(StreamJob):
         super().__init__(warehouse)
         self.landing = landing
         self.quarantine = BatchLog(warehouse, "unlanded_messages", TABLE_SCHEMAS["topic_messages"])
-        # Batch numbers belong to a checkpoint, and several jobs may share a landing zone.
+        # Batch numbers belong to a checkpoint, and a landing zone may outlive several.
         self._writer = hashlib.sha256(warehouse.folder.uri.encode()).hexdigest()[:12]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -57,11 +57,8 @@ class TopicToLanding(StreamJob):
                 hour_folder("received_at").alias("hour_folder"),
                 flatten_lines(text).alias("line_text"),
             )
-            self.landing.write_lines(
-                lines.hint("rebalance", "hour_folder"),
-                file_stem=F.lit(f"batch-{batch_id}"),
-                delivery=f"{self._writer}-{batch_id}",
-            )
+            delivery = f"batch-{self._writer}-{batch_id}"
+            self.landing.write_lines(lines.hint("rebalance", "hour_folder"), delivery)
 
 
 class StreamingMedallion(StreamJob):

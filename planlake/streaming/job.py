@@ -1,19 +1,19 @@
 """What all streaming jobs share: saved progress, state on disk and repeatable writes."""
 
 from abc import ABC, abstractmethod
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from planlake.session import settings
-from planlake.sources.upserts import UpsertTable
+from planlake.sources.merged import MergedTable, Split
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
 
-# Versions of a per-batch table that stay readable for queries already running on them.
-KEPT_VERSIONS = 10
+# How long the versions of a per-batch table stay, for the queries that are running on them.
+BATCH_RETENTION = timedelta(hours=1)
 
 # A record may come any time late, so jobs cannot expire what they have seen. RocksDB keeps that
 # state on disk instead of in the heap. A session's own choice of these settings is respected.
@@ -68,28 +68,42 @@ class StreamJob(ABC):
 
 
 class UpsertJob(StreamJob):
-    """A job that merges every batch into one keyed table, which bears the job's name."""
+    """A job that merges every batch into one table, which bears the job's name in the catalog."""
+
+    keys: ClassVar[tuple[str, ...]]
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = UpsertTable(warehouse, self.name, self.combine)
+        self.table = MergedTable(warehouse, self.name, self.keys, self.split())
+
+    def split(self) -> Split | None:
+        """How the table is split into parts; by default into hash buckets of its keys."""
+        return None
 
     @abstractmethod
     def combine(self, rows: DataFrame) -> DataFrame:
-        """Reduce prepared and stored rows to one per key, by the rules of an upsert table."""
+        """Settle the prepared and stored rows of each key, by the rules of a merged table."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.upsert(batch, str(batch_id)):
+        if self.table.commit_of(batch_id):
             batch.write.format("noop").mode("append").save()
+        self.table.merge(batch, self.combine, batch_id)
+        _expire_old_batches(self.table)
 
     def read(self) -> DataFrame:
-        """The table as of the last batch."""
-        return self.table.read()
+        """The table as of the last batch, as any reader finds it under its name."""
+        return self.warehouse.read(self.name)
 
 
 def overwrite_from_batch(
     table: VersionedTable, rows: DataFrame, batch_id: int, committed_at: datetime | None = None
 ) -> None:
     """Overwrite a small table once per batch, ignoring replays and dropping old versions."""
-    commit = table.overwrite(rows, committed_at, batch=str(batch_id))
-    table.keep_only(data=range(commit.version - KEPT_VERSIONS, commit.version))
+    table.overwrite(rows, committed_at, batch_id)
+    _expire_old_batches(table)
+
+
+def _expire_old_batches(table: VersionedTable) -> None:
+    """Count ages back from the version just replaced, which readers may still be on."""
+    if len(commits := table.commits()) > 1:
+        table.expire(commits[-2].committed_at, BATCH_RETENTION, BATCH_RETENTION)

@@ -29,6 +29,7 @@ class ResponseProfileMatch(UpsertJob):
     """
 
     name = "request_outcomes"
+    keys = ("request_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _with_outcome(stream)

@@ -26,14 +26,11 @@ def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up landing files as they appear, late ones too, and return the gold counts per plan."""
     warehouse, landing = Warehouse.scratch(spark), LandingZone.scratch(spark)
     listing = read_table(spark, data_dir, "landing_lines")
-    lands_last = wave_by_time(listing, "landed_at") == WAVES - 1
+    wave = wave_by_time(listing, "landed_at")
     job = ingest.StreamingMedallion(warehouse)
-
-    landing.restore(listing.where(~lands_last))
-    files_per_batch = len(landing.files()) // (WAVES - 1) + 1
-    job.start(landing.read_stream(files_per_batch)).awaitTermination()
-    landing.restore(listing.where(lands_last))
-    job.start(landing.read_stream()).awaitTermination()
+    for number in range(WAVES):
+        landing.restore(listing.where(wave == number))
+        job.start(landing.read_stream()).awaitTermination()
     return warehouse.read(job.gold.name)
 
 

@@ -11,9 +11,10 @@ from planlake.streaming.job import StreamJob
 
 WAVES = 3
 
+# A wave that is larger than this is read in several batches.
+BATCH_BYTES = 64 * 1024**3
 # Every partition of a stream's state writes files in every batch, however few rows it holds.
-MIN_ROWS_PER_PARTITION = 25_000
-MAX_ROWS_PER_PARTITION = 1_000_000
+ROWS_PER_PARTITION = 1_000_000
 
 
 def wave_by_time(rows: DataFrame, time: str, waves: int = WAVES) -> Column:
@@ -33,7 +34,7 @@ class TableFeed:
         numbered = rows.withColumn("wave", wave).observe(written, F.count("*").alias("n_rows"))
         numbered.write.partitionBy("wave").parquet(self._folder.path("waiting"))
         self.n_rows: int = written.get["n_rows"]
-        reader = spark.readStream.schema(rows.schema)
+        reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", BATCH_BYTES)
         self.stream = reader.parquet(self._folder.pattern("delivered/*"))
 
     @classmethod
@@ -71,7 +72,6 @@ def replay(job: StreamJob, stream: DataFrame, feeds: Sequence[TableFeed]) -> Non
 
 
 def _state_partitions(spark: SparkSession, n_rows: int) -> int:
-    """Fit the partitions to the feed, since adaptive execution cannot merge those with state."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + n_rows // MIN_ROWS_PER_PARTITION)
-    needed = max(busy_cores, n_rows // MAX_ROWS_PER_PARTITION)
+    """One partition per core, or more for a large feed; adaptive execution cannot merge them."""
+    needed = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)
     return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))

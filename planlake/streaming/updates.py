@@ -17,6 +17,7 @@ from planlake.operators.updates import (
     updates_of,
 )
 from planlake.sources.batches import BatchLog
+from planlake.sources.merged import Split
 from planlake.sources.warehouse import Warehouse
 from planlake.streaming.deduplication import new_rows
 from planlake.streaming.job import StreamJob, UpsertJob
@@ -34,6 +35,10 @@ class HourlyPlanWindows(UpsertJob):
     """
 
     name = "hourly_plan_windows"
+    keys = ("window_start", "plan")
+
+    def split(self) -> Split:
+        return Split("window_date", utc_date("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = timed_records(stream).select(
@@ -58,6 +63,7 @@ class CurrentUpsert(UpsertJob):
     """Keeps each subscription's last update. An older one that arrives later changes nothing."""
 
     name = "live_current_state"
+    keys = ("uid",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         states = updates_of(stream).withColumns({"sla": plan_sla(), "updated_at": updated_at()})
@@ -93,6 +99,7 @@ class UpdateBursts(UpsertJob):
     """
 
     name = "update_bursts"
+    keys = ("uid",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         blocked = has_status(BLOCKED).alias("blocked")

@@ -85,6 +85,11 @@ def land(landing: LandingZone, path: str, *lines: str | dict) -> None:
     file.write_text("".join(f"{text}\n" for text in texts), "utf-8")
 
 
+def landed_files(landing: LandingZone) -> list[Path]:
+    """The visible files of all hour folders."""
+    return sorted(local_path(landing.folder).glob("[0-9]*/*/*/*/[!_.]*"))
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The same folder as a new process would see it, with nothing in its catalog."""
     return Warehouse(warehouse.spark, f"reopened_{uuid.uuid4().hex}", warehouse.folder.uri)

@@ -138,15 +138,28 @@ def test_a_flood_of_copies_is_combined_before_it_reaches_the_state(spark, wareho
     assert job.alerts.read().count() == 1
 
 
-def test_the_exact_pass_gets_one_copy_of_a_flood_from_each_input_task(spark, warehouse):
+def test_the_only_state_gets_one_copy_of_a_flood_from_each_input_task(spark, warehouse):
     copies = frame(spark, "topic_messages", [(0, 7, at(), b'{"id": 1}')] * 4_000)
     feed = TableFeed(copies.repartition(4), F.lit(0))
     feed.deliver(0)
     job = ingest.DistinctRecords(warehouse)
     query = job.start(feed.stream)
     query.awaitTermination()
-    exact, salted = query.lastProgress.stateOperators
-    assert (salted.numRowsUpdated, exact.numRowsUpdated, job.records.read().count()) == (4, 1, 1)
+    (state,) = query.lastProgress.stateOperators
+    n_arrived = state.numRowsUpdated + state.customMetrics["numDroppedDuplicateRows"]
+    assert (n_arrived, state.numRowsUpdated, job.records.read().count()) == (4, 1, 1)
+
+
+def test_a_late_half_replaces_the_stored_outcome_and_an_old_batch_changes_nothing(spark, warehouse):
+    responses = frame(spark, "api_responses", [(1, at())])
+    profiles = frame(spark, "user_profiles", [(1, at())])
+    batches = [halves_of(responses, profiles.limit(0)), halves_of(responses.limit(0), profiles)]
+    job, seen = ResponseProfileMatch(warehouse), []
+    for batch_id in (0, 1, 0):
+        job.store(job.prepare(batches[batch_id]), batch_id)
+        files = spark.table(warehouse.full_name(job.name)).inputFiles()
+        seen += rows_of(spark.read.parquet(*files).select("outcome"))
+    assert seen == [("no_profile",), ("paired",), ("paired",)]
 
 
 def test_an_hour_is_published_once_its_wait_is_over_and_never_again(spark, warehouse):
