@@ -10,6 +10,37 @@ from planlake.schema import RECORD_FIELDS
 DAMAGED_TEXT = "_damaged_text"
 PARSER_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": DAMAGED_TEXT}
 
+_QUOTED_VALUES = r"""
+transform(
+    array(regexp_extract_all(
+        substr($text, instr($text, '{')), r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{},:]++|.', 0
+    )),
+    tokens -> aggregate(
+        sequence(0, size(tokens) - 1),
+        named_struct('depth', 0, 'cuts', array(0)),
+        (seen, n) -> if(n > 0 AND seen.depth = 0, seen, named_struct(
+            'depth', seen.depth + int(tokens[n] IN ('{', '[')) - int(tokens[n] IN ('}', ']')),
+            'cuts', if(
+                seen.depth = 1 AND tokens[n] IN (':', ',', '}'), seen.cuts || array(n), seen.cuts
+            )
+        )),
+        seen -> '{' || array_join(transform(slice(seen.cuts, 2, size(seen.cuts)), (cut, n) ->
+            transform(
+                array(btrim(
+                    array_join(slice(tokens, seen.cuts[n] + 2, cut - seen.cuts[n] - 1), ''),
+                    ' \t\r\n'
+                )),
+                part -> if(
+                    n % 2 = 0 OR part RLIKE '^(?:["\']|null$|0$|-?[1-9][0-9]*$)',
+                    part,
+                    btrim(to_json(array(part)), '[]')
+                )
+            )[0] || tokens[cut]
+        ), '')
+    )
+)[0]
+"""
+
 
 def is_json_object(text: Column | str) -> Column:
     """Whether a text is one complete JSON object, whatever its fields hold."""
@@ -26,6 +57,20 @@ def was_json_object(damaged_text: Column) -> Column:
     return damaged_text.isNull() | is_json_object(damaged_text)
 
 
+def may_be_respelt(text: Column | str) -> Column:
+    """Whether a JSON text seems to hold a fraction, an exponent, -0, an object or an array."""
+    return F.regexp_like(text, F.lit(r'"\s*+:\s*+(?:[\[{]|-0|-?[0-9]++[.eE])'))
+
+
+def with_values_quoted(text: str) -> Column:
+    """The first object in a column of valid JSON, with the values that it may respell as strings.
+
+    ``from_json`` would spell such values its own way, ``12.5`` for ``12.50``. In quotes, their
+    text survives. The object is cut at its own commas and colons, counting brackets on the way.
+    """
+    return F.expr(_QUOTED_VALUES.replace("$text", text))
+
+
 def json_type(value: Column | str) -> Column:
     """JSON's own name for the type of a variant value."""
     sql_type = F.schema_of_variant(value)

@@ -1,13 +1,19 @@
 """Decoding records from JSON text that is held in a column.
 
-The rules are those of :meth:`planlake.sources.landing.LandingZone.read`, except that a number,
-object or array in a text field is kept in compact form (``12.5`` for ``12.50``).
+The rules are those of :meth:`planlake.sources.landing.LandingZone.read`.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions.json import DAMAGED_TEXT, PARSER_OPTIONS, was_json_object
+from planlake.functions.json import (
+    DAMAGED_TEXT,
+    PARSER_OPTIONS,
+    is_json_object,
+    may_be_respelt,
+    was_json_object,
+    with_values_quoted,
+)
 from planlake.functions.text import is_blank, is_filled, utf8_text
 from planlake.schema import RECORD_FIELDS, SERVICE_FIELDS, record_schema
 from planlake.sources.landing import is_hidden
@@ -21,8 +27,11 @@ def with_record(
     """Add ``readable`` and the record fields of a JSON text, all null where it is no object."""
     schema = record_schema(fields).add(DAMAGED_TEXT, "string")
     record, readable = F.col("record"), F.col("readable")
+    is_delicate = may_be_respelt(record) & is_json_object(record)
+    exact = F.when(is_delicate, with_values_quoted("record")).otherwise(record)
     return (
-        rows.withColumn("record", _computed_once(F.from_json(text, schema, PARSER_OPTIONS)))
+        rows.withColumn("record", F.col(text) if isinstance(text, str) else text)
+        .withColumn("record", _computed_once(F.from_json(exact, schema, PARSER_OPTIONS)))
         .withColumn("readable", record.isNotNull() & was_json_object(record[DAMAGED_TEXT]))
         .withColumns({name.lower(): F.when(readable, record[name]) for name in fields})
         .drop("record")
@@ -60,10 +69,11 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         .when(elements.isNotNull() & starts_with_object, DECODED)
         .otherwise("unreadable")
     )
+    first = F.when(may_be_respelt("body"), with_values_quoted("body")).otherwise(F.get(elements, 0))
     return (
         responses.withColumn("elements", _computed_once(F.from_json("body", "array<string>")))
         .withColumn("outcome", outcome)
-        .withColumn("first_object", F.when(F.col("outcome") == DECODED, F.get(elements, 0)))
+        .withColumn("first_object", F.when(F.col("outcome") == DECODED, first))
         .drop("body", "elements")
     )
 

@@ -1,17 +1,17 @@
 """Reading, writing and compacting landing folders. The broken lines are made up for the tests."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import functions as F
 
 from planlake.maintenance.landing import compact, folder_sizes
 from planlake.maintenance.queries import landing_compaction
-from planlake.operators.decoding import with_record
+from planlake.operators.decoding import decode_responses, topic_records, with_record
 from planlake.schema import RECORD_COLUMNS
 from planlake.sources.landing import LandingZone, MissingHourError
 from planlake.sources.storage import Folder
-from tests.building import frame, land, local_path
+from tests.building import at, frame, land, landed_files, local_path
 from tests.comparing import input_rows, rows_of
 from tests.failing import Crash, crash_on
 
@@ -57,6 +57,24 @@ def test_fields_are_read_by_the_declared_schema(read_lines):
     assert filled_fields(read_lines(list(cases))) == expected
 
 
+def test_other_values_in_a_text_field_keep_their_spelling_from_every_source(spark, landing):
+    values = ["12.50", "1e3", "0.12345678901234567890123", "1e999", "-0", "-7", "[]", "false"]
+    values.append('{ "a" : [1.0, "]},\\"\\u00e9"] }')
+    layout = '{"x":[1.0,{}], "id" : %d,"plan": %s ,"uid":":1.5"}'
+    texts = [layout % numbered for numbered in enumerate(values)]
+    responses = [(0, at(), 200, f"[\n{text},{{}}]") for text in texts]
+    land(landing, f"{HOUR}/a.json", *texts)
+    sources = [
+        landing.read(),
+        with_record(frame(spark, "text string", [(text,) for text in texts]), "text"),
+        topic_records(frame(spark, "topic_messages", [(0, 0, at(), t.encode()) for t in texts])),
+        decode_responses(frame(spark, "api_responses", responses)),
+    ]
+    for records in sources:
+        found = rows_of(records.select("id", "plan", "uid"))
+        assert found == [(n, value, ":1.5") for n, value in enumerate(values)]
+
+
 def test_a_line_cut_off_anywhere_is_one_all_null_record(read_lines):
     line = '{"id": "3", "plan": "Gold", "address": {"x": [1, "a"]}, "status": true, "uid": 12}'
     cuts = [line[:length] for length in range(1, len(line))]
@@ -71,7 +89,7 @@ def test_blank_lines_hidden_files_and_other_hours_give_no_records(landing):
     land(landing, "2024/05/01/11/a.json", {"id": 4})
     assert rows_of(landing.read([HOUR]).select("id", "hour_folder")) == [(1, HOUR)] * 2
     assert set(rows_of(landing.read_lines([HOUR]).select("file_name"))) == {("a.json",)}
-    assert landing.files() == [f"{HOUR}/a.json", "2024/05/01/11/a.json"]
+    assert rows_of(landing.describe_files().select("hour_folder")) == [(HOUR,), ("2024/05/01/11",)]
 
 
 def test_a_missing_hour_is_an_error(landing):
@@ -82,7 +100,7 @@ def test_a_missing_hour_is_an_error(landing):
 def test_a_root_may_hold_spaces_and_wildcard_characters(spark, tmp_path):
     landing = LandingZone(spark, str(tmp_path / "my [landing] zone*"))
     lines = frame(spark, "hour_folder string, line_text string", [(HOUR, '{"id": 1}')])
-    landing.write_lines(lines, F.lit("feed"))
+    landing.write_lines(lines, "feed")
     assert rows_of(landing.read().select("id", "hour_folder")) == [(1, HOUR)]
 
 
@@ -90,13 +108,34 @@ def test_an_interrupted_delivery_is_finished_and_never_doubled(spark, landing):
     rows = [(f"2024/05/01/{hour:02}", f"line {hour}") for hour in range(4)]
     lines = frame(spark, "hour_folder string, line_text string", rows)
     with crash_on(Folder, "_rename", call=3), pytest.raises(Crash):
-        landing.write_lines(lines, F.lit("feed"), delivery="first")
-    assert 0 < len(landing.files()) < 4
+        landing.write_lines(lines, delivery="first")
+    assert 0 < len(landed_files(landing)) < 4
     for _ in range(2):
-        landing.write_lines(lines, F.lit("feed"), delivery="first")
+        landing.write_lines(lines, delivery="first")
         assert rows_of(landing.read_lines().select("hour_folder", "line_text")) == rows
 
 
+def test_hours_are_moved_whole_and_those_that_exist_are_written_in_place(spark, landing):
+    rows = [(f"2024/05/01/1{n % 2}", f"\ufeffline {n % 5}") for n in range(40)]
+    lines = frame(spark, "hour_folder string, line_text string", rows).repartition(4)
+    with patch.object(landing.folder, "_rename", wraps=landing.folder._rename) as rename:
+        for delivery in ("first", "second", "second"):
+            landing.write_lines(lines, delivery)
+    assert rename.call_count == 2 and len(landed_files(landing)) > 8
+    assert rows_of(landing.read_lines().select(lines.columns)) == sorted(rows * 2)
+
+
+def test_compaction_keeps_a_byte_order_mark_at_the_start_of_a_file(spark, landing):
+    land(landing, f"{HOUR}/a.json", "\ufeffabc", "abc")
+    land(landing, f"{HOUR}/b.json", "x\r", "y\r", "z\r")
+    land(landing, "2024/05/01/11/a.json", "\ufeff")
+    target = LandingZone.scratch(spark)
+    compact(landing, target)
+    stored = [sorted(file.read_text("utf-8").splitlines()) for file in landed_files(target)]
+    assert stored == [["abc", "x", "y", "z", "\ufeffabc"], ["\ufeff"]]
+    assert rows_of(folder_sizes(target).select("n_bytes")) == [(3,), (12,)]
+
+
 def test_compaction_keeps_lines_splits_a_busy_hour_and_leaves_the_source(spark, landing):
     for number in range(20):
         land(landing, f"{HOUR}/{number}.json", *["same line"] * 10, f" ã {number}\t", "")
