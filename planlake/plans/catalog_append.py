@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from planlake.functions.values import checked_int32
 from planlake.operators.zones import STATE_GOLD_SCHEMA, plan_counts
 from planlake.schema import RECORD_COLUMNS, record_schema
-from planlake.session import small_table
+from planlake.session import cached, small_table
 from planlake.sources.batches import BatchLog
 from planlake.sources.landing import LandingZone
 from planlake.sources.warehouse import Table, Warehouse
@@ -54,10 +54,10 @@ def append_hours(
     """Append some hours, by default all. An hour that is loaded again is appended again."""
     hours = landing.hours() if hours is None else sorted(set(hours))
     raw, plans = raw_table(warehouse), plans_table(warehouse)
-    # The files are listed once, here, so both tables take the same ones even if more arrive.
-    records = landing.read(hours)
-    raw.append(records.select(*RECORD_COLUMNS))
-    plans.append(state_counts(records, "hour_folder").drop("hour_folder"))
+    # The files are listed and parsed once, so both tables take the same ones even if more arrive.
+    with cached(landing.read(hours)) as records:
+        raw.append(records.select(*RECORD_COLUMNS))
+        plans.append(state_counts(records, "hour_folder").drop("hour_folder"))
     return _report(hours, raw)
 
 

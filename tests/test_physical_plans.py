@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planlake.maintenance.landing import Validation
 from planlake.operators.decoding import landing_records
 from planlake.operators.sequences import with_previous
 from planlake.operators.similarity import similar_texts
 from planlake.operators.zones import plan_counts
+from planlake.plans.catalog_append import append_hours
 from planlake.registry import all_queries
 from planlake.session import materialize
 from planlake.sources.batches import BatchLog
@@ -17,6 +19,7 @@ from planlake.sources.dataset import read_events, read_table
 from planlake.state.history import history_of
 from tests.building import land
 from tests.comparing import plan_of
+from tests.watching import fed_by, written_plans
 
 SEQUENCE_COLUMNS = {"uid", "updatedat", "message_id"}
 
@@ -81,6 +84,16 @@ def test_conditions_on_fields_do_not_parse_a_line_again(spark, small_data):
     assert plan.count("from_json(StructField(address") == 1
 
 
+def test_jobs_with_two_outputs_parse_their_input_once(spark, warehouse, landing, small_data):
+    land(landing, "2024/05/01/10/a.json", {"plan": "Gold"})
+    with written_plans() as plans:
+        append_hours(landing, warehouse)
+        Validation(warehouse).run(read_table(spark, small_data, "landing_lines"))
+    raw, counts, *validated = plans[None]
+    assert [fed_by(plan, "InMemoryRelation") for plan in (raw, counts)] == [["Scan"]] * 2
+    assert [fed_by(plan, "InMemoryRelation") for plan in validated] == [["Generate"]] * 2
+
+
 def test_rows_without_a_subscription_are_dropped_by_the_scan(spark, small_data):
     plan = plan_of(all_queries()["age_gender_profile"](spark, small_data))
     assert re.search(r"PushedFilters: \[.*IsNotNull\(uid\)", plan)
