@@ -2,20 +2,24 @@
 
 import uuid
 from argparse import ArgumentParser, Namespace
+from datetime import datetime
 
 from planlake.cli import common
 from planlake.cli.common import Command, hours_of, landing_of, print_json, warehouse_of
 from planlake.operators.decoding import landing_records
 from planlake.plans.catalog_append import ResumableAppend, append_hours
 from planlake.plans.medallion import Medallion
+from planlake.plans.platform import run_platform
 from planlake.plans.publishing import publish_responses, replay_archive
 from planlake.plans.retry import MAX_RETRIES, RETRY_PAUSE_SECONDS, with_retries
-from planlake.session import temporary_scratch
+from planlake.plans.star import ReportingStar
+from planlake.reports.billing import BillingLedger
 from planlake.sources.topic import FolderTopic, KafkaTopic, Topic
 from planlake.state.current import CurrentTable
 from planlake.state.history import HistoryTable
 from planlake.streaming import ingest, updates
 from planlake.streaming.closed_hours import ClosedHourGold
+from planlake.subscribers.export import SMALLEST_GROUP, SubscriberExport
 
 _UPDATE_VIEWS = {
     "current": updates.CurrentUpsert,
@@ -76,6 +80,58 @@ def _publish_options(parser: ArgumentParser) -> None:
     common.add_uri(parser, "--profiles", "the user_profiles table")
 
 
+def _platform(options: Namespace) -> None:
+    """Publish, land and load responses below a new folder, and check that both jobs agree."""
+    responses = common.read_input("api_responses", options.responses)
+    profiles = common.read_input("user_profiles", options.profiles)
+    print_json(run_platform(responses, profiles, warehouse_of(options), options.run_time))
+
+
+def _platform_options(parser: ArgumentParser) -> None:
+    common.add_time(parser, "--run-time", "the time with which the zones are stamped")
+
+
+def _load_star(options: Namespace) -> None:
+    """Add the archived or landed records that it lacks to the star schema."""
+    star = ReportingStar(warehouse_of(options))
+    if options.archive:
+        n_facts = star.load(common.archive_of(options), "archive", "message_id")
+    else:
+        listing = common.read_input("landing_lines", options.listing)
+        n_facts = star.load(landing_records(listing), "landing", "line_id")
+    star.validate()
+    print_json({"new_facts": n_facts})
+
+
+def _star_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--archive", metavar="URI", help="the subscription_events table")
+    source.add_argument("--listing", metavar="URI", help="the landing_lines table")
+
+
+def _bill(options: Namespace) -> None:
+    """Write the charges of one month, or of all months of the archive, to the billing ledger."""
+    ledger = BillingLedger(warehouse_of(options))
+    ledger.bill(common.archive_of(options), options.month)
+    print_json(ledger.table.current().summary())
+
+
+def _bill_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--month", type=lambda text: datetime.strptime(text, "%Y-%m").date(), metavar="yyyy-MM"
+    )
+
+
+def _export(options: Namespace) -> None:
+    """Store the subscriptions without identifiers or rare traits, for outside analysts."""
+    print_json(SubscriberExport(warehouse_of(options)).run(common.archive_of(options), options.k))
+
+
+def _export_options(parser: ArgumentParser) -> None:
+    meaning = "fewest rows that may share their traits (default: %(default)s)"
+    parser.add_argument("--k", type=int, default=SMALLEST_GROUP, help=meaning)
+
+
 def _replay(options: Namespace) -> None:
     """Send every archived message again, to fill a topic for a new consumer."""
     replay_archive(common.archive_of(options), _topic_of(options))
@@ -93,9 +149,8 @@ def _merge_state(options: Namespace) -> None:
     """Merge new and late landing records into the tables that build-state made."""
     warehouse = warehouse_of(options)
     listing = common.read_input("landing_lines", options.listing)
-    with temporary_scratch(warehouse.spark):
-        for table in (CurrentTable(warehouse), HistoryTable(warehouse)):
-            table.merge(landing_records(listing, table.FIELDS))
+    for table in (CurrentTable(warehouse), HistoryTable(warehouse)):
+        table.merge(landing_records(listing, table.FIELDS))
 
 
 def _stream_files(options: Namespace) -> None:
@@ -153,13 +208,18 @@ def _topic_of(options: Namespace) -> Topic:
 
 
 _HOURLY_LOAD = (common.hour_options, common.warehouse_options)
+_FROM_ARCHIVE = (common.archive_options, common.warehouse_options)
 
 COMMANDS = (
     Command("medallion", _medallion, [*_HOURLY_LOAD, _retry_options]),
     Command("append", _append, [*_HOURLY_LOAD, _append_options]),
     Command("publish", _publish, [_publish_options, _topic_options]),
     Command("replay", _replay, [common.archive_options, _topic_options]),
-    Command("build-state", _build_state, [common.archive_options, common.warehouse_options]),
+    Command("platform", _platform, [_publish_options, common.warehouse_options, _platform_options]),
+    Command("load-star", _load_star, [_star_options, common.warehouse_options]),
+    Command("bill", _bill, [*_FROM_ARCHIVE, _bill_options]),
+    Command("export", _export, [*_FROM_ARCHIVE, _export_options]),
+    Command("build-state", _build_state, _FROM_ARCHIVE),
     Command("merge-state", _merge_state, [common.listing_options, common.warehouse_options]),
     Command("stream-files", _stream_files, [common.landing_options, _stream_options]),
     Command("stream-topic", _stream_topic, [_stream_topic_options, _stream_options]),

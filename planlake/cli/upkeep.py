@@ -12,6 +12,7 @@ from planlake.maintenance.raw import (
     without_copies,
     without_expired_people,
 )
+from planlake.plans.medallion import Medallion
 from planlake.session import temporary_scratch
 from planlake.sources.landing import LandingZone
 from planlake.sources.versioned import DATA_RETENTION, HISTORY_RETENTION
@@ -20,8 +21,7 @@ from planlake.sources.versioned import DATA_RETENTION, HISTORY_RETENTION
 def _compact(options: Namespace) -> None:
     """Copy landing hours into few large files under another root."""
     source = landing_of(options)
-    with temporary_scratch(source.spark):
-        compact(source, LandingZone(source.spark, options.target), hours_of(options))
+    compact(source, LandingZone(source.spark, options.target), hours_of(options))
 
 
 def _validate(options: Namespace) -> None:
@@ -34,8 +34,7 @@ def _backfill(options: Namespace) -> None:
     """Append the landing records that no scheduled run saw and no earlier backfill took."""
     listing = common.read_input("landing_lines", options.listing)
     job_runs = common.read_input("job_runs", options.runs)
-    with temporary_scratch(listing.sparkSession):
-        table = backfill(listing, job_runs, warehouse_of(options))
+    table = backfill(listing, job_runs, warehouse_of(options))
     print_json({"table": table.name, "n_rows": table.read().count()})
 
 
@@ -56,6 +55,17 @@ def _expire_options(parser: ArgumentParser) -> None:
     _add_days(parser, "--history-days", HISTORY_RETENTION, "a version stays listed")
 
 
+def _restore(options: Namespace) -> None:
+    """Make an earlier version of bronze, silver and PLANS current again."""
+    commits = Medallion(warehouse_of(options)).restore(options.version, options.run_time)
+    print_json({zone: commit.summary() for zone, commit in commits.items()})
+
+
+def _restore_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--version", type=int, required=True, help="as 'history plans' lists it")
+    common.add_time(parser, "--run-time", "the time of the restore")
+
+
 def _deduplicate(options: Namespace) -> None:
     """Write a copy of the archive that holds each record once."""
     without_copies(common.archive_of(options)).write.parquet(options.target)
@@ -89,6 +99,7 @@ COMMANDS = (
     Command("validate", _validate, _FROM_LISTING),
     Command("backfill", _backfill, [*_FROM_LISTING, _backfill_options]),
     Command("expire", _expire, [common.table_options, _expire_options]),
+    Command("restore", _restore, [common.warehouse_options, _restore_options]),
     Command("deduplicate", _deduplicate, [common.archive_options, _target_options]),
     Command("purge", _purge, [common.archive_options, _target_options, _purge_options]),
 )

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from planlake.functions.times import LANDING_ZONE, instant
+from planlake.functions.times import LANDING_ZONE, as_utc, instant
 from planlake.operators.zones import GOLD_SCHEMA, to_bronze, to_gold, to_silver
 from planlake.sources.history import Commit
 from planlake.sources.landing import HOUR_OFFSETS, LandingZone, hour_of
@@ -42,6 +42,7 @@ class Medallion:
         self.silver = VersionedTable(warehouse, "silver")
         self.gold = PublishedTable(warehouse, "PLANS", partition_by=["DATE"])
         self.gold.create_if_absent(GOLD_SCHEMA)
+        self.zones = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
         self._on_stored = on_stored
 
     def run(
@@ -56,6 +57,12 @@ class Medallion:
         Attempts that share a ``run_id`` are one run: a zone that an earlier attempt stored is
         not built again.
         """
+        return self.load(landing.read(hours), run_time, run_id)
+
+    def load(
+        self, records: DataFrame, run_time: datetime, run_id: str | None = None
+    ) -> MedallionReport:
+        """Like :meth:`run`, from records of any source."""
         run_id = run_id or uuid.uuid4().hex
         log.info("Starting run %s", run_id)
         stamp = instant(run_time)
@@ -68,12 +75,27 @@ class Medallion:
             if self._on_stored:
                 self._on_stored(zone)
 
-        store("bronze", self.bronze, to_bronze(landing.read(hours), stamp))
+        store("bronze", self.bronze, to_bronze(records, stamp))
         store("silver", self.silver, to_silver(self.bronze.read(), stamp))
         store("gold", self.gold, to_gold(self.silver.read(), stamp))
         self.gold.expire(now=run_time)
         return MedallionReport(run_id, row_counts, self.silver.commits(), self.gold.commits())
 
+    def restore(self, version: int, run_time: datetime) -> dict[str, Commit]:
+        """Undo later overwrites: enter an earlier version of all zones again, copying no row.
+
+        ``version`` is gold's; the other zones go back to what the same run stored, whose number
+        differs once a run has been abandoned halfway. If any zone has lost that data, none is
+        changed. Repeating a restore with the same time finishes it and adds nothing more.
+        """
+        run_id = self.gold.readable(version).batch
+        earlier = {}
+        for zone, table in self.zones.items():
+            of_run = table.commit_of(run_id)
+            earlier[zone] = table.readable(of_run.version if of_run else version).version
+        batch = f"restore {version} at {as_utc(run_time).isoformat()}"
+        return {zone: self.zones[zone].restore(earlier[zone], run_time, batch) for zone in earlier}
+
     def run_hour(
         self,
         landing: LandingZone,

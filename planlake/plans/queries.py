@@ -8,18 +8,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.functions.times import HOUR, from_micros, instant
+from planlake.functions.times import DAY, HOUR, from_micros, instant
 from planlake.operators.decoding import decode_responses, landing_records, with_record
 from planlake.operators.zones import lower_case_names, plan_counts, to_bronze, to_silver
-from planlake.plans import catalog_append, publishing, silver
+from planlake.plans import catalog_append, cutover, platform, publishing, silver
 from planlake.plans.gold import DailyGold, RestatedGold, RunningTotals
 from planlake.plans.medallion import Medallion
 from planlake.plans.retry import with_retries
+from planlake.plans.star import ReportingStar
 from planlake.schema import RECORD_COLUMNS, SERVICE_FIELDS
-from planlake.session import scratch_path
+from planlake.session import materialize, scratch_path
 from planlake.sources.dataset import read_events, read_table, restore_landing
 from planlake.sources.landing import MissingHourError
-from planlake.sources.published import PublishedTable
+from planlake.sources.published import ReshapableTable
 from planlake.sources.topic import FolderTopic, from_messages
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
@@ -89,6 +90,41 @@ def medallion_restart(
     return seen[0].union(_zone_sizes(Medallion(warehouse), "restarted"))
 
 
+def medallion_rollback(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Undo a mistaken overwrite of all zones, and count each version's records per plan.
+
+    The archive is loaded two days before the mistake and restored the day after it. The restored
+    version is read a week later still, once retention has dropped the two before it.
+    """
+    job = Medallion(Warehouse.scratch(spark))
+    job.load(read_events(spark, data_dir), run_time - 2 * DAY)
+    job.load(landing_records(read_table(spark, data_dir, "landing_lines")), run_time)
+    job.restore(0, run_time + DAY)
+    earlier = materialize(_records_per_plan(job, 0).union(_records_per_plan(job, 1)))
+    for table in job.zones.values():
+        table.expire(now=run_time + 8 * DAY)
+    return earlier.union(_records_per_plan(job))
+
+
+def service_to_gold(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Carry the service's responses through every stage, and set both jobs' counts side by side."""
+    warehouse = Warehouse.scratch(spark)
+    inputs = (read_table(spark, data_dir, name) for name in ("api_responses", "user_profiles"))
+    platform.run_platform(*inputs, warehouse, run_time)
+    return platform.both_totals(warehouse)
+
+
+def reporting_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive and then the landing records into a star schema, and join it up again."""
+    star = ReportingStar(Warehouse.scratch(spark))
+    star.load(read_events(spark, data_dir), "archive", "message_id")
+    star.load(landing_records(read_table(spark, data_dir, "landing_lines")), "landing", "line_id")
+    star.validate()
+    return star.read()
+
+
 def catalog_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every landing hour to the raw table, and return each hour's stored counts."""
     warehouse = Warehouse.scratch(spark)
@@ -170,12 +206,17 @@ def gold_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_schema_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen a gold table by gender and state, replacing its rows and schema under one name."""
     warehouse, events = Warehouse.scratch(spark), read_events(spark, data_dir)
-    table = PublishedTable(warehouse, "plans")
+    table = ReshapableTable(warehouse, "plans")
     table.overwrite(plan_counts(events))
     table.overwrite(plan_counts(events, "gender", "state_uf"))
     return warehouse.read("plans")
 
 
+def gold_schema_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change gold's columns and partitioning despite two failures, and show what readers saw."""
+    return cutover.rehearse_cutover(read_events(spark, data_dir), Warehouse.scratch(spark))
+
+
 def gold_daily_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store plan counts for every day, then reload the latest day without touching another."""
     gold, events = DailyGold(Warehouse.scratch(spark)), read_events(spark, data_dir)
@@ -232,6 +273,26 @@ def message_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumed.select("message_id", "message", *RECORD_COLUMNS)
 
 
+def _records_per_plan(job: Medallion, version: int | None = None) -> DataFrame:
+    """Count a version of each zone, by default the current one; gold holds the counts already."""
+
+    def counted(zone: str, table: VersionedTable) -> DataFrame:
+        commit, rows = table.readable(version), table.read(version)
+        if zone == "gold":
+            counts = rows.select("PLAN", "USER_AMOUNT")
+        else:
+            counts = rows.groupBy("plan" if zone == "bronze" else "SUBSCRIPTION_PLAN").count()
+        return counts.toDF("plan", "n_records").select(
+            F.lit(zone).alias("zone"),
+            F.lit(commit.version).cast("bigint").alias("version"),
+            F.lit(commit.operation).alias("operation"),
+            instant(commit.committed_at).alias("committed_at"),
+            "*",
+        )
+
+    return reduce(DataFrame.union, (counted(*entry) for entry in job.zones.items()))
+
+
 def _zone_sizes(zones: Medallion, moment: str) -> DataFrame:
     """Count the versions that are current now; later overwrites do not change the answer."""
     with_plan = {

@@ -42,7 +42,10 @@ def sql_definition(query: Query) -> str | None:
     """One DuckDB statement over views of the input tables, or ``None`` if the query has none."""
     package = query.__module__.rpartition(".")[0]
     definition = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not definition.is_file():
-        return None
+    return with_shared_relations(definition.read_text("utf-8")) if definition.is_file() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """Put the relations that all definitions may use in front of a DuckDB statement."""
     shared = resources.files("planlake") / "shared_relations.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{definition.read_text('utf-8')})"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement})"

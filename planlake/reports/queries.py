@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from planlake.reports import audience, lifecycle, projection, revenue, switching
+from planlake.reports.billing import BillingLedger
 from planlake.sources.dataset import read_events
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse
@@ -37,6 +38,13 @@ def monthly_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_movements(read_events(spark, data_dir))
 
 
+def monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what each subscription owes per month for the time that it was active on each plan."""
+    ledger = BillingLedger(Warehouse.scratch(spark))
+    ledger.bill(read_events(spark, data_dir))
+    return ledger.table.read()
+
+
 def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves between plans, telling upgrades from downgrades."""
     return switching.migrations(read_events(spark, data_dir))

@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from planlake.session import result_only
 from planlake.sources.dataset import read_events
+from planlake.sources.warehouse import Warehouse
 from planlake.subscribers import addresses, identity
+from planlake.subscribers.export import SubscriberExport
 
 
 def subscriber_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the subscriptions of one person, to count people rather than subscriptions."""
-    return identity.group_subscribers(read_events(spark, data_dir))
+    return result_only(spark, lambda: identity.group_subscribers(read_events(spark, data_dir)))
 
 
 def subscriber_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List pairs of subscriptions that may be one person whose name was typed differently."""
-    return identity.match_names(read_events(spark, data_dir))
+    return result_only(spark, lambda: identity.match_names(read_events(spark, data_dir)))
 
 
 def address_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +27,10 @@ def address_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every subscription's addresses into street, number, district, postcode and town."""
     return addresses.standard_addresses(read_events(spark, data_dir))
+
+
+def coarsened_subscriber_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export subscriptions without identifiers, hiding traits until ten rows or more share them."""
+    export = SubscriberExport(Warehouse.scratch(spark))
+    export.run(read_events(spark, data_dir))
+    return export.table.read()

@@ -11,7 +11,7 @@ import pytest
 from planlake.cli import COMMANDS, main
 from planlake.registry import all_queries, sql_definition
 from planlake.sources.dataset import TABLE_SCHEMAS
-from tests.building import arrow_table, at, event, land
+from tests.building import arrow_table, at, event, land, write_dataset
 from tests.comparing import assert_same, run_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -57,6 +57,8 @@ def test_a_medallion_run_and_the_life_of_its_versions(capsys, hour, database):
     assert "25.00" in printed(capsys, "show", "plans", "--version", "0", *database)
     assert "25.00" in printed(capsys, "show", "plans", "--as-of", "2024-05-01T13:50", *database)
     assert main(["show", "plans", "--as-of", "2024-05-01T13:49", *database]) == 1
+    restored = json.loads(printed(capsys, "restore", "--version", "1", *database))
+    assert restored["gold"]["operation"] == "restore"
     expired = json.loads(printed(capsys, "expire", "plans", "--now", "2024-05-20", *database))
     assert ["table_version=0-" in folder for folder in expired["leftovers"]] == [True]
     assert main(["show", "plans", "--version", "0", *database]) == 1
@@ -140,6 +142,25 @@ def test_an_archive_can_be_replayed_and_watched(capsys, tmp_path, database):
     printed(capsys, "replay", *archive, "--folder", str(tmp_path / "topic"))
     printed(capsys, "stream-updates", "alerts", *archive, *database)
     assert [pq.read_table(tmp_path / name).num_rows for name in ("topic", "lake/alerts")] == [1, 1]
+    printed(capsys, "stream-updates", "current", *archive, *database)
+    assert "Cancelled" in printed(capsys, "show", "live_current_state", *database)
+
+
+def test_the_jobs_over_the_archive_report_what_they_stored(capsys, tmp_path, database):
+    events = [event(n, f"u{n}", gender="MMF"[n]) for n in range(3)]
+    data_dir = write_dataset(tmp_path, subscription_events=events)
+    archive = [*input_option("--archive", data_dir), *database]
+    assert json.loads(printed(capsys, "bill", "--month", "2024-03", *archive))["n_rows"] == 3
+    exported = json.loads(printed(capsys, "export", "--k", "2", *archive))
+    assert exported == {"released": 2, "withheld": 1}
+    assert json.loads(printed(capsys, "load-star", *archive)) == {"new_facts": 3}
+
+
+def test_the_whole_platform_reports_every_stage_and_runs_once(capsys, small_data, database):
+    inputs = [*input_option("--responses", small_data), *input_option("--profiles", small_data)]
+    counts = json.loads(printed(capsys, "platform", *inputs, *database))["row_counts"]
+    assert counts["responses"] > counts["messages"] == counts["silver"] == counts["raw"] > 0
+    assert main(["platform", *inputs, *database]) == 1
 
 
 def test_the_readme_names_every_command_and_query():

@@ -8,16 +8,17 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from planlake.plans import catalog_append, queries
+from planlake.plans import catalog_append, platform, queries
 from planlake.plans.gold import DailyGold, RestatedGold, RunningTotals
 from planlake.plans.medallion import Medallion
 from planlake.plans.publishing import PublishReport, publish_responses
 from planlake.plans.retry import with_retries
+from planlake.reports.billing import BillingLedger
 from planlake.schema import RECORD_COLUMNS, RECORD_FIELDS
 from planlake.sources.landing import MissingHourError
 from planlake.sources.published import PublishedTable
 from planlake.sources.topic import FolderTopic
-from planlake.sources.versioned import VersionedTable
+from planlake.sources.versioned import VersionedTable, VersionUnavailableError
 from planlake.sources.warehouse import Table, Warehouse
 from tests.building import (
     at,
@@ -105,6 +106,45 @@ def test_a_restarted_run_builds_only_the_zones_it_lacks(warehouse, two_hours):
     assert amounts(later.read("PLANS")) == [(None, 0), ("Basic", 1), ("Gold", 3)]
 
 
+def test_a_restore_brings_back_one_run_of_all_zones_or_changes_none(warehouse, two_hours):
+    job = Medallion(warehouse)
+    with crash_on(VersionedTable, "overwrite", call=2), pytest.raises(Crash):
+        job.run(two_hours, at(days=0), [TEN])
+    job.run(two_hours, at(days=1), [NINE])
+    good = [rows_of(table.read()) for table in job.zones.values()]
+    job.run(two_hours, at(days=2), [TEN])
+
+    with crash_on(VersionedTable, "restore", call=3), pytest.raises(Crash):
+        job.restore(0, at(days=3))
+    job.restore(0, at(days=3))
+    job.silver.expire(now=at(days=10))
+    with pytest.raises(VersionUnavailableError):
+        job.restore(1, at(days=11))
+    assert [rows_of(table.read()) for table in job.zones.values()] == good
+    assert [table.current().version for table in job.zones.values()] == [3, 2, 2]
+    assert rows_of(warehouse.read("PLANS")) == good[2]
+
+
+def test_the_two_load_jobs_must_agree_on_every_plan(warehouse, two_hours):
+    Medallion(warehouse).run(two_hours, DURING_TEN)
+    catalog_append.append_hours(two_hours, warehouse, [NINE])
+    with pytest.raises(platform.TotalsDifferError):
+        platform.check_totals(warehouse)
+    catalog_append.append_hours(two_hours, warehouse, [TEN])
+    platform.check_totals(warehouse)
+
+
+def test_billing_a_month_again_replaces_it_even_by_nothing(spark, warehouse):
+    ledger, signup = BillingLedger(warehouse), event(1, "a")
+    ledger.bill(events_frame(spark, signup, event(2, "a", at(days=40))))
+    before = set(ledger.table.read().inputFiles())
+    cancelled = event(3, "a", at(days=31), status="Cancelled")
+    ledger.bill(events_frame(spark, signup, cancelled), date(2024, 2, 15))
+    charges = warehouse.read("billing_ledger")
+    assert rows_of(charges.select("month_start", "charge")) == [(date(2024, 1, 1), 6)]
+    assert set(charges.inputFiles()) < before
+
+
 def test_a_run_is_retried_at_most_three_times():
     attempts = []
 
