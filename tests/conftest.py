@@ -40,14 +40,20 @@ def spark(tmp_path_factory):
     )
 
 
+def sample_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")

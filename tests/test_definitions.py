@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from planlake.registry import all_queries, sql_definition
 from tests.comparing import assert_same, plan_of, run_sql
+from tests.watching import labelled_session, written_plans
 
 QUERIES = all_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
@@ -22,12 +23,13 @@ UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "Colle
 @dataclass(frozen=True)
 class Outcome:
     rows: pa.Table
-    plan: str
+    plans: list[str]
 
 
-def run_query(session: SparkSession, name: str, data_dir: str) -> Outcome:
-    result = QUERIES[name](session, data_dir)
-    return Outcome(plan=plan_of(result), rows=result.toArrow())
+def run_query(spark: SparkSession, name: str, data_dir: str, written: dict) -> Outcome:
+    label = f"{name} over {data_dir}"
+    result = QUERIES[name](labelled_session(spark, label), data_dir)
+    return Outcome(plans=[*written.pop(label, []), plan_of(result)], rows=result.toArrow())
 
 
 @pytest.fixture(scope="module")
@@ -40,17 +42,18 @@ def outcomes(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 
     def start(name: str, dataset: str) -> Future:
         pool = streams if name.startswith("stream_") else batches
-        return pool.submit(run_query, spark.newSession(), name, request.getfixturevalue(dataset))
+        return pool.submit(run_query, spark, name, request.getfixturevalue(dataset), written)
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["dataset"]) for item in selected]
-    yield {case: start(*case) for case in cases}
-    for pool in (batches, streams):
-        pool.shutdown(cancel_futures=True)
+    with written_plans() as written:
+        yield {case: start(*case) for case in cases}
+        for pool in (batches, streams):
+            pool.shutdown(cancel_futures=True)
 
 
-def assert_scalable(plan: str) -> None:
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+def assert_scalable(plans: list[str]) -> None:
+    assert not [operator for operator in UNWANTED_OPERATORS for plan in plans if operator in plan]
 
 
 @pytest.mark.parametrize("dataset", ["small_data", "awkward_data", "empty_data"])
@@ -59,7 +62,7 @@ def test_query_matches_its_definition(outcomes, request, name, dataset):
     expected = run_sql(sql_definition(QUERIES[name]), request.getfixturevalue(dataset))
     outcome = outcomes[name, dataset].result()
     assert_same(outcome.rows, expected)
-    assert_scalable(outcome.plan)
+    assert_scalable(outcome.plans)
 
 
 @pytest.mark.parametrize("dataset", ["empty_data"])
@@ -67,4 +70,4 @@ def test_query_matches_its_definition(outcomes, request, name, dataset):
 def test_empty_tables_give_an_empty_result(outcomes, name, dataset):
     outcome = outcomes[name, dataset].result()
     assert outcome.rows.num_rows == 0
-    assert_scalable(outcome.plan)
+    assert_scalable(outcome.plans)
