@@ -37,10 +37,12 @@ class Automaton:
         for step, column in enumerate(lanes):
             guessed[step] = state = self.transitions[state, column]
         states = guessed.T.ravel()[: len(data)]
-        for at in range(LANE_BYTES, len(data), LANE_BYTES):
-            while at < len(data) and states[at] != (due := self.transitions[states[at - 1], data[at]]):
+        for first in range(LANE_BYTES, len(data), LANE_BYTES):
+            for at in range(first, len(data)):
+                due = self.transitions[states[at - 1], data[at]]
+                if states[at] == due:
+                    break
                 states[at] = due
-                at += 1
         return states
 
     def longest_match(self, data: memoryview, start: int) -> tuple[int, int]:

@@ -130,7 +130,8 @@ def _with_overlap(
         return spark.sparkContext.broadcast(_WindowIndex(chosen.toArrow()))
 
     def search(index: Broadcast) -> Column:
-        return map_values(spark, text.cast("binary"), lambda raw: index.value.overlap(raw), _OVERLAP)
+        raw = text.cast("binary")
+        return map_values(spark, raw, lambda value: index.value.overlap(value), _OVERLAP)
 
     if n_shares == 1:
         return docs.withColumn(name, search(index_of(0)))

@@ -21,6 +21,7 @@ _BLOCKS = _RUNNING_TEXT | frozenset(
 )
 # These only arrange paragraphs, which really belong to the element around them.
 _ARRANGING = frozenset("blockquote dl figure header ol ul".split())
+_WHOLE_PAGE = frozenset({"", "html", "body"})
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 
@@ -223,13 +224,14 @@ class _Page:
 def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
     """A new element, with what its tag and attributes say about it."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    element = _Element(tag, parent, parent.block, content=parent.content, classes=values.get("class", ""))
+    element = _Element(tag, parent, parent.block, content=parent.content)
+    element.classes = values.get("class", "")
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
-    element.unseen = parent.unseen or tag in _UNSEEN or hidden and tag not in ("html", "body")
+    element.unseen = parent.unseen or tag in _UNSEEN or hidden and tag not in _WHOLE_PAGE
     element.linked = parent.linked or tag == "a" and "href" in values
 
     # Classes of the whole page, or of words within a sentence, say nothing about a block.
-    if tag not in ("html", "body") and (tag in _BLOCKS or parent.block.tag not in _RUNNING_TEXT):
+    if tag not in _WHOLE_PAGE and (tag in _BLOCKS or parent.block.tag not in _RUNNING_TEXT):
         labels = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         names = {tag, *map(str.lower, _NAME_WORD.findall(labels))}
         site_header = not parent.content and not names.isdisjoint(_HEADER_NAMES)
@@ -275,7 +277,7 @@ def _regions(page: _Page, runs: list[_Run]) -> tuple[list[_Element], ...]:
         if element.parent is densest.parent and element.classes == densest.classes != ""
     ]
     holds_title = page.around(titles)
-    outwards = [element for element in densest.outwards() if element.tag not in ("", "html", "body")]
+    outwards = [element for element in densest.outwards() if element.tag not in _WHOLE_PAGE]
     near = [element for element in outwards if element in holds_title]
     near += [element for element in reversed(outwards) if element.content]
     return core, [element for element in outwards if element.tag == "article"][:1], near[:1] + core

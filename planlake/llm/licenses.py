@@ -105,8 +105,8 @@ def with_licenses(
 
     Words ignore ASCII case and punctuation. Blocks overlap by half and are at least twice as long
     as any template, so a notice lies whole in one of them however its lines are wrapped. Each entry
-    has the ``label``, the ``template``, its best ``score``, the first word of each of the ``blocks``
-    that match, and the ``places`` where it stands word for word. Words count from 0. Entries are
+    has the ``label``, the ``template``, its best ``score``, the first word of each matching block
+    as ``blocks``, and the ``places`` where it stands word for word. Words count from 0. Entries are
     sorted by label and template, and a score on the threshold matches.
 
     A null or empty text has no entries. Long texts are scanned whole, repeated rows get the same
@@ -150,7 +150,7 @@ def _rarest_first(occurrences: DataFrame, vocabulary: Sequence[str]) -> dict[str
 
 
 def _blocks(occurrences: DataFrame, ranks: Mapping[str, int], step: int) -> DataFrame:
-    """Per document and block ``start``: its ``placed`` ranks, and the sorted set that it ``holds``."""
+    """Per document and block ``start``: its ``placed`` ranks, and the sorted set it ``holds``."""
     table = pa.table({"token": list(ranks), "rank": list(ranks.values())})
     ranked = occurrences.join(F.broadcast(occurrences.sparkSession.createDataFrame(table)), "token")
     latest = F.col("position") - F.col("position") % step

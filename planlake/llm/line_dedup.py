@@ -67,7 +67,7 @@ def _windows(lines: Column, width: int) -> Column:
 
     def window(numbers: list[Column]) -> Column:
         digest = F.unhex(F.md5(F.concat_ws("\n", *(lines[number] for number in numbers))))
-        return F.struct(digest.alias("digest"), numbers[0].alias("first"), numbers[-1].alias("last"))
+        return F.struct(*named({"digest": digest, "first": numbers[0], "last": numbers[-1]}))
 
     def over(worded: Column) -> Column:
         return F.transform(

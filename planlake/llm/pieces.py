@@ -47,7 +47,7 @@ def broadcast_model(spark: SparkSession, model_path: str | None) -> Broadcast:
 
 @dataclass(frozen=True)
 class PreTokens:
-    """A batch of texts, cut up: text ``i`` is ``distinct`` at ``codes[bounds[i]:bounds[i + 1]]``."""
+    """Texts cut into parts: text ``i`` is ``distinct`` at ``codes[bounds[i]:bounds[i + 1]]``."""
 
     distinct: list[str]
     codes: np.ndarray
@@ -92,7 +92,9 @@ class PieceModel:
         """A piece's id. A character that is no piece has those of its bytes, if the model does."""
         if piece in self._ids:
             return self._ids[piece]
-        return tuple(map(self._byte_ids.get, piece.encode())) if self._byte_ids else (self._unknown_id,)
+        if self._byte_ids:
+            return tuple(self._byte_ids[byte] for byte in piece.encode())
+        return (self._unknown_id,)
 
     def pre_tokenize(self, texts: pa.Array) -> PreTokens:
         """Normalise texts as the model asks, and cut them wherever no piece can lie across.

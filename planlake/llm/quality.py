@@ -103,7 +103,9 @@ def drop_low_quality(
     return docs.where(_assessment(text_or_empty(text_column), thresholds, stop_words)["kept"])
 
 
-def _assessment(text: Column, thresholds: Sequence[Threshold], stop_words: Collection[str]) -> Column:
+def _assessment(
+    text: Column, thresholds: Sequence[Threshold], stop_words: Collection[str]
+) -> Column:
     def judge(counted: Column) -> Column:
         measures = {name: counted[name] for pair in RATIOS.values() for name in pair}
         measures |= {name: share(counted[a], counted[b]) for name, (a, b) in RATIOS.items()}
@@ -164,9 +166,9 @@ def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose key another entry has too. Sorting entries must also sort their keys."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
-        )
+        def has_twin(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(entries), beside_an_equal)

@@ -110,7 +110,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     extracted = with_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    n_chars = F.length("text").cast("bigint")
+    return extracted.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ class SecretRule:
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]"""
 _KEY_LABEL = "[A-Z ]*PRIVATE KEY( BLOCK)?-----"
+_KEY_BODY = r"([\r\n]+[\w+/=]+)*"
 
 BASE_RULES = (
     SecretRule("assign", _ASSIGNMENT + "+", confirm=_ASSIGNMENT + "{12,}"),
@@ -44,7 +45,7 @@ BASE_RULES = (
 # The published formats of widely used credentials.
 DEFAULT_RULES = (
     *BASE_RULES,
-    SecretRule("private_key", rf"-----BEGIN{_KEY_LABEL}([\r\n]+[\w+/=]+)*(\s*-----END{_KEY_LABEL})?"),
+    SecretRule("private_key", rf"-----BEGIN{_KEY_LABEL}{_KEY_BODY}(\s*-----END{_KEY_LABEL})?"),
     SecretRule("github_token", r"(gh[opsur]|github_pat)_\w+", min_length=40),
     SecretRule("slack_token", "xox[abprs]-[A-Za-z0-9-]+", min_length=24),
     SecretRule("stripe_key", "[sr]k_live_[A-Za-z0-9]+", min_length=28),
@@ -98,7 +99,8 @@ class SecretScanner:
         places = np.array([offsets[owners], starts, ends])
         origins, starts, ends = places - continuations.searchsorted(places)
         spans: list[list] = [[] for _ in range(len(texts))]
-        for owner, number, start, end in zip(owners, rule_numbers, starts - origins, ends - origins):
+        located = zip(owners, rule_numbers, starts - origins, ends - origins)
+        for owner, number, start, end in located:
             spans[owner].append((self._rules[number].kind, int(start), int(end)))
         return spans
 

@@ -79,7 +79,9 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
 
-def _fingerprints(docs: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
+def _fingerprints(
+    docs: DataFrame, shingle_words: int, id_column: str, text_column: str
+) -> DataFrame:
     """One stored row per document, salted so that copies of one text spread over all tasks."""
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
@@ -102,6 +104,8 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     )
     components = connected_components(close_pairs(distinct.select("fingerprint"), max_distance))
     linked = components.toDF("fingerprint", "component").join(distinct.drop(SALT), "fingerprint")
-    led = with_group_values(materialize(linked), ["component"], ["fingerprint"], leader=F.min("first"))
+    led = with_group_values(
+        materialize(linked), keys=["component"], spread=["fingerprint"], leader=F.min("first")
+    )
     everyone = distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left")
     return everyone.withColumn("leader", F.coalesce("leader", "first"))

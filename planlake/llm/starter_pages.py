@@ -75,7 +75,8 @@ class _Layout:
             case "heading":
                 return self._kept("h2", self._phrase(1, 8)) + self._kept("p", self._phrase(3, 90))
             case "list":
-                return f"<ul>{''.join(self._kept('li', self._phrase(1, 70)) for _ in range(3))}</ul>"
+                items = (self._kept("li", self._phrase(1, 70)) for _ in range(3))
+                return f"<ul>{''.join(items)}</ul>"
             case "quote":
                 return f"<blockquote>{self._kept('p', self._phrase(5, 600))}</blockquote>"
             case "advert":
@@ -89,7 +90,8 @@ class _Layout:
             case "header":
                 return f"<div>{self._link(1, 3)}</div><div>{self._words(2, 8)}</div>"
             case "sidebar":
-                return f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}<p>{self._phrase(4, 20)}</p>"
+                heading, note = self._words(1, 3), self._phrase(4, 20)
+                return f"<h3>{heading}</h3>{self._links(2, 9)}<p>{note}</p>"
             case "comments":
                 comments = (
                     f"<div><div>{self._link(1, 2)}</div><p>{self._phrase(3, 50)}</p></div>"

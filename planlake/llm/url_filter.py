@@ -147,7 +147,8 @@ def with_url_verdicts(
 
     def by_rule(rule: UrlRule) -> Column:
         on_host = (host == rule.host) | host.endswith(f".{rule.host}")
-        return F.when(on_host & path.startswith(rule.path), decision(rule.name, F.lit(rule.verdict)))
+        fits = on_host & path.startswith(rule.path)
+        return F.when(fits, decision(rule.name, F.lit(rule.verdict)))
 
     in_turn = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     by_score = decision(None, F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW))

@@ -68,5 +68,5 @@ def test_no_shift_jumps_over_an_occurrence():
     for _ in range(200):
         patterns = {words(dice.randint(1, 10)) for _ in range(dice.randint(0, 6))}
         text = words(dice.randint(0, 60)) + sum(patterns, ())
-        places = [(at, p) for at in range(len(text)) for p in patterns if text[at : at + len(p)] == p]
+        places = [(n, p) for n in range(len(text)) for p in patterns if text[n : n + len(p)] == p]
         assert sorted(PatternSet(patterns).occurrences(text)) == sorted(places)

@@ -30,7 +30,8 @@ def test_the_same_article_is_found_in_layouts_that_the_tree_has_not_seen(spark,
         <section id="comments"><article><p>{COMMENT * 5}</p></article></section>
         <footer>Posted today.</footer></article><div><p>{COMMENT}</p></div></main>""",
         f"""<body class="has-sidebar"><div class="cookieBanner"><p>{COMMENT}</p></div>
-        <div class="content-sidebar-wrap"><div id="content">{ARTICLE}<div class="ad-slot">Buy now.</div>
+        <div class="content-sidebar-wrap"><div id="content">{ARTICLE}
+        <div class="ad-slot">Buy now.</div>
         <form><p>{COMMENT}</p><button>Send</button></form></div>
         <div class="sidebar"><p>{COMMENT}</p></div></div>""",
         f"<form><div>{MENU}</div><div>{ARTICLE}</div><div>All prices in euros.</div></form>",
@@ -38,7 +39,8 @@ def test_the_same_article_is_found_in_layouts_that_the_tree_has_not_seen(spark,
         f"""<div>{MENU}</div><div>{ARTICLE}</div>
         <div><div><a href="/u">Ann</a><p>{COMMENT}</p></div><div><p>I agree.</p></div></div>""",
         f"""<ARTICLE title="a > b"><script>x = "<p>no</p>"</script><!-- <p>no</p> -->{ARTICLE}
-        <p hidden>no</p><div style="display: none">no</div><svg><text>no</text></svg><p class="cut""",
+        <p hidden>no</p><div style="display: none">no</div><svg><text>no</text></svg>
+        <p class="cut""",
         f"""<div class="post">{ARTICLE}</div>
         <div><article><h3><a href="/1">Next story</a></h3><p>A teaser.</p></article></div>""",
         f"""<div id="main"><div>{MENU}<p>Welcome to our site.</p></div><div>{ARTICLE}</div>
@@ -51,7 +53,8 @@ def test_the_same_article_is_found_in_layouts_that_the_tree_has_not_seen(spark,
 
 def test_accuracy_on_held_out_pages(spark, tree):
     pages = with_main_text(spark.createDataFrame(starter_pages(120, seed=2)), tree).collect()
-    found, wanted = ({b for page in pages for b in page[c].split("\n")} for c in ("text", "main_text"))
+    found = {block for page in pages for block in page.text.split("\n")}
+    wanted = {block for page in pages for block in page.main_text.split("\n")}
     assert len(found & wanted) >= 0.97 * max(len(found), len(wanted))
 
 

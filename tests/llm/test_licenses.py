@@ -22,7 +22,8 @@ def compare_every_block(text: str | None, templates: list[Template], containment
         }
         if blocks := [start for start, score in scores.items() if score >= Fraction(containment)]:
             places = [at for at in range(len(tokens)) if tokens[at : at + len(wording)] == wording]
-            entries.append((template.label, template.text, float(max(scores.values())), blocks, places))
+            best = float(max(scores.values()))
+            entries.append((template.label, template.text, best, blocks, places))
     return sorted(entries)
 
 

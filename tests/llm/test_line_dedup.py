@@ -28,9 +28,11 @@ def read_in_turn(texts: list[str | None], width: int) -> list[tuple]:
 @pytest.mark.parametrize("width", [1, 3])
 def test_the_result_is_that_of_reading_the_documents_in_turn(spark, width):
     dice = random.Random(width)
-    texts = ["\n".join(dice.choices(["a", "b", "c", "d", "d ", "", " "], k=n % 12)) for n in range(90)]
+    lines = ["a", "b", "c", "d", "d ", "", " "]
+    texts = ["\n".join(dice.choices(lines, k=n % 12)) for n in range(90)]
     texts += [*ODD_TEXTS, "\n".join(str(n % 20_000) for n in range(30_000))]
-    assert rows_of(remove_repeated_lines(numbered(spark, texts), width)) == read_in_turn(texts, width)
+    found = remove_repeated_lines(numbered(spark, texts), width)
+    assert rows_of(found) == read_in_turn(texts, width)
 
 
 def test_a_passage_goes_as_a_whole_but_two_common_lines_stay(spark):

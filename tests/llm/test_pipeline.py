@@ -48,8 +48,10 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 )
 def test_a_stage_on_odd_rows_with_other_columns_and_on_no_rows(spark, tmp_path, stage, kept_ids):
     rows = [(None, LONG), (1, None), (2, ""), (3, PASSAGE), (3, PASSAGE), (4, PASSAGE)]
-    data_dir, names = dataset(tmp_path, rows), ["kept", "removed_lines", "fingerprint", "document", "overlap"]
-    docs = read_corpus_table(spark, data_dir, "documents").withColumns(dict.fromkeys(names, F.lit(0)))
+    data_dir = dataset(tmp_path, rows)
+    names = ["kept", "removed_lines", "fingerprint", "document", "overlap"]
+    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = docs.withColumns(dict.fromkeys(names, F.lit(0)))
     result = STAGES[stage](spark, docs, data_dir)
     added = ["token_ids", "n_tokens"] if stage == "piece_encoding" else []
     assert result.columns == docs.columns + added

@@ -14,13 +14,18 @@ from planlake.llm.secret_scan import DEFAULT_RULES, with_secrets
 from tests.comparing import input_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, in_order, numbered, write_corpus
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+# Each kind's pattern, the group that must be long enough, and its least length.
+KINDS = {"assign": (ASSIGN, 2, 12), "access": ("AKIA[A-Z0-9]+", 0, 18), "hex": ("[0-9a-f]+", 0, 16)}
 
 
 def base_spans(text: str) -> list[str]:
-    found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) > 11]
-    for rank, (kind, pattern, least) in enumerate([("access", "AKIA[A-Z0-9]+", 18), ("hex", "[0-9a-f]+", 16)], 1):
-        found += [(m.start(), rank, kind, m.end()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
+    found = [
+        (match.start(), rank, kind, match.end())
+        for rank, (kind, (pattern, group, least)) in enumerate(KINDS.items())
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= least
+    ]
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
 
 
@@ -35,7 +40,7 @@ def test_spans_are_those_of_running_each_expression(spark, small_data, tmp_path)
 
     expected = []
     for doc_id, spans in enumerate(base_spans(text or "") for text in texts):
-        counts = (sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
+        counts = (sum(span.startswith(kind) for span in spans) for kind in KINDS)
         listed = ",".join(spans)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert all(sum(row[kind] for row in expected) > 10 for kind in (1, 2, 3))
@@ -56,7 +61,7 @@ def test_every_further_kind_is_found_whole(spark):
         "url_password": "://user:pretend@",
     }
     assert list(samples) == [rule.kind for rule in DEFAULT_RULES[3:]]
-    texts = [f"ü {sample} more" for sample in samples.values()] + ["Bearer of ghp_news at http://a/b"]
+    texts = [*(f"ü {sample} more" for sample in samples.values()), "Bearer of ghp_news at x://a/b"]
     spans = [[(kind, 2, 2 + len(sample))] for kind, sample in samples.items()]
     assert in_order(with_secrets(numbered(spark, texts)), "secrets") == [*spans, []]
 

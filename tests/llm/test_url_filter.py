@@ -29,19 +29,19 @@ def labelled_urls(spark, seed: int, n_urls: int):
     def word(letters: str = "etaoinshrl") -> str:
         return "".join(dice.choices(letters, k=dice.randint(4, 10)))
 
-    def example() -> tuple[str, bool]:
+    def example() -> tuple[str, int]:
         return dice.choice(
             [
-                (f"https://www.{word()}.com/{word()}/{word('0123456789')}", False),
-                (f"https://{word()}-{word()}.org/{word()}?page=2", False),
-                (f"https://{word()}.net/", False),
-                (f"https://{word('xq0123456789')}7.com/{word()}", True),
-                (f"https://{word()}.org/go?ref={word()}&aff=1&u={word()}", True),
-                (f"https://{word()}.top/", True),
+                (f"https://www.{word()}.com/{word()}/{word('0123456789')}", 0),
+                (f"https://{word()}-{word()}.org/{word()}?page=2", 0),
+                (f"https://{word()}.net/", 0),
+                (f"https://{word('xq0123456789')}7.com/{word()}", 1),
+                (f"https://{word()}.org/go?ref={word()}&aff=1&u={word()}", 1),
+                (f"https://{word()}.top/", 1),
             ]
         )
 
-    return frame(spark, "url string, blocked int", [(url, int(bad)) for url, bad in (example() for _ in range(n_urls))])
+    return frame(spark, "url string, blocked int", [example() for _ in range(n_urls)])
 
 
 def test_trees_judge_hosts_that_they_have_never_seen(spark):
@@ -50,8 +50,8 @@ def test_trees_judge_hosts_that_they_have_never_seen(spark):
     assert sum((row.verdict == BLOCK) == row.blocked for row in judged) >= 0.97 * len(judged)
 
     urls = [None, "", "no scheme", "://", "http://é😀/\n", "http://a.com/" + "ab/" * 100_000]
-    odd = numbered(spark, urls, "url").withColumns(dict.fromkeys(["features", "slot"], F.lit("mine")))
-    scored = with_url_verdicts(odd.withColumn("prediction", F.lit("mine")), classifier).collect()
+    mine = dict.fromkeys(["features", "slot", "prediction"], F.lit("mine"))
+    scored = with_url_verdicts(numbered(spark, urls, "url").withColumns(mine), classifier).collect()
     assert [0 <= row.block_score <= 1 for row in scored] == [True] * len(urls)
     assert {(row.features, row.slot, row.prediction) for row in scored} == {("mine",) * 3}
 
