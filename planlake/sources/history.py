@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planlake.sources.storage import Folder
 
-OVERWRITE = "overwrite"
+OVERWRITE, MERGE, RESTORE = "overwrite", "merge", "restore"
 
 _PUBLIC_COLUMNS = (
     "version bigint, committed_at timestamp, operation string, n_rows bigint, "
@@ -19,7 +19,12 @@ _PUBLIC_COLUMNS = (
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. ``batch`` is the writer's own name for the input that made it."""
+    """One version of a table.
+
+    ``batch`` is the writer's own name for the input that made it, and ``last_batch_id`` the highest
+    numbered batch that the table has taken so far. Its rows lie in ``folder`` or, if it was written
+    part by part, in the ``parts`` of each of several folders.
+    """
 
     version: int
     committed_at: datetime
@@ -30,6 +35,14 @@ class Commit:
     operation: str = OVERWRITE
     batch: str | None = None
     data_kept: bool = True
+    last_batch_id: int = field(default=-1, repr=False)
+    parts: dict[str, list[str]] | None = field(default=None, repr=False)
+
+    def folders(self) -> list[str]:
+        """The folders that hold the version's rows and no others."""
+        if self.parts is None:
+            return [self.folder]
+        return [f"{folder}/{part}" for folder, parts in self.parts.items() for part in parts]
 
     def summary(self) -> dict[str, object]:
         """The entry for a report, without the details of its storage."""

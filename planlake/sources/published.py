@@ -1,14 +1,13 @@
 """Versioned tables that analysts can query by name."""
 
+import hashlib
 import logging
+import uuid
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from planlake.session import settings
-from planlake.sources.history import Commit
 from planlake.sources.versioned import VersionedTable
 from planlake.sources.warehouse import Warehouse, column_list, quoted_text
 
@@ -22,56 +21,76 @@ _PARTITIONS_FROM_FOLDER = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 class PublishedTable(VersionedTable):
     """A versioned table with an external catalog table that points at its current version.
 
-    A managed table of the same name is refused before anything is written, since replacing it
-    would delete its files.
+    A catalog entry of another kind under the same name is refused before anything is written,
+    since replacing a managed table would delete its files.
     """
 
+    _ENTRY_TYPE = "EXTERNAL"
+
     def __init__(self, warehouse: Warehouse, name: str, partition_by: Sequence[str] = ()):
         super().__init__(warehouse, name, partition_by)
         self._full_name = warehouse.full_name(self.name)
         entry = warehouse.catalog_entry(self.name)
-        if entry and entry.tableType != "EXTERNAL":
-            raise ValueError(f"{self._full_name} owns data of its own and will not be replaced")
+        if entry and entry.tableType != self._ENTRY_TYPE:
+            raise ValueError(f"The {entry.tableType} entry {self._full_name} will not be replaced")
 
     def create_if_absent(self, columns: str) -> None:
         """Make the table readable by name. It is empty until the first version is written."""
         if self.current():
             self._publish_current()
-        else:
+        elif not self.warehouse.has_table(self.name):
             declared = column_list(StructType.fromDDL(columns))
-            self._declare(declared, self._partition_by, f"{self.name}/empty")
-
-    def overwrite(
-        self, rows: DataFrame, committed_at: datetime | None = None, batch: str | None = None
-    ) -> Commit:
-        """Store a version and switch the name to it. A repeated batch finishes that switch."""
-        commit = super().overwrite(rows, committed_at, batch)
-        self._publish_current()
-        return commit
-
-    def overwrite_in_turn(self, rows: DataFrame, load: Column, time: str) -> None:
-        """Store a version per load and switch the name to the last."""
-        super().overwrite_in_turn(rows, load, time)
-        self._publish_current()
+            self._show(declared, self._partition_by, f"{self.name}/empty")
 
     def _publish_current(self) -> None:
-        commit = self.current()
-        if commit is None:
-            return
-        entry = self.warehouse.catalog_entry(self.name)
-        if entry and entry.description == _description(commit.columns, commit.partition_by):
-            location = quoted_text(self._storage.path(commit.folder))
-            self._spark.sql(f"ALTER TABLE {self._full_name} SET LOCATION {location}")
+        if commit := self.current():
+            self._show(commit.columns, commit.partition_by, commit.folder)
+
+    def _show(self, columns: str, partition_by: Sequence[str], folder: str) -> None:
+        self._point(self.name, columns, partition_by, folder)
+
+    def _point(self, table: str, columns: str, partition_by: Sequence[str], folder: str) -> None:
+        """Let an external table show a folder. Only a change of shape takes more than one step."""
+        entry, shape = self.warehouse.catalog_entry(table), _description(columns, partition_by)
+        if entry and entry.description == shape:
+            name, location = self.warehouse.full_name(table), self._storage.path(folder)
+            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted_text(location)}")
             return
-        if entry and entry.tableType == "EXTERNAL":
-            log.info("Version %d replaces the schema of %s", commit.version, self._full_name)
-            self._spark.sql(f"DROP TABLE {self._full_name}")
-        self._declare(commit.columns, commit.partition_by, commit.folder)
-
-    def _declare(self, columns: str, partition_by: Sequence[str], folder: str) -> None:
-        comment = _description(columns, partition_by)
+        declared = f"{table}_{uuid.uuid4().hex}" if entry else table
         with settings(self._spark, _PARTITIONS_FROM_FOLDER):
-            self.warehouse.declare(self.name, columns, partition_by, folder, comment)
+            self.warehouse.declare(declared, columns, partition_by, folder, shape)
+        if entry:
+            log.info("Replacing the schema of %s", self.warehouse.full_name(table))
+            self._swap(table, declared)
+
+    def _swap(self, table: str, successor: str) -> None:
+        """Hand a name over to a finished table, or back to the old one if that fails."""
+        name, new, old = map(self.warehouse.full_name, (table, successor, f"{successor}_old"))
+        try:
+            self._spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+            self._spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        finally:
+            if not self.warehouse.has_table(table):
+                self._spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+            for spare in (new, old):
+                self._spark.sql(f"DROP TABLE IF EXISTS {spare}")
+
+
+class ReshapableTable(PublishedTable):
+    """A published table whose columns and partitioning can change while it is being read.
+
+    Each shape gets an external table of its own, and the name is a view of the current one. Even a
+    change of shape is then one step in the catalog, so no failure can leave the name without a
+    whole table.
+    """
+
+    _ENTRY_TYPE = "VIEW"
+
+    def _show(self, columns: str, partition_by: Sequence[str], folder: str) -> None:
+        shape = hashlib.sha256(_description(columns, partition_by).encode()).hexdigest()[:12]
+        backing = f"{self.name}_shape_{shape}"
+        self._point(backing, columns, partition_by, folder)
+        self.warehouse.point_view(self.name, f"SELECT * FROM {self.warehouse.full_name(backing)}")
 
 
 def _description(columns: str, partition_by: Sequence[str]) -> str:

@@ -10,6 +10,7 @@ Rows are written first and entered in the history afterwards, so a run that fail
 readers with the version before. One job at a time may write a table.
 """
 
+import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -21,12 +22,11 @@ from pyspark.sql.types import StructType
 
 from planlake.functions.times import as_utc, from_micros
 from planlake.session import MANY_FOLDERS, settings, small_table
-from planlake.sources.history import OVERWRITE, Commit, History
+from planlake.sources.history import OVERWRITE, RESTORE, Commit, History
 from planlake.sources.warehouse import Warehouse, column_list
 
 DATA_RETENTION = timedelta(days=7)
 HISTORY_RETENTION = timedelta(days=30)
-MAX_LOADS_AT_ONCE = 100_000
 
 _VERSION = "table_version"
 _LOAD, _PART, _N_PARTS = "_load", "_part", "_n_parts"
@@ -71,59 +71,62 @@ class VersionedTable:
         earlier = [commit for commit in self.commits() if commit.committed_at <= as_utc(moment)]
         return earlier[-1] if earlier else None
 
-    def commit_of(self, batch: str | None) -> Commit | None:
-        """The version that a named batch made, if the table has taken it."""
-        if batch is None:
-            return None
-        return next((commit for commit in self.commits() if commit.batch == batch), None)
+    def commit_of(self, batch: str | int | None) -> Commit | None:
+        """The version that holds a batch, if the table has ever taken it.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Read a version, by default the current one, from its folder and with its own schema."""
+        A name is remembered even after retention has dropped its version. Numbered batches come in
+        order, as those of a stream do, so every number up to the highest so far counts as taken.
+        """
+        commits = self.commits()
+        if batch is None or not commits:
+            return None
+        if isinstance(batch, int) and batch <= commits[-1].last_batch_id:
+            return commits[-1]
+        if self._storage.exists(receipt := self._receipt(str(batch))):
+            return Commit.from_json(self._storage.read_text(receipt))
+        return next((commit for commit in commits if commit.batch == str(batch)), None)
+
+    def readable(self, version: int | None = None) -> Commit:
+        """A version, by default the current one, or an error that says why it cannot be read."""
         commits = {commit.version: commit for commit in self.commits()}
         version = max(commits, default=0) if version is None else version
         if version not in commits:
             raise VersionUnavailableError(f"{self.name} has no version {version} in its history")
-        commit = commits[version]
-        if not commit.data_kept:
+        if not commits[version].data_kept:
             raise VersionUnavailableError(
                 f"Retention has removed the data of version {version} of {self.name}"
             )
-        reader = self._spark.read.format(self._format).schema(commit.columns)
-        return reader.load(self._storage.pattern(commit.folder))
+        return commits[version]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Read a version, by default the current one, from its folders and with its own schema."""
+        commit = self.readable(version)
+        return self._read_folders(commit.folders(), commit.columns)
 
     def overwrite(
-        self, rows: DataFrame, committed_at: datetime | None = None, batch: str | None = None
+        self, rows: DataFrame, committed_at: datetime | None = None, batch: str | int | None = None
     ) -> Commit:
-        """Replace the rows, and the schema if it differs. A named batch is taken only once."""
-        return self.add_version(rows, OVERWRITE, committed_at, batch)
+        """Replace the rows, and the schema if it differs. A batch is taken only once."""
+        if taken := self.commit_of(batch):
+            self._publish_current()
+            return taken
+        return self._enter(self._write(rows, OVERWRITE, committed_at, batch))
 
-    def add_version(
-        self,
-        rows: DataFrame,
-        operation: str,
-        committed_at: datetime | None = None,
-        batch: str | None = None,
+    def restore(
+        self, version: int, committed_at: datetime | None = None, batch: str | None = None
     ) -> Commit:
-        """Store rows as the next version, counting them as they are written."""
+        """Make an earlier version current again, as a new one that shares its files."""
         if taken := self.commit_of(batch):
+            self._publish_current()
             return taken
-        earlier = self.commits()
-        version = _next_version(earlier)
-        folder, written = self._new_folder(version), Observation()
-        writer = rows.observe(written, F.count("*").alias("n_rows")).write.format(self._format)
-        writer.partitionBy(self._partition_by).save(self._storage.path(folder))
-        commit = Commit(
-            version=version,
+        again = replace(
+            self.readable(version),
+            version=_next_version(self.commits()),
             committed_at=as_utc(committed_at or datetime.now(UTC)),
-            n_rows=written.get["n_rows"],
-            folder=folder,
-            columns=column_list(rows.schema),
-            partition_by=self._partition_by,
-            operation=operation,
+            operation=RESTORE,
             batch=batch,
         )
-        self._history.save([*earlier, commit])
-        return commit
+        return self._enter(again)
 
     def overwrite_in_turn(self, rows: DataFrame, load: Column, time: str) -> None:
         """Overwrite once per value of ``load``, in the order of each load's greatest ``time``.
@@ -154,6 +157,7 @@ class VersionedTable:
             writer = placed.write.format(self._format).partitionBy(_VERSION, *self._partition_by)
             writer.mode("append").save(self._storage.path(self.name))
         self._history.save(commits)
+        self._publish_current()
 
     def expire(
         self,
@@ -184,6 +188,9 @@ class VersionedTable:
             for commit in commits
             if commit.version in remembered
         ]
+        for commit in commits:
+            if commit.version not in remembered and commit.batch is not None:
+                self._keep_receipt(commit)
         self._history.save(kept)
         for folder in self._storage.made_here(self._folder_prefix) - _folders_in_use(kept):
             self._storage.discard(folder)
@@ -200,13 +207,75 @@ class VersionedTable:
         return [self._storage.path(name) for name in unused if not name.startswith(unfinished)]
 
     def rows_in_storage(self) -> DataFrame:
-        """Count the rows really found in the folder of each version in the history."""
-        stored = self._stored_folders() & {commit.folder for commit in self.commits()}
+        """Count the rows really found in the folders of each version in the history."""
+        stored = self._stored_folders()
+        places = [
+            {"version": commit.version, "folder": folder.removeprefix(f"{self.name}/")}
+            for commit in self.commits()
+            for folder in commit.folders()
+        ]
+        present = stored & set().union(*map(_version_folders, self.commits()))
         reader = self._spark.read.format(self._format).schema(StructType())
-        rows = reader.load(sorted(map(self._storage.pattern, stored)), recursiveFileLookup=True)
+        rows = reader.load(sorted(map(self._storage.pattern, present)), recursiveFileLookup=True)
+        # A version lists either whole folders or their parts, so each file is offered to both.
+        layout = f".*/(({_VERSION}=[^/]+)/[^/]+)"
+        part, whole = (F.regexp_extract("file_path", layout, group) for group in (1, 2))
         files = rows.groupBy("_metadata.file_path").count()
-        version = F.regexp_extract("file_path", f".*/{_VERSION}=([0-9]+)-", 1).cast("bigint")
-        return files.groupBy(version.alias("version")).agg(F.sum("count").alias("n_rows"))
+        return (
+            files.withColumn("folder", F.explode(F.array(whole, part)))
+            .join(small_table(self._spark, places, "version bigint, folder string"), "folder")
+            .groupBy("version")
+            .agg(F.sum("count").alias("n_rows"))
+        )
+
+    def _write(
+        self,
+        rows: DataFrame,
+        operation: str,
+        committed_at: datetime | None = None,
+        batch: str | int | None = None,
+    ) -> Commit:
+        """Store rows for the next version, counting them as they are written."""
+        version = _next_version(self.commits())
+        folder, written = self._new_folder(version), Observation()
+        writer = rows.observe(written, F.count("*").alias("n_rows")).write.format(self._format)
+        writer.partitionBy(self._partition_by).save(self._storage.path(folder))
+        return Commit(
+            version=version,
+            committed_at=as_utc(committed_at or datetime.now(UTC)),
+            n_rows=written.get["n_rows"],
+            folder=folder,
+            columns=column_list(rows.schema),
+            partition_by=self._partition_by,
+            operation=operation,
+            batch=batch if isinstance(batch, str) else None,
+            last_batch_id=batch if isinstance(batch, int) else -1,
+        )
+
+    def _enter(self, commit: Commit) -> Commit:
+        """Make a version the current one, unless another writer has taken its number."""
+        earlier = self.commits()
+        if commit.version != _next_version(earlier):
+            raise FileExistsError(f"Another job wrote version {commit.version} of {self.name}")
+        highest = max(entry.last_batch_id for entry in (*earlier, commit))
+        entered = replace(commit, last_batch_id=highest)
+        self._history.save([*earlier, entered])
+        self._publish_current()
+        return entered
+
+    def _publish_current(self) -> None:
+        """Show the current version under a catalog name. A plain versioned table has none."""
+
+    def _read_folders(self, folders: Sequence[str], columns: str) -> DataFrame:
+        reader = self._spark.read.format(self._format).schema(columns)
+        return reader.load([self._storage.pattern(folder) for folder in folders])
+
+    def _receipt(self, batch: str) -> str:
+        return f"{self.name}/batches/{hashlib.sha256(batch.encode()).hexdigest()}.json"
+
+    def _keep_receipt(self, commit: Commit) -> None:
+        if not self._storage.exists(receipt := self._receipt(commit.batch)):
+            self._storage.write_text(receipt, replace(commit, data_kept=False).to_json())
 
     @property
     def _folder_prefix(self) -> str:
@@ -223,16 +292,20 @@ def _next_version(commits: Sequence[Commit]) -> int:
     return commits[-1].version + 1 if commits else 0
 
 
+def _version_folders(commit: Commit) -> set[str]:
+    return {commit.folder, *(commit.parts or ())}
+
+
 def _folders_in_use(commits: Sequence[Commit]) -> set[str]:
-    return {commit.folder for commit in commits if commit.data_kept}
+    return set().union(*(_version_folders(commit) for commit in commits if commit.data_kept))
 
 
 def _loads_in_turn(labelled: DataFrame, time: str) -> list[Row]:
-    """Each load's label, end and size, oldest first. Too many are refused and never cut short."""
+    """Each load's label, end and size, oldest first: one row for each entry of the history."""
     loads = labelled.groupBy(_LOAD).agg(
         F.unix_micros(F.max(time)).alias("last_micros"), F.count("*").alias("n_rows")
     )
-    in_turn = loads.orderBy("last_micros", _LOAD).take(MAX_LOADS_AT_ONCE + 1)
-    if len(in_turn) > MAX_LOADS_AT_ONCE or any(None in entry for entry in in_turn):
-        raise ValueError(f"Expected at most {MAX_LOADS_AT_ONCE} loads, each named and timed")
-    return in_turn
+    entries = loads.collect()
+    if any(None in entry for entry in entries):
+        raise ValueError("Every load needs a name and a time")
+    return sorted(entries, key=lambda entry: (entry.last_micros, entry[_LOAD]))

@@ -88,6 +88,11 @@ class Warehouse:
             f"LOCATION {quoted_text(self.folder.path(folder))} COMMENT {quoted_text(comment)}"
         )
 
+    def point_view(self, view: str, query: str) -> None:
+        """Let a name stand for a query. Unlike replacing a view, this never takes the name away."""
+        verb = "ALTER" if self.has_table(view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.full_name(view)} AS {query}")
+
     @cached_property
     def _created_database(self) -> str:
         name, wanted = quoted_name(self.database), self.folder.uri

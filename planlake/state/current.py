@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from planlake.functions.pricing import plan_price, plan_sla
 from planlake.operators.updates import UPDATE_ORDER, last_updates, updated_at, updates_of
-from planlake.sources.versioned import VersionedTable
+from planlake.session import cached
+from planlake.sources.merged import MergedTable
 from planlake.sources.warehouse import Warehouse
 
 STATE_COLUMNS = ("id", "plan", "status", "payment_method", "state_uf")
@@ -37,28 +38,27 @@ class CurrentTable:
     FIELDS = ("uid", "updatedAt", "id", "plan", "status", "payment_method", "state_UF")
 
     def __init__(self, warehouse: Warehouse):
-        self.table = VersionedTable(warehouse, "current_state")
+        self.table = MergedTable(warehouse, "current_state", keys=["uid"])
 
     def rebuild(self, events: DataFrame) -> None:
         """Fill the table from the archive."""
-        self.table.overwrite(_latest(events, UPDATE_ORDER).withColumn("action", F.lit("kept")))
+        self.table.rebuild(_latest(events, UPDATE_ORDER).withColumn("action", F.lit("kept")))
 
     def merge(self, records: DataFrame) -> None:
         """Insert new subscriptions from landing records and replace those with a later update.
 
-        A stale or repeated record changes nothing. Both sides hold one row per subscription by
-        the time they are joined, so the join cannot be skewed.
+        A stale or repeated record changes nothing, and only buckets with a change are rewritten.
+        Both sides hold one row per subscription by the time they meet, so there is no skew.
         """
-        values = (*STATE_COLUMNS, "updated_at")
-        stored = self.table.read().select("uid", "action", F.struct(*values).alias("stored"))
-        offered = _latest(records, ("update_ms", "line_id"))
-        both = stored.join(offered.select("uid", F.struct(*values).alias("offered")), "uid", "full")
-        is_new = F.isnull("stored")
-        is_later = F.col("offered.updated_at") > F.col("stored.updated_at")
-        winner = F.when(is_new | is_later, F.col("offered")).otherwise(F.col("stored"))
-        action = F.when(is_new, "inserted").when(is_later, "updated").otherwise(F.col("action"))
-        merged = both.select("uid", winner.alias("winner"), action.alias("action"))
-        self.table.overwrite(merged.select("uid", "winner.*", "action"))
+        with cached(_latest(records, ("update_ms", "line_id"))) as offered:
+            known = self.table.rows_for(offered).selectExpr("uid", "updated_at AS known_at")
+            action = (
+                F.when(F.isnull("known_at"), "inserted")
+                .when(F.col("updated_at") > F.col("known_at"), "updated")
+                .alias("action")
+            )
+            judged = offered.join(known, "uid", "left").select(*offered.columns, action)
+            self.table.replace_keys(judged.where(F.isnotnull("action")))
 
 
 def changes_since(events: DataFrame, cut: Column) -> DataFrame:

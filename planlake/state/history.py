@@ -4,19 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planlake.operators.sequences import runs
-from planlake.operators.skew import broadcast_if_small
 from planlake.operators.updates import updated_at, updates_of
-from planlake.session import materialize
-from planlake.sources.versioned import VersionedTable
-from planlake.sources.warehouse import Table, Warehouse
+from planlake.session import intermediates, materialize
+from planlake.sources.merged import MergedTable
+from planlake.sources.warehouse import Warehouse
 
 TRACKED_COLUMNS = ("plan", "status")
 
 # Among updates of one millisecond, a landing record outranks an archived one.
 _ARCHIVE, _LANDING = 0, 1
-_RANKED_SCHEMA = (
-    "uid string, update_ms bigint, source int, sequence bigint, plan string, status string"
-)
 
 
 def history_of(events: DataFrame) -> DataFrame:
@@ -37,24 +33,31 @@ class HistoryTable:
     FIELDS = ("uid", "updatedAt", *TRACKED_COLUMNS)
 
     def __init__(self, warehouse: Warehouse):
-        self.periods = VersionedTable(warehouse, "subscription_periods")
-        self._updates = Table(warehouse, "subscription_updates", _RANKED_SCHEMA)
+        self.periods = MergedTable(warehouse, "subscription_periods", keys=["uid"])
+        self.updates = MergedTable(warehouse, "subscription_updates", keys=["uid"])
 
     def load_archive(self, events: DataFrame) -> None:
-        """Take in archived records and rebuild all periods."""
-        self._updates.append(_ranked(events, _ARCHIVE, "message_id"))
-        self.periods.overwrite(_periods(self._updates.read()).select(*self.COLUMNS))
+        """Take in archived records. Those that are there already add nothing."""
+        self._take_in(_ranked(events, _ARCHIVE, "message_id"))
 
     def merge(self, records: DataFrame) -> None:
         """Take in landing records. Repeating a merge, also one that failed halfway, is harmless."""
-        offered = materialize(_ranked(records, _LANDING, "line_id"))
-        self._updates.append(offered)
-        touched = broadcast_if_small(offered.select("uid").distinct())
-        updates = materialize(self._updates.read().join(touched, "uid", "left_semi"))
-        periods = _periods(updates).select(*self.COLUMNS)
-        if self.periods.current():
-            periods = periods.unionByName(self.periods.read().join(touched, "uid", "left_anti"))
-        self.periods.overwrite(periods)
+        self._take_in(_ranked(records, _LANDING, "line_id"))
+
+    def _take_in(self, ranked: DataFrame) -> None:
+        with intermediates(ranked.sparkSession):
+            if self.periods.current():
+                offered = materialize(ranked)
+                self.updates.merge(offered, _without_repeats)
+                touched = materialize(self.updates.rows_for(offered))
+                self.periods.replace_keys(_periods(touched).select(*self.COLUMNS))
+            else:
+                self.updates.rebuild(_without_repeats(ranked))
+                self.periods.rebuild(_periods(self.updates.read()).select(*self.COLUMNS))
+
+
+def _without_repeats(ranked: DataFrame) -> DataFrame:
+    return ranked.distinct()
 
 
 def _ranked(records: DataFrame, source: int, sequence: str) -> DataFrame:

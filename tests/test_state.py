@@ -2,7 +2,7 @@
 
 import pytest
 
-from planlake.sources.versioned import VersionedTable
+from planlake.sources.merged import MergedTable
 from planlake.state.current import CurrentTable
 from planlake.state.history import HistoryTable
 from tests.building import at, event, events_frame, reopened
@@ -46,12 +46,13 @@ def test_late_records_split_and_join_periods_even_after_a_failed_merge(spark, wa
     )
     late = landed(spark, event(1, "split", at(days=1), plan="Gold"), event(2, "joined", at(days=1)))
     HistoryTable(warehouse).load_archive(archive)
-    with crash_on(VersionedTable, "overwrite"), pytest.raises(Crash):
+    with crash_on(MergedTable, "replace_keys"), pytest.raises(Crash):
         HistoryTable(warehouse).merge(late)
 
     history = HistoryTable(reopened(warehouse))
     for _ in range(2):
         history.merge(late)
+        assert history.updates.read().count() == 8
         assert rows_of(history.periods.read().drop("status")) == [
             ("joined", at(days=0), None, "Basic"),
             ("split", at(days=0), at(days=1), "Basic"),

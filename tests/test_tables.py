@@ -1,20 +1,24 @@
-"""Catalog tables, versioned tables and upsert tables."""
+"""Catalog tables, versioned tables and merged tables."""
 
+from contextlib import suppress
 from datetime import timedelta
+from itertools import count
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from planlake.session import settings
 from planlake.sources.history import History
-from planlake.sources.published import PublishedTable
-from planlake.sources.upserts import UpsertTable
+from planlake.sources.merged import MergedTable, Split
+from planlake.sources.published import PublishedTable, ReshapableTable
 from planlake.sources.versioned import VersionedTable, VersionUnavailableError
 from planlake.sources.warehouse import Table, Warehouse
 from tests.building import at, frame, local_path, reopened, stored_versions
 from tests.comparing import rows_of
 from tests.failing import Crash, crash_on
+from tests.watching import fed_by, written_plans
 
 
 def numbers(spark, *values: int):
@@ -192,20 +196,78 @@ def test_a_partitioned_table_can_be_opened_by_its_name_alone(spark, warehouse):
     assert stored_versions(opened) == [1]
 
 
-def test_upserts_cost_their_own_size_until_they_are_folded(spark, warehouse):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+@pytest.mark.parametrize("kind", [PublishedTable, ReshapableTable])
+def test_a_name_stays_readable_whichever_step_of_a_schema_change_fails(spark, warehouse, kind):
+    wider = frame(spark, "v string, p string", [("new", "007")])
+    for step in count(1):
+        name, finished = f"t{step}", False
+        kind(warehouse, name).overwrite(numbers(spark, 1))
+        with crash_on(SparkSession, "sql", step), suppress(Crash):
+            finished = kind(warehouse, name, ["p"]).overwrite(wider, batch="change")
+        assert rows_of(warehouse.read(name)) in ([(1,)], [("new", "007")])
+        kind(warehouse, name, ["p"]).overwrite(wider, batch="change")
+        assert rows_of(warehouse.read(name)) == [("new", "007")]
+        if finished:
+            break
+    assert step > 2
 
-    def batch(*keys: int):
-        return frame(spark, "key bigint, n bigint", [(key, 1) for key in keys])
 
-    table = UpsertTable(warehouse, "t", add_up, max_pending=2)
-    table.upsert(batch(*range(10)), "base")
-    written = []
-    for number in range(1, 7):
-        table.upsert(batch(0, 0), str(number))
-        table.upsert(batch(0, 0), str(number))
-        written.append(table.versions.current().n_rows)
-        assert rows_of(table.read()) == [(0, 1 + 2 * number), *((key, 1) for key in range(1, 10))]
-    assert written == [1, 1, 10, 1, 1, 10]
-    assert stored_versions(table.versions) == [3, 4, 5, 6]
+def test_batches_are_remembered_after_their_versions_have_expired(spark, warehouse):
+    table = VersionedTable(warehouse, "t")
+    for day, batch in enumerate(["a", 0, 1, None]):
+        table.overwrite(numbers(spark, day), at(days=day), batch)
+    table.expire(now=at(days=100))
+    later = VersionedTable(reopened(warehouse), "t")
+    for batch in ("a", 0, 1):
+        later.overwrite(numbers(spark, 9), batch=batch)
+    assert len(later.commits()) == 1 and rows_of(later.read()) == [(3,)]
+
+
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def ones(spark, *keys: int | None):
+    return frame(spark, "key bigint, n bigint", [(key, 1) for key in keys])
+
+
+def test_every_merge_leaves_one_settled_row_per_key_under_the_name(spark, warehouse):
+    table = MergedTable(warehouse, "t", ["key"])
+    table.merge(ones(spark), add_up, batch=0)
+    assert rows_of(spark.table(warehouse.full_name("t")).select("key", "n")) == []
+    for number in range(1, 4):
+        for batch in (number, number, 0):
+            table.merge(ones(spark, None, None, number), add_up, batch)
+        settled = [(None, 2 * number), *((key, 1) for key in range(1, number + 1))]
+        named = spark.table(warehouse.full_name("t"))
+        assert rows_of(named) == rows_of(spark.read.parquet(*named.inputFiles())) == settled
+        assert table.current().n_rows == len(settled)
+    assert rows_of(table.rows_in_storage()) == [(1, 2), (2, 3), (3, 4)]
+
+
+def test_a_merge_neither_shuffles_stored_rows_nor_rewrites_untouched_parts(spark, warehouse):
+    table = MergedTable(warehouse, "t", ["key"], Split("hundred", F.floor(F.col("key") / 100)))
+    table.rebuild(ones(spark, *range(300)))
+    before = set(table.read().inputFiles())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        table.merge(ones(spark, 150), add_up)
+    (plan,) = plans[None]
+    assert "Scan" not in fed_by(plan, "Exchange") and "SortMergeJoin" not in plan
+    assert ["hundred=1" in file for file in before - set(table.read().inputFiles())] == [True]
+
+    table.expire(now=at(days=10_000))
+    assert rows_of(warehouse.read("t").agg(F.count("*"), F.sum("n"))) == [(300, 301)]
+
+
+def test_a_failed_merge_shows_nothing_and_a_later_run_keeps_the_buckets(spark, warehouse):
+    table = MergedTable(warehouse, "t", ["key"])
+    table.rebuild(ones(spark, *range(20)))
+    with crash_on(History, "save"), pytest.raises(Crash):
+        table.merge(ones(spark, *range(20)), add_up, batch=0)
+    assert rows_of(warehouse.read("t")) == [(key, 1) for key in range(20)]
+
+    later = reopened(warehouse)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        with patch("planlake.sources.merged.MAX_BROADCAST_BYTES", 0):
+            MergedTable(later, "t", ["key"]).merge(ones(spark, 7), add_up, batch=0)
+    assert rows_of(later.read("t")) == [(key, 1 + (key == 7)) for key in range(20)]
