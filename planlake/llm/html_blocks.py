@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 # Tags by how they are laid out.
@@ -20,7 +21,7 @@ _BLOCKS = _RUNNING_TEXT | frozenset(
     hr html main menu nav ol section summary table tbody tfoot thead tr ul""".split()
 )
 # These only arrange paragraphs, which really belong to the element around them.
-_ARRANGING = frozenset("blockquote dl figure header ol ul".split())
+_ARRANGING = frozenset("blockquote dl figure header ol p pre ul".split())
 _WHOLE_PAGE = frozenset({"", "html", "body"})
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
@@ -36,6 +37,9 @@ _FURNITURE_NAMES = frozenset(
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
+# How many times the words of an element count if it, or one of its own blocks, has this tag.
+_WEIGHTS = {"article": 3, "h1": 4, "h2": 2}
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -52,7 +56,7 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags. Every field after the first is a feature."""
+    """A run of text between block-level tags or line breaks. The other fields are features."""
 
     text: str
     n_words: int
@@ -73,7 +77,7 @@ class Block(NamedTuple):
     in_core: bool
     in_article: bool
     near_core: bool
-    # Nothing in the markup separates the core from the menus.
+    # Instead of those three: nothing in the markup separates the core from the menus.
     on_flat_page: bool
     before_title: bool
 
@@ -86,10 +90,15 @@ def text_blocks(html: str) -> list[Block]:
     page = _Page(html)
     _pass_marks_down(page)
     unmarked = [run for run in page.runs if not run.element.furniture]
-    core, article, near = (page.inside(elements) for elements in _regions(page, unmarked))
+    n_runs = page.totals(Counter(run.element for run in unmarked))
     has_menu = any(run.link_density > 0.5 and run.element.tag != "p" for run in unmarked)
-    is_flat = has_menu and not article and all(run.element in core for run in unmarked)
-    is_title = [run.element.tag == "h1" and not run.element.furniture for run in page.runs]
+    with_menus = {element for element in n_runs if has_menu and n_runs[element] == len(unmarked)}
+    densest, titled = _core_and_surroundings(page, unmarked, n_runs, with_menus)
+    articles = [element for element in densest.outwards() if element.tag == "article"]
+    core, article = page.inside([densest]), page.inside(articles[:1])
+    near = page.inside([titled]) | article
+    is_flat = densest in with_menus and not article
+    is_title = [run.heads("h1") and not run.element.furniture for run in page.runs]
     first_title = is_title.index(True) if any(is_title) else 0
     sizes = [(0, 0.0), *((run.n_words, run.link_density) for run in page.runs), (0, 0.0)]
     return [
@@ -106,8 +115,8 @@ def text_blocks(html: str) -> list[Block]:
             in_furniture=element.furniture,
             in_core=element in core and not is_flat,
             in_article=element in article,
-            near_core=element in near,
-            on_flat_page=is_flat,
+            near_core=element in near and not is_flat,
+            on_flat_page=element in core and is_flat,
             before_title=at < first_title,
         )
         for at, (text, _, _, element) in enumerate(page.runs)
@@ -124,7 +133,6 @@ class _Element:
     linked: bool = False
     furniture: bool = False
     content: bool = False
-    classes: str = ""
 
     def outwards(self) -> Iterator["_Element"]:
         element = self
@@ -139,6 +147,10 @@ class _Run(NamedTuple):
     link_density: float
     element: _Element
 
+    def heads(self, *tags: str) -> bool:
+        """Whether this is a heading with one of some tags, and not just a link in large type."""
+        return self.element.tag in tags and self.link_density < 1
+
 
 class _Page:
     """A page's ``elements`` in the order of their start tags, and its ``runs`` of text."""
@@ -170,13 +182,13 @@ class _Page:
                 held.add(element)
         return held
 
-    def around(self, inner: list[_Element]) -> set[_Element]:
-        """Some elements with all that hold them."""
-        holders = set(inner)
-        for element in reversed(self.elements):
-            if element in holders:
-                holders.add(element.parent)
-        return holders
+    def totals(self, own: Counter[_Element]) -> Counter[_Element]:
+        """Add to each element's own amount those of all that it holds."""
+        totals = own.copy()
+        for element in reversed(self.elements[1:]):
+            if element in totals:
+                totals[element.parent] += totals[element]
+        return totals
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._current.unseen:
@@ -195,9 +207,7 @@ class _Page:
         around = self._current.block.tag
         if tag in _BLOCKS and around == "p" or (tag in _ITEMS or tag == "tr") and around in _ITEMS:
             self._close(around)
-        if tag == "br":
-            self._add_text(" ")
-        elif tag == "hr":
+        if tag in ("br", "hr") and not self._current.unseen:
             self._end_run()
         if tag in _EMPTY or tag == "head" or tag in _UNSEEN and attributes.endswith("/"):
             return
@@ -225,7 +235,6 @@ def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
     """A new element, with what its tag and attributes say about it."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     element = _Element(tag, parent, parent.block, content=parent.content)
-    element.classes = values.get("class", "")
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     element.unseen = parent.unseen or tag in _UNSEEN or hidden and tag not in _WHOLE_PAGE
     element.linked = parent.linked or tag == "a" and "href" in values
@@ -251,42 +260,44 @@ def _pass_marks_down(page: _Page) -> None:
     words: Counter[_Element] = Counter()
     for run in page.runs:
         words[run.element] += run.n_words * (1 - run.link_density) * (run.element.tag != "h1")
-    central = page.around([element for element in page.elements if element.tag in ("h1", "main")])
+    words = page.totals(words)
     root, *inner = page.elements
-    for element in reversed(inner):
-        words[element.parent] += words[element]
+    central = page.totals(Counter(element for element in inner if element.tag in ("h1", "main")))
     for element in inner:
         wrapper = element in central and 2 * words[element] > words[root]
         element.furniture = element.parent.furniture or element.furniture and not wrapper
 
 
-def _regions(page: _Page, runs: list[_Run]) -> tuple[list[_Element], ...]:
-    """The elements of the core, the article element around it, and the part that has its title."""
-    words: Counter[_Element] = Counter()
+def _core_and_surroundings(
+    page: _Page, runs: list[_Run], n_runs: Counter[_Element], with_menus: set[_Element]
+) -> tuple[_Element, _Element]:
+    """The core, and the element around it that has its title or is named as content."""
+    first_runs: dict[_Element, _Run] = {}
     for run in runs:
-        words[_holder(run.element)] += run.n_words * (1 - run.link_density)
-    titles = [run.element for run in runs if run.element.tag == "h1"]
-    for titled in set(map(_holder, titles)):
-        words[titled] *= 3
-    densest = max(words, key=words.get, default=page.elements[0])
-
-    # An article that adverts interrupt goes on in siblings of the same class.
-    core = [densest] + [
-        element
-        for element in words
-        if element.parent is densest.parent and element.classes == densest.classes != ""
-    ]
-    holds_title = page.around(titles)
-    outwards = [element for element in densest.outwards() if element.tag not in _WHOLE_PAGE]
-    near = [element for element in outwards if element in holds_title]
-    near += [element for element in reversed(outwards) if element.content]
-    return core, [element for element in outwards if element.tag == "article"][:1], near[:1] + core
-
-
-def _holder(paragraph: _Element) -> _Element:
-    """The element to which a block counts as one of its own paragraphs."""
-    if paragraph.tag in ("article", "main", "body") or not paragraph.parent:
-        return paragraph
-    holder = paragraph.parent.block
-    is_arranging = holder.tag in _ARRANGING or holder.tag == "section" and holder.parent.content
-    return holder.parent.block if is_arranging else holder
+        for element in takewhile(lambda outer: outer not in first_runs, run.element.outwards()):
+            first_runs[element] = run
+    headed = {element for element, run in first_runs.items() if run.heads("h1", "h2")} - with_menus
+
+    # A block is an own paragraph of the nearest element that really groups several blocks.
+    root, *inner = page.elements
+    holder_of = {root: root}
+    for element in inner:
+        parent = element.parent
+        is_chapter = element.tag == "section" and (parent in headed or parent.content)
+        arranges = element.tag in _ARRANGING or element.block is not element or is_chapter
+        groups = n_runs[element] > 1 and not arranges or element.tag == "article"
+        holder_of[element] = element if groups else holder_of[parent]
+    words, weights = Counter(), Counter()
+    for run in runs:
+        holder = holder_of[run.element]
+        words[holder] += run.n_words * (1 - run.link_density) * _WEIGHTS.get(holder.tag, 1)
+        weights[holder] = max(weights[holder], _WEIGHTS.get(run.element.tag, 1))
+    densest = max(words, key=lambda holder: words[holder] * weights[holder], default=root)
+
+    titled = page.totals(Counter(run.element for run in runs if run.heads("h1")))
+    outer = [e for e in densest.outwards() if e not in with_menus and e.tag not in _WHOLE_PAGE]
+    choices = chain(
+        (element for element in outer if element in titled),
+        (element for element in reversed(outer) if element in headed or element.content),
+    )
+    return densest, next(choices, densest)

@@ -1,9 +1,9 @@
 """The main text of web pages, chosen block by block by a decision tree.
 
 As in Kohlschütter et al., "Boilerplate detection using shallow text features" (WSDM 2010), the tree
-sees the word count and link density of a block and of its two neighbours. Those cannot tell a short
-paragraph from an advert, or a long comment from the article, so it also sees what the markup says.
-The fitted tree is applied as a Spark expression to each page's own blocks, so nothing is shuffled.
+sees the word count and link density of a block and of its two neighbours. Those cannot tell a long
+comment or notice from the article, so it also sees where the markup puts a block. The fitted tree
+is applied as a Spark expression to each page's own blocks, so nothing is shuffled.
 """
 
 from dataclasses import dataclass

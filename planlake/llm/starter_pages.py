@@ -1,7 +1,8 @@
 """A small table of labelled pages, from which the default block classifier is trained.
 
 The pages are made up: filler words, arranged in the layouts that sites commonly use. Only their
-shape matters, since no feature of a block depends on what its words mean.
+shape matters, since no feature of a block depends on what its words mean. Comments and sidebars
+can be as wordy as the article, so that the tree trusts word counts only where the markup is silent.
 """
 
 from functools import cache
@@ -9,12 +10,12 @@ from random import Random
 
 import pyarrow as pa
 
-N_PAGES = 350
+N_PAGES = 480
 
 # Each part of a page, with the tag and the class by which a site may mark it.
 _MARKS = {
     "menu": ("nav", "menu"),
-    "header": ("header", "site-header"),
+    "header": ("header", "masthead"),
     "notice": ("dialog", "cookie-notice"),
     "advert": ("aside", "ad"),
     "sidebar": ("aside", "sidebar"),
@@ -24,7 +25,7 @@ _MARKS = {
     "article": ("article", "post"),
 }
 # Parts are marked by tags, by classes, only now and then, not at all, or not even grouped.
-_STYLES = ("tags", "classes", "mixed", "mixed", "unmarked", "flat", "flat")
+_STYLES = ("tags", "classes", "mixed", "mixed", "unmarked", "flat", "flat", "flat")
 
 
 @cache
@@ -41,74 +42,82 @@ class _Layout:
     def __init__(self, dice: Random, style: str):
         self._dice = dice
         self._style = style
-        self._main: list[str] = []
+        self._is_flat = style == "flat"
+        self._written: list[str] = []
 
     def page(self) -> dict[str, str]:
-        above = self._some_of("notice", "header", "menu", "advert")
-        below = self._some_of("advert", "comments", "sidebar", "form", "footer")
-        body = above + self._marked("article", self._article()) + below
+        article = self._marked("article", self._article())
+        main_text = "\n".join(self._written)
+        menu = self._links(1, 2) if self._is_flat else self._some_of("menu")
+        above = self._some_of("notice", "header") + menu + self._some_of("advert")
+        body = above + article + self._some_of("advert", "comments", "sidebar", "form", "footer")
+        if self._is_flat and self._dice.random() < 0.3:
+            body = self._links(1, 2) + body + self._links(1, 2)
         if self._dice.random() < 0.3:
-            body = f'<div id="main">{body}</div>'
-        return {"html": f"<html><body>{body}</body></html>", "main_text": "\n".join(self._main)}
+            body = f'<div id="page">{body}</div>'
+        return {"html": f"<html><body>{body}</body></html>", "main_text": main_text}
 
     def _article(self) -> str:
-        parts = [self._kept("h1", self._phrase(1, 14))] if self._dice.random() < 0.9 else []
-        parts += [self._article_part() for _ in range(self._dice.randint(0, 3))]
-        parts.append(self._kept("p", self._words(25, 120) + "."))
-        parts += [self._article_part() for _ in range(self._dice.randint(0, 6))]
-        if self._style != "flat" and self._dice.random() < 0.3:
-            cut = self._dice.randint(1, len(parts))
-            parts = [*parts[:cut], "<div>", *parts[cut:], "</div>"]
+        is_titled = self._style in ("mixed", "unmarked") or self._dice.random() < 0.7
+        parts = [self._block("h1", self._phrase(1, 14))] if is_titled else []
+        parts += [self._passage() for _ in range(self._dice.randint(0, 3))]
+        parts.append(self._block("p", self._words(40, 120) + "."))
+        parts += [self._passage() for _ in range(self._dice.randint(0, 6))]
+        if self._is_flat:
+            return "".join(parts)
+        for intruder in (f'<div class="ad">{self._phrase(3, 90)}</div>', self._links(1, 8)):
+            if self._dice.random() < 0.4:
+                parts.insert(self._dice.randint(1, len(parts)), intruder)
+        if self._dice.random() < 0.4:
+            parts.insert(self._dice.randint(1, len(parts)), "<div>")
+            parts.append("</div>")
         return "".join(parts)
 
-    def _article_part(self) -> str:
-        kinds = ["long"] * 4 + ["short", "short", "linked", "heading", "list", "quote"]
-        match self._dice.choice(kinds if self._style == "flat" else [*kinds, "advert", "links"]):
+    def _passage(self) -> str:
+        match self._dice.choice("long long long long short short link heading list quote".split()):
             case "long":
-                return self._kept("p", self._phrase(20, 200))
+                return self._block(self._dice.choice(["p", "p", "div"]), self._phrase(20, 160))
             case "short":
-                return self._kept("p", self._phrase(1, 12))
-            case "linked":
-                plain, link = self._words(1, 20), self._phrase(1, 10)
-                self._main.append(f"{plain} {link}")
-                return f'<p>{plain} <a href="/">{link}</a></p>'
+                return self._block("p", self._phrase(1, 12))
+            case "link":
+                tag, end = self._dice.choice([("p", "."), ("p", ""), ("div", ".")])
+                plain, link = self._words(1, self._dice.choice([2, 40])), self._words(1, 16)
+                self._written.append(f"{plain} {link}{end}")
+                return f'<{tag}>{plain} <a href="/">{link}</a>{end}</{tag}>'
             case "heading":
-                return self._kept("h2", self._phrase(1, 8)) + self._kept("p", self._phrase(3, 90))
+                return self._block("h2", self._phrase(1, 8)) + self._block("p", self._phrase(3, 90))
             case "list":
-                items = (self._kept("li", self._phrase(1, 70)) for _ in range(3))
+                items = (self._block("li", self._phrase(1, 30)) for _ in range(3))
                 return f"<ul>{''.join(items)}</ul>"
-            case "quote":
-                return f"<blockquote>{self._kept('p', self._phrase(5, 600))}</blockquote>"
-            case "advert":
-                return f'<div class="ad">{self._phrase(3, 25)}</div>'
-        return self._links(1, 8)
+        return f"<blockquote>{self._block('p', self._phrase(5, 100))}</blockquote>"
 
     def _furniture(self, part: str) -> str:
+        def remark() -> str:
+            if self._is_flat:
+                return self._block(self._dice.choice(["p", "p", "div"]), self._phrase(2, 24))
+            return self._passage()
+
         match part:
             case "menu":
                 return self._links(1, 2)
             case "header":
-                return f"<div>{self._link(1, 3)}</div><div>{self._words(2, 8)}</div>"
+                tag = "h1" if self._style == "tags" else "div"
+                return f"<div>{self._link(1, 3)}</div>{self._block(tag, self._words(2, 8))}"
             case "sidebar":
-                heading, note = self._words(1, 3), self._phrase(4, 20)
-                return f"<h3>{heading}</h3>{self._links(2, 9)}<p>{note}</p>"
+                return f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}{remark()}"
             case "comments":
-                comments = (
-                    f"<div><div>{self._link(1, 2)}</div><p>{self._phrase(3, 50)}</p></div>"
-                    for _ in range(self._dice.randint(1, 3))
-                )
+                comments = (f"<div><div>{self._link(1, 2)}</div>{remark()}</div>" for _ in range(2))
                 return f"<h3>{self._words(1, 2)}</h3>{''.join(comments)}"
-        tag = "div" if self._style == "flat" else self._dice.choice(["div", "p"])
-        return f"<{tag}>{self._phrase(2, 24)} {self._dice.choice(['', self._link(1, 4)])}</{tag}>"
+        return self._dice.choice([remark(), f"<div>{self._phrase(2, 24)} {self._link(1, 4)}</div>"])
 
     def _some_of(self, *parts: str) -> str:
-        chosen = [part for part in parts if self._dice.random() < 0.6]
+        chosen = [part for part in parts if self._dice.random() < 0.5]
         return "".join(self._marked(part, self._furniture(part)) for part in chosen)
 
     def _marked(self, part: str, inner: str) -> str:
         (tag, name), style = _MARKS[part], self._style
         if style == "mixed":
-            style = self._dice.choice(["tags", "classes"] + ["unmarked"] * 2)
+            style = self._dice.choice(["tags", "classes", "unmarked", "unmarked"])
         return {
             "tags": f"<{tag}>{inner}</{tag}>",
             "classes": f'<div class="{name}">{inner}</div>',
@@ -116,12 +125,12 @@ class _Layout:
             "flat": inner,
         }[style]
 
-    def _kept(self, tag: str, text: str) -> str:
-        self._main.append(text)
+    def _block(self, tag: str, text: str) -> str:
+        self._written.append(text)
         return f"<{tag}>{text}</{tag}>"
 
     def _links(self, fewest: int, most: int) -> str:
-        links = [self._link(fewest, most) for _ in range(self._dice.randint(2, 5))]
+        links = [self._link(fewest, most) for _ in range(self._dice.randint(2, 4))]
         if self._dice.random() < 0.4:
             return f"<div>{' | '.join(links)}</div>"
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"

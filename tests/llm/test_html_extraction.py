@@ -46,11 +46,18 @@ def test_the_same_article_is_found_in_layouts_that_the_tree_has_not_seen(spark,
         f"""<div id="main"><div>{MENU}<p>Welcome to our site.</p></div><div>{ARTICLE}</div>
         <div><h3>Readers say</h3><div><p>{COMMENT}</p></div></div></div>""",
         f"<article><header>{ARTICLE.replace('</h1>', '</h1></header><div>')}</div></article>",
+        f"<div>{MENU}</div><div>{ARTICLE.replace('<p>', '<br>')}</div><div><p>{COMMENT}</p></div>",
     ]
     found = in_order(with_main_text(numbered(spark, layouts, "html"), tree), "text")
     assert found == [MAIN_TEXT] * len(layouts)
 
 
+def test_where_the_markup_is_silent_a_short_block_is_judged_by_its_neighbours(spark, tree):
+    page = f"{MENU}<p>Hello.</p>{MENU}<p>{FIRST}</p><p>Quite.</p><p>{SECOND}</p>{MENU}<p>Bye.</p>"
+    found = with_main_text(numbered(spark, [page], "html"), tree)
+    assert in_order(found, "text") == [f"{FIRST}\nQuite.\n{SECOND}"]
+
+
 def test_accuracy_on_held_out_pages(spark, tree):
     pages = with_main_text(spark.createDataFrame(starter_pages(120, seed=2)), tree).collect()
     found = {block for page in pages for block in page.text.split("\n")}
@@ -79,7 +86,7 @@ def test_null_bare_repetitive_and_long_pages(spark, tree):
 
 
 def test_blocks_know_their_neighbours():
-    blocks = text_blocks('<p>one <a href="/">two</a></p><p>a b<br>c</p><div><a href=/>x</a>')
+    blocks = text_blocks('<p>one <a href="/">two</a></p>a b\nc<br><a href=/>x</a>')
     assert [block[:7] for block in blocks] == [
         ("one two", 2, 0.5, 0, 0.0, 3, 0.0),
         ("a b c", 3, 0.0, 2, 0.5, 1, 1.0),
