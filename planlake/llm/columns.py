@@ -91,8 +91,10 @@ def with_findings(
     """Join what was found about some documents back to all rows, and add the fields of ``result``.
 
     ``findings`` has two columns, a distinct ``key`` and a value. ``result`` turns the value, which
-    is null for the other documents, into a struct.
+    is null for the other documents, into a struct. Findings grow with the corpus, so they are never
+    broadcast; each task hashes its own share of them, and no text has to be sorted.
     """
     key_name, found = free_name(rows, DOCUMENT), free_name(rows, "found")
-    joined = rows.withColumn(key_name, key).join(findings.toDF(key_name, found), key_name, "left")
+    hashed = findings.toDF(key_name, found).hint("shuffle_hash")
+    joined = rows.withColumn(key_name, key).join(hashed, key_name, "left")
     return with_fields(joined, result(F.col(found))).drop(key_name, found)
