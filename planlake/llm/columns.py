@@ -5,12 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions.text import lower_ascii
-
 # What lies between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# ASCII letters and digits, and everything beyond ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 DOCUMENT = "document"
 
@@ -30,11 +26,6 @@ def count_matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("bigint")
 
 
-def bare_words(text: Column) -> Column:
-    """The words of a text without ASCII punctuation and capitals."""
-    return all_matches(lower_ascii(text), BARE_WORD)
-
-
 def share(part: Column, whole: Column) -> Column:
     """A count divided by another, and 0 where there is nothing to count."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

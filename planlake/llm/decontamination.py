@@ -15,18 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.llm.columns import (
-    BARE_WORD,
     DOCUMENT,
-    bare_words,
-    count_matches,
     document_key,
     free_name,
-    let,
     text_or_empty,
     union_of,
     with_fields,
     with_findings,
 )
+from planlake.llm.words import bare_words, count_bare_words
 from planlake.llm.workers import map_values
 from planlake.llm.wu_manber import PatternSet, Words
 from planlake.session import materialize, materialize_and_measure
@@ -35,8 +32,6 @@ WINDOW_WORDS = 10
 # The search tables take about twelve times the bytes of their windows in each Python worker.
 MAX_SHARE_BYTES = 16 * 1024 * 1024
 
-# Lower-cases A to Z, and turns every other ASCII byte but letters and digits into a space.
-_BARE = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 _OVERLAP = pa.struct(
     {"n_words": pa.int64(), "hit_words": pa.list_(pa.int32()), "item_ids": pa.list_(pa.string())}
 )
@@ -89,12 +84,12 @@ class _WindowIndex:
         self._items: dict[Words, list[str | None]] = defaultdict(list)
         vocabulary: dict[bytes, bytes] = {}
         for window, item_id in zip(windows["window"].to_pylist(), windows["item_id"].to_pylist()):
-            pattern = tuple(vocabulary.setdefault(word, word) for word in window.encode().split())
+            pattern = tuple(vocabulary.setdefault(word, word) for word in window.split())
             self._items[pattern].append(item_id)
         self._patterns = PatternSet(self._items)
 
     def overlap(self, text: bytes) -> tuple[int, list[int], list[str]]:
-        words, hit, found = tuple(text.translate(_BARE).split()), set(), set()
+        words, hit, found = tuple(bare_words(text)), set(), set()
         for start, pattern in self._patterns.occurrences(words):
             hit.update(range(start, start + len(pattern)))
             found.add(pattern)
@@ -107,13 +102,14 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     if width < 1:
         raise ValueError("A window needs at least one word")
 
-    def windows_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (width - 1), F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+    def windows_of(text: bytes) -> list[bytes]:
+        words = bare_words(text)
+        starts = range(max(len(words) - width + 1, 1)) if words else ()
+        return [b" ".join(words[start : start + width]) for start in starts]
 
-    window = F.explode(let(bare_words(text_or_empty("text")), windows_of))
-    windows = benchmark.select(F.col("item_id").cast("string"), window.alias("window"))
-    return windows.where(F.col("window") != "").distinct()
+    text = text_or_empty("text").cast("binary")
+    window = F.explode(map_values(benchmark.sparkSession, text, windows_of, pa.list_(pa.binary())))
+    return benchmark.select(F.col("item_id").cast("string"), window.alias("window")).distinct()
 
 
 def _with_overlap(
@@ -121,7 +117,7 @@ def _with_overlap(
 ) -> DataFrame:
     """Add the result as one struct, after measuring how many shares the windows need."""
     spark, text = docs.sparkSession, text_or_empty(text_column)
-    size = F.sum(F.octet_length(F.concat_ws(" ", "item_id", "window")))
+    size = F.sum(F.octet_length("window") + F.zeroifnull(F.octet_length("item_id")))
     windows, (n_bytes,) = materialize_and_measure(windows, size)
     n_shares = max(1, ceil(n_bytes / max_bytes))
 
@@ -148,5 +144,5 @@ def _with_overlap(
         filled = (F.coalesce(found[field], F.array()).alias(field) for field in lists)
         return F.struct(F.struct(F.col(name).alias("n_words"), *filled).alias(name))
 
-    counted = docs.withColumn(name, count_matches(text, BARE_WORD))
+    counted = docs.withColumn(name, count_bare_words(spark, text))
     return with_findings(counted, key, materialize(hits), overlap)

@@ -6,7 +6,6 @@ prose is no license. Tokens that no template has cannot add to an overlap, and a
 the first shuffle; what remains of ordinary text is a small fraction of it.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -14,26 +13,28 @@ from itertools import pairwise
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.llm.columns import (
-    BARE_WORD,
     DOCUMENT,
-    bare_words,
     document_key,
     let,
     text_or_empty,
     union_of,
-    window_starts,
     with_findings,
 )
+from planlake.llm.words import bare_words
+from planlake.llm.workers import map_values
+from planlake.operators.skew import MAX_BROADCAST_BYTES
 from planlake.session import materialize
 
 CONTAINMENT = 0.8
 MIN_BLOCK_STEP = 32
-# Keeps the broadcast index, which repeats a template for each token of its prefix, small.
-MAX_INDEX_BYTES = 32 * 1024 * 1024
+
+Token = tuple[bytes, bytes]
+
+_OCCURRENCES = pa.list_(pa.struct({"position": pa.int32(), "token": pa.int64()}))
 
 
 @dataclass(frozen=True)
@@ -43,10 +44,9 @@ class Template:
     label: str
     text: str
 
-    def tokens(self) -> list[str]:
+    def tokens(self) -> list[Token]:
         """The pairs of neighbouring words, in order."""
-        words = re.findall(BARE_WORD, self.text.encode().lower().decode())
-        return [" ".join(pair) for pair in pairwise(words)]
+        return list(pairwise(bare_words(self.text.encode())))
 
 
 BASE_TEMPLATES = (
@@ -120,39 +120,44 @@ def with_licenses(
     texts = docs.select(key.alias(DOCUMENT), text_or_empty(text_column).alias("text"))
     occurrences = materialize(_occurrences(texts, vocabulary))
 
-    ranks = _rarest_first(occurrences, vocabulary)
+    ranks = _rarest_first(occurrences, len(vocabulary))
     blocks = _blocks(occurrences, ranks, step=max(MIN_BLOCK_STEP, *map(len, wording.values())))
-    index = spark.createDataFrame(_prefix_index(wording, ranks, containment))
+    index = _lookup(spark, _prefix_index(wording, dict(zip(vocabulary, ranks)), containment))
     findings = materialize(_per_document(_matches(blocks, index)))
     return with_findings(
         docs, key, findings, lambda found: F.struct(F.coalesce(found, F.array()).alias(output))
     )
 
 
-def _occurrences(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """The document, ``position`` and ``token`` wherever a token of some template stands."""
+def _occurrences(texts: DataFrame, vocabulary: Sequence[Token]) -> DataFrame:
+    """The document, ``position`` and number of the ``token`` wherever one of a template stands."""
+    numbers = {token: number for number, token in enumerate(vocabulary)}
 
-    def pairs(words: Column) -> Column:
-        return F.transform(
-            window_starts(words, 2), lambda at: F.concat_ws(" ", words[at], words[at + 1])
-        )
+    def known_tokens(text: bytes) -> list[tuple[int, int]]:
+        tokens = enumerate(pairwise(bare_words(text)))
+        return [(position, numbers[token]) for position, token in tokens if token in numbers]
 
-    tokens = F.posexplode(let(bare_words(F.col("text")), pairs)).alias("position", "token")
-    known = texts.sparkSession.createDataFrame(pa.table({"token": vocabulary}))
-    return texts.select(DOCUMENT, tokens).join(F.broadcast(known), "token", "left_semi")
+    found = map_values(texts.sparkSession, F.col("text").cast("binary"), known_tokens, _OCCURRENCES)
+    return texts.select(DOCUMENT, F.inline(found))
 
 
-def _rarest_first(occurrences: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
-    """Rank the templates' tokens by their frequency in the whole corpus."""
+def _rarest_first(occurrences: DataFrame, n_tokens: int) -> list[int]:
+    """The rank of each of the templates' tokens, by its frequency in the whole corpus."""
     counts = dict(occurrences.groupBy("token").count().collect())
-    ordered = sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
-    return {token: rank for rank, token in enumerate(ordered)}
+    ordered = sorted(range(n_tokens), key=lambda token: counts.get(token, 0))
+    return sorted(range(n_tokens), key=ordered.__getitem__)
+
+
+def _lookup(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A table made from the templates, marked for broadcast unless they are very many."""
+    rows = spark.createDataFrame(table)
+    return F.broadcast(rows) if table.nbytes <= MAX_BROADCAST_BYTES else rows
 
 
-def _blocks(occurrences: DataFrame, ranks: Mapping[str, int], step: int) -> DataFrame:
+def _blocks(occurrences: DataFrame, ranks: Sequence[int], step: int) -> DataFrame:
     """Per document and block ``start``: its ``placed`` ranks, and the sorted set it ``holds``."""
-    table = pa.table({"token": list(ranks), "rank": list(ranks.values())})
-    ranked = occurrences.join(F.broadcast(occurrences.sparkSession.createDataFrame(table)), "token")
+    order = pa.table({"token": range(len(ranks)), "rank": ranks})
+    ranked = occurrences.join(_lookup(occurrences.sparkSession, order), "token")
     latest = F.col("position") - F.col("position") % step
     return (
         ranked.withColumn("start", F.explode(F.array(latest - step, latest)))
@@ -164,10 +169,10 @@ def _blocks(occurrences: DataFrame, ranks: Mapping[str, int], step: int) -> Data
 
 
 def _prefix_index(
-    wording: Mapping[Template, list[str]], ranks: Mapping[str, int], containment: float
+    wording: Mapping[Template, list[Token]], ranks: Mapping[Token, int], containment: float
 ) -> pa.Table:
     """One row for each of a template's rarest tokens: so many that no match can lack them all."""
-    rows, n_bytes = [], 0
+    rows = []
     for template, tokens in wording.items():
         sequence = [ranks[token] for token in tokens]
         members = sorted(set(sequence))
@@ -175,9 +180,6 @@ def _prefix_index(
         entry = {"label": template.label, "template": template.text, "sequence": sequence}
         for rank in members[: len(members) - needed + 1]:
             rows.append(entry | {"rank": rank, "size": len(members), "needed": needed})
-            n_bytes += len(template.text) + 8 * len(sequence)
-    if n_bytes > MAX_INDEX_BYTES:
-        raise ValueError("The templates are too large for one scan; use excerpts or several scans")
     return pa.Table.from_pylist(rows)
 
 
@@ -188,7 +190,7 @@ def _matches(blocks: DataFrame, index: DataFrame) -> DataFrame:
     # From the rarest common token on, the block must still have enough tokens to come.
     early_enough = n_held - F.col("n_rarer") >= needed
     probes = blocks.select("*", F.posexplode("holds").alias("n_rarer", "rank"))
-    candidates = probes.join(F.broadcast(index), "rank").where(long_enough & early_enough)
+    candidates = probes.join(index, "rank").where(long_enough & early_enough)
     overlap = F.size(F.array_intersect("holds", "sequence"))
     return candidates.where(overlap >= needed).withColumn("score", overlap / F.col("size"))
 

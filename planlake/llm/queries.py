@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.llm.columns import BARE_WORD, count_matches, text_or_empty
+from planlake.llm.columns import text_or_empty
 from planlake.llm.decontamination import with_benchmark_overlap
 from planlake.llm.encoding import decode, encode
 from planlake.llm.html_extraction import with_main_text
@@ -22,6 +22,7 @@ from planlake.llm.url_filter import (
     label_by_host_words,
     with_url_verdicts,
 )
+from planlake.llm.words import count_bare_words
 
 CRAWL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -133,7 +134,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(entries: Column) -> Column:
         return F.array_join(F.array_distinct(entries["label"]), ",")
 
-    n_words = count_matches(text_or_empty("text"), BARE_WORD)
+    n_words = count_bare_words(spark, text_or_empty("text"))
     phrases = [template.text for template in BASE_TEMPLATES]
     word_for_word = F.filter("licenses", lambda entry: F.size(entry["places"]) > 0)
     base = F.filter(word_for_word, lambda entry: entry["template"].isin(phrases))
