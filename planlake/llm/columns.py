@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What lies between ASCII white space.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
+# What lies between ASCII white space, which is all that \s means to Spark.
+SPACED_WORD = r"\S+"
 
 DOCUMENT = "document"
 

@@ -84,8 +84,9 @@ def with_quality(
 
     Words lie between ASCII white space, and only lines with a word count as lines.
     ``n_dup_lines`` are those equal to an earlier line. ``n_repeat_words`` are the words in any
-    three-word window that occurs twice or more. ``failed_rules`` lists the measures that are out
-    of range, in the table's order; a value on a bound passes.
+    three-word window that occurs twice or more. Stop words count in lower, title and upper case.
+    ``failed_rules`` lists the measures that are out of range, in the table's order; a value on a
+    bound passes.
 
     A null or empty text measures 0 throughout. Long texts are measured whole, repeated rows are
     judged alike, and input columns with the name of an output are replaced.
@@ -128,11 +129,12 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
     def n_lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
+    spellings = {spell(word) for word in stop_words for spell in (str.lower, str.title, str.upper)}
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": count_matches(text, SYMBOL),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(sorted(spellings)))),
         "n_repeat_words": _n_repeat_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

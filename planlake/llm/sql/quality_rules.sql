@@ -35,7 +35,8 @@ measured AS (
             || 'au|avec|dans|de|du|elle|en|est|et|il|la|le|les|ne|pas|pour|que|qui|sur|un|une|'
             || 'al|con|del|el|es|las|lo|los|no|para|por|se|su|una|y|'
             || 'ao|com|da|do|dos|e|em|na|não|o|os|um|uma'
-        ))) AS n_stop_words,
+        ) AND word IN (lower(word), upper(word), upper(word[1]) || lower(word[2:]))
+        )) AS n_stop_words,
         coalesce(n_repeat_words, 0) AS n_repeat_words,
         len(lines) AS n_lines,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,
