@@ -45,17 +45,14 @@ class MergedTable(VersionedTable):
         self, warehouse: Warehouse, name: str, keys: Sequence[str], split: Split | None = None
     ):
         super().__init__(warehouse, name)
-        current = self.current()
         self._keys = list(keys)
         self._split = split or self._buckets()
         self._partition_by = [self._split.name]
-        if current and current.partition_by != self._partition_by:
-            raise ValueError(f"{self.name} is not split by {self._split.name}; build it anew")
         self._publish_current()
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self._store(self._placed(rows), self._stored_parts(), OVERWRITE)
+        """Replace all rows, however they were split before."""
+        self._store(self._placed(rows), None, OVERWRITE)
 
     def replace_parts(self, rows: DataFrame, values: Collection[object]) -> None:
         """Replace the parts with these values by rows that lie in them, even by none."""
@@ -108,15 +105,16 @@ class MergedTable(VersionedTable):
         return rows.withColumn(name, self._split.value).hint("rebalance", name)
 
     def _store(
-        self, placed: DataFrame, replaced: set[str], operation: str, batch: int | None = None
+        self, placed: DataFrame, replaced: set[str] | None, operation: str, batch: int | None = None
     ) -> None:
+        """Write rows in the place of some parts, or of all."""
         before, rows = self.current(), placed.drop(self._split.name)
         with settings(placed.sparkSession, MANY_FOLDERS):
             commit = self._write(placed, operation, batch=batch)
         written = self._storage.find(f"{commit.folder}/{self._split.name}=*")
         parts = {commit.folder: [path.rpartition("/")[2] for path in written]}
         n_rows = commit.n_rows
-        if self._stored_parts() - replaced:
+        if before and replaced is not None:
             n_rows += before.n_rows - self._read_parts(replaced, rows).count()
             for folder, names in before.parts.items():
                 if untouched := sorted(set(names) - replaced):
@@ -125,14 +123,12 @@ class MergedTable(VersionedTable):
 
     def _read_parts(self, parts: set[str], like: DataFrame) -> DataFrame:
         current = self.current()
+        if current and current.partition_by != self._partition_by:
+            raise ValueError(f"{self.name} is not split by {self._split.name}; rebuild it first")
         folders = current.folders() if current else []
         chosen = [folder for folder in folders if folder.rpartition("/")[2] in parts]
         return self._read_folders(chosen, current.columns if current else column_list(like.schema))
 
-    def _stored_parts(self) -> set[str]:
-        current = self.current()
-        return set().union(*current.parts.values()) if current else set()
-
     def _part_names(self, values: Collection[object]) -> set[str]:
         return {f"{self._split.name}={value}" for value in values}
 

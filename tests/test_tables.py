@@ -271,3 +271,13 @@ def test_a_failed_merge_shows_nothing_and_a_later_run_keeps_the_buckets(spark, w
         with patch("planlake.sources.merged.MAX_BROADCAST_BYTES", 0):
             MergedTable(later, "t", ["key"]).merge(ones(spark, 7), add_up, batch=0)
     assert rows_of(later.read("t")) == [(key, 1 + (key == 7)) for key in range(20)]
+
+
+def test_a_table_that_was_written_whole_must_be_rebuilt_before_it_is_merged_into(spark, warehouse):
+    VersionedTable(warehouse, "t").overwrite(ones(spark, 1, 2))
+    table = MergedTable(warehouse, "t", ["key"])
+    with pytest.raises(ValueError, match="rebuild it first"):
+        table.merge(ones(spark, 1), add_up)
+    table.rebuild(table.read())
+    table.merge(ones(spark, 1), add_up)
+    assert rows_of(warehouse.read("t")) == [(1, 2), (2, 1)]
