@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planlake.llm.columns import text_or_empty
+from planlake.llm.columns import text_or_empty, with_fields
 from planlake.llm.pieces import PieceModel, broadcast_model, load_model
 from planlake.llm.workers import cut_bytes, flat_bytes, map_batches
 
@@ -25,6 +25,9 @@ REMEMBERED_LENGTH = 32
 # A boundary is a list of the best path's score, its last piece, its backpointer and its position.
 _PIECE, _PREVIOUS, _POSITION = 1, 2, 3
 
+_IDS = pa.list_(pa.int32())
+_VERIFIED_IDS = pa.struct({"token_ids": _IDS, "round_trip": pa.bool_()})
+
 
 def encode(
     docs: DataFrame,
@@ -44,7 +47,7 @@ def encode(
     """
     spark = docs.sparkSession
     model, text = broadcast_model(spark, model_path), F.make_valid_utf8(text_or_empty(text_column))
-    ids = map_batches(spark, text, lambda texts: _encode(texts, model.value), pa.list_(pa.int32()))
+    ids = map_batches(spark, text, lambda texts: _encode(texts, model.value), _IDS)
     return docs.withColumn(output, ids)
 
 
@@ -67,6 +70,25 @@ def decode(
     return rows.withColumn(output, F.make_valid_utf8(spelt.cast("string")))
 
 
+def encode_and_verify(
+    docs: DataFrame, model_path: str | None = None, text_column: str = "text"
+) -> DataFrame:
+    """Add the ``token_ids`` of :func:`encode`, and as ``round_trip`` whether they decode exactly.
+
+    Both steps share one Python worker, where :func:`decode` after :func:`encode` would take two.
+    A null text counts as the empty one, and input columns with these two names are replaced.
+    """
+    spark = docs.sparkSession
+    model, text = broadcast_model(spark, model_path), F.make_valid_utf8(text_or_empty(text_column))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, model.value)
+        is_exact = pc.equal(_decode(ids, model.value), texts.cast(pa.large_binary()))
+        return pa.StructArray.from_arrays([ids, is_exact], type=_VERIFIED_IDS)
+
+    return with_fields(docs, map_batches(spark, text, there_and_back, _VERIFIED_IDS))
+
+
 def stream_ids(chars: Iterable[str], model: PieceModel) -> Iterator[int]:
     """Yield the ids of the best segmentation as soon as no later character can change them.
 

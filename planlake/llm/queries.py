@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from planlake.llm.columns import text_or_empty
 from planlake.llm.decontamination import with_benchmark_overlap
-from planlake.llm.encoding import decode, encode
+from planlake.llm.encoding import encode_and_verify
 from planlake.llm.html_extraction import with_main_text
 from planlake.llm.licenses import BASE_TEMPLATES, with_licenses
 from planlake.llm.line_dedup import remove_repeated_lines
@@ -51,11 +51,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece ids, and check that they decode to its text."""
-    return decode(encode(_documents(spark, data_dir))).select(
-        "doc_id",
-        "token_ids",
-        _count("token_ids").alias("n_tokens"),
-        (F.col("decoded") == text_or_empty("text")).alias("round_trip"),
+    return encode_and_verify(_documents(spark, data_dir)).select(
+        "doc_id", "token_ids", _count("token_ids").alias("n_tokens"), "round_trip"
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from planlake.llm.encoding import decode, encode, stream_ids
+from planlake.llm.encoding import decode, encode, encode_and_verify, stream_ids
 from planlake.llm.pieces import DEFAULT_MODEL, load_model
 from planlake.llm.token_counts import PrefixTrie, token_totals, with_token_counts
 from tests.building import frame
@@ -90,9 +90,11 @@ def test_a_unigram_model_that_normalises_and_has_no_byte_pieces(spark, as_unigra
     model.trainer_spec.byte_fallback = False
     model.normalizer_spec.remove_extra_whitespaces = True
     (path := tmp_path / "plain.model").write_bytes(model.SerializeToString())
-    texts = ["  spaced   out ", "a \U00010348 b", "  "]
-    found = in_order(encode(numbered(spark, texts), str(path)), "token_ids")
-    assert found == SentencePieceProcessor(model_file=str(path)).encode(texts)
+    texts = ["  spaced   out ", "a \U00010348 b", "  ", "plain words", ""]
+    found = sorted(encode_and_verify(numbered(spark, texts), str(path)).collect())
+    library = SentencePieceProcessor(model_file=str(path))
+    assert [row.token_ids for row in found] == library.encode(texts)
+    assert [row.round_trip for row in found] == [False, False, False, True, True]
 
 
 def test_ids_that_spell_no_text(spark):

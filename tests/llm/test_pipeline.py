@@ -53,7 +53,7 @@ def test_a_stage_on_odd_rows_with_other_columns_and_on_no_rows(spark, tmp_path,
     docs = read_corpus_table(spark, data_dir, "documents")
     docs = docs.withColumns(dict.fromkeys(names, F.lit(0)))
     result = STAGES[stage](spark, docs, data_dir)
-    added = ["token_ids", "n_tokens"] if stage == "piece_encoding" else []
+    added = ["token_ids", "round_trip", "n_tokens"] if stage == "piece_encoding" else []
     assert result.columns == docs.columns + added
     assert rows_of(result.select("doc_id", *names)) == [(n, 0, 0, 0, 0, 0) for n in kept_ids]
     assert STAGES[stage](spark, materialize(docs.limit(0)), data_dir).collect() == []
