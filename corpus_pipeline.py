@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from planlake.llm.columns import SPACED_WORD, free_name
 from planlake.llm.decontamination import drop_contaminated
-from planlake.llm.encoding import encode
+from planlake.llm.encoding import encode_and_verify
 from planlake.llm.line_dedup import remove_repeated_lines
 from planlake.llm.quality import drop_low_quality
 from planlake.llm.simhash import drop_near_duplicates
 from planlake.llm.tables import read_corpus_table
-from planlake.session import materialize, temporary_scratch
+from planlake.session import materialize, result_only, temporary_scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +63,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row, in place of any columns of those names.
+    """Add ``token_ids``, whether they decode to the text as ``round_trip``, and ``n_tokens``.
 
-    Null and empty texts have no ids.
+    Null and empty texts have no ids, repeated rows all stay, and columns that have one of these
+    names are replaced.
     """
-    return encode(docs).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return encode_and_verify(docs).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [
@@ -83,12 +84,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a dataset's documents.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor never
-    makes an earlier stage run twice.
+    makes an earlier stage run twice. Only the last one is kept.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+
+    def through_all_stages() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir, "documents")
+        *cleaning, last = (stage for _, stage in STAGES)
+        for stage in cleaning:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return result_only(spark, through_all_stages)
 
 
 def main() -> None:
