@@ -25,17 +25,11 @@ def with_record(
     rows: DataFrame, text: Column | str, fields: tuple[str, ...] = RECORD_FIELDS
 ) -> DataFrame:
     """Add ``readable`` and the record fields of a JSON text, all null where it is no object."""
-    schema = record_schema(fields).add(DAMAGED_TEXT, "string")
-    record, readable = F.col("record"), F.col("readable")
+    record = F.col("record")
     is_delicate = may_be_respelt(record) & is_json_object(record)
     exact = F.when(is_delicate, with_values_quoted("record")).otherwise(record)
-    return (
-        rows.withColumn("record", F.col(text) if isinstance(text, str) else text)
-        .withColumn("record", _computed_once(F.from_json(exact, schema, PARSER_OPTIONS)))
-        .withColumn("readable", record.isNotNull() & was_json_object(record[DAMAGED_TEXT]))
-        .withColumns({name.lower(): F.when(readable, record[name]) for name in fields})
-        .drop("record")
-    )
+    texts = rows.withColumn("record", F.col(text) if isinstance(text, str) else text)
+    return _parsed(texts, exact, fields)
 
 
 def record_lines(listing: DataFrame) -> DataFrame:
@@ -80,10 +74,22 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Replace each response's ``body`` by its ``outcome`` and the first subscription in it."""
-    decoded = with_record(classify_responses(responses), "first_object", SERVICE_FIELDS)
+    decoded = _parsed(classify_responses(responses), F.col("first_object"), SERVICE_FIELDS)
     return decoded.drop("first_object", "readable")
 
 
+def _parsed(rows: DataFrame, text: Column, fields: tuple[str, ...]) -> DataFrame:
+    schema = record_schema(fields).add(DAMAGED_TEXT, "string")
+    record = F.col("record")
+    values = {name.lower(): F.expr(f"if(readable, record.{name}, null)") for name in fields}
+    return (
+        rows.withColumn("record", _computed_once(F.from_json(text, schema, PARSER_OPTIONS)))
+        .withColumn("readable", record.isNotNull() & was_json_object(record[DAMAGED_TEXT]))
+        .withColumns(values)
+        .drop("record")
+    )
+
+
 def _computed_once(value: Column) -> Column:
     """Put a costly value behind a generator, through which filters cannot be pushed.
 

@@ -1,7 +1,9 @@
 """The landing zone: JSON lines in one ``yyyy/MM/dd/HH`` folder per local hour."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
@@ -26,6 +28,15 @@ _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 # Adaptive execution sizes tasks by their compressed shuffle input, which is several times smaller
 # than the JSON text that they write. This splits a busy hour into files of a usual size.
 _TEXT_WRITE = MANY_FOLDERS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+_TEXT_OPTIONS = {
+    "maxRecordsPerFile": 0,
+    "compression": "none",
+    # Each task puts its own files in place and clears its own drafts. A write therefore neither
+    # adopts the drafts of a failed one nor removes those of another that shares the folder.
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    "mapreduce.fileoutputcommitter.task.cleanup.enabled": True,
+    "mapreduce.fileoutputcommitter.cleanup.skipped": True,
+}
 
 
 class MissingHourError(FileNotFoundError):
@@ -94,9 +105,10 @@ class LandingZone:
         """Add each ``line_text`` to its ``hour_folder``, in one new file per task and hour.
 
         The files are named after the ``delivery``. Repeating one adds only the lines that an
-        interrupted attempt did not land. One job at a time may write a landing zone.
+        interrupted attempt did not land.
         """
-        self._deliver({delivery: lines})
+        with self._receiving(lines.sparkSession) as deliver:
+            deliver(lines, delivery)
 
     def restore(self, listing: DataFrame, file_by_file: bool = False) -> "LandingZone":
         """Put the lines of a ``landing_lines`` listing into their hour folders.
@@ -109,17 +121,20 @@ class LandingZone:
             laid_out = _one_task_per_file(listing)
         else:
             laid_out = listing.hint("rebalance", "hour_folder")
-        self._deliver({stem: laid_out.where(~hidden), f"_{stem}": laid_out.where(hidden)})
+        with self._receiving(listing.sparkSession) as deliver, ThreadPoolExecutor() as pool:
+            list(pool.map(deliver, map(laid_out.where, (~hidden, hidden)), (stem, f"_{stem}")))
         return self
 
-    def _deliver(self, deliveries: Mapping[str, DataFrame]) -> None:
-        """Write lines with one step per hour, however many files there are.
+    @contextmanager
+    def _receiving(self, spark: SparkSession) -> Iterator[Callable[[DataFrame, str], None]]:
+        """Take deliveries of lines, with one step per hour however many files there are.
 
         Spark can only write ``column=value`` folders, so new hours are staged together and each
         is renamed as a whole. An hour that exists gets its files straight from the executors.
         """
         is_new_zone, staging = not self.folder.exists(""), self.folder.new_name(_STAGING)
-        for delivery, lines in deliveries.items():
+
+        def deliver(lines: DataFrame, delivery: str) -> None:
             wanted = [] if is_new_zone else lines.select("hour_folder").distinct().collect()
             existing = sorted(hour for (hour,) in wanted if self.folder.exists(hour))
             for hour in existing:
@@ -128,6 +143,9 @@ class LandingZone:
                 "line_text", F.translate("hour_folder", "/", "-").alias("hour")
             )
             self._write_text(new, staging, delivery)
+
+        with settings(spark, _TEXT_WRITE):
+            yield deliver
         staged = self.folder.find(f"{staging}/hour=*")
         self.folder.move({path: path.rpartition("=")[2].replace("-", "/") for path in staged})
         self.folder.discard(staging)
@@ -143,16 +161,9 @@ class LandingZone:
 
     def _write_text(self, lines: DataFrame, folder: str, delivery: str) -> None:
         """Append the first column as text, partitioned by any others."""
-        options = {
-            "maxRecordsPerFile": 0,
-            "compression": "none",
-            "mapreduce.output.basename": f"{delivery}-part",
-            # Each task puts its own files in place, so a later write never adopts a failed one's.
-            "mapreduce.fileoutputcommitter.algorithm.version": 2,
-        }
-        with settings(lines.sparkSession, _TEXT_WRITE):
-            writer = lines.write.mode("append").partitionBy(lines.columns[1:]).options(**options)
-            writer.text(self.folder.path(folder))
+        writer = lines.write.mode("append").partitionBy(lines.columns[1:]).options(**_TEXT_OPTIONS)
+        named = writer.option("mapreduce.output.basename", f"{delivery}-part")
+        named.text(self.folder.path(folder))
 
     def _paths(self, hours: Sequence[str] | None) -> list[str]:
         if hours is None:
