@@ -72,12 +72,9 @@ class Block(NamedTuple):
     is_item: bool
     # Inside something that the markup names as a menu, advert, comment or the like.
     in_furniture: bool
-    # The core of a page is the element whose own paragraphs have the most unlinked words. A block
-    # lies in it, in an article element around it, or in the part of the page that has its title.
-    in_core: bool
-    in_article: bool
-    near_core: bool
-    # Instead of those three: nothing in the markup separates the core from the menus.
+    # Inside the element with the page's wordiest paragraphs, or one around it that has its title.
+    in_main_part: bool
+    # Instead of that: nothing in the markup separates those paragraphs from the menus.
     on_flat_page: bool
     before_title: bool
 
@@ -89,15 +86,8 @@ def text_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
     page = _Page(html)
     _pass_marks_down(page)
-    unmarked = [run for run in page.runs if not run.element.furniture]
-    n_runs = page.totals(Counter(run.element for run in unmarked))
-    has_menu = any(run.link_density > 0.5 and run.element.tag != "p" for run in unmarked)
-    with_menus = {element for element in n_runs if has_menu and n_runs[element] == len(unmarked)}
-    densest, titled = _core_and_surroundings(page, unmarked, n_runs, with_menus)
-    articles = [element for element in densest.outwards() if element.tag == "article"]
-    core, article = page.inside([densest]), page.inside(articles[:1])
-    near = page.inside([titled]) | article
-    is_flat = densest in with_menus and not article
+    main_part, is_flat = _main_part(page, [run for run in page.runs if not run.element.furniture])
+    inside = page.inside(main_part)
     is_title = [run.heads("h1") and not run.element.furniture for run in page.runs]
     first_title = is_title.index(True) if any(is_title) else 0
     sizes = [(0, 0.0), *((run.n_words, run.link_density) for run in page.runs), (0, 0.0)]
@@ -113,10 +103,8 @@ def text_blocks(html: str) -> list[Block]:
             is_paragraph=element.tag in _PARAGRAPHS,
             is_item=element.tag in _ITEMS,
             in_furniture=element.furniture,
-            in_core=element in core and not is_flat,
-            in_article=element in article,
-            near_core=element in near and not is_flat,
-            on_flat_page=element in core and is_flat,
+            in_main_part=element in inside and not is_flat,
+            on_flat_page=element in inside and is_flat,
             before_title=at < first_title,
         )
         for at, (text, _, _, element) in enumerate(page.runs)
@@ -174,9 +162,9 @@ class _Page:
         self._add_text(html[position:])
         self._end_run()
 
-    def inside(self, outer: list[_Element]) -> set[_Element]:
-        """Some elements with all that they hold, but for furniture."""
-        held = set(outer)
+    def inside(self, outer: _Element) -> set[_Element]:
+        """An element with all that it holds, but for furniture."""
+        held = {outer}
         for element in self.elements:
             if element.parent in held and not element.furniture:
                 held.add(element)
@@ -268,17 +256,33 @@ def _pass_marks_down(page: _Page) -> None:
         element.furniture = element.parent.furniture or element.furniture and not wrapper
 
 
-def _core_and_surroundings(
-    page: _Page, runs: list[_Run], n_runs: Counter[_Element], with_menus: set[_Element]
-) -> tuple[_Element, _Element]:
-    """The core, and the element around it that has its title or is named as content."""
+def _main_part(page: _Page, runs: list[_Run]) -> tuple[_Element, bool]:
+    """The part of the page around its wordiest paragraphs, and whether the menus lie in it too."""
+    n_runs = page.totals(Counter(run.element for run in runs))
+    has_menu = any(run.link_density > 0.5 and run.element.tag != "p" for run in runs)
+    with_menus = {element for element in n_runs if has_menu and n_runs[element] == len(runs)}
     first_runs: dict[_Element, _Run] = {}
     for run in runs:
         for element in takewhile(lambda outer: outer not in first_runs, run.element.outwards()):
             first_runs[element] = run
     headed = {element for element, run in first_runs.items() if run.heads("h1", "h2")} - with_menus
+    titled = page.totals(Counter(run.element for run in runs if run.heads("h1")))
+
+    wordiest = _wordiest(page, runs, n_runs, headed)
+    outer = [e for e in wordiest.outwards() if e not in with_menus and e.tag not in _WHOLE_PAGE]
+    choices = chain(
+        (element for element in wordiest.outwards() if element.tag == "article"),
+        (element for element in outer if element in titled),
+        (element for element in reversed(outer) if element in headed or element.content),
+    )
+    main_part = next(choices, wordiest)
+    return main_part, main_part in with_menus and main_part.tag != "article"
+
 
-    # A block is an own paragraph of the nearest element that really groups several blocks.
+def _wordiest(
+    page: _Page, runs: list[_Run], n_runs: Counter[_Element], headed: set[_Element]
+) -> _Element:
+    """Count a block's unlinked words for the nearest element that groups several blocks."""
     root, *inner = page.elements
     holder_of = {root: root}
     for element in inner:
@@ -292,12 +296,4 @@ def _core_and_surroundings(
         holder = holder_of[run.element]
         words[holder] += run.n_words * (1 - run.link_density) * _WEIGHTS.get(holder.tag, 1)
         weights[holder] = max(weights[holder], _WEIGHTS.get(run.element.tag, 1))
-    densest = max(words, key=lambda holder: words[holder] * weights[holder], default=root)
-
-    titled = page.totals(Counter(run.element for run in runs if run.heads("h1")))
-    outer = [e for e in densest.outwards() if e not in with_menus and e.tag not in _WHOLE_PAGE]
-    choices = chain(
-        (element for element in outer if element in titled),
-        (element for element in reversed(outer) if element in headed or element.content),
-    )
-    return densest, next(choices, densest)
+    return max(words, key=lambda holder: words[holder] * weights[holder], default=root)
