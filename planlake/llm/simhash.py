@@ -60,9 +60,10 @@ def drop_near_duplicates(
     """
     key = free_name(docs, DOCUMENT)
     leaders = _leaders(_fingerprints(docs, shingle_words, id_column, text_column), max_distance)
-    chosen = leaders.where(F.col("first") == F.col("leader")).select(F.col("leader").alias(key))
-    keyed = docs.withColumn(key, document_key(id_column, text_column))
-    return keyed.dropDuplicates([key]).join(materialize(chosen), key).drop(key)
+    chosen = materialize(leaders.where("first = leader").select(F.col("leader").alias(key)))
+    # With exactly the stored type, the key needs no cast, so both steps share one shuffle.
+    own_key = document_key(id_column, text_column).cast(chosen.schema[key].dataType)
+    return docs.withColumn(key, own_key).dropDuplicates([key]).join(chosen, key).drop(key)
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

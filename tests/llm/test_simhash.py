@@ -10,8 +10,9 @@ from xxhash import xxh64_intdigest
 from planlake.llm.anchors import close_pairs
 from planlake.llm.queries import simhash_groups
 from planlake.llm.simhash import drop_near_duplicates
+from planlake.session import settings
 from tests.building import frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, lowered, prose, write_corpus
 
 
@@ -53,11 +54,14 @@ def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
     assert rows_of(found) == [(n, f"{prints[n]:016x}", group) for n, group in enumerate(groups)]
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark):
     rows = [(n, "copied text") for n in range(10, 3_000)]
     rows += [(None, "copied text"), (1, "twice"), (1, "twice"), (1, "same id"), (None, "no id")]
     rows += [(None, "no id"), (3, None), (4, "")]
     kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(kept)
+    assert len(re.findall(r"\) Exchange", plan)) == 2
     assert rows_of(kept) == [
         (None, "no id"),
         (1, "same id"),
