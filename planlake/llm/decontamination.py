@@ -1,15 +1,16 @@
 """Benchmark decontamination: finding the documents that quote evaluation items.
 
-The benchmark is cut into windows of words, which every task searches for in its own documents, so
-the corpus is read once and not shuffled. A benchmark too large to broadcast is searched for in
-shares, one pass each, with the same result.
+Every task searches its own documents for all windows of the benchmark's words, so the corpus is
+read once and not shuffled. A benchmark too large to broadcast is searched for in shares, one pass
+each, with the same result.
 """
 
-from collections import defaultdict
 from functools import reduce
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,16 @@ from planlake.llm.columns import (
     with_fields,
     with_findings,
 )
-from planlake.llm.words import bare_words, count_bare_words
-from planlake.llm.workers import map_values
-from planlake.llm.wu_manber import PatternSet, Words
+from planlake.llm.words import bare_words, batch_words, count_bare_words, word_numbers
+from planlake.llm.workers import map_batches, map_values
+from planlake.llm.wu_manber import PatternSet, ranges
 from planlake.session import materialize, materialize_and_measure
 
 WINDOW_WORDS = 10
-# The search tables take about twelve times the bytes of their windows in each Python worker.
-MAX_SHARE_BYTES = 16 * 1024 * 1024
+# The search tables take about five times the bytes of their text in each Python worker.
+MAX_SHARE_BYTES = 24 * 1024 * 1024
+# An item is cut into stretches of this many windows, so that even a long one fits into shares.
+STRETCH_WINDOWS = 512
 
 _OVERLAP = pa.struct(
     {"n_words": pa.int64(), "hit_words": pa.list_(pa.int32()), "item_ids": pa.list_(pa.string())}
@@ -57,8 +60,9 @@ def with_benchmark_overlap(
     result, repeated items count once, and input columns with the name of an output are replaced.
     """
     name = free_name(docs, "overlap")
-    windows = _windows(benchmark, window_words)
-    searched = _with_overlap(docs, name, windows, max_share_bytes, id_column, text_column)
+    searched = _with_overlap(
+        docs, name, benchmark, window_words, max_share_bytes, id_column, text_column
+    )
     return with_fields(searched, F.col(name)).drop(name)
 
 
@@ -72,62 +76,100 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`with_benchmark_overlap` hits no word, with their own columns."""
     name = free_name(docs, "overlap")
-    windows = _windows(benchmark, window_words)
-    searched = _with_overlap(docs, name, windows, max_share_bytes, id_column, text_column)
+    searched = _with_overlap(
+        docs, name, benchmark, window_words, max_share_bytes, id_column, text_column
+    )
     return searched.where(F.size(F.col(name)["hit_words"]) == 0).drop(name)
 
 
 class _WindowIndex:
-    """Windows ready to be searched for, with the items that each comes from."""
-
-    def __init__(self, windows: pa.Table):
-        self._items: dict[Words, list[str | None]] = defaultdict(list)
-        vocabulary: dict[bytes, bytes] = {}
-        for window, item_id in zip(windows["window"].to_pylist(), windows["item_id"].to_pylist()):
-            pattern = tuple(vocabulary.setdefault(word, word) for word in window.split())
-            self._items[pattern].append(item_id)
-        self._patterns = PatternSet(self._items)
-
-    def overlap(self, text: bytes) -> tuple[int, list[int], list[str]]:
-        words, hit, found = tuple(bare_words(text)), set(), set()
-        for start, pattern in self._patterns.occurrences(words):
-            hit.update(range(start, start + len(pattern)))
-            found.add(pattern)
-        item_ids = {item_id for pattern in found for item_id in self._items[pattern]}
-        return len(words), sorted(hit), sorted(item_ids - {None})
-
-
-def _windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct pairs of ``item_id`` and ``window``."""
+    """The windows of some stretches, ready to be searched for, with the item of each.
+
+    No shift can exceed the shortest pattern, so each length has tables of its own, and a few short
+    items do not slow the search for the rest.
+    """
+
+    def __init__(self, stretches: pa.Table, width: int):
+        words, bounds = batch_words(stretches["stretch"].combine_chunks())
+        self._vocabulary = words.unique()
+        self._item_ids = stretches["item_id"].unique().sort()
+        numbers = word_numbers(words, self._vocabulary)
+        items = pc.index_in(stretches["item_id"], self._item_ids).to_numpy()
+        lengths = np.minimum(np.diff(bounds), width)
+        self._pattern_sets = []
+        for length in np.unique(lengths).tolist():
+            chosen = np.flatnonzero(lengths == length)
+            first, beyond = bounds[chosen], bounds[chosen + 1] - length + 1
+            owners = items[chosen].repeat(beyond - first)
+            self._pattern_sets.append(PatternSet(numbers, ranges(first, beyond), length, owners))
+
+    def overlaps(self, texts: pa.Array) -> pa.Array:
+        words, bounds = batch_words(texts)
+        numbers = word_numbers(words, self._vocabulary)
+        is_hit, items = np.zeros(len(words), bool), [np.empty(0, np.int32)] * len(texts)
+        for patterns in self._pattern_sets:
+            starts, found = patterns.occurrences(numbers)
+            # The texts lie end to end, and what runs on from one into the next is no occurrence.
+            first = starts.searchsorted(bounds[:-1])
+            beyond = starts.searchsorted(bounds[1:] - patterns.length, side="right")
+            for text_no in np.flatnonzero(first < beyond):
+                own = slice(first[text_no], beyond[text_no])
+                for offset in range(patterns.length):
+                    is_hit[starts[own] + offset] = True
+                items[text_no] = np.union1d(items[text_no], patterns.owners_of(found[own]))
+
+        hits = np.flatnonzero(is_hit)
+        hit_bounds = hits.searchsorted(bounds)
+        positions = (hits - bounds[:-1].repeat(np.diff(hit_bounds))).astype(np.int32)
+        hit_words = pa.ListArray.from_arrays(hit_bounds, positions)
+        fields = [np.diff(bounds), hit_words, self._ids_of(items)]
+        return pa.StructArray.from_arrays(fields, type=_OVERLAP)
+
+    def _ids_of(self, items: list[np.ndarray]) -> pa.Array:
+        """Turn each text's item numbers into ids, leaving out the null one."""
+        listed = pa.array(items, pa.list_(pa.int32()))
+        ids = self._item_ids.take(listed.values).cast(pa.string())
+        n_named = np.append(0, np.cumsum(ids.is_valid().to_numpy(zero_copy_only=False)))
+        return pa.ListArray.from_arrays(n_named[listed.offsets.to_numpy()], ids.drop_null())
+
+
+def _stretches(benchmark: DataFrame, width: int) -> DataFrame:
+    """The distinct pairs of ``item_id`` and ``stretch``. Every window lies whole in one stretch."""
     if width < 1:
         raise ValueError("A window needs at least one word")
 
-    def windows_of(text: bytes) -> list[bytes]:
+    def cut(text: bytes) -> list[bytes]:
         words = bare_words(text)
-        starts = range(max(len(words) - width + 1, 1)) if words else ()
-        return [b" ".join(words[start : start + width]) for start in starts]
+        starts = range(0, max(len(words) - width + 1, 1), STRETCH_WINDOWS) if words else ()
+        return [b" ".join(words[start : start + STRETCH_WINDOWS + width - 1]) for start in starts]
 
     text = text_or_empty("text").cast("binary")
-    window = F.explode(map_values(benchmark.sparkSession, text, windows_of, pa.list_(pa.binary())))
-    return benchmark.select(F.col("item_id").cast("string"), window.alias("window")).distinct()
+    stretch = F.explode(map_values(benchmark.sparkSession, text, cut, pa.list_(pa.binary())))
+    return benchmark.select(F.col("item_id").cast("string"), stretch.alias("stretch")).distinct()
 
 
 def _with_overlap(
-    docs: DataFrame, name: str, windows: DataFrame, max_bytes: int, id_column: str, text_column: str
+    docs: DataFrame,
+    name: str,
+    benchmark: DataFrame,
+    width: int,
+    max_bytes: int,
+    id_column: str,
+    text_column: str,
 ) -> DataFrame:
-    """Add the result as one struct, after measuring how many shares the windows need."""
+    """Add the result as one struct, after measuring how many shares the benchmark needs."""
     spark, text = docs.sparkSession, text_or_empty(text_column)
-    size = F.sum(F.octet_length("window") + F.zeroifnull(F.octet_length("item_id")))
-    windows, (n_bytes,) = materialize_and_measure(windows, size)
+    size = F.sum(F.octet_length("stretch") + F.zeroifnull(F.octet_length("item_id")))
+    stretches, (n_bytes,) = materialize_and_measure(_stretches(benchmark, width), size)
     n_shares = max(1, ceil(n_bytes / max_bytes))
 
     def index_of(share_no: int) -> Broadcast:
-        chosen = windows.where(F.pmod(F.xxhash64("item_id", "window"), n_shares) == share_no)
-        return spark.sparkContext.broadcast(_WindowIndex(chosen.toArrow()))
+        chosen = stretches.where(F.pmod(F.xxhash64("item_id", "stretch"), n_shares) == share_no)
+        return spark.sparkContext.broadcast(_WindowIndex(chosen.toArrow(), width))
 
     def search(index: Broadcast) -> Column:
         raw = text.cast("binary")
-        return map_values(spark, raw, lambda value: index.value.overlap(value), _OVERLAP)
+        return map_batches(spark, raw, lambda texts: index.value.overlaps(texts), _OVERLAP)
 
     if n_shares == 1:
         return docs.withColumn(name, search(index_of(0)))

@@ -3,12 +3,15 @@
 Only A to Z are lower-cased, so that no result depends on a Unicode version.
 """
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
-from planlake.llm.workers import map_values
+from planlake.llm.workers import cut_bytes, flat_bytes, map_batches
 
-_LOWER_OR_SPACE = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+_SPACE = ord(" ")
+_LOWER_OR_SPACE = bytes(b if b > 0x7F or chr(b).isalnum() else _SPACE for b in range(256)).lower()
 
 
 def bare_words(text: bytes) -> list[bytes]:
@@ -16,6 +19,25 @@ def bare_words(text: bytes) -> list[bytes]:
     return text.translate(_LOWER_OR_SPACE).split()
 
 
+def batch_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts end to end, and the bounds between which each text's words lie."""
+    data, offsets = flat_bytes(texts)
+    data = np.frombuffer(data.tobytes().translate(_LOWER_OR_SPACE), np.uint8)
+    in_word = data != _SPACE
+    may_begin = np.append(True, ~in_word)
+    may_begin[offsets] = True
+    begins = in_word & may_begin[:-1]
+    words = cut_bytes(data[in_word], np.flatnonzero(np.append(begins[in_word], True)))
+    return words, np.flatnonzero(begins).searchsorted(offsets)
+
+
+def word_numbers(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Each word's place in a vocabulary. All other words share the number after its last."""
+    places = pc.index_in(words, vocabulary).fill_null(len(vocabulary))
+    return places.to_numpy().astype(np.uint32)
+
+
 def count_bare_words(spark: SparkSession, text: Column) -> Column:
     """The number of words in a text that is not null."""
-    return map_values(spark, text.cast("binary"), lambda raw: len(bare_words(raw)), pa.int64())
+    raw = text.cast("binary")
+    return map_batches(spark, raw, lambda texts: np.diff(batch_words(texts)[1]), pa.int64())

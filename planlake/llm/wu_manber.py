@@ -1,65 +1,103 @@
 """Searching a text for many word sequences at once.
 
 The method is that of Wu and Manber, "A fast algorithm for multi-pattern searching" (1994), with
-words in the place of characters. Most of a text is skipped without being looked at.
+numbered words in the place of characters. Most of a text is skipped without being looked at. All
+tables are flat arrays, and overlapping patterns share their words, so millions fit into a worker.
 """
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
+import numpy as np
 
-BLOCK_WORDS = 2
+# Few runs of four words in a text also occur in a benchmark, even in a large one.
+BLOCK_WORDS = 4
+SLOTS_PER_PATTERN = 4
+LANE_WORDS = 128
 
-Words = tuple[bytes, ...]
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PatternSet:
-    """Word sequences to search for, none of them empty.
+    """The runs of ``length`` words that begin at ``starts``, each with the number of its owner.
 
-    No shift can exceed the shortest pattern, so patterns of very different lengths get tables of
-    their own, and a few short ones do not slow the search for the rest.
+    A block's shift is how far a text can move on before that block could lie inside a pattern.
+    A shift of 0 selects the bucket of the patterns whose last block has the same hash. A bucket is
+    ordered by a hash of the other words, so a block that ends very many patterns costs little more.
     """
 
-    def __init__(self, patterns: Iterable[Words]):
-        by_magnitude = defaultdict(set)
-        for pattern in patterns:
-            by_magnitude[len(pattern).bit_length()].add(pattern)
-        self._tables = [_Tables(similar) for similar in by_magnitude.values()]
+    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int, owners: np.ndarray):
+        self.length = length
+        self._words = words
+        self._block = min(BLOCK_WORDS, (length + 1) // 2)
+        self._slot_bits = max(16, (SLOTS_PER_PATTERN * len(starts)).bit_length())
+        self._shifts = self._shift_table(starts)
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, Words]]:
-        """The start and pattern of every occurrence, overlapping ones included."""
-        for tables in self._tables:
-            yield from tables.occurrences(words)
+        order = np.argsort(self._bucket_keys(words, starts), kind="stable")
+        starts, owners = starts[order], owners[order]
+        is_new = np.insert(~self._agree(words, starts[1:], starts[:-1]), 0, True)
+        is_listed = is_new | (owners != np.roll(owners, 1))
+        self._starts = starts[is_new].astype(np.int32)
+        self._keys = self._bucket_keys(words, self._starts)
+        self._owners = owners[is_listed].astype(np.int32)
+        self._owner_bounds = np.flatnonzero(np.append(is_new[is_listed], True)).astype(np.int32)
 
+    def occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of all occurrences in order, overlapping ones too, and a pattern for each."""
+        starts = self._unskipped_starts(text)
+        keys = self._bucket_keys(text, starts)
+        first, beyond = (self._keys.searchsorted(keys, side) for side in ("left", "right"))
+        starts, patterns = starts.repeat(beyond - first), ranges(first, beyond)
+        confirmed = self._agree(text, starts, self._starts[patterns])
+        return starts[confirmed], patterns[confirmed]
 
-class _Tables:
-    """The shift table and the buckets, built from as many leading words as all patterns have.
+    def owners_of(self, patterns: np.ndarray) -> np.ndarray:
+        """All who own one of the patterns that :meth:`occurrences` gave, perhaps repeatedly."""
+        distinct = np.unique(patterns)
+        return self._owners[ranges(self._owner_bounds[distinct], self._owner_bounds[distinct + 1])]
+
+    def _shift_table(self, starts: np.ndarray) -> np.ndarray:
+        """Shorter shifts are written later, so a slot keeps the shortest of all its blocks."""
+        longest = self.length - self._block + 1
+        shifts = np.full(2**self._slot_bits, longest, np.min_scalar_type(longest))
+        for offset in range(longest):
+            shifts[self._slots(self._words, starts + offset)] = longest - 1 - offset
+        return shifts
+
+    def _unskipped_starts(self, text: np.ndarray) -> np.ndarray:
+        """Where the shift is 0. The text is cut into lanes, which all move on in each step."""
+        n_starts = len(text) - self.length + 1
+        at = np.arange(0, n_starts, LANE_WORDS)
+        limits, found = np.minimum(at + LANE_WORDS, n_starts), [at[:0]]
+        while len(at):
+            shifts = self._shifts[self._slots(text, at + self.length - self._block)]
+            found.append(at[shifts == 0])
+            at = at + np.maximum(shifts, 1)
+            at, limits = at[at < limits], limits[at < limits]
+        return np.sort(np.concatenate(found))
+
+    def _slots(self, words: np.ndarray, block_starts: np.ndarray) -> np.ndarray:
+        return _hashes(words, block_starts, self._block, self._slot_bits)
+
+    def _bucket_keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        n_leading = self.length - self._block
+        suffixes = _hashes(words, starts + n_leading, self._block, bits=32)
+        return suffixes << np.uint64(32) | _hashes(words, starts, n_leading, bits=32)
+
+    def _agree(self, text: np.ndarray, starts: np.ndarray, own_starts: np.ndarray) -> np.ndarray:
+        """Compare places of a text with patterns, word by word."""
+        agreeing = np.ones(len(starts), bool)
+        for offset in range(self.length):
+            agreeing &= text[starts + offset] == self._words[own_starts + offset]
+        return agreeing
+
+
+def ranges(first: np.ndarray, beyond: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` up to its ``beyond``, end to end."""
+    sizes = beyond - first
+    return (beyond - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())
 
-    A block's shift is how far the text can move on before the block could lie inside a pattern.
-    A shift of 0 selects the bucket of patterns whose leading words end in that block. Within it
-    they are filed by those words, so a block that ends very many patterns costs no more.
-    """
 
-    def __init__(self, patterns: Collection[Words]):
-        self._span = min(map(len, patterns))
-        self._block = min(BLOCK_WORDS, self._span)
-        self._shifts: dict[Words, int] = {}
-        self._buckets: dict[Words, dict[Words, list[Words]]] = {}
-        for pattern in patterns:
-            for end in range(self._block, self._span + 1):
-                block, shift = pattern[end - self._block : end], self._span - end
-                self._shifts[block] = min(shift, self._shifts.get(block, shift))
-            head = pattern[: self._span]
-            self._buckets.setdefault(head[-self._block :], {}).setdefault(head, []).append(pattern)
-
-    def occurrences(self, words: Words) -> Iterator[tuple[int, Words]]:
-        span, block_words, shift_of = self._span, self._block, self._shifts.get
-        end, longest_shift = span, span - block_words + 1
-        while end <= len(words):
-            block = words[end - block_words : end]
-            shift = shift_of(block, longest_shift)
-            if shift == 0:
-                start = end - span
-                for pattern in self._buckets[block].get(words[start:end], ()):
-                    if words[start : start + len(pattern)] == pattern:
-                        yield start, pattern
-            end += shift or 1
+def _hashes(words: np.ndarray, starts: np.ndarray, length: int, bits: int) -> np.ndarray:
+    mixed = np.zeros(len(starts), np.uint64)
+    for offset in range(length):
+        mixed += words[starts + offset]
+        mixed *= _MULTIPLIER
+    return mixed >> np.uint64(64 - bits)

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from planlake.llm.decontamination import drop_contaminated, with_benchmark_overlap
+from planlake.llm.decontamination import STRETCH_WINDOWS, drop_contaminated, with_benchmark_overlap
 from planlake.llm.wu_manber import PatternSet
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
@@ -47,10 +48,11 @@ def items(spark):
     return frame(spark, "item_id bigint, text string", ITEMS)
 
 
-@pytest.mark.parametrize("max_share_bytes", [10**6, 700], ids=["one pass", "several passes"])
+@pytest.mark.parametrize("max_share_bytes", [10**6, 100], ids=["one pass", "several passes"])
 def test_hits_are_those_of_trying_every_position(spark, items, max_share_bytes):
     found = with_benchmark_overlap(numbered(spark, TEXTS), items, max_share_bytes=max_share_bytes)
     assert rows_of(found.drop("text")) == [(n, *plain_overlap(t)) for n, t in enumerate(TEXTS)]
+    assert ("Join" in plan_of(found)) == (max_share_bytes == 100)
 
 
 def test_only_clean_documents_stay_and_none_is_shuffled(spark, items):
@@ -59,14 +61,50 @@ def test_only_clean_documents_stay_and_none_is_shuffled(spark, items):
     assert "Exchange" not in plan_of(kept)
 
 
-def test_no_shift_jumps_over_an_occurrence():
-    dice = random.Random(1)
+def test_a_quote_cannot_run_on_into_the_next_document(spark, items):
+    words = prose(1, 10).split()
+    texts = [" ".join(words[:6]), None, " ".join(words[6:]), "who", "me", "stra", "ße"]
+    found = with_benchmark_overlap(numbered(spark, texts).coalesce(1), items)
+    assert in_order(found, "hit_words") == [[]] * len(texts)
+    assert in_order(found, "n_words") == [6, 0, 4, 1, 1, 1, 1]
+
+
+def test_every_window_of_a_long_item_is_found_and_nothing_shorter(spark):
+    words = prose(4, 2 * STRETCH_WINDOWS + 10).split()
+    item = frame(spark, "item_id bigint, text string", [(1, " ".join(words))])
+    quotes = [" ".join(words[start : start + 10]) for start in range(len(words))]
+    assert in_order(drop_contaminated(numbered(spark, quotes), item), "text") == quotes[-9:]
+
 
-    def words(n: int) -> tuple[bytes, ...]:
-        return tuple(dice.choices([b"a", b"b", b"c"], k=n))
+def test_a_prompt_that_all_items_share_names_each_of_them_once(spark):
+    prompt = prose(5, 40)
+    rows = [(n, f"{prompt} {prompt} question {n}") for n in range(2_000)]
+    docs = numbered(spark, [f"{prompt} " * 5_000])
+    found = with_benchmark_overlap(docs, frame(spark, "item_id bigint, text string", rows)).first()
+    assert (len(found.hit_words), found.item_ids) == (200_000, sorted(map(str, range(2_000))))
 
+
+def test_an_empty_benchmark_hits_nothing(spark, items):
+    assert in_order(drop_contaminated(numbered(spark, TEXTS), items.limit(0)), "text") == TEXTS
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_no_shift_jumps_over_an_occurrence(monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr("planlake.llm.wu_manber._MULTIPLIER", np.uint64(0))
+    dice = random.Random(1)
     for _ in range(200):
-        patterns = {words(dice.randint(1, 10)) for _ in range(dice.randint(0, 6))}
-        text = words(dice.randint(0, 60)) + sum(patterns, ())
-        places = [(n, p) for n in range(len(text)) for p in patterns if text[n : n + len(p)] == p]
-        assert sorted(PatternSet(patterns).occurrences(text)) == sorted(places)
+        length = dice.randint(1, 10)
+        patterns = [dice.choices(range(3), k=length) for _ in range(dice.randint(1, 6))]
+        text = dice.choices(range(3), k=dice.randint(0, 300)) + sum(patterns, [])
+        places = [
+            (start, owner)
+            for start in range(len(text))
+            for owner, pattern in enumerate(patterns)
+            if text[start : start + length] == pattern
+        ]
+        owners = np.arange(len(patterns))
+        searched = PatternSet(np.uint32(patterns).ravel(), owners * length, length, owners)
+        found = zip(*searched.occurrences(np.uint32(text)))
+        owned = [(at, owner) for at, pattern in found for owner in searched.owners_of(pattern)]
+        assert sorted(owned) == places
