@@ -7,8 +7,13 @@ its syndrome, names the one bit that leads to an anchor, its home, so the coveri
 If two fingerprints differ in at most d bits, each lies within 1 + d bits of the other's home. A
 fingerprint therefore visits the anchors within that reach and is compared with those at home there.
 An anchor is home to at most 64 distinct fingerprints, so no data can make one of them hot.
+
+Anchors with the same leading bits form a region, which one task serves. A fingerprint makes one
+trip through the shuffle per region and fans out to its anchors there, which takes a sixth of the
+rows. A crowded region is cut into tiles by a hash of its anchors, with one trip per tile.
 """
 
+from collections import defaultdict
 from functools import cache, reduce
 from itertools import combinations
 from operator import xor
@@ -19,45 +24,95 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.operators.skew import spread_before_growth
+from planlake.session import materialize, settings
 
 BITS = 64
 COVERING_RADIUS = 1
 # There are about 33, 684 and 10,611 anchors within reach for distances of 1, 2 and 3 bits.
 GREATEST_DISTANCE = 3
+REGION_BITS = 16
+# A tile takes about this many residents, or TRIPS_PER_RESIDENT times as many trips from elsewhere.
+TILE_RESIDENTS = 2_000_000
+TRIPS_PER_RESIDENT = 64
+
+_REGION_MASK = -1 << (BITS - REGION_BITS)
+# Lets a join on tile and anchor use rows that are partitioned by tile alone.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int, tile_residents: int = TILE_RESIDENTS
+) -> DataFrame:
     """Turn a column of distinct fingerprints into ``visitor`` and ``resident``, each pair once.
 
     A pair would meet at both its homes. Only the greater one reports it, which spares half of all
-    visits the shuffle.
+    trips. ``tile_residents`` changes how the work is shared out, but not the result.
     """
     if not 0 <= max_distance <= GREATEST_DISTANCE:
         raise ValueError(f"The distance must lie between 0 and {GREATEST_DISTANCE} bits")
-    visitor, resident, home = F.col("visitor"), F.col("resident"), F.col("home")
-    housed = (
-        spread_before_growth(fingerprints.toDF("visitor"), ["visitor"])
-        .withColumn("syndrome", _syndrome(visitor))
-        .withColumn("home", _home(visitor, F.col("syndrome")))
-    )
-    routes = fingerprints.sparkSession.createDataFrame(_routes(COVERING_RADIUS + max_distance))
+    spark = fingerprints.sparkSession
+    visitor, resident, home, anchor = map(F.col, ("visitor", "resident", "home", "anchor"))
+    routes = F.broadcast(spark.createDataFrame(_routes(COVERING_RADIUS + max_distance)))
+    housed = _with_home(spread_before_growth(fingerprints.toDF("visitor"), ["visitor"]))
+    arrivals, residents = _sent_to_tiles(housed, routes, tile_residents)
 
-    # A visit travels as a fingerprint and a few flipped bits, which compress better than an anchor.
-    anchor = visitor.bitwiseXOR(F.col("flips"))
     visits = (
-        housed.join(F.broadcast(routes), "syndrome")
-        .select(visitor, home, F.explode("routes").alias("flips"))
+        _with_home(arrivals)
+        .withColumn("region_flips", _region(visitor.bitwiseXOR(F.col("tile"))))
+        .join(routes, ["syndrome", "region_flips"])
+        .select("tile", visitor, home, F.explode("routes").alias("flips"))
+        .withColumn("anchor", visitor.bitwiseXOR(F.col("flips")))
         .where(anchor >= home)
-        .drop("home")
     )
-    residents = housed.select(visitor.alias("resident"), home).hint("shuffle_hash")
-    from_elsewhere = _home(visitor, _syndrome(visitor)) != home
-    return (
-        visits.join(residents, anchor == home)
+    pairs = (
+        visits.join(residents.hint("shuffle_hash"), ["tile", "anchor"])
         .where(F.bit_count(visitor.bitwiseXOR(resident)) <= max_distance)
-        .where(from_elsewhere | (visitor < resident))
-        .select(visitor, resident)
+        .where((anchor != home) | (visitor < resident))
+    )
+    with settings(spark, _JOIN_IN_PLACE):
+        return materialize(pairs.select(visitor, resident))
+
+
+def _sent_to_tiles(
+    housed: DataFrame, routes: DataFrame, tile_residents: int
+) -> tuple[DataFrame, DataFrame]:
+    """The visitors and the residents of every ``tile``, both partitioned by it."""
+    visitor, home, region, n_tiles = map(F.col, ("visitor", "home", "region", "n_tiles"))
+    trips = (
+        housed.join(routes, "syndrome")
+        .withColumn("region", _region(visitor).bitwiseXOR(F.col("region_flips")))
+        .where(region >= _region(home))
     )
+    load = F.sum(F.when(region == _region(home), TRIPS_PER_RESIDENT).otherwise(1))
+    needed = F.ceil(load / (TRIPS_PER_RESIDENT * tile_residents)).alias("n_tiles")
+    # There are only 2 ** REGION_BITS regions, whatever the data.
+    crowded = F.broadcast(materialize(trips.groupBy(region).agg(needed).where(n_tiles > 1)))
+
+    def tile_of(anchor: Column) -> Column:
+        return region + F.pmod(F.xxhash64(anchor), F.coalesce(n_tiles, F.lit(1)))
+
+    visited = F.transform("routes", lambda flips: tile_of(visitor.bitwiseXOR(flips)))
+    tiles = F.when(n_tiles.isNull(), F.array(region)).otherwise(F.array_distinct(visited))
+    arrivals = trips.join(crowded, "region", "left").select(visitor, F.explode(tiles).alias("tile"))
+    residents = (
+        housed.withColumn("region", _region(home))
+        .join(crowded, "region", "left")
+        .select(visitor.alias("resident"), home.alias("anchor"), tile_of(home).alias("tile"))
+    )
+    return spread_before_growth(arrivals, ["tile"]), spread_before_growth(residents, ["tile"])
+
+
+def _region(word: Column) -> Column:
+    """A word's leading bits, with the others cleared."""
+    return word.bitwiseAND(_REGION_MASK)
+
+
+def _with_home(rows: DataFrame) -> DataFrame:
+    """Add the ``syndrome`` and the ``home`` of each ``visitor``."""
+    visitor, syndrome = F.col("visitor"), F.col("syndrome")
+    named_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), syndrome)
+    home = F.when(syndrome == 0, visitor).otherwise(visitor.bitwiseXOR(named_bit))
+    return rows.withColumn("syndrome", _syndrome(visitor)).withColumn("home", home)
 
 
 def _syndrome(word: Column) -> Column:
@@ -69,17 +124,15 @@ def _syndrome(word: Column) -> Column:
     return syndrome
 
 
-def _home(word: Column, syndrome: Column) -> Column:
-    named_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), syndrome)
-    return F.when(syndrome == 0, word).otherwise(word.bitwiseXOR(named_bit))
-
-
 @cache
 def _routes(reach: int) -> pa.Table:
-    """For each of the 64 syndromes, every way to an anchor that flips at most ``reach`` bits."""
-    routes: list[list[int]] = [[] for _ in range(BITS)]
+    """Every way to an anchor that flips at most ``reach`` bits, by syndrome and leading flips."""
+    bit_at = (1 << np.arange(BITS, dtype=np.int64)).tolist()
+    routes = defaultdict(list)
     for n_flips in range(reach + 1):
         for positions in combinations(range(BITS), n_flips):
-            routes[reduce(xor, positions, 0)].append(sum(1 << position for position in positions))
-    signed = [np.array(flips, np.uint64).view(np.int64) for flips in routes]
-    return pa.table({"syndrome": pa.array(range(BITS), pa.int32()), "routes": signed})
+            flips = sum(bit_at[position] for position in positions)
+            routes[reduce(xor, positions, 0), flips & _REGION_MASK].append(flips)
+    syndromes, region_flips = zip(*routes)
+    columns = [pa.array(syndromes, pa.int32()), pa.array(region_flips), pa.array(routes.values())]
+    return pa.table(columns, ["syndrome", "region_flips", "routes"])

@@ -7,13 +7,14 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from planlake.llm.anchors import close_pairs
+from planlake.llm.anchors import TILE_RESIDENTS, close_pairs
 from planlake.llm.queries import simhash_groups
 from planlake.llm.simhash import drop_near_duplicates
 from planlake.session import settings
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, lowered, prose, write_corpus
+from tests.watching import labelled_session, written_plans
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -40,6 +41,20 @@ def test_anchors_find_each_close_pair_exactly_once(spark, max_distance):
     assert sorted(tuple(sorted(pair)) for pair in rows_of(found)) == expected
 
 
+@pytest.mark.parametrize("tile_residents", [TILE_RESIDENTS, 5], ids=["whole regions", "tiles"])
+def test_a_crowd_loses_no_pair_and_no_visit_is_shuffled_alone(spark, tile_residents):
+    dice = random.Random(1)
+    unsteady_bits = [1 << bit for bit in range(0, 63, 4)] + [-(2**63)]
+    words = sorted({sum(dice.sample(unsteady_bits, dice.randint(0, 4))) for _ in range(1_500)})
+    with written_plans() as written:
+        crowd = frame(labelled_session(spark, "crowd"), "f bigint", [(word,) for word in words])
+        found = close_pairs(crowd, 2, tile_residents)
+    expected = [pair for pair in combinations(words, 2) if distance(*pair) <= 2]
+    assert sorted(tuple(sorted(pair)) for pair in rows_of(found)) == expected
+    shuffle_keys = re.findall(r"hashpartitioning\((.*?)#\d+L?, \d+\)", written["crowd"][-1])
+    assert set(shuffle_keys) == {"visitor", "tile"}
+
+
 def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
     growing = [prose(1, n_words) for n_words in range(600, 640, 2)]
     texts = [*ODD_TEXTS, "WORD", "a b c d", *growing, prose(2, 20_000), prose(3)]
