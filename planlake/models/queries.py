@@ -15,31 +15,35 @@ CUT = datetime(2024, 4, 1, tzinfo=UTC)
 
 def cancellation_risk(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
     """Give each subscription active at the cut its chance of cancelling within 30 days."""
-    events = read_events(spark, data_dir)
-    scored = cancellation.score_risk(events, cut, scratch_path(spark, "model"))
+    events, model_path = read_events(spark, data_dir), scratch_path(spark, "model")
+    scored = result_only(spark, lambda: cancellation.score_risk(events, cut, model_path))
     cancellation.assess_risk(scored)
     return scored.select("uid", "plan", "risk")
 
 
 def plan_recommendation(spark: SparkSession, data_dir: str, cut: datetime = CUT) -> DataFrame:
     """Suggest a plan to each newcomer from age, gender, state and way of paying."""
-    events = read_events(spark, data_dir)
-    suggestions = recommendation.suggest_plans(events, cut, scratch_path(spark, "model"))
+    events, model_path = read_events(spark, data_dir), scratch_path(spark, "model")
+    suggestions = result_only(spark, lambda: recommendation.suggest_plans(events, cut, model_path))
     recommendation.assess_suggestions(suggestions)
     return suggestions.select("uid", "actual_plan", "suggested_plan")
 
 
 def subscription_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort subscriptions into five segments by price, activity and observed lifetime."""
-    subscriptions = materialize(segments.measure_subscriptions(read_events(spark, data_dir)))
     model = VersionedTable(Warehouse.scratch(spark), "segment_model")
-    model.overwrite(segments.learn_segments(subscriptions))
-    return segments.assign_segments(subscriptions, model.read())
+
+    def learn_and_assign() -> DataFrame:
+        subscriptions = materialize(segments.measure_subscriptions(read_events(spark, data_dir)))
+        model.overwrite(segments.learn_segments(subscriptions))
+        return segments.assign_segments(subscriptions, model.read())
+
+    return result_only(spark, learn_and_assign)
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last week's hourly volume from the weeks before, beside what really came."""
-    hours = materialize(forecast.forecast_volume(read_events(spark, data_dir)))
+    hours = result_only(spark, lambda: forecast.forecast_volume(read_events(spark, data_dir)))
     forecast.assess_forecast(hours)
     return hours.select("hour_start", "actual_rows", "forecast_rows")
 

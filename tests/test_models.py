@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from planlake.functions.pricing import KNOWN_PLANS, PLAN_PRICES
 from planlake.models import cancellation, forecast, queries, recommendation, segments, unusual
+from planlake.session import settings
 from planlake.sources.dataset import read_events
 from tests.building import at, epoch_text, event, events_frame
 from tests.comparing import rows_of, update_sequences
@@ -185,3 +186,19 @@ def test_the_models_give_every_odd_subscription_a_value(spark, awkward_data):
     assert plans and plans <= set(KNOWN_PLANS)
     volumes = [rows for *_, rows in rows_of(queries.hourly_volume_forecast(spark, awkward_data))]
     assert len(volumes) == 168 and all(0 <= rows < math.inf for rows in volumes)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.cancellation_risk,
+        queries.plan_recommendation,
+        queries.subscription_segments,
+        queries.hourly_volume_forecast,
+    ],
+)
+def test_no_training_rows_are_left_behind(spark, small_data, tmp_path, query):
+    with settings(spark, {"planlake.scratch.dir": str(tmp_path)}):
+        assert query(spark, small_data).count() > 0
+    purposes = {folder.name.partition("-")[0] for folder in tmp_path.iterdir()}
+    assert "result" in purposes and "rows" not in purposes
