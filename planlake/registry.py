@@ -8,6 +8,7 @@ dialect, written for clarity and not for scale. The tests hold each query to tha
 import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,13 @@ PACKAGES = (
 def all_queries() -> dict[str, Query]:
     """Every query by name, package by package."""
     modules = [import_module(f"planlake.{package}.queries") for package in PACKAGES]
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries that one module defines, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
