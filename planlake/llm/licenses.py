@@ -13,7 +13,7 @@ from itertools import pairwise
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.llm.columns import (
@@ -24,9 +24,9 @@ from planlake.llm.columns import (
     union_of,
     with_findings,
 )
+from planlake.llm.tables import lookup_table
 from planlake.llm.words import bare_words
 from planlake.llm.workers import map_values
-from planlake.operators.skew import MAX_BROADCAST_BYTES
 from planlake.session import materialize
 
 CONTAINMENT = 0.8
@@ -122,7 +122,7 @@ def with_licenses(
 
     ranks = _rarest_first(occurrences, len(vocabulary))
     blocks = _blocks(occurrences, ranks, step=max(MIN_BLOCK_STEP, *map(len, wording.values())))
-    index = _lookup(spark, _prefix_index(wording, dict(zip(vocabulary, ranks)), containment))
+    index = lookup_table(spark, _prefix_index(wording, dict(zip(vocabulary, ranks)), containment))
     findings = materialize(_per_document(_matches(blocks, index)))
     return with_findings(
         docs, key, findings, lambda found: F.struct(F.coalesce(found, F.array()).alias(output))
@@ -148,16 +148,10 @@ def _rarest_first(occurrences: DataFrame, n_tokens: int) -> list[int]:
     return sorted(range(n_tokens), key=ordered.__getitem__)
 
 
-def _lookup(spark: SparkSession, table: pa.Table) -> DataFrame:
-    """A table made from the templates, marked for broadcast unless they are very many."""
-    rows = spark.createDataFrame(table)
-    return F.broadcast(rows) if table.nbytes <= MAX_BROADCAST_BYTES else rows
-
-
 def _blocks(occurrences: DataFrame, ranks: Sequence[int], step: int) -> DataFrame:
     """Per document and block ``start``: its ``placed`` ranks, and the sorted set it ``holds``."""
     order = pa.table({"token": range(len(ranks)), "rank": ranks})
-    ranked = occurrences.join(_lookup(occurrences.sparkSession, order), "token")
+    ranked = occurrences.join(lookup_table(occurrences.sparkSession, order), "token")
     latest = F.col("position") - F.col("position") % step
     return (
         ranked.withColumn("start", F.explode(F.array(latest - step, latest)))

@@ -1,6 +1,10 @@
-"""The corpus tables of a dataset: a folder with one ``<table>.parquet`` for each."""
+"""The corpus tables of a dataset folder, and lookup tables made from an operator's parameters."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from planlake.operators.skew import MAX_BROADCAST_BYTES
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -12,5 +16,11 @@ CORPUS_SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one corpus table with its declared schema."""
+    """Read ``<name>.parquet`` with its declared schema."""
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def lookup_table(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """Rules or templates as a DataFrame, marked for broadcast unless they are very many."""
+    rows = spark.createDataFrame(table)
+    return F.broadcast(rows) if table.nbytes <= MAX_BROADCAST_BYTES else rows

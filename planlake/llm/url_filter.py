@@ -1,27 +1,25 @@
 """URL filters: explicit rules first, and gradient-boosted trees for the URLs that none fits.
 
 The trees see only the shape of a URL, as in Ma et al., "Beyond blacklists" (KDD 2009), so they also
-judge hosts that nobody has listed. Judging is one pass in the JVM, without a shuffle.
+judge hosts that nobody has listed. Rules are looked up by host, so a long blocklist costs no more
+per URL than a short one. Judging is one pass in the JVM, with no shuffle while the rules are few
+enough to broadcast.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions.text import lower_ascii
-from planlake.llm.columns import (
-    all_matches,
-    count_matches,
-    free_name,
-    share,
-    text_or_empty,
-    with_fields,
-)
+from planlake.llm.columns import all_matches, count_matches, free_name, share, text_or_empty
+from planlake.llm.tables import lookup_table
 from planlake.session import materialize, materialize_and_measure
 
 ALLOW, BLOCK = "allow", "block"
@@ -37,6 +35,11 @@ UNWANTED_HOST_WORDS = frozenset(
 )
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+_RULES = pa.list_(
+    pa.struct(
+        {"turn": pa.int32(), "path": pa.string(), "name": pa.string(), "verdict": pa.string()}
+    )
+)
 
 
 @dataclass(frozen=True)
@@ -138,21 +141,13 @@ def with_url_verdicts(
     other. Long URLs are read whole, repeated rows are judged alike, and input columns with the name
     of an output are replaced.
     """
-    url, host, path = text_or_empty(url_column), F.col("host"), F.col("path")
+    url, of_host = text_or_empty(url_column), free_name(pages, "rules")
     scored = classifier.with_scores(pages, url, "block_score")
     located = scored.withColumns({"host": _host(url), "path": F.regexp_extract(url, _PARTS, 2)})
-
-    def decision(rule: str | None, verdict: Column) -> Column:
-        return F.struct(F.lit(rule).cast("string").alias("rule"), verdict.alias("verdict"))
-
-    def by_rule(rule: UrlRule) -> Column:
-        on_host = (host == rule.host) | host.endswith(f".{rule.host}")
-        fits = on_host & path.startswith(rule.path)
-        return F.when(fits, decision(rule.name, F.lit(rule.verdict)))
-
-    in_turn = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    by_score = decision(None, F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW))
-    return with_fields(located, F.coalesce(*map(by_rule, in_turn), by_score))
+    first = F.array_min(F.filter(of_host, lambda rule: F.col("path").startswith(rule["path"])))
+    by_score = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
+    decision = {"rule": first["name"], "verdict": F.coalesce(first["verdict"], by_score)}
+    return _with_rules_of_host(located, rules, of_host).withColumns(decision).drop(of_host)
 
 
 def label_by_host_words(
@@ -182,6 +177,27 @@ def lexical_features(url: Column) -> dict[str, Column]:
     }
 
 
+def _with_rules_of_host(rows: DataFrame, rules: Sequence[UrlRule], output: str) -> DataFrame:
+    """Add the rules for each ``host`` and the domains above it. The least ``turn`` comes first."""
+    in_turn = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
+    by_host = defaultdict(list)
+    for turn, rule in enumerate(in_turn):
+        by_host[rule.host].append((turn, rule.path, rule.name, rule.verdict))
+    domain, found = free_name(rows, "domain"), free_name(rows, "found")
+    columns = [pa.array(list(by_host), pa.string()), pa.array(list(by_host.values()), _RULES)]
+    listed = lookup_table(rows.sparkSession, pa.table(columns, [domain, found]))
+
+    none = F.array().cast(listed.schema[found].dataType)
+    rows = rows.withColumn(output, none)
+    for n_labels in sorted({host.count(".") + 1 for host in by_host}):
+        rows = (
+            rows.join(listed, F.substring_index("host", ".", -n_labels) == F.col(domain), "left")
+            .withColumn(output, F.concat(output, F.coalesce(found, none)))
+            .drop(domain, found)
+        )
+    return rows
+
+
 def _host(url: Column) -> Column:
     return lower_ascii(F.regexp_extract(url, _PARTS, 1))
 

@@ -18,7 +18,7 @@ from planlake.llm.url_filter import (
     with_url_verdicts,
 )
 from tests.building import frame
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import in_order, numbered, write_corpus
 
 
@@ -79,6 +79,22 @@ def test_of_two_equally_long_rules_the_blocking_one_wins(spark):
     assert in_order(judged, "verdict") == [BLOCK]
 
 
+def test_a_long_blocklist_is_looked_up_without_a_shuffle(spark):
+    rules = [UrlRule(BLOCK, f"site{n}.test", "") for n in range(100_000)]
+    rules.append(UrlRule(ALLOW, "docs.site7.test", "/open"))
+    cases = {
+        "http://site99999.test": "site99999.test",
+        "http://a.b.docs.site7.test/opening": "docs.site7.test/open",
+        "http://docs.site7.test/closed": "site7.test",
+        "http://mysite7.test/": None,
+        "http://site7.test.example/": None,
+    }
+    pages = numbered(spark, list(cases), "url")
+    judged = with_url_verdicts(pages, UrlClassifier.fit(label_by_host_words(pages)), rules)
+    assert in_order(judged, "rule") == list(cases.values())
+    assert "hashpartitioning" not in plan_of(judged)
+
+
 def test_features_of_one_address(spark):
     features = lexical_features(F.lit("x://a-1.aabb/p/q/?utm_id=7&k#f&g"))
     found = spark.range(1).select(*named(features)).first().asDict()
