@@ -87,9 +87,23 @@ def with_lookup(
     lookup, (n_bytes,) = materialize_and_measure(lookup, text_size(lookup))
     if n_bytes <= MAX_BROADCAST_BYTES:
         return join_on_values(rows, F.broadcast(lookup), keys)
+    return salted_join(rows, lookup, keys, spread)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join in which a lookup's rows are repeated for the salts of their key.
+
+    ``rows`` are read twice, the first time only for their keys and their ``spread`` columns.
+    """
     salted = with_salt(rows, spread)
     repeated = join_on_values(salted_groups(salted, keys), lookup, keys)
-    return join_on_values(salted, repeated, [*keys, SALT]).drop(SALT)
+    return join_on_values(salted, repeated, [*keys, SALT], how).drop(SALT)
 
 
 def spread_before_growth(rows: DataFrame, spread: Sequence[str]) -> DataFrame:

@@ -12,12 +12,13 @@ The table's catalog name is a view that scans those folders and does nothing els
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from planlake.operators.skew import MAX_BROADCAST_BYTES, join_on_values, text_size
+from planlake.operators.skew import MAX_BROADCAST_BYTES, join_on_values, salted_join, text_size
 from planlake.session import MANY_FOLDERS, SHUFFLE_PARTITIONS, cached, settings
 from planlake.sources.history import MERGE, OVERWRITE
 from planlake.sources.versioned import VersionedTable
@@ -79,26 +80,34 @@ class MergedTable(VersionedTable):
 
     def rows_for(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys of some others, read from their parts alone."""
-        parts, keys = self._touched_by(rows)
-        return join_on_values(self._read_parts(parts, rows), keys, self._keys, "left_semi")
+        _, theirs, _ = self._touched_by(rows)
+        return theirs
 
     def _exchange(
         self, offered: DataFrame, settle: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
-        """Rewrite the touched parts. Their other rows go from file to file without a shuffle."""
-        parts, keys = self._touched_by(offered)
-        stored = self._read_parts(parts, offered)
-        settled = settle(join_on_values(stored, keys, self._keys, "left_semi"))
-        others = join_on_values(stored, keys, self._keys, "left_anti")
-        carried = others.withColumn(self._split.name, self._split.value)
-        self._store(self._placed(settled).unionByName(carried), parts, MERGE, batch)
-
-    def _touched_by(self, rows: DataFrame) -> tuple[set[str], DataFrame]:
-        """The parts of some rows, and their keys, marked for broadcast if they are few enough."""
+        """Rewrite the touched parts, with the stored rows of the offered keys settled anew."""
+        parts, theirs, others = self._touched_by(offered)
+        self._store(self._placed(settle(theirs)).unionByName(others), parts, MERGE, batch)
+
+    def _touched_by(self, rows: DataFrame) -> tuple[set[str], DataFrame, DataFrame]:
+        """The parts of some rows, the stored rows with their keys, and the parts' other rows.
+
+        Few keys are broadcast, so that the other rows go from file to file. Many are joined with a
+        salt, and the other rows are then gathered by part, lest every task write into every part.
+        """
         keys = rows.select(*self._keys).distinct()
         values, n_bytes = keys.agg(F.collect_set(self._split.value), text_size(keys)).first()
-        is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
-        return self._part_names(values), F.broadcast(keys) if is_small else keys
+        parts = self._part_names(values)
+        stored = self._read_parts(parts, rows)
+        if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+            join = partial(join_on_values, stored, F.broadcast(keys), self._keys)
+            others = join("left_anti").withColumn(self._split.name, self._split.value)
+        else:
+            hashable = [name for name, kind in stored.dtypes if "map<" not in kind]
+            join = partial(salted_join, stored, keys, self._keys, hashable)
+            others = self._placed(join("left_anti"))
+        return parts, join("left_semi"), others
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         name = self._split.name

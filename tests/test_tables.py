@@ -259,6 +259,22 @@ def test_a_merge_neither_shuffles_stored_rows_nor_rewrites_untouched_parts(spark
     assert rows_of(warehouse.read("t").agg(F.count("*"), F.sum("n"))) == [(300, 301)]
 
 
+def test_a_batch_too_large_to_broadcast_spreads_a_hot_key_and_writes_few_files(spark, warehouse):
+    table = MergedTable(warehouse, "t", ["key"])
+    table.rebuild(spark.range(3_000).selectExpr("if(id < 1000, NULL, id) AS key", "id AS n"))
+    as_at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_at_scale), patch("planlake.sources.merged.MAX_BROADCAST_BYTES", 0):
+        per_task = table.rows_for(ones(spark, None)).groupBy(F.spark_partition_id()).count()
+        shares = [row["count"] for row in per_task.collect()]
+        table.replace_keys(ones(spark, *range(1_000, 1_100)))
+    assert sum(shares) == 1_000 and max(shares) < 500
+    assert len(table.read().inputFiles()) <= 2 * len(table.current().folders())
+    assert rows_of(table.read().agg(F.count("*"), F.count_if(F.col("n") == 1))) == [(3_000, 101)]
+
+
 def test_a_failed_merge_shows_nothing_and_a_later_run_keeps_the_buckets(spark, warehouse):
     table = MergedTable(warehouse, "t", ["key"])
     table.rebuild(ones(spark, *range(20)))
