@@ -1,9 +1,9 @@
 """URL filters: explicit rules first, and gradient-boosted trees for the URLs that none fits.
 
 The trees see only the shape of a URL, as in Ma et al., "Beyond blacklists" (KDD 2009), so they also
-judge hosts that nobody has listed. Rules are looked up by host, so a long blocklist costs no more
-per URL than a short one. Judging is one pass in the JVM, with no shuffle while the rules are few
-enough to broadcast.
+judge hosts that nobody has listed. Rules are looked up by host, so a URL meets only those of its own
+host and the domains above it. Judging is one pass in the JVM, with no shuffle while the rules are
+few enough to broadcast.
 """
 
 import re
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from planlake.functions.text import lower_ascii
 from planlake.llm.columns import all_matches, count_matches, free_name, share, text_or_empty
-from planlake.llm.tables import lookup_table
+from planlake.operators.skew import MAX_BROADCAST_BYTES, salted_join
 from planlake.session import materialize, materialize_and_measure
 
 ALLOW, BLOCK = "allow", "block"
@@ -147,7 +147,7 @@ def with_url_verdicts(
     first = F.array_min(F.filter(of_host, lambda rule: F.col("path").startswith(rule["path"])))
     by_score = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     decision = {"rule": first["name"], "verdict": F.coalesce(first["verdict"], by_score)}
-    return _with_rules_of_host(located, rules, of_host).withColumns(decision).drop(of_host)
+    return _with_rules_of_host(located, url, rules, of_host).withColumns(decision).drop(of_host)
 
 
 def label_by_host_words(
@@ -177,27 +177,57 @@ def lexical_features(url: Column) -> dict[str, Column]:
     }
 
 
-def _with_rules_of_host(rows: DataFrame, rules: Sequence[UrlRule], output: str) -> DataFrame:
+def _with_rules_of_host(
+    rows: DataFrame, url: Column, rules: Sequence[UrlRule], output: str
+) -> DataFrame:
     """Add the rules for each ``host`` and the domains above it. The least ``turn`` comes first."""
     in_turn = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
     by_host = defaultdict(list)
     for turn, rule in enumerate(in_turn):
         by_host[rule.host].append((turn, rule.path, rule.name, rule.verdict))
-    domain, found = free_name(rows, "domain"), free_name(rows, "found")
     columns = [pa.array(list(by_host), pa.string()), pa.array(list(by_host.values()), _RULES)]
-    listed = lookup_table(rows.sparkSession, pa.table(columns, [domain, found]))
+    table = pa.table(columns, ["domain", "rules"])
+    depths = sorted({host.count(".") + 1 for host in by_host})
+    domains = [F.substring_index("host", ".", -depth) for depth in depths]
+    listed = rows.sparkSession.createDataFrame(table)
+    if table.nbytes <= MAX_BROADCAST_BYTES:
+        return _with_few_rules(rows, domains, listed, output)
+    return _with_many_rules(rows, url, domains, listed, output)
+
 
-    none = F.array().cast(listed.schema[found].dataType)
+def _with_few_rules(
+    rows: DataFrame, domains: Sequence[Column], listed: DataFrame, output: str
+) -> DataFrame:
+    """Every task looks its own rows up, once for each depth of domain."""
+    key, found = free_name(rows, "domain"), free_name(rows, "found")
+    everywhere = F.broadcast(listed.toDF(key, found))
+    none = F.array().cast(listed.schema["rules"].dataType)
     rows = rows.withColumn(output, none)
-    for n_labels in sorted({host.count(".") + 1 for host in by_host}):
+    for domain in domains:
         rows = (
-            rows.join(listed, F.substring_index("host", ".", -n_labels) == F.col(domain), "left")
+            rows.join(everywhere, domain == F.col(key), "left")
             .withColumn(output, F.concat(output, F.coalesce(found, none)))
-            .drop(domain, found)
+            .drop(key, found)
         )
     return rows
 
 
+def _with_many_rules(
+    rows: DataFrame, url: Column, domains: Sequence[Column], listed: DataFrame, output: str
+) -> DataFrame:
+    """The distinct hosts are looked up, and the rows are shuffled once to meet what they found.
+
+    Both joins are salted: one for a domain with many hosts, the other for a host with many URLs.
+    """
+    hosts = materialize(rows.select("host").distinct())
+    sought = hosts.withColumn("domain", F.explode(F.array_distinct(F.array(*domains))))
+    met = salted_join(sought, listed, keys=["domain"], spread=["host"])
+    of_host = materialize(met.groupBy("host").agg(F.flatten(F.collect_list("rules")).alias(output)))
+    packed = rows.select("host", url.alias("url"), F.struct("*").alias("row"))
+    found = salted_join(packed, of_host, keys=["host"], spread=["url"], how="left")
+    return found.select("row.*", output)
+
+
 def _host(url: Column) -> Column:
     return lower_ascii(F.regexp_extract(url, _PARTS, 1))
 

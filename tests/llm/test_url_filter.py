@@ -2,12 +2,13 @@
 
 import random
 from math import log2
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from planlake.functions.values import named
-from planlake.llm.queries import url_filter
+from planlake.llm.queries import CRAWL_RULES, url_filter
 from planlake.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -17,6 +18,7 @@ from planlake.llm.url_filter import (
     lexical_features,
     with_url_verdicts,
 )
+from planlake.session import settings
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import in_order, numbered, write_corpus
@@ -95,6 +97,26 @@ def test_a_long_blocklist_is_looked_up_without_a_shuffle(spark):
     assert "hashpartitioning" not in plan_of(judged)
 
 
+def test_rules_too_many_to_broadcast_give_the_same_verdicts_and_spread_a_hot_host(spark):
+    urls = [f"http://hot.example.org/en/{n}" for n in range(300)]
+    urls += [None, "http://org/", "http://a.com/de/", "http://a.com/de/", "http://unlisted.net/"]
+    mine = dict.fromkeys(["row", "rules", "domain", "_salt"], F.create_map(F.lit(1), F.lit(2)))
+    pages = numbered(spark, urls, "url").withColumns(mine)
+    classifier = UrlClassifier.fit(label_by_host_words(pages))
+    expected = with_url_verdicts(pages, classifier, CRAWL_RULES)
+    with patch("planlake.llm.url_filter.MAX_BROADCAST_BYTES", 0):
+        judged = with_url_verdicts(pages, classifier, CRAWL_RULES)
+    as_at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_at_scale):
+        per_task = judged.groupBy(F.spark_partition_id()).agg(F.count("rule").alias("n")).collect()
+    assert judged.columns == expected.columns
+    assert sorted(judged.collect()) == sorted(expected.collect())
+    assert max(row.n for row in per_task) < 200
+
+
 def test_features_of_one_address(spark):
     features = lexical_features(F.lit("x://a-1.aabb/p/q/?utm_id=7&k#f&g"))
     found = spark.range(1).select(*named(features)).first().asDict()
