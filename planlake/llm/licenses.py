@@ -11,20 +11,14 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlake.llm.columns import (
-    DOCUMENT,
-    document_key,
-    let,
-    text_or_empty,
-    union_of,
-    with_findings,
-)
-from planlake.llm.tables import lookup_table
+from planlake.llm.columns import DOCUMENT, document_key, text_or_empty, union_of, with_findings
+from planlake.llm.tables import join_table
 from planlake.llm.words import bare_words
 from planlake.llm.workers import map_values
 from planlake.session import materialize
@@ -34,15 +28,20 @@ MIN_BLOCK_STEP = 32
 
 Token = tuple[bytes, bytes]
 
+_BLOCK = [DOCUMENT, "step", "start"]
 _OCCURRENCES = pa.list_(pa.struct({"position": pa.int32(), "token": pa.int64()}))
 
 
 @dataclass(frozen=True)
 class Template:
-    """Wording, of two words or more, that shows a text to be under a license."""
+    """Wording that shows a text to be under a license: from two words to the whole license.
+
+    Results refer to it by its ``name``, or by its text if it has none.
+    """
 
     label: str
     text: str
+    name: str = ""
 
     def tokens(self) -> list[Token]:
         """The pairs of neighbouring words, in order."""
@@ -103,11 +102,12 @@ def with_licenses(
 ) -> DataFrame:
     """Add the templates of which some block of a text holds at least the share ``containment``.
 
-    Words ignore ASCII case and punctuation. Blocks overlap by half and are at least twice as long
-    as any template, so a notice lies whole in one of them however its lines are wrapped. Each entry
-    has the ``label``, the ``template``, its best ``score``, the first word of each matching block
-    as ``blocks``, and the ``places`` where it stands word for word. Words count from 0. Entries are
-    sorted by label and template, and a score on the threshold matches.
+    Words ignore ASCII case and punctuation. A template is held against blocks that overlap by half
+    and are at least twice its own length, so a notice lies whole in one of them however its lines
+    are wrapped, and no template changes what another one finds. Each entry has the ``label``, the
+    ``template``, its best ``score``, the first word of each matching block as ``blocks``, and the
+    ``places`` where it stands word for word. Words count from 0. Entries are sorted by label and
+    template, and a score on the threshold matches.
 
     A null or empty text has no entries. Long texts are scanned whole, repeated rows get the same
     result, and an input column named like ``output`` is replaced.
@@ -121,9 +121,10 @@ def with_licenses(
     occurrences = materialize(_occurrences(texts, vocabulary))
 
     ranks = _rarest_first(occurrences, len(vocabulary))
-    blocks = _blocks(occurrences, ranks, step=max(MIN_BLOCK_STEP, *map(len, wording.values())))
-    index = lookup_table(spark, _prefix_index(wording, dict(zip(vocabulary, ranks)), containment))
-    findings = materialize(_per_document(_matches(blocks, index)))
+    rank_of = dict(zip(vocabulary, ranks))
+    ranked = [_ranked(n, template, rank_of, containment) for n, template in enumerate(wording)]
+    blocks = materialize(_blocks(occurrences, ranks, ranked))
+    findings = materialize(_per_document(_matches(blocks, ranked)))
     return with_findings(
         docs, key, findings, lambda found: F.struct(F.coalesce(found, F.array()).alias(output))
     )
@@ -148,63 +149,98 @@ def _rarest_first(occurrences: DataFrame, n_tokens: int) -> list[int]:
     return sorted(range(n_tokens), key=ordered.__getitem__)
 
 
-def _blocks(occurrences: DataFrame, ranks: Sequence[int], step: int) -> DataFrame:
-    """Per document and block ``start``: its ``placed`` ranks, and the sorted set it ``holds``."""
-    order = pa.table({"token": range(len(ranks)), "rank": ranks})
-    ranked = occurrences.join(lookup_table(occurrences.sparkSession, order), "token")
-    latest = F.col("position") - F.col("position") % step
+class _Ranked(NamedTuple):
+    """A template as a ``sequence`` of ranks, ``size`` of them distinct and ``needed`` to match."""
+
+    number: int
+    label: str
+    template: str
+    sequence: list[int]
+    size: int
+    needed: int
+    # How far apart its blocks start: a power of two, so that similar lengths share their blocks.
+    step: int
+
+    def prefix(self) -> list[int]:
+        """Its rarest tokens: so many that no match can lack them all."""
+        return sorted(set(self.sequence))[: self.size - self.needed + 1]
+
+
+def _ranked(
+    number: int, template: Template, ranks: Mapping[Token, int], containment: float
+) -> _Ranked:
+    sequence = [ranks[token] for token in template.tokens()]
+    name, size = template.name or template.text, len(set(sequence))
+    needed = ceil(Fraction(str(containment)) * size)
+    step = max(MIN_BLOCK_STEP, 1 << (len(sequence) - 1).bit_length())
+    return _Ranked(number, template.label, name, sequence, size, needed, step)
+
+
+def _blocks(
+    occurrences: DataFrame, ranks: Sequence[int], templates: Sequence[_Ranked]
+) -> DataFrame:
+    """Each block's ranks, as they are ``placed`` in the text and as the sorted set it ``holds``."""
+    token_of = {rank: token for token, rank in enumerate(ranks)}
+    wanted = sorted({(template.step, rank) for template in templates for rank in template.sequence})
+    uses = [{"token": token_of[rank], "rank": rank, "step": step} for step, rank in wanted]
+    latest = F.col("position") - F.col("position") % F.col("step")
     return (
-        ranked.withColumn("start", F.explode(F.array(latest - step, latest)))
+        join_table(occurrences, pa.Table.from_pylist(uses), ["token"], [DOCUMENT, "position"])
+        .withColumn("start", F.explode(F.array(latest - F.col("step"), latest).cast("array<int>")))
         .where(F.col("start") >= 0)
-        .groupBy(DOCUMENT, "start")
-        .agg(F.collect_set(F.struct("position", "rank")).alias("placed"))
+        .groupBy(*_BLOCK)
+        .agg(F.sort_array(F.collect_set(F.struct("position", "rank"))).alias("placed"))
         .withColumn("holds", F.sort_array(F.array_distinct("placed.rank")))
     )
 
 
-def _prefix_index(
-    wording: Mapping[Template, list[Token]], ranks: Mapping[Token, int], containment: float
-) -> pa.Table:
-    """One row for each of a template's rarest tokens: so many that no match can lack them all."""
-    rows = []
-    for template, tokens in wording.items():
-        sequence = [ranks[token] for token in tokens]
-        members = sorted(set(sequence))
-        needed = ceil(Fraction(str(containment)) * len(members))
-        entry = {"label": template.label, "template": template.text, "sequence": sequence}
-        for rank in members[: len(members) - needed + 1]:
-            rows.append(entry | {"rank": rank, "size": len(members), "needed": needed})
-    return pa.Table.from_pylist(rows)
-
-
-def _matches(blocks: DataFrame, index: DataFrame) -> DataFrame:
-    """The blocks and templates that pass the three filters and then the exact count."""
-    n_held, needed = F.size("holds"), F.col("needed")
+def _candidates(blocks: DataFrame, templates: Sequence[_Ranked]) -> DataFrame:
+    """Each block and template ``number`` that pass the prefix, length and positional filters."""
+    index = [
+        {"step": template.step, "rank": rank, "number": template.number, "needed": template.needed}
+        for template in templates
+        for rank in template.prefix()
+    ]
+    n_held, needed = F.col("n_held"), F.col("needed")
     long_enough = n_held >= needed
     # From the rarest common token on, the block must still have enough tokens to come.
     early_enough = n_held - F.col("n_rarer") >= needed
-    probes = blocks.select("*", F.posexplode("holds").alias("n_rarer", "rank"))
-    candidates = probes.join(index, "rank").where(long_enough & early_enough)
+    probes = blocks.withColumn("n_held", F.size("holds")).select(
+        *_BLOCK, n_held, F.posexplode("holds").alias("n_rarer", "rank")
+    )
+    met = join_table(probes, pa.Table.from_pylist(index), ["step", "rank"], _BLOCK)
+    return met.where(long_enough & early_enough).select(*_BLOCK, "number").distinct()
+
+
+def _matches(blocks: DataFrame, templates: Sequence[_Ranked]) -> DataFrame:
+    """The candidates whose overlap, counted exactly, is large enough."""
+    whole = pa.Table.from_pylist([template._asdict() for template in templates])
+    candidates = blocks.join(_candidates(blocks, templates), _BLOCK)
     overlap = F.size(F.array_intersect("holds", "sequence"))
-    return candidates.where(overlap >= needed).withColumn("score", overlap / F.col("size"))
+    return (
+        join_table(candidates, whole, ["number"], _BLOCK)
+        .where(overlap >= F.col("needed"))
+        .withColumns({"score": overlap / F.col("size"), "places": _word_for_word()})
+    )
+
+
+def _word_for_word() -> Column:
+    """The positions from which a block's tokens follow a template's sequence without a gap."""
+    sequence, length = F.col("sequence"), F.size("sequence")
+
+    def begins_it(first: Column, at: Column) -> Column:
+        unbroken = F.get("placed", at + length - 1)["position"] - first["position"] == length - 1
+        agrees = F.slice("placed", at + 1, length)["rank"] == sequence
+        return F.when((first["rank"] == sequence[0]) & unbroken, agrees).otherwise(False)
+
+    return F.filter("placed", begins_it)["position"]
 
 
 def _per_document(matches: DataFrame) -> DataFrame:
-    def word_for_word(rank_at: Column) -> Column:
-        def stands_at(start: Column) -> Column:
-            found = F.transform("sequence", lambda _, n: F.try_element_at(rank_at, start + n))
-            return found == F.col("sequence")
-
-        return F.filter(F.map_keys(rank_at), stands_at)
-
-    entries = (
-        matches.withColumn("places", let(F.map_from_entries("placed"), word_for_word))
-        .groupBy(DOCUMENT, "label", "template")
-        .agg(
-            F.max("score").alias("score"),
-            F.sort_array(F.collect_set("start")).alias("blocks"),
-            union_of(F.collect_set("places")).alias("places"),
-        )
+    entries = matches.groupBy(DOCUMENT, "label", "template").agg(
+        F.max("score").alias("score"),
+        F.sort_array(F.collect_set("start")).alias("blocks"),
+        union_of(F.collect_set("places")).alias("places"),
     )
     entry = F.struct("label", "template", "score", "blocks", "places")
     return entries.groupBy(DOCUMENT).agg(F.sort_array(F.collect_list(entry)).alias("entries"))

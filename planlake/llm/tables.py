@@ -1,10 +1,12 @@
 """The corpus tables of a dataset folder, and lookup tables made from an operator's parameters."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.operators.skew import MAX_BROADCAST_BYTES
+from planlake.operators.skew import MAX_BROADCAST_BYTES, salted_join
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -20,7 +22,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def lookup_table(spark: SparkSession, table: pa.Table) -> DataFrame:
-    """Rules or templates as a DataFrame, marked for broadcast unless they are very many."""
-    rows = spark.createDataFrame(table)
-    return F.broadcast(rows) if table.nbytes <= MAX_BROADCAST_BYTES else rows
+def join_table(
+    rows: DataFrame, table: pa.Table, keys: Sequence[str], spread: Sequence[str]
+) -> DataFrame:
+    """Join rules or templates to rows: by broadcast, or if they are very many, with a salt."""
+    listed = rows.sparkSession.createDataFrame(table)
+    if table.nbytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(listed), list(keys))
+    return salted_join(rows, listed, keys, spread)

@@ -2,11 +2,12 @@
 
 import random
 from fractions import Fraction
-from itertools import pairwise
+from itertools import count, pairwise
+from unittest.mock import patch
 
 import pytest
 
-from planlake.llm.licenses import Template, with_licenses
+from planlake.llm.licenses import BASE_TEMPLATES, Template, with_licenses
 from planlake.llm.queries import license_scan
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, bare_words, in_order, numbered, prose, write_corpus
@@ -16,9 +17,10 @@ def compare_every_block(text: str | None, templates: list[Template], containment
     tokens, entries = list(pairwise(bare_words(text))), []
     for template in templates:
         wording = list(pairwise(bare_words(template.text)))
+        step, wanted = next(2**n for n in count(5) if 2**n >= len(wording)), set(wording)
         scores = {
-            start: Fraction(len(set(wording) & set(tokens[start : start + 64])), len(set(wording)))
-            for start in range(0, len(tokens), 32)
+            start: Fraction(len(wanted & set(tokens[start : start + 2 * step])), len(wanted))
+            for start in range(0, len(tokens), step)
         }
         if blocks := [start for start, score in scores.items() if score >= Fraction(containment)]:
             places = [at for at in range(len(tokens)) if tokens[at : at + len(wording)] == wording]
@@ -41,6 +43,36 @@ def test_the_filters_lose_no_block(spark, containment):
     assert in_order(found, "licenses") == expected
 
 
+@pytest.mark.parametrize("max_bytes", [0, 10**6], ids=["salted", "broadcast"])
+def test_templates_of_many_lengths_each_get_blocks_of_their_own_size(spark, max_bytes):
+    dice = random.Random(3)
+
+    def words(n: int) -> str:
+        return " ".join(dice.choices("abcdefghijklmn", k=n))
+
+    templates = [Template(f"t{n}", words(n)) for n in (2, 5, 33, 34, 65, 66, 200)]
+    texts = [f"{words(n)} {dice.choice(templates).text} {words(n % 7)}" for n in range(0, 600, 25)]
+    with patch("planlake.llm.tables.MAX_BROADCAST_BYTES", max_bytes):
+        found = with_licenses(numbered(spark, texts), templates)
+    expected = [compare_every_block(text, templates, "0.8") for text in texts]
+    assert in_order(found, "licenses") == expected
+
+
+def test_a_whole_license_can_be_a_template_and_leaves_short_ones_as_strict(spark):
+    terms = prose(1, 6_000).split()
+    edited = ["other" if n % 50 == 25 else word for n, word in enumerate(terms)]
+    texts = [
+        " ".join([prose(2, 9_000), *terms]),
+        " ".join(edited),
+        " ".join(terms[:3_000]),
+        f"all rights {prose(3, 100)} rights reserved",
+    ]
+    templates = [*BASE_TEMPLATES, Template("own", " ".join(terms), name="own-1.0")]
+    found = in_order(with_licenses(numbered(spark, texts), templates), "licenses")
+    summary = [[(e.template, round(e.score, 2), e.places) for e in entries] for entries in found]
+    assert summary == [[("own-1.0", 1.0, [9_000])], [("own-1.0", 0.96, [])], [], []]
+
+
 def test_phrases_are_located_and_reworded_notices_are_still_labelled(spark, tmp_path):
     reworded = (
         "// Permission is hereby granted, free of charge, to every person obtaining a\n"
