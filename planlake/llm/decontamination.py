@@ -5,6 +5,8 @@ read once and not shuffled. A benchmark too large to broadcast is searched for i
 each, with the same result.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from math import ceil
 
@@ -25,7 +27,7 @@ from planlake.llm.columns import (
     with_findings,
 )
 from planlake.llm.words import bare_words, batch_words, count_bare_words, word_numbers
-from planlake.llm.workers import map_batches, map_values
+from planlake.llm.workers import map_in_portions, map_values
 from planlake.llm.wu_manber import PatternSet, ranges
 from planlake.session import materialize, materialize_and_measure
 
@@ -34,6 +36,8 @@ WINDOW_WORDS = 10
 MAX_SHARE_BYTES = 24 * 1024 * 1024
 # An item is cut into stretches of this many windows, so that even a long one fits into shares.
 STRETCH_WINDOWS = 512
+# A stock phrase can name thousands of items, so results are handed on once they hold this many ids.
+IDS_PER_PORTION = 500_000
 
 _OVERLAP = pa.struct(
     {"n_words": pa.int64(), "hit_words": pa.list_(pa.int32()), "item_ids": pa.list_(pa.string())}
@@ -74,10 +78,13 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows in which :func:`with_benchmark_overlap` hits no word, with their own columns."""
-    name = free_name(docs, "overlap")
+    """The rows in which :func:`with_benchmark_overlap` hits no word, with their own columns.
+
+    No items are listed, so a window costs the same however many of them share it.
+    """
+    name, unnamed = free_name(docs, "overlap"), benchmark.withColumn("item_id", F.lit(None))
     searched = _with_overlap(
-        docs, name, benchmark, window_words, max_share_bytes, id_column, text_column
+        docs, name, unnamed, window_words, max_share_bytes, id_column, text_column
     )
     return searched.where(F.size(F.col(name)["hit_words"]) == 0).drop(name)
 
@@ -103,27 +110,40 @@ class _WindowIndex:
             owners = items[chosen].repeat(beyond - first)
             self._pattern_sets.append(PatternSet(numbers, ranges(first, beyond), length, owners))
 
-    def overlaps(self, texts: pa.Array) -> pa.Array:
+    def overlaps(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Each text's result, in portions that end as soon as they hold ``IDS_PER_PORTION`` ids."""
+        n_words, hit_words, quoted = self._search(texts)
+        items, n_ids = [], 0
+        for text_no in range(len(texts)):
+            owners = (patterns.owners_of(found) for patterns, found in quoted[text_no])
+            items.append(reduce(np.union1d, owners, np.empty(0, np.int32)))
+            n_ids += len(items[-1])
+            if n_ids >= IDS_PER_PORTION or text_no == len(texts) - 1:
+                rows = slice(text_no + 1 - len(items), text_no + 1)
+                fields = [n_words[rows], hit_words[rows], self._ids_of(items)]
+                yield pa.StructArray.from_arrays(fields, type=_OVERLAP)
+                items, n_ids = [], 0
+
+    def _search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, dict[int, list]]:
+        """Per text: its number of words, the words hit, and the patterns found of each set."""
         words, bounds = batch_words(texts)
         numbers = word_numbers(words, self._vocabulary)
-        is_hit, items = np.zeros(len(words), bool), [np.empty(0, np.int32)] * len(texts)
+        is_hit, quoted = np.zeros(len(words), bool), defaultdict(list)
         for patterns in self._pattern_sets:
             starts, found = patterns.occurrences(numbers)
             # The texts lie end to end, and what runs on from one into the next is no occurrence.
             first = starts.searchsorted(bounds[:-1])
             beyond = starts.searchsorted(bounds[1:] - patterns.length, side="right")
-            for text_no in np.flatnonzero(first < beyond):
+            for text_no in np.flatnonzero(first < beyond).tolist():
                 own = slice(first[text_no], beyond[text_no])
                 for offset in range(patterns.length):
                     is_hit[starts[own] + offset] = True
-                items[text_no] = np.union1d(items[text_no], patterns.owners_of(found[own]))
+                quoted[text_no].append((patterns, found[own]))
 
         hits = np.flatnonzero(is_hit)
         hit_bounds = hits.searchsorted(bounds)
         positions = (hits - bounds[:-1].repeat(np.diff(hit_bounds))).astype(np.int32)
-        hit_words = pa.ListArray.from_arrays(hit_bounds, positions)
-        fields = [np.diff(bounds), hit_words, self._ids_of(items)]
-        return pa.StructArray.from_arrays(fields, type=_OVERLAP)
+        return np.diff(bounds), pa.ListArray.from_arrays(hit_bounds, positions), quoted
 
     def _ids_of(self, items: list[np.ndarray]) -> pa.Array:
         """Turn each text's item numbers into ids, leaving out the null one."""
@@ -169,7 +189,7 @@ def _with_overlap(
 
     def search(index: Broadcast) -> Column:
         raw = text.cast("binary")
-        return map_batches(spark, raw, lambda texts: index.value.overlaps(texts), _OVERLAP)
+        return map_in_portions(spark, raw, lambda texts: index.value.overlaps(texts), _OVERLAP)
 
     if n_shares == 1:
         return docs.withColumn(name, search(index_of(0)))

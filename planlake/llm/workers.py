@@ -3,7 +3,7 @@
 import hashlib
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import cache
 from pathlib import Path
@@ -32,13 +32,24 @@ def map_batches(
     A batch holds at most ``batch_bytes``, or a single larger value, so the working memory of
     ``compute`` does not depend on how many rows Spark hands over at once.
     """
+    return map_in_portions(spark, values, lambda batch: [compute(batch)], result_type, batch_bytes)
+
+
+def map_in_portions(
+    spark: SparkSession,
+    values: Column,
+    compute: Callable[[pa.Array], Iterable[pa.Array | list]],
+    result_type: pa.DataType,
+    batch_bytes: int = BATCH_BYTES,
+) -> Column:
+    """Like :func:`map_batches`, where results can outgrow their input and come a few at a time."""
     _send_library(spark)
 
     @F.arrow_udf(from_arrow_type(result_type))
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in _bounded_parts(batch, batch_bytes):
-                yield pa.array(compute(part), result_type)
+                yield from (pa.array(portion, result_type) for portion in compute(part))
 
     return in_batches(values)
 

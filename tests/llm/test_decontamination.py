@@ -5,7 +5,12 @@ import random
 import numpy as np
 import pytest
 
-from planlake.llm.decontamination import STRETCH_WINDOWS, drop_contaminated, with_benchmark_overlap
+from planlake.llm.decontamination import (
+    IDS_PER_PORTION,
+    STRETCH_WINDOWS,
+    drop_contaminated,
+    with_benchmark_overlap,
+)
 from planlake.llm.wu_manber import PatternSet
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
@@ -84,6 +89,19 @@ def test_a_prompt_that_all_items_share_names_each_of_them_once(spark):
     assert (len(found.hit_words), found.item_ids) == (200_000, sorted(map(str, range(2_000))))
 
 
+def test_results_that_are_handed_on_in_portions_stay_with_their_documents(spark):
+    prompt, n_items = prose(6, 10), 2_000
+    items = spark.range(n_items).selectExpr("id AS item_id", f"concat('{prompt} q', id) AS text")
+    texts = [None, prompt, "clean", f"so {prompt}"] * (IDS_PER_PORTION // n_items + 3)
+    docs = numbered(spark, texts).coalesce(1)
+    found = with_benchmark_overlap(docs, items).selectExpr(
+        "doc_id", "struct(n_words, array_min(hit_words), size(item_ids)) AS summary"
+    )
+    expected = [(0, None, 0), (10, 0, n_items), (1, None, 0), (11, 1, n_items)]
+    assert in_order(found, "summary") == expected * (len(texts) // 4)
+    assert in_order(drop_contaminated(docs, items), "text") == texts[::2]
+
+
 def test_an_empty_benchmark_hits_nothing(spark, items):
     assert in_order(drop_contaminated(numbered(spark, TEXTS), items.limit(0)), "text") == TEXTS
 
