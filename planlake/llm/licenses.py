@@ -9,7 +9,7 @@ the first shuffle; what remains of ordinary text is a small fraction of it.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from planlake.llm.columns import DOCUMENT, document_key, text_or_empty, union_of, with_findings
 from planlake.llm.tables import join_table
-from planlake.llm.words import bare_words
+from planlake.llm.words import bare_words, in_slices
 from planlake.llm.workers import map_values
 from planlake.session import materialize
 
@@ -135,7 +135,7 @@ def _occurrences(texts: DataFrame, vocabulary: Sequence[Token]) -> DataFrame:
     numbers = {token: number for number, token in enumerate(vocabulary)}
 
     def known_tokens(text: bytes) -> list[tuple[int, int]]:
-        tokens = enumerate(pairwise(bare_words(text)))
+        tokens = enumerate(pairwise(chain.from_iterable(map(bare_words, in_slices(text)))))
         return [(position, numbers[token]) for position, token in tokens if token in numbers]
 
     found = map_values(texts.sparkSession, F.col("text").cast("binary"), known_tokens, _OCCURRENCES)

@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 
 from planlake.llm.anchors import BITS, close_pairs
 from planlake.llm.columns import DOCUMENT, document_key, free_name, text_or_empty, with_findings
+from planlake.llm.words import in_slices
 from planlake.llm.workers import map_values
 from planlake.operators.components import connected_components
 from planlake.operators.skew import SALT, with_group_values, with_salt
@@ -72,12 +73,24 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     A to Z are lower-cased, words lie between ASCII white space, and repeated shingles vote again.
     A text with too few words is a single shingle.
     """
-    words = text.lower().split()
-    shifted = (islice(words, offset, None) for offset in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
+    margins, words, is_short = np.zeros(BITS, np.int64), [], True
+    for part in in_slices(text):
+        unfinished = words[max(len(words) - shingle_words + 1, 0) :]
+        words = unfinished + part.lower().split()
+        if len(words) >= shingle_words:
+            margins += _margins(words, shingle_words)
+            is_short = False
+    if is_short:
+        margins = _margins(words, len(words))
+    return np.packbits(margins > 0).view(np.int64).item()
+
+
+def _margins(words: list[bytes], width: int) -> np.ndarray:
+    """For each bit, how many more of the shingles' hashes have it than lack it."""
+    shingles = map(b" ".join, zip(*(islice(words, offset, None) for offset in range(width))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
+    return 2 * votes - len(hashes)
 
 
 def _fingerprints(

@@ -3,6 +3,9 @@
 Only A to Z are lower-cased, so that no result depends on a Unicode version.
 """
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +13,9 @@ from pyspark.sql import Column, SparkSession
 
 from planlake.llm.workers import cut_bytes, flat_bytes, map_batches
 
+SLICE_BYTES = 256 * 1024
+
+_GAP = re.compile(rb"\s|\Z")
 _SPACE = ord(" ")
 _LOWER_OR_SPACE = bytes(b if b > 0x7F or chr(b).isalnum() else _SPACE for b in range(256)).lower()
 
@@ -19,6 +25,15 @@ def bare_words(text: bytes) -> list[bytes]:
     return text.translate(_LOWER_OR_SPACE).split()
 
 
+def in_slices(text: bytes) -> Iterator[bytes]:
+    """A whole text, cut at ASCII white space so that only one slice's words are held at a time."""
+    start = 0
+    while start < len(text):
+        end = _GAP.search(text, start + SLICE_BYTES).end()
+        yield text[start:end]
+        start = end
+
+
 def batch_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of some texts end to end, and the bounds between which each text's words lie."""
     data, offsets = flat_bytes(texts)

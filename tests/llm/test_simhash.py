@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from planlake.llm.anchors import TILE_RESIDENTS, close_pairs
 from planlake.llm.queries import simhash_groups
-from planlake.llm.simhash import drop_near_duplicates
+from planlake.llm.simhash import drop_near_duplicates, fingerprint
 from planlake.session import settings
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
@@ -84,3 +84,13 @@ def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spar
         (3, None),
         (10, "copied text"),
     ]
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 7, 100])
+def test_a_text_that_is_hashed_in_slices_loses_no_shingle(monkeypatch, slice_bytes):
+    texts = [*ODD_TEXTS[1:], "a b c" + " " * 300, *(prose(n, n, 4) for n in range(1, 60))]
+    whole = {width: [fingerprint(text.encode(), width) for text in texts] for width in (1, 3, 5)}
+    assert [value % 2**64 for value in whole[3]] == [plain_fingerprint(text) for text in texts]
+    monkeypatch.setattr("planlake.llm.words.SLICE_BYTES", slice_bytes)
+    for width, expected in whole.items():
+        assert [fingerprint(text.encode(), width) for text in texts] == expected
