@@ -4,10 +4,11 @@ Each stage takes a session, the documents that the stage before it kept and the
 but the last return the columns that they were given, whatever those are called, and an empty table
 passes through as an empty table. Texts are read whole at every stage.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir WORK_DIR]
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from planlake.llm.line_dedup import remove_repeated_lines
 from planlake.llm.quality import drop_low_quality
 from planlake.llm.simhash import drop_near_duplicates
 from planlake.llm.tables import read_corpus_table
-from planlake.session import materialize, result_only, temporary_scratch
+from planlake.session import intermediates, materialize, result_only, temporary_scratch
+from planlake.sources.storage import Folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,15 +99,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result_only(spark, through_all_stages)
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep every stage's result in ``work_dir`` and return them all by name.
+
+    A run that was cut short carries on after its last finished stage. Results are recognised by
+    the dataset's path alone, so take a new ``work_dir`` when its documents or the stages change.
+    What an unfinished stage left there is ignored, and nothing in ``work_dir`` is ever removed.
+    """
+    work, results = Folder(spark, work_dir), {}
+    docs, origin = read_corpus_table(spark, sf_dir, "documents"), Folder(spark, sf_dir).uri
+    for name, stage in STAGES:
+        # A result is named after its input, so a stage that runs again outdates all later ones.
+        prefix = f"{name}-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
+        finished = f"{prefix}-*/_FINISHED"
+        if not work.find_last(finished):
+            attempt = work.new_name(prefix)
+            with intermediates(spark):
+                stage(spark, docs, sf_dir).write.parquet(work.path(attempt))
+            work.write_text(f"{attempt}/_FINISHED", origin)
+        origin = work.find_last(finished).partition("/")[0]
+        results[name] = docs = spark.read.parquet(work.pattern(origin))
+    return results
+
+
 def main() -> None:
-    """Store the result in a new folder, and remove the intermediate ones."""
+    """Store the result in a new folder. Only a work folder, if one is given, keeps the stages'."""
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="folder for the result; it must not exist yet")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from there")
     options = parser.parse_args()
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    if Folder(spark, options.output_dir).exists(""):
+        parser.error(f"{options.output_dir} exists already")
     with temporary_scratch(spark):
-        run(spark, options.data_dir).write.parquet(options.output_dir)
+        if options.work_dir is None:
+            result = run(spark, options.data_dir)
+        else:
+            for name, result in run_resumably(spark, options.data_dir, options.work_dir).items():
+                print(f"{name}: {result.count()} documents")
+        result.write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":

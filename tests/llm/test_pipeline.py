@@ -8,6 +8,7 @@ from planlake.llm.encoding import decode
 from planlake.llm.tables import read_corpus_table
 from planlake.session import materialize
 from tests.comparing import rows_of
+from tests.failing import Crash, crash_on
 from tests.llm.corpus import prose, write_corpus
 
 PASSAGE, ITEM, LONG = prose(100, 60, words_per_line=20), prose(101, 12), prose(102, 30_000)
@@ -57,3 +58,25 @@ def test_a_stage_on_odd_rows_with_other_columns_and_on_no_rows(spark, tmp_path,
     assert result.columns == docs.columns + added
     assert rows_of(result.select("doc_id", *names)) == [(n, 0, 0, 0, 0, 0) for n in kept_ids]
     assert STAGES[stage](spark, materialize(docs.limit(0)), data_dir).collect() == []
+
+
+def test_a_run_that_was_cut_short_carries_on_after_its_last_finished_stage(spark, tmp_path):
+    rows = [(1, prose(1)), (2, "too short"), (3, prose(1)), (4, f"{prose(4)} {ITEM}")]
+    data_dir, work_dir = dataset(tmp_path, rows), str(tmp_path / "work")
+    with crash_on(corpus_pipeline.Folder, "write_text", call=4), pytest.raises(Crash):
+        corpus_pipeline.run_resumably(spark, data_dir, work_dir)
+    with crash_on(corpus_pipeline, "drop_near_duplicates"):
+        results = corpus_pipeline.run_resumably(spark, data_dir, work_dir)
+    assert [result.count() for result in results.values()] == [3, 3, 2, 1, 1]
+    assert rows_of(decode(results["piece_encoding"]).select("doc_id", "decoded")) == rows[:1]
+
+    (tmp_path / "empty").mkdir()
+    others = corpus_pipeline.run_resumably(spark, dataset(tmp_path / "empty", []), work_dir)
+    assert [result.count() for result in others.values()] == [0] * 5
+
+
+def test_an_existing_output_folder_is_refused_before_any_work(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "no such dataset", str(tmp_path)])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert "exists already" in capsys.readouterr().err
