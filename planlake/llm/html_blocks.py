@@ -7,12 +7,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from itertools import chain, takewhile
 from typing import NamedTuple
 
 # Tags by how they are laid out.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_HEADINGS = _SUBHEADINGS | {"h1"}
 _PARAGRAPHS = frozenset("p pre blockquote".split())
 _ITEMS = frozenset("li dt dd td th caption figcaption".split())
 _RUNNING_TEXT = _HEADINGS | _PARAGRAPHS | _ITEMS
@@ -28,14 +30,28 @@ _UNSEEN = frozenset("audio button canvas datalist object select svg template vid
 
 # Tags, and words in a class, id or role, that mark a site's furniture or its content.
 _HEADER_NAMES = frozenset({"header", "head"})
-_FURNITURE_NAMES = frozenset(
+_COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply respond".split())
+_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion disqus foot footer form gdpr login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
+    footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
+)
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
+# Classes that tell of a state or a topic, like "has-sidebar" and "tag-social", name no part.
+_INCIDENTAL = re.compile(r"""(?<![^\s"'])(?:category|has|no|tag|with|without)[-_]\S*""")
+# Names are often run together with a place or a shape, like "topnav" and "commentlist".
+_AFFIX = re.compile(
+    "^(?:bottom|left|main|page|right|site|top)|(?:area|bar|block|box|links|list|wrap|wrapper)$"
+)
+# Headings over readers' comments, in English, German, French, Spanish and Portuguese.
+_COMMENT_HEADING = re.compile(
+    r"[\d\W]*+(?:readers?'? )?(?:comments?|replies|kommentare?|commentaires?|coment[aá]rios?)"
+    r"[\d\W]*|\d+ responses?",
+    re.IGNORECASE,
 )
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 # How many times the words of an element count if it, or one of its own blocks, has this tag.
 _WEIGHTS = {"article": 3, "h1": 4, "h2": 2}
@@ -85,10 +101,16 @@ FEATURES = Block._fields[1:]
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
     page = _Page(html)
+    _mark_comments(page)
     _pass_marks_down(page)
     main_part, is_flat = _main_part(page, [run for run in page.runs if not run.element.furniture])
-    inside = page.inside(main_part)
-    is_title = [run.heads("h1") and not run.element.furniture for run in page.runs]
+    inside = _with_title_above(page.inside(main_part), page.runs)
+    # Within the article, even a title that links to its own page is one.
+    own_titles = {element for element in inside if element.tag == "h1" and not is_flat}
+    is_title = [
+        run.element in own_titles or run.heads("h1") and not run.element.furniture
+        for run in page.runs
+    ]
     first_title = is_title.index(True) if any(is_title) else 0
     sizes = [(0, 0.0), *((run.n_words, run.link_density) for run in page.runs), (0, 0.0)]
     return [
@@ -120,7 +142,9 @@ class _Element:
     unseen: bool = False
     linked: bool = False
     furniture: bool = False
+    comments: bool = False
     content: bool = False
+    n_articles: int = 0
 
     def outwards(self) -> Iterator["_Element"]:
         element = self
@@ -223,6 +247,7 @@ def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
     """A new element, with what its tag and attributes say about it."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     element = _Element(tag, parent, parent.block, content=parent.content)
+    element.n_articles = parent.n_articles + (tag == "article")
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     element.unseen = parent.unseen or tag in _UNSEEN or hidden and tag not in _WHOLE_PAGE
     element.linked = parent.linked or tag == "a" and "href" in values
@@ -230,41 +255,85 @@ def _describe(tag: str, attributes: str, parent: _Element) -> _Element:
     # Classes of the whole page, or of words within a sentence, say nothing about a block.
     if tag not in _WHOLE_PAGE and (tag in _BLOCKS or parent.block.tag not in _RUNNING_TEXT):
         labels = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        names = {tag, *map(str.lower, _NAME_WORD.findall(labels))}
-        site_header = not parent.content and not names.isdisjoint(_HEADER_NAMES)
+        names = _names(labels) | {tag}
+        in_article = parent.content or not names.isdisjoint(_ARTICLE_NAMES)
+        site_header = not in_article and not names.isdisjoint(_HEADER_NAMES)
         element.furniture = site_header or not names.isdisjoint(_FURNITURE_NAMES)
+        element.comments = not names.isdisjoint(_COMMENT_NAMES)
         element.content |= not names.isdisjoint(_CONTENT_NAMES)
     if tag in _BLOCKS or element.furniture:
         element.block = element
     return element
 
 
+@lru_cache(maxsize=1024)
+def _names(labels: str) -> frozenset[str]:
+    """The words by which an element's classes, id and role say what it is."""
+    words = [word.lower() for word in _NAME_WORD.findall(_INCIDENTAL.sub("", labels))]
+    return frozenset(words).union(_AFFIX.sub("", word) for word in words)
+
+
+def _first_runs(runs: list[_Run]) -> dict[_Element, _Run]:
+    """The run with which each element begins."""
+    first_runs: dict[_Element, _Run] = {}
+    for run in runs:
+        for element in takewhile(lambda outer: outer not in first_runs, run.element.outwards()):
+            first_runs[element] = run
+    return first_runs
+
+
+def _mark_comments(page: _Page) -> None:
+    """Find the comments that no name gives away.
+
+    They stand under a heading that says so or, as HTML suggests, are articles within the article.
+    """
+    nested = page.totals(Counter(run.element for run in page.runs if run.element.n_articles > 1))
+    n_runs = page.totals(Counter(run.element for run in page.runs if nested))
+    first_runs = _first_runs(page.runs)
+    for element, run in first_runs.items():
+        follows_text = first_runs.get(element.parent, run) is not run
+        if follows_text and element.tag in ("div", "section") and run.heads(*_SUBHEADINGS):
+            only_articles = element.n_articles == 1 and 0 < nested[element] == n_runs[element] - 1
+            if only_articles or _COMMENT_HEADING.fullmatch(run.text):
+                element.furniture = element.comments = True
+
+
 def _pass_marks_down(page: _Page) -> None:
     """Whatever lies in furniture is furniture.
 
-    An element that holds the title or the main element, and most of the page's words, is only a
-    wrapper with a misleading name, such as a form around the whole page.
+    An element that holds the page's centre and most of its words is only a wrapper with a
+    misleading name, such as a form around the whole page.
     """
     words: Counter[_Element] = Counter()
     for run in page.runs:
         words[run.element] += run.n_words * (1 - run.link_density) * (run.element.tag != "h1")
     words = page.totals(words)
     root, *inner = page.elements
-    central = page.totals(Counter(element for element in inner if element.tag in ("h1", "main")))
+    central = _around_centre(page)
     for element in inner:
         wrapper = element in central and 2 * words[element] > words[root]
         element.furniture = element.parent.furniture or element.furniture and not wrapper
 
 
+def _around_centre(page: _Page) -> set[_Element]:
+    """The elements that hold a title or the main element.
+
+    Where nothing outside the furniture looks like an article, a lesser title in content will do.
+    """
+    root, *inner = page.elements
+    central = set(page.totals(Counter(e for e in inner if e.tag in ("h1", "main"))))
+    if any(element.content or element.tag in ("h1", "h2") for element in page.inside(root)):
+        return central
+    lesser = page.totals(Counter(e for e in inner if e.tag == "h2" and e.content))
+    return central | {e for e in lesser if e.tag in ("div", "form") and not e.comments}
+
+
 def _main_part(page: _Page, runs: list[_Run]) -> tuple[_Element, bool]:
     """The part of the page around its wordiest paragraphs, and whether the menus lie in it too."""
     n_runs = page.totals(Counter(run.element for run in runs))
     has_menu = any(run.link_density > 0.5 and run.element.tag != "p" for run in runs)
     with_menus = {element for element in n_runs if has_menu and n_runs[element] == len(runs)}
-    first_runs: dict[_Element, _Run] = {}
-    for run in runs:
-        for element in takewhile(lambda outer: outer not in first_runs, run.element.outwards()):
-            first_runs[element] = run
+    first_runs = _first_runs(runs)
     headed = {element for element, run in first_runs.items() if run.heads("h1", "h2")} - with_menus
     titled = page.totals(Counter(run.element for run in runs if run.heads("h1")))
 
@@ -279,6 +348,15 @@ def _main_part(page: _Page, runs: list[_Run]) -> tuple[_Element, bool]:
     return main_part, main_part in with_menus and main_part.tag != "article"
 
 
+def _with_title_above(inside: set[_Element], runs: list[_Run]) -> set[_Element]:
+    """A main part that opens without a heading takes in a title that stands directly above it."""
+    first = next((at for at, run in enumerate(runs) if run.element in inside), 0)
+    if first == 0 or runs[first].element.tag in ("h1", "h2"):
+        return inside
+    above = runs[first - 1]
+    return inside | {above.element} if above.heads("h1") and not above.element.furniture else inside
+
+
 def _wordiest(
     page: _Page, runs: list[_Run], n_runs: Counter[_Element], headed: set[_Element]
 ) -> _Element:

@@ -21,6 +21,8 @@ from planlake.llm.workers import map_values
 from planlake.session import materialize_and_measure
 
 TREE_DEPTH = 9
+# A split must lower impurity this much, so that a few odd blocks get no leaf of their own.
+MIN_SPLIT_GAIN = 0.002
 
 _BLOCKS = pa.list_(pa.struct({"text": pa.string(), "features": pa.list_(pa.float64())}))
 
@@ -51,7 +53,9 @@ def fit_block_tree(labelled: DataFrame, depth: int = TREE_DEPTH) -> Split | bool
     )
     if n_blocks == 0:
         raise ValueError("The labelled pages have no text to learn from")
-    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, seed=1)
+    learner = DecisionTreeClassifier(
+        maxDepth=depth, minInstancesPerNode=5, minInfoGain=MIN_SPLIT_GAIN, seed=1
+    )
     return _plain_tree(learner.fit(examples)._call_java("rootNode"))
 
 

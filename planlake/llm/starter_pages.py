@@ -59,7 +59,7 @@ class _Layout:
 
     def _article(self) -> str:
         is_titled = self._style in ("mixed", "unmarked") or self._dice.random() < 0.7
-        parts = [self._block("h1", self._phrase(1, 14))] if is_titled else []
+        parts = [self._title()] if is_titled else []
         parts += [self._passage() for _ in range(self._dice.randint(0, 3))]
         parts.append(self._block("p", self._words(40, 120) + "."))
         parts += [self._passage() for _ in range(self._dice.randint(0, 6))]
@@ -73,6 +73,12 @@ class _Layout:
             parts.append("</div>")
         return "".join(parts)
 
+    def _title(self) -> str:
+        title = self._phrase(1, 14)
+        self._written.append(title)
+        links_to_itself = self._style in ("tags", "classes") and self._dice.random() < 0.3
+        return f'<h1><a href="/">{title}</a></h1>' if links_to_itself else f"<h1>{title}</h1>"
+
     def _passage(self) -> str:
         match self._dice.choice("long long long long short short link heading list quote".split()):
             case "long":
@@ -101,7 +107,7 @@ class _Layout:
             case "menu":
                 return self._links(1, 2)
             case "header":
-                tag = "h1" if self._style == "tags" else "div"
+                tag = "div" if self._is_flat else self._dice.choice(["h1", "div"])
                 return f"<div>{self._link(1, 3)}</div>{self._block(tag, self._words(2, 8))}"
             case "sidebar":
                 return f"<h3>{self._words(1, 3)}</h3>{self._links(2, 9)}{remark()}"

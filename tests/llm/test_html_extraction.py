@@ -52,6 +52,33 @@ def test_the_same_article_is_found_in_layouts_that_the_tree_has_not_seen(spark,
     assert found == [MAIN_TEXT] * len(layouts)
 
 
+def test_misleading_names_and_unnamed_comments(spark, tree):
+    thread = f"<article><p>{COMMENT}</p></article>" * 5
+    lesser_title = ARTICLE.replace("h1>", "h2>")
+    layouts = [
+        f"""<div class="has-sidebar"><article class="category-social tag-share">{ARTICLE}</article>
+        </div><div id="comments">{thread}</div>""",
+        f'<div class="content-sidebar-wrap"><article>{lesser_title}</article><aside>{COMMENT}',
+        f'<form><nav>{MENU}</nav><div id="content">{lesser_title}</div><footer>{COMMENT}',
+        f"<article>{ARTICLE}<section><h2>Your turn</h2>{thread}</section></article>",
+        f"<div>{ARTICLE}</div><div><h3>Kommentare (5)</h3>{thread}</div>",
+        f"""<div id="topnav">Welcome</div><div id="maincontent">{ARTICLE}
+        <div class="sharebar">Tell a friend.</div><div id="commentlist">{COMMENT}</div></div>""",
+        "<article>" + ARTICLE.replace("A  title", '<a href="/self">A title</a>'),
+        '<div><div class="post-header">' + ARTICLE.replace("</h1>", "</h1></div><div>"),
+        f"<div><h1>Our site</h1>{MENU}</div><div>{lesser_title}</div><div>Made by us.</div>",
+        "<main>" + ARTICLE.replace("</h1>", "</h1><article>"),
+    ]
+    found = in_order(with_main_text(numbered(spark, layouts, "html"), tree), "text")
+    assert found == [MAIN_TEXT] * len(layouts)
+
+
+def test_furniture_does_not_stand_in_for_a_missing_article(spark, tree):
+    inner = f"<article><h2>Heading</h2><p>{COMMENT}</p></article>"
+    pages = [f"<nav>{MENU}</nav>{outer}{inner}" for outer in ("<aside>", '<div id="comments">')]
+    assert in_order(with_main_text(numbered(spark, pages, "html"), tree), "text") == ["", ""]
+
+
 def test_where_the_markup_is_silent_a_short_block_is_judged_by_its_neighbours(spark, tree):
     page = f"{MENU}<p>Hello.</p>{MENU}<p>{FIRST}</p><p>Quite.</p><p>{SECOND}</p>{MENU}<p>Bye.</p>"
     found = with_main_text(numbered(spark, [page], "html"), tree)
