@@ -1,9 +1,9 @@
 """URL filters: explicit rules first, and gradient-boosted trees for the URLs that none fits.
 
 The trees see only the shape of a URL, as in Ma et al., "Beyond blacklists" (KDD 2009), so they also
-judge hosts that nobody has listed. Rules are looked up by host, so a URL meets only those of its own
-host and the domains above it. Judging is one pass in the JVM, with no shuffle while the rules are
-few enough to broadcast.
+judge hosts that nobody has listed. Rules are looked up by host, so a URL meets only those of its
+own host and the domains above it. Judging is one pass in the JVM, with no shuffle while the rules
+are few enough to broadcast.
 """
 
 import re
