@@ -95,7 +95,7 @@ def _load_star(options: Namespace) -> None:
     """Add the archived or landed records that it lacks to the star schema."""
     star = ReportingStar(warehouse_of(options))
     if options.archive:
-        n_facts = star.load(common.archive_of(options), "archive", "message_id")
+        n_facts = star.load(common.archive_of(options), "archive", "message_id", is_stored=True)
     else:
         listing = common.read_input("landing_lines", options.listing)
         n_facts = star.load(landing_records(listing), "landing", "line_id")

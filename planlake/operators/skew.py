@@ -1,16 +1,23 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from planlake.functions.values import named
+from planlake.functions.values import constant_rows, named
 from planlake.session import SHUFFLE_PARTITIONS, materialize_and_measure
 
 SALT = "_salt"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Keys are counted in this many hash slots per shuffle partition. A slot with more rows than one
+# of the pieces that make up a fair partition is hot, and is cut into such pieces.
+_SLOTS_PER_PARTITION = 64
+_PIECES_PER_PARTITION = 4
+
 
 def with_salt(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
     """Add a salt with one value per shuffle partition.
@@ -78,13 +85,21 @@ def text_size(rows: DataFrame) -> Column:
 
 
 def with_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: Sequence[str],
+    is_stored: bool = False,
 ) -> DataFrame:
     """Join rows to the one row of a lookup that has their keys, however large or hot it is.
 
-    A small lookup is broadcast. Of a larger one, each row is repeated for the salts of its key.
+    A small lookup is broadcast, and a larger one is joined with a salt on the hot keys. It is
+    written out while it is measured, unless it ``is_stored`` in files already.
     """
-    lookup, (n_bytes,) = materialize_and_measure(lookup, text_size(lookup))
+    if is_stored:
+        (n_bytes,) = lookup.agg(F.zeroifnull(text_size(lookup))).first()
+    else:
+        lookup, (n_bytes,) = materialize_and_measure(lookup, text_size(lookup))
     if n_bytes <= MAX_BROADCAST_BYTES:
         return join_on_values(rows, F.broadcast(lookup), keys)
     return salted_join(rows, lookup, keys, spread)
@@ -97,15 +112,45 @@ def salted_join(
     spread: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join in which a lookup's rows are repeated for the salts of their key.
+    """An inner or left join that shuffles each side once and shares hot keys among tasks.
 
-    ``rows`` are read twice, the first time only for their keys and their ``spread`` columns.
+    ``rows`` are read twice, the first time at once and only for their keys.
     """
-    salted = with_salt(rows, spread)
-    repeated = join_on_values(salted_groups(salted, keys), lookup, keys)
+    salted, repeated = salt_hot_keys(rows, lookup, keys, spread)
     return join_on_values(salted, repeated, [*keys, SALT], how).drop(SALT)
 
 
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add a salt to both sides of a join: 0 for most keys, and 1 or more for hot ones.
+
+    A hot key gets salts in proportion to its share of ``rows``, and its rows of the lookup are
+    repeated for each. The counts only decide how the work is shared, never what is joined.
+    """
+    # Equal values of different types, such as int and bigint, must fall into the same slot.
+    common = rows.select(*keys).union(lookup.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
+    slot = F.pmod(key_hash, _shuffle_partitions(rows) * _SLOTS_PER_PARTITION)
+    n_salts = F.try_element_at(_salts_per_hot_slot(rows, slot), slot)
+    salt = F.zeroifnull(F.pmod(F.xxhash64(*spread), n_salts) + 1).cast("int")
+    every_salt = F.coalesce(F.sequence(F.lit(1), n_salts), F.array(F.lit(0)))
+    return rows.withColumn(SALT, salt), lookup.withColumn(SALT, F.explode(every_salt))
+
+
+def _salts_per_hot_slot(rows: DataFrame, slot: Column) -> Column:
+    """A constant map, whose size is bounded by the number of shuffle partitions."""
+    partitions = _shuffle_partitions(rows)
+    sizes = dict(rows.groupBy(slot).count().collect())
+    piece = sum(sizes.values()) / (partitions * _PIECES_PER_PARTITION)
+    hot = [
+        {"slot": number, "n_salts": min(ceil(size / piece), partitions)}
+        for number, size in sorted(sizes.items())
+        if size > piece
+    ]
+    return F.map_from_entries(constant_rows(hot, StructType.fromDDL("slot bigint, n_salts int")))
+
+
 def spread_before_growth(rows: DataFrame, spread: Sequence[str]) -> DataFrame:
     """Share rows that are about to multiply among all shuffle partitions.
 

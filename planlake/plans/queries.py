@@ -119,7 +119,7 @@ def service_to_gold(spark: SparkSession, data_dir: str, run_time: datetime = RUN
 def reporting_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive and then the landing records into a star schema, and join it up again."""
     star = ReportingStar(Warehouse.scratch(spark))
-    star.load(read_events(spark, data_dir), "archive", "message_id")
+    star.load(read_events(spark, data_dir), "archive", "message_id", is_stored=True)
     star.load(landing_records(read_table(spark, data_dir, "landing_lines")), "landing", "line_id")
     star.validate()
     return star.read()

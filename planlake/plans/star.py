@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planlake.functions.values import fingerprint
-from planlake.operators.skew import with_lookup
+from planlake.operators.skew import SALT, salt_hot_keys, with_lookup
 from planlake.operators.zones import with_price_and_sla
 from planlake.schema import RECORD_COLUMNS
-from planlake.session import intermediates, materialize_and_measure
+from planlake.session import intermediates, materialize
 from planlake.sources.warehouse import Table, Warehouse
 
 # New keys are counted up in this many independent series, so that no task numbers them all.
 KEY_SERIES = 65_536
 
-_SOURCE = ["source", "source_id"]
 _FACT_VALUES = ("id", "uid", "status", "createdat", "updatedat")
 _FACT_SCHEMA = (
     "source string, source_id bigint, plan_key bigint, payment_key bigint, subscriber_key bigint, "
@@ -54,11 +53,10 @@ class Dimension:
         return ", ".join([f"{self.key} bigint", *texts, *self.derived_schema])
 
 
-DIMENSIONS = (
-    Dimension("plan", ("plan",), ("price decimal(4,2)", "sla string"), with_price_and_sla),
-    Dimension("payment", ("payment_method", "payment_term", "subscription_term")),
-    Dimension("subscriber", ("user_name", "birth_date", "gender", "address", "state_uf")),
-)
+PLAN = Dimension("plan", ("plan",), ("price decimal(4,2)", "sla string"), with_price_and_sla)
+PAYMENT = Dimension("payment", ("payment_method", "payment_term", "subscription_term"))
+SUBSCRIBER = Dimension("subscriber", ("user_name", "birth_date", "gender", "address", "state_uf"))
+DIMENSIONS = (PLAN, PAYMENT, SUBSCRIBER)
 
 
 class ReportingStar:
@@ -68,26 +66,25 @@ class ReportingStar:
         self.facts = Table(warehouse, "fact_records", _FACT_SCHEMA)
         self.tables = {d: Table(warehouse, f"dim_{d.name}", d.schema) for d in DIMENSIONS}
 
-    def load(self, records: DataFrame, source: str, id_column: str) -> int:
-        """Add one fact per id that the source has not delivered before, and count them."""
-        offered = records.select(
-            F.lit(source).alias("source"), F.col(id_column).alias("source_id"), *RECORD_COLUMNS
-        )
-        loaded = self.facts.read().where(F.col("source") == source).select("source_id", "plan_key")
-        unknown = offered.distinct().join(loaded, "source_id", "left").where("plan_key IS NULL")
+    def load(self, records: DataFrame, source: str, id_column: str, is_stored: bool = False) -> int:
+        """Add one fact per id that the source has not delivered before, and count them.
+
+        Each table reads its own columns of the records, so these are written out first.
+        ``is_stored`` saves that copy for records that come straight from columnar files.
+        """
+        new = records.select(F.col(id_column).alias("source_id"), *RECORD_COLUMNS)
+        loaded = self._facts_from(source).select("source_id", "plan_key")
+        n_loaded = loaded.count()
         with intermediates(records.sparkSession):
-            new, (n_new,) = materialize_and_measure(unknown, F.count("*"))
-            # The facts meet their keys by fingerprints, which are far narrower than addresses.
-            prints = (fingerprint(*d.columns).alias(f"{d.name}_print") for d in DIMENSIONS)
-            facts = new.select(*_SOURCE, *_FACT_VALUES, *prints)
+            if n_loaded:
+                looked_up = new.distinct().join(loaded, "source_id", "left")
+                new = looked_up.where("plan_key IS NULL").drop("plan_key")
+            if n_loaded or not is_stored:
+                new = materialize(new)
             for dimension, table in self.tables.items():
                 table.append(_new_members(dimension, new, table.read()))
-                link = f"{dimension.name}_print"
-                identity = fingerprint(*dimension.columns).alias(link)
-                keys = table.read().select(dimension.key, identity)
-                facts = with_lookup(facts, keys, [link], spread=["source_id"]).drop(link)
-            self.facts.append(facts)
-        return n_new
+            self.facts.append(self._as_facts(new).withColumn("source", F.lit(source)))
+        return self._facts_from(source).count() - n_loaded
 
     def validate(self) -> None:
         """Fail unless every fact finds exactly one row in each dimension."""
@@ -105,9 +102,38 @@ class ReportingStar:
     def read(self) -> DataFrame:
         """Every fact with the values of its dimensions."""
         rows = self.facts.read()
-        for dimension, table in self.tables.items():
-            rows = with_lookup(rows, table.read(), [dimension.key], spread=["source_id"])
-        return rows
+        members = {dimension.key: table.read() for dimension, table in self.tables.items()}
+        values = [name for key, table in members.items() for name in table.columns if name != key]
+        columns = [*rows.columns, *values]
+        # Subscribers come first, so that the facts are shuffled while they are still narrow.
+        for key, table in reversed(members.items()):
+            rows = with_lookup(rows, table, [key], spread=["source_id"], is_stored=True)
+        return rows.select(*columns)
+
+    def _facts_from(self, source: str) -> DataFrame:
+        return self.facts.read().where(F.col("source") == source)
+
+    def _as_facts(self, records: DataFrame) -> DataFrame:
+        """The distinct records, with keys in place of the dimensions' values.
+
+        One shuffle both finds the subscribers and brings copies together. It carries their
+        fingerprints, which are far narrower than names and addresses.
+        """
+        rows, subscribers = salt_hot_keys(
+            records, self.tables[SUBSCRIBER].read(), SUBSCRIBER.columns, spread=["source_id"]
+        )
+        for dimension in (PLAN, PAYMENT):
+            keys = self.tables[dimension].read().select(dimension.key, *dimension.columns)
+            keyed = with_lookup(rows, keys, dimension.columns, spread=["source_id"], is_stored=True)
+            rows = keyed.drop(*dimension.columns)
+        rows, subscribers = (
+            side.withColumn("print", fingerprint(*SUBSCRIBER.columns)).drop(*SUBSCRIBER.columns)
+            for side in (rows, subscribers)
+        )
+        # No salt can part a flood of copies, so those of hot keys are combined before the join.
+        is_hot = F.col(SALT) > 0
+        thinned = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+        return thinned.join(subscribers, ["print", SALT]).distinct().drop("print", SALT)
 
 
 def _new_members(dimension: Dimension, records: DataFrame, stored: DataFrame) -> DataFrame:

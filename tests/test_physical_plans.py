@@ -10,10 +10,11 @@ from planlake.maintenance.landing import Validation
 from planlake.operators.decoding import landing_records
 from planlake.operators.sequences import with_previous
 from planlake.operators.similarity import similar_texts
+from planlake.operators.skew import salt_hot_keys, salted_join
 from planlake.operators.zones import plan_counts
 from planlake.plans.catalog_append import append_hours
 from planlake.registry import all_queries
-from planlake.session import materialize
+from planlake.session import materialize, settings
 from planlake.sources.batches import BatchLog
 from planlake.sources.dataset import read_events, read_table
 from planlake.state.history import history_of
@@ -66,6 +67,23 @@ def test_a_long_sequence_adds_one_shuffle_of_its_own_rows(spark):
     assert operators(linked).count("Exchange") == 2
 
 
+def test_a_salted_join_shuffles_each_side_once_and_repeats_only_hot_keys(spark):
+    rows = spark.range(12_000).selectExpr("if(id < 4000, NULL, id % 1000) AS key", "id")
+    lookup = spark.range(1_001).selectExpr("int(nullif(id, 1000)) AS key", "id AS found")
+    as_at_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_at_scale):
+        joined = salted_join(rows, lookup, ["key"], spread=["id"])
+        assert operators(joined).count("Exchange") == 2
+        n_right = F.count_if(F.expr("found = coalesce(key, 1000)"))
+        shares = [n for _, n in joined.groupBy(F.spark_partition_id()).agg(n_right).collect()]
+    assert sum(shares) == 12_000 and max(shares) < 4_000
+    _, repeated = salt_hot_keys(rows, lookup, ["key"], spread=["id"])
+    assert repeated.count() < 1_100
+
+
 def test_the_many_signatures_of_crowded_names_are_spread_out_and_never_broadcast(spark):
     names = spark.range(100).selectExpr("1 AS block", "'maria da silva ' || id AS text")
     plan = plan_of(similar_texts(names))

@@ -6,10 +6,12 @@ from planlake.plans.queries import reporting_star_load
 from planlake.plans.star import DIMENSIONS, BrokenReferenceError, ReportingStar
 from planlake.registry import with_shared_relations
 from planlake.schema import RECORD_COLUMNS
+from planlake.session import materialize, settings
 from planlake.sources.warehouse import Table
 from tests.building import event, events_frame, reopened
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.failing import Crash, crash_on
+from tests.watching import shuffled_columns, written_plans
 
 
 def test_facts_joined_up_again_are_the_records_and_keys_stand_for_values(spark, awkward_data):
@@ -44,3 +46,29 @@ def test_keys_survive_later_repeated_and_broken_loads(spark, warehouse):
     payments.append(payments.read())
     with pytest.raises(BrokenReferenceError, match="2 rows in the payment dimension"):
         star.validate()
+
+
+def test_a_first_load_shuffles_no_whole_records_and_needs_no_shuffle_for_copies(spark, warehouse):
+    people = [event(n, f"u{n}", user_name=f"Ana {n}") for n in range(200)]
+    flood = [event(200, "hot", user_name="Bia")] * 100
+    records = materialize(events_frame(spark, *people, *flood, *people))
+    star = ReportingStar(warehouse)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        assert star.load(records, "archive", "message_id") == 201
+    of_facts = [columns for columns in shuffled_columns(*plans[None]) if "uid" in columns]
+    # One shuffle is that of the hot keys' rows alone.
+    assert ["address" in columns for columns in of_facts] == [False, False]
+    expected = [*((n, f"Ana {n}") for n in range(200)), (200, "Bia")]
+    assert rows_of(star.read().select("source_id", "user_name")) == expected
+
+
+def test_stored_records_are_not_copied_and_a_known_id_adds_no_member(spark, warehouse):
+    star, first = ReportingStar(warehouse), materialize(events_frame(spark, event(1, "a")))
+    with written_plans() as plans:
+        star.load(first, "archive", "message_id", is_stored=True)
+        star.read()
+    assert len(plans[None]) == len([star.facts, *star.tables])
+
+    later = materialize(events_frame(spark, event(1, "a", plan="Gold"), *[event(2, "b")] * 2))
+    assert star.load(later, "archive", "message_id", is_stored=True) == 1
+    assert [table.read().count() for table in star.tables.values()] == [1, 1, 1]

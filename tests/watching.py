@@ -1,5 +1,6 @@
 """Seeing the plans with which a job writes, which its result no longer shows."""
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,3 +47,9 @@ def fed_by(plan: str, operator: str) -> list[str]:
         for at, found in enumerate(steps)
         if found == operator
     ]
+
+
+def shuffled_columns(*plans: str) -> list[set[str]]:
+    """The names of the columns that go into each shuffle of some plans."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
