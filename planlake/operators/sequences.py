@@ -48,10 +48,21 @@ def runs(
     Each run gives the position and values of its first row, a ``run_no`` that counts from 1 per
     key, and ``next``: the start of the following run as a struct, which is null for the last.
     """
+    cuts = _sample_cuts(rows.select(key, *order), rows_per_slice)
+    if not cuts:
+        return _sliced_runs(rows, key, order, values, cuts)
+    # Only the runs of keys that are cut have to be written out and shuffled a second time.
+    is_long = _has_cuts(key, cuts)
+    whole = _sliced_runs(rows.where(~is_long), key, order, values, cuts=[])
+    return whole.unionByName(_sliced_runs(rows.where(is_long), key, order, values, cuts))
+
+
+def _sliced_runs(
+    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], cuts: list[Row]
+) -> DataFrame:
     start = F.struct(*order, *values)
     values_before = F.struct(*(F.col("previous")[name].alias(name) for name in values))
     starts_run = F.isnull("previous") | (F.struct(*values) != values_before)
-    cuts = _sample_cuts(rows.select(key, *order), rows_per_slice)
     starts = _sliced_with_previous(rows, key, order, cuts).where(starts_run)
     if cuts:
         starts = materialize(starts)
@@ -90,7 +101,7 @@ def _sliced_with_previous(
     """Add ``previous`` and, if there are cuts, the row's slice: null for a key that is not cut."""
     sliced = rows.withColumns({_SLICE: F.lit(None).cast("int"), _BORROWED: F.lit(False)})
     if cuts:
-        is_long = F.col(key).isin(sorted({cut[key] for cut in cuts}))
+        is_long = _has_cuts(key, cuts)
         # Copies of one row cannot be cut apart, so they are combined before they are shuffled.
         long = _one_per_position(rows.where(is_long), *order, key)
         sliced = sliced.where(~is_long).unionByName(_in_slices(long, [key, *order], cuts))
@@ -108,6 +119,10 @@ def _one_per_position(rows: DataFrame, *position: str) -> DataFrame:
     return rows.groupBy(*position).agg(F.max(others).alias(_ROW)).select(*position, f"{_ROW}.*")
 
 
+def _has_cuts(key: str, cuts: list[Row]) -> Column:
+    return F.col(key).isin(sorted({cut[key] for cut in cuts}))
+
+
 def _window_keys(key: str, cuts: list[Row]) -> list[str]:
     return [key, _SLICE] if cuts else [key]
 

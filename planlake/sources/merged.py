@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from planlake.operators.skew import MAX_BROADCAST_BYTES, join_on_values, salted_join, text_size
+from planlake.operators.skew import (
+    MAX_BROADCAST_BYTES,
+    SALT,
+    join_on_values,
+    salt_hot_keys,
+    text_size,
+)
 from planlake.session import MANY_FOLDERS, SHUFFLE_PARTITIONS, cached, settings
 from planlake.sources.history import MERGE, OVERWRITE
 from planlake.sources.versioned import VersionedTable
@@ -64,6 +70,14 @@ class MergedTable(VersionedTable):
         with cached(rows):
             self._exchange(rows, lambda _stored: rows)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows beside the stored ones, which go from file to file however large the batch."""
+        with cached(rows):
+            (values,) = rows.agg(F.collect_set(self._split.value)).first()
+            parts = self._part_names(values)
+            stored = self._read_parts(parts, rows).withColumn(self._split.name, self._split.value)
+            self._store(self._placed(rows).unionByName(stored), parts, MERGE)
+
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
@@ -103,11 +117,11 @@ class MergedTable(VersionedTable):
         if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
             join = partial(join_on_values, stored, F.broadcast(keys), self._keys)
             others = join("left_anti").withColumn(self._split.name, self._split.value)
-        else:
-            hashable = [name for name, kind in stored.dtypes if "map<" not in kind]
-            join = partial(salted_join, stored, keys, self._keys, hashable)
-            others = self._placed(join("left_anti"))
-        return parts, join("left_semi"), others
+            return parts, join("left_semi"), others
+        hashable = [name for name, kind in stored.dtypes if "map<" not in kind]
+        salted, repeated = salt_hot_keys(stored, keys, self._keys, hashable)
+        join = partial(join_on_values, salted, repeated, [*self._keys, SALT])
+        return parts, join("left_semi").drop(SALT), self._placed(join("left_anti").drop(SALT))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         name = self._split.name
@@ -118,8 +132,11 @@ class MergedTable(VersionedTable):
     ) -> None:
         """Write rows in the place of some parts, or of all."""
         before, rows = self.current(), placed.drop(self._split.name)
+        # Side by side, the rows of a key compress as well in a large part as in a small one, both
+        # in the files and in the shuffles that read them.
+        ordered = placed.sortWithinPartitions(self._split.name, *self._keys)
         with settings(placed.sparkSession, MANY_FOLDERS):
-            commit = self._write(placed, operation, batch=batch)
+            commit = self._write(ordered, operation, batch=batch)
         written = self._storage.find(f"{commit.folder}/{self._split.name}=*")
         parts = {commit.folder: [path.rpartition("/")[2] for path in written]}
         n_rows = commit.n_rows

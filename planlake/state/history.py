@@ -38,18 +38,20 @@ class HistoryTable:
 
     def load_archive(self, events: DataFrame) -> None:
         """Take in archived records. Those that are there already add nothing."""
-        self._take_in(_ranked(events, _ARCHIVE, "message_id"))
+        self._take_in(events, _ARCHIVE, "message_id")
 
     def merge(self, records: DataFrame) -> None:
         """Take in landing records. Repeating a merge, also one that failed halfway, is harmless."""
-        self._take_in(_ranked(records, _LANDING, "line_id"))
+        self._take_in(records, _LANDING, "line_id")
 
-    def _take_in(self, ranked: DataFrame) -> None:
+    def _take_in(self, records: DataFrame, source: int, sequence: str) -> None:
+        ranked = _ranked(records, source, sequence)
         with intermediates(ranked.sparkSession):
             if self.periods.current():
                 offered = materialize(ranked)
-                self.updates.merge(offered, _without_repeats)
-                touched = materialize(self.updates.rows_for(offered))
+                known = materialize(self.updates.rows_for(offered))
+                self.updates.append(_not_among(offered, known.where(F.col("source") == source)))
+                touched = known.unionByName(offered)
                 self.periods.replace_keys(_periods(touched).select(*self.COLUMNS))
             else:
                 self.updates.rebuild(_without_repeats(ranked))
@@ -60,6 +62,15 @@ def _without_repeats(ranked: DataFrame) -> DataFrame:
     return ranked.distinct()
 
 
+def _not_among(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct updates that are not known yet, in one shuffle where ``subtract`` takes two."""
+    both = offered.withColumn("is_new", F.lit(True)).unionByName(
+        known.withColumn("is_new", F.lit(False))
+    )
+    judged = both.groupBy(*offered.columns).agg(F.every("is_new").alias("is_new"))
+    return judged.where("is_new").drop("is_new")
+
+
 def _ranked(records: DataFrame, source: int, sequence: str) -> DataFrame:
     """Updates whose columns after the time tell which of one instant's counts: the greatest."""
     return updates_of(records).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from planlake.maintenance.landing import Validation
 from planlake.operators.decoding import landing_records
-from planlake.operators.sequences import with_previous
+from planlake.operators.sequences import runs, with_previous
 from planlake.operators.similarity import similar_texts
 from planlake.operators.skew import salt_hot_keys, salted_join
 from planlake.operators.zones import plan_counts
@@ -67,6 +67,13 @@ def test_a_long_sequence_adds_one_shuffle_of_its_own_rows(spark):
     assert operators(linked).count("Exchange") == 2
 
 
+def test_only_the_runs_of_a_long_sequence_are_written_out(spark):
+    key = F.when(F.col("id") < 50_000, -1).otherwise(F.col("id")).alias("key")
+    rows = spark.range(60_000).select(key, "id", F.lit("same").alias("value"))
+    found = runs(rows, "key", ["id"], ["value"])
+    assert (found.count(), spark.read.parquet(*found.inputFiles()).count()) == (10_001, 1)
+
+
 def test_a_salted_join_shuffles_each_side_once_and_repeats_only_hot_keys(spark):
     rows = spark.range(12_000).selectExpr("if(id < 4000, NULL, id % 1000) AS key", "id")
     lookup = spark.range(1_001).selectExpr("int(nullif(id, 1000)) AS key", "id AS found")

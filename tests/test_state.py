@@ -1,13 +1,17 @@
 """Merging new and late records into stored state."""
 
+from unittest.mock import patch
+
 import pytest
 
+from planlake.session import settings
 from planlake.sources.merged import MergedTable
 from planlake.state.current import CurrentTable
 from planlake.state.history import HistoryTable
 from tests.building import at, event, events_frame, reopened
 from tests.comparing import rows_of
 from tests.failing import Crash, crash_on
+from tests.watching import written_plans
 
 
 def landed(spark, *events: dict):
@@ -60,3 +64,22 @@ def test_late_records_split_and_join_periods_even_after_a_failed_merge(spark, wa
             ("split", at(days=2), None, "Basic"),
             ("untouched", at(days=0), None, "Basic"),
         ]
+
+
+def test_a_batch_too_large_to_broadcast_is_joined_once_with_each_table(spark, warehouse):
+    history = HistoryTable(warehouse)
+    history.load_archive(events_frame(spark, event(1, "changed"), event(2, "untouched")))
+    records = landed(spark, *[event(1, "changed", at(days=1), plan=None)] * 2)
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch("planlake.sources.merged.MAX_BROADCAST_BYTES", 0),
+        written_plans() as plans,
+    ):
+        history.merge(records)
+    assert sum(plan.count(") SortMergeJoin") for plan in plans[None]) == 2
+    assert history.updates.read().count() == history.updates.current().n_rows == 3
+    assert rows_of(history.periods.read().drop("status")) == [
+        ("changed", at(days=0), at(days=1), "Basic"),
+        ("changed", at(days=1), None, None),
+        ("untouched", at(days=0), None, "Basic"),
+    ]

@@ -275,6 +275,12 @@ def test_a_batch_too_large_to_broadcast_spreads_a_hot_key_and_writes_few_files(s
     assert rows_of(table.read().agg(F.count("*"), F.count_if(F.col("n") == 1))) == [(3_000, 101)]
 
 
+def test_the_rows_of_a_key_lie_side_by_side_in_the_files(spark, warehouse):
+    table = MergedTable(warehouse, "t", ["key"], Split("hundred", F.floor(F.col("key") / 100)))
+    table.rebuild(spark.range(0, 30, 1, 1).selectExpr("id % 10 AS key"))
+    assert [row.key for row in table.read().collect()] == sorted([*range(10)] * 3)
+
+
 def test_a_failed_merge_shows_nothing_and_a_later_run_keeps_the_buckets(spark, warehouse):
     table = MergedTable(warehouse, "t", ["key"])
     table.rebuild(ones(spark, *range(20)))
